@@ -1,0 +1,39 @@
+"""The estimate from which boosting starts.
+
+Prices span many orders of magnitude, and trees need hundreds of rounds just to copy a variant's
+price level out of its features. Starting each row at its best known price leaves them only the
+deviation to learn, and gives unseen variants a sensible level from their item, shop or category.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pricemend.functions.prices import anomaly_direction
+
+# The features that are a price level, most specific first.
+_PRICE_LEVELS = (
+    "model_price_last",
+    "model_price_median",
+    "item_price_median",
+    "item_price_min",
+    "shop_cat_avg_price",
+    "shop_avg_price",
+    "cat_avg_price",
+)
+
+
+def starting_score(features: Sequence[str], default: float) -> Column:
+    """ln(1 + the most specific positive price level among ``features``), else ``default``.
+
+    A last price far from the variant's median is more likely a typing error, and is passed over.
+    """
+    levels = {name: F.col(name) for name in _PRICE_LEVELS if name in features}
+    if {"model_price_last", "model_price_median"} <= levels.keys():
+        last = levels["model_price_last"]
+        is_plausible = anomaly_direction(last, levels["model_price_median"]).isNull()
+        levels["model_price_last"] = F.when(is_plausible, last)
+    return F.coalesce(*(F.when(level > 0, F.log1p(level)) for level in levels.values()), F.lit(default))
