@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
@@ -21,6 +21,11 @@ def capture_date() -> Column:
     return F.to_date("captured_at").alias("capture_date")
 
 
+def day_of(rows: DataFrame) -> Column:
+    """``capture_date``, from the column itself where ``rows`` has it, so that partitions are pruned."""
+    return F.col("capture_date") if "capture_date" in rows.columns else capture_date()
+
+
 def wall_clock(moment: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

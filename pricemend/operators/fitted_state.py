@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 from pricemend.operators import brands, cleaning, entity_stats
 from pricemend.operators.attributes import latest_attributes
 from pricemend.operators.cleaning import Caps
-from pricemend.session import run_for_each, run_together
+from pricemend.operators.skew import restrict
+from pricemend.session import run_for_each
 from pricemend.sources import files
 from pricemend.sources.workspace import new_folder
 
@@ -57,34 +59,30 @@ class FittedState:
         cleaning.require_history_columns(history)
         spark = history.sparkSession
         folder = folder or new_folder(spark, "state")
-        origin, rate_median = run_together(
-            spark,
-            lambda: entity_stats.time_origin(history),
-            lambda: cleaning.response_rate_median(history) if "attributes" in names else None,
-        )
-        cleaned = cleaning.clean_with(history, rate_median)
-        if caps:
-            cleaned = cleaning.apply_caps(cleaned, caps)
+        captures = cleaning.apply_caps(history, caps) if caps else history
+        # Each constant is measured by the one table that needs it, so the others need not wait.
+        origin = cache(lambda: entity_stats.time_origin(history))
+        rate_median = cache(lambda: cleaning.response_rate_median(history))
         builders = {
-            "variant": lambda rows: entity_stats.variant_stats(rows, entity_stats.momentum(origin)),
+            "variant": lambda rows: entity_stats.variant_stats(rows, entity_stats.momentum(origin())),
             "item": entity_stats.item_stats,
             "shop": entity_stats.shop_stats,
             "category": entity_stats.category_stats,
             "shop_category": entity_stats.shop_category_stats,
-            "attributes": latest_attributes,
+            "attributes": lambda rows: latest_attributes(cleaning.clean_with(rows, rate_median())),
             "brands": brands.fit_vocabulary,
         }
 
         def write(name: str) -> dict:
-            table = builders[name](cleaned)
+            table = builders[name](captures)
             table.write.parquet(f"{folder}/{name}")
             return table.schema.jsonValue()
 
         possible = [name for name in names if name != "brands" or "brand" in history.columns]
         description = {
             "schemas": run_for_each(spark, possible, write),
-            "origin": origin and origin.isoformat(),
-            "rate_median": rate_median,
+            "origin": origin() and origin().isoformat(),
+            "rate_median": rate_median() if "attributes" in names else None,
             "caps": caps and asdict(caps),
         }
         files.create_json(spark, f"{folder}/{_DESCRIPTION_FILE}", description)
@@ -101,6 +99,14 @@ class FittedState:
         origin = saved["origin"] and datetime.fromisoformat(saved["origin"])
         return cls(tables, origin, saved["rate_median"], saved["caps"] and Caps(**saved["caps"]))
 
+    def restricted_to(self, rows: DataFrame) -> FittedState:
+        """The state with its largest tables cut down to what a small batch of ``rows`` needs."""
+        cut = {
+            name: restrict(self.tables[name], rows, TABLE_KEYS[name])
+            for name in ("variant", "attributes", "item")
+        }
+        return replace(self, tables={**self.tables, **cut})
+
     def counting_from(self, rows: DataFrame) -> FittedState:
         """The same state, with elapsed days counted from the first capture of ``rows``."""
         return replace(self, origin=entity_stats.time_origin(rows))

@@ -12,7 +12,7 @@ from pricemend.operators.calibration import calibrate
 from pricemend.operators.cleaning import add_capture_date
 from pricemend.operators.fill import fill_gaps
 from pricemend.operators.quantiles import table_median
-from pricemend.operators.skew import lookup
+from pricemend.operators.skew import lookup, restrict
 from pricemend.session import run_together
 from pricemend.sources.workspace import materialize
 
@@ -40,6 +40,11 @@ class LastPrices:
         )
         return cls(*fitted)
 
+    def restricted_to(self, rows: DataFrame) -> LastPrices:
+        """Only what a small batch of ``rows`` needs."""
+        variants = restrict(self.variants, rows, ["model_id"])
+        return LastPrices(variants, restrict(self.items, rows, ["item_id"]), self.median)
+
     def predict(self, outage: DataFrame) -> DataFrame:
         """Add ``raw_price``, ``is_anchor`` and ``capture_date``, ready for calibration.
 

@@ -141,9 +141,11 @@ def feature_drift(
     bins: int = DRIFT_BINS,
 ) -> DataFrame:
     """How both tables spread over bins that cut each feature of the history into equal shares."""
-    edges = table_values_at(
-        history, features, lambda count: [F.ceil(count * edge / bins) - 1 for edge in range(1, bins)]
-    )
+
+    def edge_positions(count: int) -> list[int]:
+        return [(count * edge - 1) // bins for edge in range(1, bins)]
+
+    edges = table_values_at(history, features, edge_positions)
 
     def bin_of(feature: str) -> Column:
         value = F.col(feature)

@@ -7,31 +7,28 @@ split those again until each holds a single value. Every pass is an ordinary agg
 map-side, and two or three passes are enough in practice.
 
 A *position* counts the sorted non-null values from 0; a fractional one interpolates linearly.
+A *span* is a run of ``size`` sorted values, from ``low`` to ``high``, beginning at position ``start``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from decimal import Decimal
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemend.operators.skew import Transform, by_group_size, group_limit, lookup
-from pricemend.sources.workspace import local_table, materialize
-
-# Gives the wanted positions from the number of values.
-Positions = Callable[[Column], Sequence[Column]]
+from pricemend.operators.reshape import stack
+from pricemend.operators.skew import by_group_size, group_limit, lookup
+from pricemend.sources.workspace import materialize
 
 _FIRST_PASS_BUCKETS_PER_LOG_UNIT = 256
 _BUCKETS_PER_SPLIT = 4096
 
 
-def quantile_positions(*fractions: float) -> Positions:
-    """Where quantiles lie. Decimal arithmetic keeps a whole position from missing by a hair."""
-    return lambda count: [(count - 1) * F.lit(Decimal(str(fraction))) for fraction in fractions]
-
-
 def aggregate_with_medians(
     rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], *aggregates: Column
 ) -> DataFrame:
@@ -44,7 +41,7 @@ def aggregate_with_medians(
     def by_search(large: DataFrame) -> DataFrame:
         summary = large.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")).drop("_rows")
         for name, column in medians.items():
-            found = _search(_values(large, keys, column), keys, quantile_positions(0.5), materialize)
+            found = _search_groups(_values(large, keys, column), keys, lambda n: [(n - 1) / 2])
             summary = lookup(summary, found.select(*keys, F.col("picks")[0].alias(name)), keys)
         return summary
 
@@ -52,9 +49,12 @@ def aggregate_with_medians(
 
 
 def group_values_at(
-    rows: DataFrame, keys: Sequence[str], column: str, positions: Positions
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    positions: Callable[[Column], Sequence[Column]],
 ) -> DataFrame:
-    """Per group with a value: ``n_values``, and in ``picks`` the value at each position.
+    """Per group with a value: ``n_values``, and in ``picks`` the values at ``positions(n_values)``.
 
     A position outside the group's values gives null.
     """
@@ -70,29 +70,46 @@ def group_values_at(
         return ordered.select(*keys, "n_values", F.array(*picks).alias("picks"))
 
     def by_search(large: DataFrame) -> DataFrame:
-        return _search(large, keys, positions, materialize)
+        return _search_groups(large, keys, positions)
 
     return by_group_size(_values(rows, keys, column), keys, by_sorting, by_search)
 
 
 def table_values_at(
-    rows: DataFrame, columns: Sequence[str], positions: Positions
+    rows: DataFrame, columns: Sequence[str], positions: Callable[[int], Sequence[Fraction | int]]
 ) -> dict[str, list[float]]:
-    """For each column that has a value, its table-wide values at the positions."""
+    """For each column that has a value, its table-wide values at ``positions(number of values)``.
+
+    All columns are searched in the same passes. Only histograms of a bounded size are collected.
+    """
+    everything = _Span(0, 0, -math.inf, math.inf)
+    wanted, spans = {}, {}
+    for name, buckets in _histograms(rows, dict.fromkeys(columns, [everything])).items():
+        wanted[name] = positions(sum(size for _, _, size in buckets))
+        spans[name] = list(everything.narrowed(buckets, wanted[name]))
+
+    while unsettled := {
+        name: of_column
+        for name, of_column in spans.items()
+        if any(span.low < span.high for span in of_column)
+    }:
+        for name, buckets in _histograms(rows, unsettled).items():
+            spans[name] = [new for old in spans[name] for new in old.narrowed(buckets, wanted[name])]
 
-    def keep_in_plan(spans: DataFrame) -> DataFrame:
-        # At most two spans per column and position survive a pass.
-        return local_table(rows.sparkSession, spans.collect(), spans.schema)
+    def value_at(name: str, position: Fraction | int) -> float:
+        neighbours = [span.low for span in spans[name] if span.is_needed_for(position)]
+        return neighbours[0] + (neighbours[-1] - neighbours[0]) * float(position % 1)
 
-    numbers = rows.select(*(F.col(column).cast("double") for column in columns))
-    values = _values(numbers.unpivot([], list(columns), "name", "value"), ["name"], "value")
-    found = _search(values, ["name"], positions, keep_in_plan)
-    return {row["name"]: row["picks"] for row in found.collect()}
+    return {name: [value_at(name, position) for position in wanted[name]] for name in wanted}
 
 
 def table_quantiles(rows: DataFrame, column: str, *fractions: float) -> list[float | None]:
     """Exact table-wide quantiles of one column; None if it has no value."""
-    found = table_values_at(rows, [column], quantile_positions(*fractions))
+    if not all(0 <= fraction <= 1 for fraction in fractions):
+        raise ValueError(f"quantiles lie between 0 and 1, but {fractions} were asked for")
+    # Rational arithmetic keeps a whole position from missing by a hair.
+    exact = [Fraction(str(fraction)) for fraction in fractions]
+    found = table_values_at(rows, [column], lambda count: [(count - 1) * part for part in exact])
     return found.get(column, [None] * len(fractions))
 
 
@@ -101,34 +118,66 @@ def table_median(rows: DataFrame, column: str) -> float | None:
     return table_quantiles(rows, column, 0.5)[0]
 
 
-def _values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return rows.where(F.isnotnull(column)).select(*keys, F.col(column).cast("double").alias("value"))
-
-
-def _interpolate(position: Column, value_at: Callable[[Column], Column]) -> Column:
-    index = F.floor(position)
-    lower, upper = value_at(index), value_at(F.ceil(position))
-    return lower + (upper - lower) * (position - index).cast("double")
-
-
-def _log_scale(value: Column) -> Column:
-    """An order-preserving scale on which prices of all magnitudes spread evenly."""
-    return F.signum(value) * F.log1p(F.abs(value))
-
-
-def _search(
-    values: DataFrame, keys: Sequence[str], positions: Positions, keep: Transform
+class _Span(NamedTuple):
+    start: int
+    size: int
+    low: float
+    high: float
+
+    def is_needed_for(self, position: Fraction | int) -> bool:
+        return self.start - 1 < position < self.start + self.size
+
+    def narrowed(self, buckets: Sequence[tuple], positions: Sequence) -> Iterator[_Span]:
+        """Those of the sorted ``buckets`` inside this span that are needed for a position."""
+        start = self.start
+        for low, high, size in buckets:
+            if self.low <= low <= self.high:
+                part = _Span(start, size, low, high)
+                start += size
+                if any(map(part.is_needed_for, positions)):
+                    yield part
+
+
+def _histograms(rows: DataFrame, spans: Mapping[str, Sequence[_Span]]) -> dict[str, list[tuple]]:
+    """Per column, the sorted (low, high, size) of the buckets into which its spans split."""
+
+    def placed(name: str) -> Column:
+        """The column's value with the span that it lies in; null outside all of them."""
+        value = _number(name).alias("value")
+        options = [
+            F.when(
+                value.between(span.low, span.high),
+                F.struct(value, *(F.lit(item).alias(key) for key, item in span._asdict().items())),
+            )
+            for span in spans[name]
+        ]
+        return F.coalesce(*options)
+
+    value, low = F.col("value"), F.col("low")
+    bucket = F.when(low == -math.inf, _coarse_bucket(value)).otherwise(
+        _finer_bucket(_BUCKETS_PER_SPLIT)
+    )
+    counted = (
+        stack(rows.select(*spans), "_name", "_cell", {name: placed(name) for name in spans})
+        .where(F.isnotnull("_cell"))
+        .select("_name", "_cell.*")
+        .groupBy("_name", "start", bucket)
+        .agg(*_bucket_extent())
+    )
+    found = defaultdict(list)
+    for name, *extent in counted.select("_name", "low", "high", "size").collect():
+        found[name].append(tuple(extent))
+    return {name: sorted(extents) for name, extents in found.items()}
+
+
+def _search_groups(
+    values: DataFrame, keys: Sequence[str], positions: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
-    """The result of ``group_values_at``, found by narrowing histograms.
-
-    The state is a table of *spans*: runs of ``size`` sorted values, from ``low`` to ``high``, that
-    begin at position ``start``. ``keep`` stores it between passes.
-    """
+    """The result of ``group_values_at`` by histogram search, with the spans in a stored table."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     start, size = F.col("start"), F.col("size")
     wanted = positions(F.col("n_values"))
     is_needed = F.exists(F.array(*wanted), lambda at: (start - 1 < at) & (at < start + size))
-    counts = [F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
 
     def needed_spans(buckets: DataFrame) -> DataFrame:
         """The buckets that hold a wanted position; on entry ``start`` is that of their parent."""
@@ -136,16 +185,15 @@ def _search(
         placed = buckets.withColumn("start", start + F.sum(size).over(siblings) - size)
         return placed.where(is_needed).select(*keys, "n_values", "start", "size", "low", "high")
 
-    coarse = F.floor(_log_scale(value) * _FIRST_PASS_BUCKETS_PER_LOG_UNIT)
     whole_group = {"n_values": F.sum(size).over(Window.partitionBy(*keys)), "start": F.lit(0)}
-    buckets = values.groupBy(*keys, coarse.alias("bucket")).agg(*counts)
-    spans = keep(needed_spans(buckets.withColumns(whole_group)))
+    buckets = values.groupBy(*keys, _coarse_bucket(value)).agg(*_bucket_extent())
+    spans = materialize(needed_spans(buckets.withColumns(whole_group)))
 
+    finer = _finer_bucket(group_limit(values.sparkSession))
     while not (mixed := spans.where(low < high)).isEmpty():
         inside = lookup(values, mixed, keys, "inner").where(value.between(low, high))
-        finer = _finer_bucket(group_limit(values.sparkSession))
-        buckets = inside.groupBy(*keys, "n_values", "start", finer.alias("bucket")).agg(*counts)
-        spans = keep(spans.where(low == high).unionByName(needed_spans(buckets)))
+        buckets = inside.groupBy(*keys, "n_values", "start", finer).agg(*_bucket_extent())
+        spans = materialize(spans.where(low == high).unionByName(needed_spans(buckets)))
 
     def value_at(index: Column) -> Column:
         return F.max(F.when((start <= index) & (index < start + size), low))
@@ -154,11 +202,38 @@ def _search(
     return spans.groupBy(*keys, "n_values").agg(picks.alias("picks"))
 
 
-def _finer_bucket(limit: int) -> Column:
+def _number(column: str) -> Column:
+    return F.col(column).cast("double")
+
+
+def _values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return rows.where(F.isnotnull(column)).select(*keys, _number(column).alias("value"))
+
+
+def _interpolate(position: Column, value_at: Callable[[Column], Column]) -> Column:
+    index = F.floor(position)
+    lower, upper = value_at(index), value_at(F.ceil(position))
+    return lower + (upper - lower) * (position - index)
+
+
+def _bucket_extent() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
+
+
+def _log_scale(value: Column) -> Column:
+    """An order-preserving scale on which prices of all magnitudes spread evenly."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _coarse_bucket(value: Column) -> Column:
+    return F.floor(_log_scale(value) * _FIRST_PASS_BUCKETS_PER_LOG_UNIT)
+
+
+def _finer_bucket(small_size: int) -> Column:
     """A value's bucket within its span; a span's two ends never share one, so the search ends.
 
     A span that is small, or too narrow for the scale to tell its ends apart, is split by value.
     """
     value, origin = F.col("value"), _log_scale(F.col("low"))
     share = F.try_divide(_log_scale(value) - origin, _log_scale(F.col("high")) - origin)
-    return F.coalesce(F.when(F.col("size") > limit, F.floor(share * _BUCKETS_PER_SPLIT)), value)
+    return F.coalesce(F.when(F.col("size") > small_size, F.floor(share * _BUCKETS_PER_SPLIT)), value)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemend.functions.times import capture_date
+from pricemend.functions.times import EPOCH, day_of
 
 SEED = 42
 ANCHORS_PER_DAY = 100
@@ -68,7 +68,7 @@ class Holdout:
 
     def earlier_days(self, history: DataFrame) -> DataFrame:
         """All rows before the day, priced or not."""
-        return history.where(capture_date() < self.day)
+        return history.where(day_of(history) < self.day)
 
     def training_rows(self, history: DataFrame) -> DataFrame:
         """The priced rows before the day."""
@@ -76,7 +76,7 @@ class Holdout:
 
     def whole_day(self, history: DataFrame) -> DataFrame:
         """All rows of the day, priced or not."""
-        return history.where(capture_date() == self.day)
+        return history.where(day_of(history) == self.day)
 
     def validation_rows(self, history: DataFrame) -> DataFrame:
         """The priced rows of the day."""
@@ -96,7 +96,7 @@ class Holdout:
 
 def latest_holdouts(history: DataFrame, count: int = 1) -> list[Holdout]:
     """The latest ``count`` days that have a price, oldest first."""
-    per_day = history.where(F.isnotnull("price")).groupBy(capture_date()).count()
+    per_day = history.where(F.isnotnull("price")).groupBy(day_of(history)).count()
     holdouts, n_earlier = [], 0
     for day, n_priced in sorted(per_day.collect()):
         holdouts.append(Holdout(day, n_priced, n_earlier))
@@ -104,10 +104,16 @@ def latest_holdouts(history: DataFrame, count: int = 1) -> list[Holdout]:
     return holdouts[-count:]
 
 
+def last_holdout(history: DataFrame) -> Holdout:
+    """The latest day with a price; without any price, a split with nothing on either side."""
+    (holdout,) = latest_holdouts(history) or [Holdout(EPOCH.date(), 0, 0)]
+    return holdout
+
+
 def mark_split(history: DataFrame, seed: int = SEED) -> DataFrame:
     """The priced rows with ``split``, ``is_anchor`` and ``is_early_stop``, the last day held out."""
-    (holdout,) = latest_holdouts(history) or [Holdout(date.max, 0, 0)]
-    held_out = capture_date() == holdout.day
+    holdout = last_holdout(history)
+    held_out = day_of(history) == holdout.day
     return history.where(F.isnotnull("price")).withColumns(
         {
             "split": F.when(held_out, "validation").otherwise("training"),

@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.sources.workspace import materialize
+from pricemend.sources.workspace import local_table, materialize
 
 GROUP_LIMIT_SETTING = "spark.pricemend.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 
+# Up to this many keys of large groups travel inside the plan; more are stored as a table.
+_MAX_LISTED_KEYS = 1_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -33,6 +36,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def restrict(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of ``table`` whose keys occur in ``rows``.
+
+    A left join cannot broadcast its left side. Restricting first lets a small batch filter a large
+    table during the scan, where a plain lookup would shuffle all of it.
+    """
+    return lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def per_distinct(rows: DataFrame, keys: Sequence[str], enrich: Transform) -> DataFrame:
     """Run a chain of lookups on the distinct ``keys``, so that the wide rows are joined only once."""
     return lookup(rows, enrich(rows.select(*keys).distinct()), keys)
@@ -47,11 +59,15 @@ def by_group_size(
     gets the others, if there are any, and must spread them. Both must return the same columns.
     ``rows`` is read more than once, so materialize it first if it is costly.
     """
-    limit = group_limit(rows.sparkSession)
-    large_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if large_keys.isEmpty():
+    spark = rows.sparkSession
+    large_keys = rows.groupBy(*keys).count().where(F.col("count") > group_limit(spark)).drop("count")
+    listed = large_keys.take(_MAX_LISTED_KEYS + 1)
+    if not listed:
         return small(rows)
-    large_keys = materialize(large_keys)
+    if len(listed) <= _MAX_LISTED_KEYS:
+        large_keys = local_table(spark, listed, large_keys.schema)
+    else:
+        large_keys = materialize(large_keys)
     small_groups = lookup(rows, large_keys, keys, "left_anti")
     large_groups = lookup(rows, large_keys, keys, "left_semi")
     return small(small_groups).unionByName(large(large_groups))

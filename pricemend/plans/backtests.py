@@ -20,8 +20,8 @@ from pricemend.operators.features import BASE_FEATURES, FEATURES, featurize_gaps
 from pricemend.operators.fitted_state import FittedState
 from pricemend.operators.metrics import METRICS, by_correction, error_summary
 from pricemend.operators.reshape import union_all
-from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, latest_holdouts
-from pricemend.plans.training import TrainingSetup, fit_tiers, last_holdout, load_tiers, score_tiers
+from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, last_holdout, latest_holdouts
+from pricemend.plans.training import TrainingSetup, fit_tiers, load_tiers, score_tiers
 from pricemend.schema import TIERS
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.published import Table, current_version, new_version

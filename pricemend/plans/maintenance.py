@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from pricemend.operators import incremental
 from pricemend.operators.checks import expect_unique_key
 from pricemend.schema import CAPTURE_KEY, ENTITY_KEYS
 from pricemend.sources.published import DEFAULT_BUCKETS, KeyedTable, Table
+from pricemend.sources.workspace import materialize
 
 
 class StoredHistory:
@@ -55,24 +54,23 @@ class StoredStatistics:
         """The days of ``sent_at`` whose messages have been taken in."""
         return self.summaries.table.note("applied_days", [])
 
-    def apply_day(self, day: date, deliveries: DataFrame) -> None:
-        """Take in all deliveries sent on ``day``; a day that was applied before changes nothing."""
+    def catch_up(self, feed: DataFrame) -> None:
+        """Take in ``feed`` as one batch per day of ``sent_at``, skipping the days applied before.
+
+        Each day in ``feed`` must be complete. A day is noted atomically with its effect, so a run
+        that stops goes on with the first day that is still due.
+        """
         applied = self.applied_days()
-        if day.isoformat() in applied:
-            return
-        needed = deliveries.select("message_id", "captured_at", *ENTITY_KEYS.values(), "price")
-        messages = incremental.from_feed(incremental.distinct_messages(needed))
-        self.summaries.upsert(
-            incremental.price_summaries(messages),
-            incremental.merge_summaries,
-            applied_days=[*applied, day.isoformat()],
+        sent_on = F.to_date("sent_at").cast("string")
+        due = feed.where(~sent_on.isin(applied)).select(
+            sent_on.alias("sent_on"), "message_id", "captured_at", *ENTITY_KEYS.values(), "price"
         )
-
-    def catch_up(self, feed: DataFrame) -> None:
-        """Apply the days of ``feed`` in order; each of them must be complete."""
-        sent_on = F.to_date("sent_at")
-        for (day,) in sorted(feed.select(sent_on).distinct().collect()):
-            self.apply_day(day, feed.where(sent_on == day))
+        messages = incremental.from_feed(due.distinct())
+        batches = materialize(incremental.price_summaries(messages, "sent_on"))
+        for (day,) in sorted(batches.select("sent_on").distinct().collect()):
+            applied.append(day)
+            batch = batches.where(F.col("sent_on") == day).drop("sent_on")
+            self.summaries.upsert(batch, incremental.merge_summaries, applied_days=applied)
 
     def read(self) -> DataFrame:
         """The current statistics of every entity that has a price."""

@@ -21,7 +21,7 @@ from pricemend.operators.calibration import PER_DAY_AND_TIER
 from pricemend.operators.features import FEATURES, feature_matrix, featurize_observed
 from pricemend.operators.fitted_state import OBSERVED_TABLES, FittedState
 from pricemend.operators.profiling import date_profile
-from pricemend.operators.sampling import Holdout, latest_holdouts
+from pricemend.operators.sampling import Holdout, last_holdout
 from pricemend.plans.state import count_entities
 from pricemend.schema import ENTITY_KEYS, TIERS, present
 from pricemend.session import run_for_each, run_together
@@ -52,14 +52,6 @@ class TrainingSetup:
         return featurize_observed(self.holdout.validation_rows(self.history), state)
 
 
-def last_holdout(history: DataFrame) -> Holdout:
-    """The latest day with a price."""
-    holdouts = latest_holdouts(history)
-    if not holdouts:
-        raise ValueError("the history has no price, so no day can be held out")
-    return holdouts[0]
-
-
 def prepare(history: DataFrame) -> TrainingSetup:
     """Clean and cap over all days, and learn statistics and brands from the training days alone."""
     cleaning.require_history_columns(history)

@@ -13,7 +13,7 @@ from pricemend.queries.sql_parts import DAY, KEY, each, log_of
 from pricemend.schema import CAPTURE_COLUMNS, CAPTURE_KEY, CAPTURE_TYPES, EXPORT_NAMES
 from pricemend.session import run_for_each
 from pricemend.sources import tables
-from pricemend.sources.text_files import restore_exports
+from pricemend.sources.archives import restore_exports, with_archive_key
 from pricemend.sources.workspace import new_folder
 
 _ARCHIVES = {"history": tables.history_csv, "outage": tables.outage_csv}
@@ -72,7 +72,8 @@ def _restored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]
 def ingest_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """History exports of varying layout loaded into a typed table by day, bad lines set aside."""
     folder = _restored(spark, data_dir, "history")["history"]
-    return ingest.ingest_history(spark, folder, new_folder(spark, "history")).drop("file_name")
+    captures = ingest.ingest_history(spark, folder, new_folder(spark, "history"))
+    return with_archive_key(captures, tables.history_csv(spark, data_dir))
 
 
 INGEST_HISTORY_CSV_SQL = f"""
@@ -84,7 +85,8 @@ FROM {parsed_lines_sql("history_csv")} WHERE verdict = 'accepted'
 def ingest_outage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage exports loaded into a table of anchors and a table of rows to predict."""
     folder = _restored(spark, data_dir, "outage")["outage"]
-    return union_all(ingest.ingest_outage(spark, folder, new_folder(spark, "outage"))).select(
+    rows = union_all(ingest.ingest_outage(spark, folder, new_folder(spark, "outage")))
+    return with_archive_key(rows, tables.outage_csv(spark, data_dir)).select(
         "file_id",
         "line_no",
         "captured_text",
@@ -110,7 +112,11 @@ FROM {parsed_lines_sql("outage_csv")} WHERE verdict = 'accepted'
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of both kinds of export: every line that cannot be loaded, with the reason."""
     folders = _restored(spark, data_dir, "history", "outage")
-    return ingest.quarantine_exports(spark, folders, new_folder(spark, "quarantine")).drop("file_name")
+    rejected = ingest.quarantine_exports(spark, folders, new_folder(spark, "quarantine"))
+    return union_all(
+        with_archive_key(rejected.where(F.col("source") == name), archive(spark, data_dir))
+        for name, archive in _ARCHIVES.items()
+    )
 
 
 CSV_REJECTED_LINES_SQL = " UNION ALL ".join(
@@ -125,7 +131,8 @@ def complete_outage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outage files handed back in their own layout and order, with only the price changed."""
     folders = _restored(spark, data_dir, "history", "outage")
     root = new_folder(spark, "completed-files")
-    return exports.complete_files(spark, folders["history"], folders["outage"], root).drop("file_name")
+    lines = exports.complete_files(spark, folders["history"], folders["outage"], root)
+    return with_archive_key(lines, tables.outage_csv(spark, data_dir))
 
 
 COMPLETE_OUTAGE_CSV_SQL = f"""
@@ -154,8 +161,7 @@ def train_and_reconstruct_files(spark: SparkSession, data_dir: str) -> DataFrame
     models, output = new_folder(spark, "models"), new_folder(spark, "output")
     completed = exports.run(spark, folders["history"], folders["outage"], models, output, preset=QUICK)
     origins = completed.select("row_id.file_name", "row_id.line_no", "was_filled")
-    return (
-        exports.read_completed(spark, output)
-        .join(origins, ["file_name", "line_no"])
-        .select("file_id", "line_no", *CAPTURE_KEY, "price", "was_filled")
+    written = exports.read_completed(spark, output).join(origins, ["file_name", "line_no"])
+    return with_archive_key(written, tables.outage_csv(spark, data_dir)).select(
+        "file_id", "line_no", *CAPTURE_KEY, "price", "was_filled"
     )

@@ -15,6 +15,7 @@ from pricemend.functions.prices import price_from_score
 from pricemend.models import inspection
 from pricemend.models.settings import QUICK
 from pricemend.models.tier import Tier
+from pricemend.operators.sampling import last_holdout
 from pricemend.plans import backtests, training
 from pricemend.plans.backtests import Forecaster
 from pricemend.sources import tables
@@ -42,7 +43,7 @@ def saved_forecaster(spark: SparkSession, data_dir: str) -> Forecaster:
     root = _forecaster_folder(spark, data_dir)
     if not find_version(spark, root):
         history = tables.price_history(spark, data_dir)
-        Forecaster.fit(history, training.last_holdout(history), root, QUICK, ["product"])
+        Forecaster.fit(history, last_holdout(history), root, QUICK, ["product"])
     return Forecaster.load(spark, root, ["product"])
 
 
@@ -90,7 +91,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save both tiers; rank their features by how often the trees split on them."""
-    return inspection.feature_importance(spark, _fit_both(spark, data_dir))
+    return inspection.feature_importance(spark, _fit_both(spark, data_dir)).drop("gain_share")
 
 
 def backtest_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Feature rows are wider than the default limit of whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, which would halve the speed of the widest stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs repeat many small plans; keeping their generated code saves compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

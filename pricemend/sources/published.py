@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemend.sources import files
-from pricemend.sources.workspace import local_table, materialize
+from pricemend.sources.workspace import local_table
 
 DEFAULT_BUCKETS = 4
 
@@ -215,8 +215,10 @@ class KeyedTable:
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
     ) -> None:
-        """Replace the rows of the buckets that ``changes`` fall in by ``merge(stored, changes)``."""
-        changes = materialize(changes)
+        """Replace the rows of the buckets that ``changes`` fall in by ``merge(stored, changes)``.
+
+        ``changes`` is read twice, so materialize it first if it is costly.
+        """
         touched = self.table.partitions_of(self._bucketed(changes))
         self._rewrite(touched, merge(self._stored(touched, changes), changes), notes)
 

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="pricemend-"))
             return context.getCheckpointDir()

@@ -11,9 +11,15 @@ from pricemend.session import run_for_each, run_together
 from pricemend.sources.capture_csv import accepted_rows, parse_exports, rejected_lines
 from pricemend.sources.published import Table
 from pricemend.sources.text_files import stream_text
-from pricemend.sources.workspace import materialize
+from pricemend.sources.workspace import local_table, materialize
 from pricemend.streaming.base import StreamJob, append_new_messages, is_new_to
 
+_LEDGER_SCHEMA = (
+    "file_id bigint, file_name string, n_lines bigint, n_skipped bigint, n_rejected bigint, "
+    "n_accepted bigint, n_priced bigint, first_captured_at timestamp_ntz, "
+    "last_captured_at timestamp_ntz"
+)
+
 
 class ExportIngest(StreamJob):
     """Load the CSV files that arrive in ``inbox`` into ``captures``, ``quarantine`` and ``ledger``."""
@@ -43,7 +49,8 @@ class ExportIngest(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.tables["ledger"].read()
+        ledger = self.tables["ledger"]
+        return ledger.read() if ledger.exists() else local_table(self.spark, [], _LEDGER_SCHEMA)
 
 
 def _ledger(lines: DataFrame) -> DataFrame:

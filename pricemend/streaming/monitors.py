@@ -91,7 +91,8 @@ class PriceAlerts(StreamJob):
         return priced.select("message_id", "item_id", "model_id", "captured_at", "price", capture_date())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = materialize(distinct_messages(self.usual.alerts(batch).drop("item_id")))
+        raised = self.usual.restricted_to(batch).alerts(batch)
+        alerts = materialize(distinct_messages(raised.drop("item_id")))
         append_new_messages(self.alerts, alerts, self.alerts.partitions_of(alerts), batch_id)
 
     def result(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ class LiveReconstruction(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new_to(self.prices, batch_id):
             return
-        arrived = materialize(self.last_prices.predict(batch))
+        arrived = materialize(self.last_prices.restricted_to(batch).predict(batch))
         gained_anchors = dict(arrived.groupBy("capture_date").agg(F.bool_or("is_anchor")).collect())
         repriced_days = [day for day, gained in gained_anchors.items() if gained]
 
@@ -64,7 +66,8 @@ class GapScoring(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new_to(self.scores, batch_id):
             score = F.col("product_score")
-            scores = self.forecaster.score(batch).select(
+            state = self.forecaster.state.restricted_to(batch)
+            scores = replace(self.forecaster, state=state).score(batch).select(
                 "row_id",
                 "model_id",
                 "captured_at",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.functions.times import epoch_seconds
-from pricemend.sources.text_files import restore_exports
+from pricemend.sources.archives import restore_exports
 from pricemend.streaming.base import StreamJob
 from pricemend.streaming.ingest import ExportIngest
 

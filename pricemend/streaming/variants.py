@@ -42,7 +42,7 @@ class LatestAttributes(StreamJob):
             newest = [F.max(name).alias(name) for name in ("last_captured_at", *_TRACKED)]
             return stored.unionByName(changed).groupBy(*_VARIANT).agg(*newest)
 
-        self.variants.upsert(latest_stamped(batch, _TRACKED, PRECEDENCE), newer_values)
+        self.variants.upsert(materialize(latest_stamped(batch, _TRACKED, PRECEDENCE)), newer_values)
 
     def result(self) -> DataFrame:
         return drop_stamps(self.variants.read(), _TRACKED)
