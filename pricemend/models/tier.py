@@ -37,8 +37,10 @@ class TrainingRows:
         """Prepare rows that have ``row_id``, ``log_price``, ``is_early_stop`` and the features.
 
         MLlib samples by position within partitions. Placing and ordering the rows by ``row_id``
-        makes a fit depend on nothing but the rows and the seed, also after a lost executor.
+        makes a fit depend on nothing but the rows and the seed, and the checkpoint keeps them so
+        through MLlib's several passes and the loss of any executor.
         """
+        shared_folder(matrix.sparkSession)
         labelled = matrix.where(F.isnotnull("log_price"))
         n_fit, n_early_stop, mean_label = labelled.agg(
             F.count_if(~F.col("is_early_stop")),
@@ -54,7 +56,7 @@ class TrainingRows:
         tasks = math.ceil(max(math.sqrt(n_fit) / 128, n_fit / _MAX_ROWS_PER_TASK))
         placed = labelled.where(~F.col("is_early_stop")).repartition(tasks, "row_id")
         return cls(
-            placed.sortWithinPartitions("row_id").select(*columns),
+            placed.sortWithinPartitions("row_id").select(*columns).checkpoint(),
             labelled.where("is_early_stop").select(*columns) if n_early_stop else None,
             tuple(features),
             mean_label,
@@ -83,8 +85,6 @@ class Tier:
         MLlib can neither wait out a number of bad rounds nor continue a fit. So growing numbers
         of trees are tried, until the patience runs out within one of them or the budget is spent.
         """
-        # MLlib cuts the lineage of long fits only once a checkpoint folder is set.
-        shared_folder(rows.fit_rows.sparkSession)
         if rows.early_stop_rows is None:
             trees = _estimator(settings, settings.tree_budget).fit(rows.fit_rows)
             return cls(trees, rows.features, rows.mean_label, settings, ())
