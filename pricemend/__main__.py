@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pricemend.models.settings import PRESETS
 from pricemend.plans import exports
 from pricemend.session import build_session
+from pricemend.sources.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,15 +25,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.mode != "train" and args.outage is None:
         parser.error(f"--outage is needed in mode {args.mode}")
 
-    exports.run(
-        build_session(),
-        args.history,
-        args.outage,
-        args.models,
-        args.output,
-        args.mode,
-        PRESETS[args.preset],
-    )
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pricemend").setLevel(logging.INFO)
+    spark = build_session()
+    with scratch_scope(spark):
+        folders = (args.history, args.outage, args.models, args.output)
+        exports.run(spark, *folders, args.mode, PRESETS[args.preset])
+    for report in exports.main_reports(spark, args.output, args.mode):
+        report.show(truncate=False)
 
 
 if __name__ == "__main__":

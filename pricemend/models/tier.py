@@ -15,7 +15,7 @@ from pricemend.models.settings import TierSettings
 from pricemend.models.starting_score import starting_score
 from pricemend.schema import require_columns
 from pricemend.sources.published import current_version, new_version
-from pricemend.sources.workspace import shared_folder
+from pricemend.sources.workspace import checkpoint
 
 # MLlib's trees take no nulls. A value below all real ones lets a single split set them apart.
 _MISSING = -1e30
@@ -40,7 +40,6 @@ class TrainingRows:
         makes a fit depend on nothing but the rows and the seed, and the checkpoint keeps them so
         through MLlib's several passes and the loss of any executor.
         """
-        shared_folder(matrix.sparkSession)
         labelled = matrix.where(F.isnotnull("log_price"))
         n_fit, n_early_stop, mean_label = labelled.agg(
             F.count_if(~F.col("is_early_stop")),
@@ -56,7 +55,7 @@ class TrainingRows:
         tasks = math.ceil(max(math.sqrt(n_fit) / 128, n_fit / _MAX_ROWS_PER_TASK))
         placed = labelled.where(~F.col("is_early_stop")).repartition(tasks, "row_id")
         return cls(
-            placed.sortWithinPartitions("row_id").select(*columns).checkpoint(),
+            checkpoint(placed.sortWithinPartitions("row_id").select(*columns)),
             labelled.where("is_early_stop").select(*columns) if n_early_stop else None,
             tuple(features),
             mean_label,

@@ -8,38 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemend.functions.aggregates import latest
-from pricemend.functions.prices import floor_at_zero
+from pricemend.functions.prices import floor_at_zero, whole_price
+from pricemend.functions.times import capture_date
 from pricemend.operators import calibration
 from pricemend.operators.calibration import FACTOR_LEVELS, NO_LEVEL
 from pricemend.operators.cleaning import add_capture_date
 from pricemend.operators.metrics import error_summary
+from pricemend.operators.outliers import UsualPrices
 from pricemend.operators.quantiles import group_values_at
+from pricemend.operators.reshape import union_all
 from pricemend.operators.sampling import ANCHORS_PER_DAY
 from pricemend.operators.skew import lookup
-from pricemend.sources.workspace import local_table, materialize
+from pricemend.sources.workspace import hold, local_table, materialize
 
 BUDGETS = (0, 5, 10, 25, 50, 100)
+INTERVAL_PERCENT = 80
 
 _GROUP = ("capture_date", "factor_level", "entity_id")
 
 
 def coverage(outage: DataFrame, history: DataFrame) -> DataFrame:
     """Per day: anchors, gaps, the gaps that each level could calibrate, and unseen variants' gaps."""
-    variants = history.groupBy("model_id").agg(
-        latest("cat_id").alias("cat_id"), F.lit(True).alias("is_seen")
-    )
-    days = add_capture_date(outage)
-    anchors = days.where(F.isnotnull("price"))
-    groups = calibration.by_level(anchors).groupBy(*_GROUP).count()
-    usable = groups.where(calibration.has_enough_anchors(F.col("count")))
-    gaps = calibration.attach_factor(
-        lookup(days.where(F.isnull("price")).drop("cat_id"), variants, ["model_id"]),
-        materialize(usable.withColumn("factor", F.lit(1.0))),
-    )
     level = F.col("factor_level")
-    rows = gaps.select("capture_date", level, "is_seen").unionByName(
-        anchors.select("capture_date"), allowMissingColumns=True
-    )
+    gaps = _gaps_with_level(outage, history).select("capture_date", level, "is_seen")
+    rows = union_all([gaps, outage.where(F.isnotnull("price")).select(capture_date())])
     return rows.groupBy("capture_date").agg(
         F.count_if(level.isNull()).alias("n_anchors"),
         F.count(level).alias("n_gaps"),
@@ -48,6 +40,43 @@ def coverage(outage: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def suspects(outage: DataFrame, history: DataFrame) -> DataFrame:
+    """The anchors priced far from what the history knows, with the number of gaps that each sways.
+
+    A median shrugs off a minority of wrong anchors. So an anchor sways only the gaps that take
+    their factor from a group of which it is a member and in which half or more are suspect.
+    """
+    anchors = add_capture_date(outage.where(F.isnotnull("price")))
+    suspect = materialize(UsualPrices.fit(history).alerts(anchors))
+    memberships = calibration.by_level(suspect)
+
+    def size_of(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy(*_GROUP).agg(F.count("*").alias(name))
+
+    gaps = _gaps_with_level(outage, history).withColumnRenamed("factor_level", "chosen")
+    swayed = (
+        size_of(calibration.by_level(gaps).where(F.col("factor_level") == F.col("chosen")), "n_gaps")
+        .join(size_of(memberships, "n_suspect"), list(_GROUP))
+        .join(size_of(calibration.by_level(anchors), "n_anchors"), list(_GROUP))
+        .where(2 * F.col("n_suspect") >= F.col("n_anchors"))
+    )
+    own = ["row_id", "capture_date", "model_id", "price", "usual_price", "basis", "direction"]
+    n_swayed = F.coalesce(F.sum("n_gaps"), F.lit(0)).alias("n_gaps_swayed")
+    return lookup(memberships, swayed, _GROUP).groupBy(*own).agg(n_swayed)
+
+
+def _gaps_with_level(outage: DataFrame, history: DataFrame) -> DataFrame:
+    """The gaps with their variant's last ``cat_id``, ``is_seen``, and the ``factor_level`` they would get."""
+    variants = history.groupBy("model_id").agg(latest("cat_id").alias("cat_id"), F.lit(True).alias("is_seen"))
+    days = add_capture_date(outage)
+    groups = calibration.by_level(days.where(F.isnotnull("price"))).groupBy(*_GROUP).count()
+    usable = groups.where(calibration.has_enough_anchors(F.col("count")))
+    return calibration.attach_factor(
+        lookup(days.where(F.isnull("price")).drop("cat_id"), variants, ["model_id"]),
+        materialize(usable.withColumn("factor", F.lit(1.0))),
+    )
+
+
 def plan_collection(outage: DataFrame, per_day: int = ANCHORS_PER_DAY) -> DataFrame:
     """Each day's next lookups: the most missed variant of the unanchored shops with most gaps."""
     variants = (
@@ -117,6 +146,39 @@ def leave_one_out(predictions: DataFrame, row_key: str = "score_id") -> DataFram
     )
 
 
+def price_intervals(predictions: DataFrame, percent: int = INTERVAL_PERCENT) -> DataFrame:
+    """Each gap's calibrated price with a range that should hold the true one in ``percent`` of cases.
+
+    This is conformal prediction. The anchors, each priced without itself, show by what ratios the
+    truth strays from a price calibrated at each level, or not at all. A gap takes the central
+    ratios of its level, and gets null bounds where too few anchors speak for that level.
+    """
+
+    def central_positions(count: Column) -> list[Column]:
+        outside = F.floor((count + 1) * (100 - percent) / 200)
+        return [outside - 1, count - outside]
+
+    def misses(anchors: DataFrame, level: Column, predicted: str) -> DataFrame:
+        miss = (F.col("price") / F.col(predicted)).alias("miss")
+        return anchors.where(F.col(predicted) > 0).select(level.alias("factor_level"), miss)
+
+    held_out = materialize(leave_one_out(predictions, "row_id"))
+    observed = misses(held_out.where(F.col("n_others") > 0), F.col("factor_level"), "held_out_price").union(
+        misses(held_out, F.lit(NO_LEVEL), "raw_price")
+    )
+    ranges = hold(group_values_at(observed, ["factor_level"], "miss", central_positions))
+    gaps = calibration.calibrate(predictions).where(~F.col("is_anchor"))
+    price = F.col("calibrated_price")
+    return lookup(gaps, ranges, ["factor_level"]).select(
+        "row_id",
+        "factor_level",
+        F.coalesce("n_values", F.lit(0)).alias("n_anchors"),
+        whole_price(price).alias("price"),
+        whole_price(floor_at_zero(price * F.col("picks")[0])).alias("lower_price"),
+        whole_price(floor_at_zero(price * F.col("picks")[1])).alias("upper_price"),
+    )
+
+
 def budget_curve(
     predictions: DataFrame, budgets: Sequence[int] = BUDGETS, row_key: str = "score_id"
 ) -> DataFrame:

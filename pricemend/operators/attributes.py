@@ -21,9 +21,9 @@ def latest_stamped(
     Of a variant's rows that have the same columns filled, only the latest can matter. Keeping just
     those first costs one comparison per row instead of one per row and column.
     """
-    filled = sum(F.isnotnull(name).cast("bigint") * 2**bit for bit, name in enumerate(columns))
+    filled = "".join(f" + if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(columns))
     candidates = (
-        rows.groupBy("model_id", F.lit(filled).cast("bigint").alias("filled"))
+        rows.groupBy("model_id", F.expr(f"0L{filled}").alias("filled"))
         .agg(F.max(F.struct(*order, *columns)).alias("capture"))
         .select("model_id", "capture.*")
     )

@@ -18,7 +18,7 @@ from pricemend.operators.quantiles import aggregate_with_medians
 from pricemend.operators.reshape import stack
 from pricemend.operators.skew import lookup
 from pricemend.schema import ENTITY_KEYS, TIERS
-from pricemend.sources.workspace import materialize
+from pricemend.sources.workspace import hold, materialize
 
 FACTOR_LEVELS = (*ENTITY_KEYS, "global")
 NO_LEVEL = "none"
@@ -117,7 +117,7 @@ def correct_bias(rows: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
     error = F.col("price") - F.expm1("score")
     biases = anchors_of(rows).groupBy(*scope).agg(F.avg(error).alias("bias"))
     return (
-        lookup(rows, materialize(biases), scope)
+        lookup(rows, hold(biases), scope)
         .fillna({"bias": 0.0})
         .withColumn("corrected_price", floor_at_zero(F.col("raw_price") + F.col("bias")))
     )

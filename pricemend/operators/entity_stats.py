@@ -26,29 +26,6 @@ def time_origin(rows: DataFrame) -> datetime | None:
     return rows.agg(F.min("captured_at")).first()[0]
 
 
-def momentum(origin: datetime | None) -> Column:
-    """The aggregate ``model_price_momentum``: the least-squares slope of log price per day.
-
-    It is 0 where no trend can be told. ``origin`` only keeps the numbers small.
-    """
-    log_price = log_of_amount(F.col("price"))
-    days = days_between(wall_clock(origin), F.col("captured_at"))
-    instant = F.when(F.col("price") >= 0, F.col("captured_at"))
-    has_trend = (
-        (F.count(log_price) >= MIN_TREND_POINTS)
-        & (F.min(instant) < F.max(instant))
-        & (F.min(log_price) < F.max(log_price))
-    )
-    slope = F.when(has_trend, F.regr_slope(log_price, days))
-    return F.coalesce(slope, F.lit(0.0)).alias("model_price_momentum")
-
-
-def variant_momentum(history: DataFrame) -> DataFrame:
-    """Each variant's price trend, and the number of non-negative prices behind it."""
-    n_points = F.count_if(F.col("price") >= 0).alias("n_points")
-    return history.groupBy("model_id").agg(n_points, momentum(time_origin(history)))
-
-
 def variant_stats(history: DataFrame, *more: Column) -> DataFrame:
     """Level, spread, volatility and last price of each variant, plus any ``more`` aggregates."""
     return aggregate_with_medians(
@@ -66,6 +43,31 @@ def variant_stats(history: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def variant_momentum(history: DataFrame) -> DataFrame:
+    """Each variant's least-squares slope of log price per day, and the number of points behind it."""
+    variants = _with_trend_points(history, time_origin(history)).groupBy("model_id")
+    return variants.agg(F.count("_y").alias("n_points"), _momentum())
+
+
+def variant_stats_with_momentum(history: DataFrame, origin: datetime | None) -> DataFrame:
+    """``variant_stats`` and the momentum in one pass, given the history's ``time_origin``."""
+    return variant_stats(_with_trend_points(history, origin), _momentum())
+
+
+def _with_trend_points(history: DataFrame, origin: datetime | None) -> DataFrame:
+    """Days and log price of the non-negative prices. ``origin`` only keeps the days precise."""
+    days = days_between(wall_clock(origin), F.col("captured_at"))
+    return history.withColumns({"_x": F.when(F.col("price") >= 0, days), "_y": log_of_amount(F.col("price"))})
+
+
+def _momentum() -> Column:
+    """The slope, or 0 where no trend can be told."""
+    has_trend = (
+        (F.count("_y") >= MIN_TREND_POINTS) & (F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))
+    )
+    return F.when(has_trend, F.regr_slope("_y", "_x")).otherwise(0.0).alias("model_price_momentum")
+
+
 def item_stats(history: DataFrame) -> DataFrame:
     """Level, spread and last price of each item, over all its variants."""
     return aggregate_with_medians(

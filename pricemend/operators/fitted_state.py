@@ -64,7 +64,7 @@ class FittedState:
         origin = cache(lambda: entity_stats.time_origin(history))
         rate_median = cache(lambda: cleaning.response_rate_median(history))
         builders = {
-            "variant": lambda rows: entity_stats.variant_stats(rows, entity_stats.momentum(origin())),
+            "variant": lambda rows: entity_stats.variant_stats_with_momentum(rows, origin()),
             "item": entity_stats.item_stats,
             "shop": entity_stats.shop_stats,
             "category": entity_stats.category_stats,

@@ -13,6 +13,7 @@ from pricemend.operators.cleaning import add_capture_date
 from pricemend.operators.fill import fill_gaps
 from pricemend.operators.quantiles import table_median
 from pricemend.operators.skew import lookup, restrict
+from pricemend.schema import CAPTURE_KEY
 from pricemend.session import run_together
 from pricemend.sources.workspace import materialize
 
@@ -46,14 +47,15 @@ class LastPrices:
         return LastPrices(variants, restrict(self.items, rows, ["item_id"]), self.median)
 
     def predict(self, outage: DataFrame) -> DataFrame:
-        """Add ``raw_price``, ``is_anchor`` and ``capture_date``, ready for calibration.
+        """The ids and price of each row with ``raw_price`` and ``is_anchor``, ready for calibration.
 
         The prediction is the variant's last price, else the item's, else the median. A gap's
         ``cat_id`` becomes its variant's last known one.
         """
         is_anchor = F.isnotnull("price")
         median = F.lit(self.median).cast("double")
-        known = lookup(lookup(outage, self.variants, ["model_id"]), self.items, ["item_id"])
+        rows = outage.select("row_id", *CAPTURE_KEY, "cat_id", "price")
+        known = lookup(lookup(rows, self.variants, ["model_id"]), self.items, ["item_id"])
         predicted = known.withColumns(
             {
                 "is_anchor": is_anchor,

@@ -148,11 +148,8 @@ def feature_drift(
     edges = table_values_at(history, features, edge_positions)
 
     def bin_of(feature: str) -> Column:
-        value = F.col(feature)
-        found = F.when(value.isNull(), NULL_BIN)
-        for number, edge in enumerate(edges.get(feature, [])):
-            found = found.when(value <= edge, number)
-        return found.otherwise(len(edges.get(feature, [])))
+        edges_below = "".join(f" + int({feature} > {edge}D)" for edge in edges.get(feature, []))
+        return F.expr(f"if({feature} IS NULL, {NULL_BIN}, 0{edges_below})")
 
     rows = union_all(
         table.select(F.lit(in_history).alias("in_history"), *features)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricemend.operators.reshape import stack
 from pricemend.operators.skew import by_group_size, group_limit, lookup
-from pricemend.sources.workspace import materialize
+from pricemend.sources.workspace import hold
 
 _FIRST_PASS_BUCKETS_PER_LOG_UNIT = 256
 _BUCKETS_PER_SPLIT = 4096
@@ -143,15 +143,13 @@ def _histograms(rows: DataFrame, spans: Mapping[str, Sequence[_Span]]) -> dict[s
 
     def placed(name: str) -> Column:
         """The column's value with the span that it lies in; null outside all of them."""
-        value = _number(name).alias("value")
-        options = [
-            F.when(
-                value.between(span.low, span.high),
-                F.struct(value, *(F.lit(item).alias(key) for key, item in span._asdict().items())),
-            )
-            for span in spans[name]
-        ]
-        return F.coalesce(*options)
+        value = f"double(`{name}`)"
+        cases = " ".join(
+            f"WHEN {value} >= double('{low}') AND {value} <= double('{high}') THEN struct({value} AS value, "
+            f"{start}L AS start, {size}L AS size, double('{low}') AS low, double('{high}') AS high)"
+            for start, size, low, high in spans[name]
+        )
+        return F.expr(f"CASE {cases} END")
 
     value, low = F.col("value"), F.col("low")
     bucket = F.when(low == -math.inf, _coarse_bucket(value)).otherwise(
@@ -173,7 +171,7 @@ def _histograms(rows: DataFrame, spans: Mapping[str, Sequence[_Span]]) -> dict[s
 def _search_groups(
     values: DataFrame, keys: Sequence[str], positions: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
-    """The result of ``group_values_at`` by histogram search, with the spans in a stored table."""
+    """The result of ``group_values_at`` by histogram search, with the spans in a table of their own."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     start, size = F.col("start"), F.col("size")
     wanted = positions(F.col("n_values"))
@@ -187,13 +185,13 @@ def _search_groups(
 
     whole_group = {"n_values": F.sum(size).over(Window.partitionBy(*keys)), "start": F.lit(0)}
     buckets = values.groupBy(*keys, _coarse_bucket(value)).agg(*_bucket_extent())
-    spans = materialize(needed_spans(buckets.withColumns(whole_group)))
+    spans = hold(needed_spans(buckets.withColumns(whole_group)))
 
     finer = _finer_bucket(group_limit(values.sparkSession))
     while not (mixed := spans.where(low < high)).isEmpty():
         inside = lookup(values, mixed, keys, "inner").where(value.between(low, high))
         buckets = inside.groupBy(*keys, "n_values", "start", finer).agg(*_bucket_extent())
-        spans = materialize(spans.where(low == high).unionByName(needed_spans(buckets)))
+        spans = hold(spans.where(low == high).unionByName(needed_spans(buckets)))
 
     def value_at(index: Column) -> Column:
         return F.max(F.when((start <= index) & (index < start + size), low))

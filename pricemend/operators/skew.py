@@ -7,14 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.sources.workspace import local_table, materialize
+from pricemend.sources.workspace import hold
 
 GROUP_LIMIT_SETTING = "spark.pricemend.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 
-# Up to this many keys of large groups travel inside the plan; more are stored as a table.
-_MAX_LISTED_KEYS = 1_000
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -59,15 +56,10 @@ def by_group_size(
     gets the others, if there are any, and must spread them. Both must return the same columns.
     ``rows`` is read more than once, so materialize it first if it is costly.
     """
-    spark = rows.sparkSession
-    large_keys = rows.groupBy(*keys).count().where(F.col("count") > group_limit(spark)).drop("count")
-    listed = large_keys.take(_MAX_LISTED_KEYS + 1)
-    if not listed:
+    is_large = F.col("count") > group_limit(rows.sparkSession)
+    large_keys = hold(rows.groupBy(*keys).count().where(is_large).drop("count"))
+    if large_keys.isEmpty():
         return small(rows)
-    if len(listed) <= _MAX_LISTED_KEYS:
-        large_keys = local_table(spark, listed, large_keys.schema)
-    else:
-        large_keys = materialize(large_keys)
     small_groups = lookup(rows, large_keys, keys, "left_anti")
     large_groups = lookup(rows, large_keys, keys, "left_semi")
     return small(small_groups).unionByName(large(large_groups))

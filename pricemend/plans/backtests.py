@@ -13,13 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemend.functions.prices import price_from_score
 from pricemend.models.settings import FULL, Preset
 from pricemend.models.tier import Tier
-from pricemend.operators import calibration, cleaning
+from pricemend.operators import calibration, cleaning, fill
 from pricemend.operators.features import BASE_FEATURES, FEATURES, featurize_gaps
 from pricemend.operators.fitted_state import FittedState
+from pricemend.operators.last_price import LastPrices
 from pricemend.operators.metrics import METRICS, by_correction, error_summary
-from pricemend.operators.reshape import union_all
+from pricemend.operators.reshape import stack, union_all
 from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, last_holdout, latest_holdouts
 from pricemend.plans.training import TrainingSetup, fit_tiers, load_tiers, score_tiers
 from pricemend.schema import TIERS
@@ -138,6 +140,32 @@ def feature_ablation(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     return union_all(run_for_each(spark, FEATURE_SETS, errors_with).values())
 
 
+def compare_methods(history: DataFrame, preset: Preset = FULL) -> DataFrame:
+    """Errors of every way to fill a gap, on the same held-out rows and with the same anchors.
+
+    The methods are ``last_price``, each tier, and ``fallback``, the cold-start rule.
+    """
+    spark = history.sparkSession
+    holdout = last_holdout(history)
+    forecaster, last_prices, is_anchor = run_together(
+        spark,
+        lambda: Forecaster.fit(history, holdout, new_folder(spark, "forecaster"), preset),
+        lambda: LastPrices.fit(holdout.earlier_days(history)),
+        lambda: holdout.draw_anchors(history),
+    )
+    scored = forecaster.score_known(holdout.validation_rows(history), is_anchor)
+    chosen = fill.choose_prediction(fill.attach_history_depth(scored, holdout.earlier_days(history)))
+    carried = last_prices.predict(scored).select("row_id", "capture_date", F.col("raw_price").alias("carried"))
+    methods = {
+        "last_price": "carried",
+        **{tier: price_from_score(F.col(f"{tier}_score")) for tier in TIERS},
+        "fallback": "chosen",
+    }
+    rows = chosen.withColumnRenamed("raw_price", "chosen").join(carried, "row_id")
+    predictions = materialize(stack(rows, "method", "raw_price", methods))
+    return _errors_without_anchors(calibration.calibrate(predictions, ("capture_date", "method")), "method")
+
+
 def _prepare(history: DataFrame, holdout: Holdout, state_folder: str | None = None) -> TrainingSetup:
     earlier = holdout.earlier_days(history)
     state, is_early_stop = run_together(
@@ -153,9 +181,9 @@ def _training_matrix(setup: TrainingSetup) -> DataFrame:
     return materialize(setup.training_matrix().drop(LEAKY_FEATURE))
 
 
-def _errors_without_anchors(calibrated: DataFrame) -> DataFrame:
+def _errors_without_anchors(calibrated: DataFrame, predictor: str = "tier") -> DataFrame:
     judged = by_correction(calibration.held_back(calibrated))
-    return error_summary(judged, ["tier", "correction"], "predicted")
+    return error_summary(judged, [predictor, "correction"], "predicted")
 
 
 def _backtest_day(history: DataFrame, holdout: Holdout, model_dir: str, preset: Preset) -> DataFrame:

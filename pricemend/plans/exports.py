@@ -11,7 +11,7 @@ from pricemend.operators.fitted_state import FittedState
 from pricemend.operators.last_price import LastPrices
 from pricemend.plans.reconstruction import reconstruct
 from pricemend.plans.training import has_tiers, load_tiers, train_and_validate
-from pricemend.schema import CAPTURE_KEY, CAPTURE_TYPES, ddl
+from pricemend.schema import CAPTURE_TYPES, ddl
 from pricemend.session import run_together
 from pricemend.sources.capture_csv import (
     accepted_captures,
@@ -19,7 +19,7 @@ from pricemend.sources.capture_csv import (
     read_exports,
     rejected_lines,
 )
-from pricemend.sources.csv_output import read_csv
+from pricemend.sources.csv_output import read_csv, read_report
 from pricemend.sources.published import NotPublishedError, Table, current_version, new_version
 from pricemend.sources.text_files import number_lines, scan_text, write_lines
 from pricemend.sources.workspace import materialize
@@ -72,6 +72,16 @@ def run(
     return result
 
 
+def main_reports(spark: SparkSession, output_dir: str, mode: str) -> list[DataFrame]:
+    """The comparison of approaches and the fill audit, as far as ``mode`` wrote them."""
+    reports = {"train": ("validation", "validation_comparison"), "predict": ("predictions", "audit")}
+    return [
+        read_report(spark, f"{current_version(spark, f'{output_dir}/{output}').folder}/{name}")
+        for half, (output, name) in reports.items()
+        if mode in (half, "all")
+    ]
+
+
 def read_completed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The completed outage rows that ``run`` last wrote, each with its file and line."""
     folder = current_version(spark, f"{output_dir}/predictions").folder
@@ -92,8 +102,7 @@ def complete_files(
         lambda: LastPrices.fit(accepted_captures(read_exports(spark, history_exports))),
         lambda: read_exports(spark, outage_exports),
     )
-    outage = accepted_captures(lines).select("row_id", *CAPTURE_KEY, "cat_id", "price")
-    completed = materialize(_completed_lines(lines, last_prices.complete(outage)))
+    completed = materialize(_completed_lines(lines, last_prices.complete(accepted_captures(lines))))
     with new_version(spark, root) as draft:
         write_lines(completed, draft.folder)
         written = number_lines(scan_text(spark, draft.folder), draft.folder)

@@ -17,6 +17,7 @@ from pricemend.operators.reshape import union_all
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.capture_csv import accepted_rows, read_exports, rejected_lines
 from pricemend.sources.published import Table
+from pricemend.sources.text_files import scan_text
 
 
 def ingest_history(spark: SparkSession, exports: str, output_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def ingest_history(spark: SparkSession, exports: str, output_dir: str) -> DataFr
 
     def every_line_is_accounted_for(written: DataFrame) -> None:
         passed_over = lines.where(F.col("status").isin("header", "skipped"))
-        parts = (lines, passed_over, quarantine.read(), written)
+        parts = (scan_text(spark, exports), passed_over, quarantine.read(), written)
         n_lines, *counts = run_together(spark, *(part.count for part in parts))
         expect_equal("header, skipped, rejected and accepted lines", sum(counts), n_lines)
 

@@ -27,7 +27,7 @@ from pricemend.schema import ENTITY_KEYS, TIERS, present
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.csv_output import write_comparison, write_report
 from pricemend.sources.published import find_version, new_version
-from pricemend.sources.workspace import materialize
+from pricemend.sources.workspace import hold, materialize
 
 
 @dataclass(frozen=True)
@@ -163,4 +163,4 @@ def _validation_errors(calibrated: DataFrame) -> DataFrame:
     rows = metrics.by_correction(calibrated).unionByName(with_bias, allowMissingColumns=True)
     anchors = calibrated.groupBy("tier").agg(F.count_if("is_anchor").alias("n_anchors"))
     errors = metrics.error_summary(rows, ["tier", "correction"], "predicted").join(anchors, "tier")
-    return materialize(errors.select("tier", "correction", "n_rows", "n_anchors", *metrics.METRICS))
+    return hold(errors.select("tier", "correction", "n_rows", "n_anchors", *metrics.METRICS))

@@ -9,10 +9,12 @@ from pricemend.functions.times import capture_date
 from pricemend.operators import anchors, calibration
 from pricemend.operators.calibration import PER_DAY_AND_TIER
 from pricemend.operators.joint_factors import joint_factors
+from pricemend.operators.last_price import LastPrices
 from pricemend.plans.score_log import calibrate_tiers
-from pricemend.queries.sql_parts import DAY, error_measures, last_known, price_of
+from pricemend.queries.sql_parts import DAY, error_measures, last_known, price_of, rounded, unusual_prices
 from pricemend.schema import TIERS
 from pricemend.sources import tables
+from pricemend.sources.workspace import materialize
 
 TIER_PREDICTIONS_SQL = f"""(
     SELECT *, {DAY} AS capture_date, {price_of("score")} AS raw_price,
@@ -240,6 +242,59 @@ GROUP BY capture_date
 """
 
 
+def suspect_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage anchors that look mistyped, and how many gaps each would sway: what to look up again."""
+    return anchors.suspects(tables.outage_rows(spark, data_dir), tables.price_history(spark, data_dir))
+
+
+_SHARES_GROUP = """gap.capture_date = member.capture_date AND CASE gap.factor_level
+    WHEN 'variant' THEN gap.model_id = member.model_id WHEN 'item' THEN gap.item_id = member.item_id
+    WHEN 'shop' THEN gap.shop_id = member.shop_id WHEN 'category' THEN gap.cat_id = member.cat_id
+    ELSE true END"""
+SUSPECT_ANCHORS_SQL = f"""
+WITH outage AS {CALIBRATED_LAST_PRICES_SQL}, suspect AS ({unusual_prices("outage")}),
+swayed AS (
+    SELECT member.row_id
+    FROM outage gap JOIN outage member ON {_SHARES_GROUP}
+    WHERE gap.price IS NULL AND member.price IS NOT NULL
+    QUALIFY avg(CAST(member.row_id IN (SELECT row_id FROM suspect) AS INTEGER))
+            OVER (PARTITION BY gap.row_id) >= 0.5
+)
+SELECT row_id, capture_date, model_id, price, usual_price, basis, direction,
+       (SELECT count(*) FROM swayed WHERE swayed.row_id = suspect.row_id) AS n_gaps_swayed
+FROM suspect
+"""
+
+
+def gap_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80% range around each price rebuilt from last prices, from how the anchors miss each other."""
+    last_prices = LastPrices.fit(tables.price_history(spark, data_dir))
+    return anchors.price_intervals(materialize(last_prices.predict(tables.outage_rows(spark, data_dir))))
+
+
+_LAST_PRICE_ANCHORS = """(
+    SELECT * EXCLUDE (factor_level, n_used, factor, calibrated_price) FROM outage WHERE price IS NOT NULL
+)"""
+GAP_PRICE_INTERVALS_SQL = f"""
+WITH outage AS {CALIBRATED_LAST_PRICES_SQL},
+held_out AS {calibrated_sql(_LAST_PRICE_ANCHORS, "capture_date", "EXCLUDE CURRENT ROW")},
+ranges AS (
+    SELECT factor_level, count(*) AS n, list(greatest(miss, 0) ORDER BY miss) AS misses,
+           nullif((n + 1) // 10, 0) AS k
+    FROM (
+        SELECT factor_level, price / calibrated_price AS miss
+        FROM held_out WHERE factor_level <> 'none' AND calibrated_price > 0
+        UNION ALL SELECT 'none', price / raw_price FROM held_out WHERE raw_price > 0
+    )
+    GROUP BY factor_level
+)
+SELECT row_id, factor_level, coalesce(n, 0) AS n_anchors, {rounded("calibrated_price")} AS price,
+       {rounded("calibrated_price * misses[k]")} AS lower_price,
+       {rounded("calibrated_price * misses[-k]")} AS upper_price
+FROM outage LEFT JOIN ranges USING (factor_level) WHERE outage.price IS NULL
+"""
+
+
 def plan_anchor_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 100 prices per outage day to look up, in the shops with most gaps and no anchor."""
     return anchors.plan_collection(tables.outage_rows(spark, data_dir))

@@ -52,3 +52,21 @@ def error_measures(predicted: str) -> str:
         sqrt(avg(pow({error}, 2))) AS rmse,
         100 * avg(CASE WHEN price > 0 THEN {error} / price END) AS mape_pct,
         median({error}) AS median_ae"""
+
+
+def unusual_prices(rows: str) -> str:
+    """The ``rows`` priced over three times off their variant's or item's median in the history."""
+    return f"""
+    SELECT *, coalesce(of_variant, of_item) AS usual_price,
+           CASE WHEN of_variant IS NULL THEN 'item' ELSE 'variant' END AS basis,
+           CASE WHEN price > usual_price THEN 'high' ELSE 'low' END AS direction
+    FROM {rows}
+    LEFT JOIN (
+        SELECT model_id, median(price) AS of_variant FROM price_history
+        GROUP BY model_id HAVING count(price) >= 5
+    ) USING (model_id)
+    LEFT JOIN (
+        SELECT item_id, median(price) AS of_item FROM price_history
+        GROUP BY item_id HAVING count(price) >= 5
+    ) USING (item_id)
+    WHERE usual_price > 0 AND (price > 3 * usual_price OR price < usual_price / 3)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemend.operators import attributes, brands, cleaning, entity_stats, outliers
+from pricemend.operators import attributes, brands, cleaning, clipping, entity_stats
 from pricemend.plans import state
 from pricemend.queries.preparation import CLEAN_HISTORY_SQL
 from pricemend.queries.sql_parts import PRICE_DEVIATION, each, last_known, log_of
@@ -157,7 +157,7 @@ QUALIFY volatility_rank <= 15
 
 def clipped_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category price statistics free of wild values, by repeated three-sigma clipping."""
-    return outliers.clipped_category_stats(tables.price_history(spark, data_dir))
+    return clipping.clipped_category_stats(tables.price_history(spark, data_dir))
 
 
 _CLIPPING_PASSES = ", ".join(

@@ -19,6 +19,7 @@ from pricemend.queries.sql_parts import (
     each,
     error_measures,
     last_known,
+    unusual_prices,
 )
 from pricemend.queries.training import saved_forecaster
 from pricemend.schema import ATTRIBUTES, CAPTURE_ROW_SCHEMA, FEED_SCHEMA, SCORE_LOG_SCHEMA
@@ -108,19 +109,8 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_ALERTS_SQL = f"""
-SELECT message_id, model_id, captured_at, price, coalesce(of_variant, of_item) AS usual_price,
-       CASE WHEN of_variant IS NULL THEN 'item' ELSE 'variant' END AS basis,
-       CASE WHEN price > usual_price THEN 'high' ELSE 'low' END AS direction
-FROM {MESSAGES}
-LEFT JOIN (
-    SELECT model_id, median(price) AS of_variant FROM price_history
-    GROUP BY model_id HAVING count(price) >= 5
-) USING (model_id)
-LEFT JOIN (
-    SELECT item_id, median(price) AS of_item FROM price_history
-    GROUP BY item_id HAVING count(price) >= 5
-) USING (item_id)
-WHERE usual_price > 0 AND (price > 3 * usual_price OR price < usual_price / 3)
+SELECT message_id, model_id, captured_at, price, usual_price, basis, direction
+FROM ({unusual_prices(MESSAGES)})
 """
 
 

@@ -110,3 +110,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the 22 entity features add: the same tier fitted with and without them."""
     return backtests.feature_ablation(tables.price_history(spark, data_dir), QUICK)
+
+
+def compare_reconstruction_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last price, both tiers and the cold-start rule in one leak-free backtest, to choose among them."""
+    return backtests.compare_methods(tables.price_history(spark, data_dir), QUICK)

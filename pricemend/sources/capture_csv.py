@@ -27,11 +27,25 @@ LINE_KEY = ("file_id", "file_name", "line_no")
 
 # A field with its closing comma. Possessive repeats keep long fields from exhausting the stack.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(?:\.\d{1,6})?\z"
-_WHOLE_NUMBER = r"\A-?\d++(?:\.0++)?\z"
-_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 
-_NUMERIC_COLUMNS = [name for name, kind in CAPTURE_TYPES.items() if kind in ("bigint", "double")]
+# The text of a field as written: without its quotes, and null if it is empty.
+_UNQUOTED = """
+    CASE WHEN {0} IN ('', '""') THEN NULL
+         WHEN startswith({0}, '"') THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
+         ELSE {0} END"""
+
+# For each type, the value of a text; null if the text does not fit. A double holds up to 308 digits.
+_TYPED = {
+    "timestamp_ntz": r"""
+        CASE WHEN {0} RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(?:\.\d{{1,6}})?\z'
+             THEN try_cast({0} AS TIMESTAMP_NTZ) END""",
+    "bigint": r"""
+        CASE WHEN {0} RLIKE r'\A-?\d++(?:\.0++)?\z'
+             THEN try_cast(substring_index({0}, '.', 1) AS BIGINT) END""",
+    "double": r"""
+        CASE WHEN {0} RLIKE r'\A-?0*\d{{1,308}}+(?:\.\d++)?\z' THEN try_cast({0} AS DOUBLE) END""",
+    "string": "{0}",
+}
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -47,28 +61,25 @@ def parse_exports(scanned: DataFrame, path: str) -> DataFrame:
     meaningful for accepted lines only. It is materialized, since every caller sorts it into
     several outputs.
     """
-    kept = [*LINE_KEY, "line_text", "header"]
-    lines = number_lines(scanned, path, _layout(F.col("header")))
-    split = lines.withColumn("fields", _split(F.col("line_text")))
-    is_whole = F.array_join("fields", ",") == F.col("line_text")
-    picked = split.select(
-        *kept,
-        (is_whole & (F.size("fields") == F.col("n_fields"))).alias("has_shape"),
-        F.col("index_of_price").alias("price_index"),
-        *(F.expr(f"get(fields, index_of_{name}) AS {name}_text") for name in CAPTURE_COLUMNS),
-    )
-    texts = {name: F.col(f"{name}_text") for name in CAPTURE_COLUMNS}
-    typed = picked.withColumns(
-        {f"{name}_text": _unquoted(text) for name, text in texts.items()}
-    ).withColumns({name: _typed(text, CAPTURE_TYPES[name]) for name, text in texts.items()})
-
+    line, header = F.col("line_text"), F.col("header")
+    fields = {f"{name}_text": F.expr(f"get(fields, {name}_index)") for name in CAPTURE_COLUMNS}
+    texts = {field: F.expr(_UNQUOTED.format(field)) for field in fields}
+    values = {name: F.expr(_TYPED[kind].format(f"{name}_text")) for name, kind in CAPTURE_TYPES.items()}
     status = (
         F.when(F.col("line_no") == 1, "header")
-        .when((F.col("line_text") == "") | (F.col("line_text") == F.col("header")), "skipped")
+        .when((line == "") | (line == header), "skipped")
         .when(F.isnotnull("fault"), "rejected")
         .otherwise("accepted")
     )
-    judged = typed.withColumn("fault", _fault()).withColumn("status", status)
+    judged = (
+        number_lines(scanned, path, _with_layout)
+        .withColumn("fields", _split(line))
+        .withColumns(fields)
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("fault", _fault())
+        .withColumn("status", status)
+    )
     return materialize(
         judged.select(
             *LINE_KEY,
@@ -76,7 +87,7 @@ def parse_exports(scanned: DataFrame, path: str) -> DataFrame:
             "status",
             F.when(F.col("status") == "rejected", F.col("fault")).alias("reason"),
             "price_index",
-            texts["captured_at"].alias("captured_text"),
+            F.col("captured_at_text").alias("captured_text"),
             *CAPTURE_COLUMNS,
         )
     )
@@ -87,11 +98,9 @@ def accepted_rows(lines: DataFrame, *more: str) -> DataFrame:
     return lines.where(F.col("status") == "accepted").select(*LINE_KEY, *CAPTURE_COLUMNS, *more)
 
 
-def accepted_captures(lines: DataFrame, *more: str) -> DataFrame:
+def accepted_captures(lines: DataFrame) -> DataFrame:
     """The accepted lines as a capture table whose ``row_id`` is the line key, as a struct."""
-    return accepted_rows(lines, *more).select(
-        F.struct(*LINE_KEY).alias("row_id"), *CAPTURE_COLUMNS, *more
-    )
+    return accepted_rows(lines).select(F.struct(*LINE_KEY).alias("row_id"), *CAPTURE_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -101,13 +110,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def line_with_price(price: Column) -> Column:
     """An accepted ``line_text`` with ``price`` in its price field and every other character kept."""
-    fields = F.transform(
-        _split(F.col("line_text")),
-        lambda field, index: F.when(index == F.col("price_index"), price.cast("string")).otherwise(
-            field
-        ),
-    )
-    return F.array_join(fields, ",")
+
+    def new_field(field: Column, index: Column) -> Column:
+        return F.when(index == F.col("price_index"), price.cast("string")).otherwise(field)
+
+    return F.array_join(F.transform(_split(F.col("line_text")), new_field), ",")
 
 
 def _split(line: Column) -> Column:
@@ -116,41 +123,26 @@ def _split(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _layout(header: Column) -> dict[str, Column]:
-    """The number of fields of a header, and the index of each known column in it, or -1."""
-    names = F.transform(_split(header), _unquoted)
+def _with_layout(headers: DataFrame) -> DataFrame:
+    """Add the number of fields of ``header``, and the index of each known column in it, or -1."""
+    names = F.expr(f"transform(names, name -> {_UNQUOTED.format('name')})")
     indexes = {
-        f"index_of_{name}": (F.array_position(names, EXPORT_NAMES.get(name, name)) - 1).cast("int")
+        f"{name}_index": F.expr(f"int(array_position(names, '{EXPORT_NAMES.get(name, name)}')) - 1")
         for name in CAPTURE_COLUMNS
     }
-    return {"n_fields": F.size(names), **indexes}
-
-
-def _typed(text: Column, kind: str) -> Column:
-    """The value of a field; null if the text does not fit the type."""
-    if kind == "timestamp_ntz":
-        return F.when(text.rlike(_TIME), text.try_cast(kind))
-    if kind == "bigint":
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
-    if kind == "double":
-        number = text.try_cast(kind)
-        return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
-    return text
+    return (
+        headers.withColumn("names", _split(F.col("header")))
+        .withColumn("names", names)
+        .withColumns({"n_fields": F.size("names"), **indexes})
+        .drop("names")
+    )
 
 
 def _fault() -> Column:
     lacks_key = " OR ".join(f"{name}_text IS NULL" for name in CAPTURE_KEY)
-    unreadable = " OR ".join(
-        f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in _NUMERIC_COLUMNS
-    )
-    return (
-        F.when(~F.col("has_shape"), "bad_shape")
-        .when(F.expr(lacks_key), "missing_key")
-        .when(F.isnull("captured_at"), "bad_time")
-        .when(F.expr(unreadable), "bad_number")
-    )
+    unreadable = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in CAPTURE_COLUMNS)
+    return F.expr(f"""
+        CASE WHEN size(fields) <> n_fields OR array_join(fields, ',') <> line_text THEN 'bad_shape'
+             WHEN {lacks_key} THEN 'missing_key'
+             WHEN captured_at IS NULL THEN 'bad_time'
+             WHEN {unreadable} THEN 'bad_number' END""")

@@ -47,6 +47,11 @@ def write_report(rows: DataFrame, folder: str) -> None:
     write_csv(rows.coalesce(1), folder)
 
 
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the output of ``write_report`` as text, for display."""
+    return spark.read.options(**_FORMAT).csv(folder)
+
+
 def publish_report(rows: DataFrame, root: str) -> None:
     """``write_report`` as the next version of the output at ``root``."""
     with new_version(rows.sparkSession, root) as draft:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -17,20 +17,13 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create ``path`` with its parents, if it is not there yet, and return it."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    return path
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -38,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def folder_url_path(spark: SparkSession, path: str) -> str:
     """The folder ``path``, or the one around the file ``path``, as it is spelled in file URLs."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     qualified = system.makeQualified(location)
     folder = qualified if system.getFileStatus(location).isDirectory() else qualified.getParent()
     return folder.toUri().getRawPath().rstrip("/") + "/"
@@ -46,14 +39,14 @@ def folder_url_path(spark: SparkSession, path: str) -> str:
 
 def size_and_age(spark: SparkSession, path: str) -> tuple[int, int]:
     """The bytes under ``path`` and its modification time."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     size = system.getContentSummary(location).getLength()
     return size, system.getFileStatus(location).getModificationTime()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -63,7 +56,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all; never replace an existing one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     pending = location.suffix(f".{uuid.uuid4().hex}")

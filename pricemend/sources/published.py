@@ -13,6 +13,7 @@ One job at a time may write a table. Removing superseded versions is left to the
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -33,6 +34,8 @@ _PREFIX = "version="
 
 Check = Callable[[DataFrame], object]
 
+_log = logging.getLogger(__name__)
+
 
 class NotPublishedError(FileNotFoundError):
     """An output that a job depends on has not been written yet."""
@@ -76,6 +79,7 @@ def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
     draft = Version(f"{root}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}")
     yield draft
     files.create_json(spark, f"{draft.folder}/{_MARKER}", draft.notes)
+    _log.info("published %s", draft.folder)
 
 
 @dataclass(frozen=True)

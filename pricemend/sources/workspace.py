@@ -8,32 +8,44 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricemend.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_ROWS_IN_PLAN = 1_000
+
 _choosing_folder = threading.Lock()
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on its own."""
+    """The folder that all executors can reach, which Spark's own checkpoints then go to as well.
+
+    Only a session on a single machine may fall back on a temporary folder.
+    """
     context = spark.sparkContext
+    configured = (spark.conf.get(SHARED_FOLDER_SETTING, None) or "").rstrip("/")
     with _choosing_folder:
         in_use = context.getCheckpointDir()
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-        if not folder:
+        if configured:
+            if not in_use or urlparse(configured).path not in in_use:
+                context.setCheckpointDir(configured)
+            return configured
+        if not in_use:
             if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="pricemend-"))
-            return context.getCheckpointDir()
-        if not in_use:
-            context.setCheckpointDir(folder)
-        return folder.rstrip("/")
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -50,13 +62,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
+    _scratch_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def local_table(
-    spark: SparkSession, records: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
-    """A few records as a relation inside the plan, which needs no task or Python worker to read."""
+def hold(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a result that is usually tiny: up to a thousand rows travel in the plan."""
+    first = rows.take(_MAX_ROWS_IN_PLAN + 1)
+    if len(first) > _MAX_ROWS_IN_PLAN:
+        return materialize(rows)
+    return local_table(rows.sparkSession, first, rows.schema)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` created inside it, and only those.
+
+    For work that ends in published outputs; no DataFrame built in the block may be used after it.
+    """
+    created: list[str] = []
+    token = _scratch_tables.set(created)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in created:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+
+
+def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A few records as a relation inside the plan, which needs no Python worker to read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     rows = [dict(zip(schema.names, record)) for record in records]

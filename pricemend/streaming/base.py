@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricemend.sources.published import Table
+from pricemend.sources.workspace import scratch_scope
 
 
 class StreamJob(ABC):
@@ -40,11 +41,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start, or resume from the checkpoint; the keywords are those of ``trigger``."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, batch_id)
+
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(apply_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -14,7 +14,7 @@ from pricemend.operators.metrics import mean_errors
 from pricemend.operators.outliers import UsualPrices
 from pricemend.operators.skew import lookup
 from pricemend.sources.published import Table
-from pricemend.sources.workspace import materialize
+from pricemend.sources.workspace import hold, materialize
 from pricemend.streaming.base import StreamJob, append_new_messages, is_new_to
 
 LATE_AFTER = timedelta(hours=1)
@@ -46,7 +46,7 @@ class CaptureHealth(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new_to(self.deliveries, batch_id):
             self.deliveries.append(batch, batch_id=batch_id)
-        touched = materialize(batch.select("capture_date", "hour_start").distinct())
+        touched = hold(batch.select("capture_date", "hour_start").distinct())
         logged = self.deliveries.read(self.deliveries.partitions_of(touched))
         recounted = _count_hours(lookup(logged, touched, touched.columns, "left_semi"))
         others = self.hours.read_or_empty(recounted).join(touched, "hour_start", "left_anti")

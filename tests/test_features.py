@@ -12,7 +12,7 @@ from tests.helpers import at, captures, values
 
 def test_variant_statistics_and_trend(spark):
     rows = captures(spark, *({"captured_at": at(d), "price": p} for d, p in enumerate([99, 199, 399])))
-    stats = entity_stats.variant_stats(rows, entity_stats.momentum(at(0))).first()
+    stats = entity_stats.variant_stats_with_momentum(rows, at(0)).first()
     assert (stats.model_price_median, stats.model_price_last) == (199, 399)
     assert stats.model_price_std == pytest.approx(152.752523)
     assert stats.model_price_cv == pytest.approx(0.657471)
