@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricemend.operators.reshape import stack
 from pricemend.operators.skew import by_group_size, group_limit, lookup
-from pricemend.sources.workspace import hold
+from pricemend.sources.workspace import hold, materialize
 
 _FIRST_PASS_BUCKETS_PER_LOG_UNIT = 256
 _BUCKETS_PER_SPLIT = 4096
@@ -172,6 +172,8 @@ def _search_groups(
     values: DataFrame, keys: Sequence[str], positions: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
     """The result of ``group_values_at`` by histogram search, with the spans in a table of their own."""
+    # Large groups are often a small part of their table, which every pass would have to scan again.
+    values = materialize(values)
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     start, size = F.col("start"), F.col("size")
     wanted = positions(F.col("n_values"))

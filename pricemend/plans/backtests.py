@@ -155,13 +155,15 @@ def compare_methods(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     )
     scored = forecaster.score_known(holdout.validation_rows(history), is_anchor)
     chosen = fill.choose_prediction(fill.attach_history_depth(scored, holdout.earlier_days(history)))
-    carried = last_prices.predict(scored).select("row_id", "capture_date", F.col("raw_price").alias("carried"))
+    carried = last_prices.predict(scored).select("row_id", "capture_date", "raw_price")
+    rows = chosen.withColumnRenamed("raw_price", "chosen").join(
+        carried.withColumnRenamed("raw_price", "carried"), "row_id"
+    )
     methods = {
         "last_price": "carried",
         **{tier: price_from_score(F.col(f"{tier}_score")) for tier in TIERS},
         "fallback": "chosen",
     }
-    rows = chosen.withColumnRenamed("raw_price", "chosen").join(carried, "row_id")
     predictions = materialize(stack(rows, "method", "raw_price", methods))
     return _errors_without_anchors(calibration.calibrate(predictions, ("capture_date", "method")), "method")
 

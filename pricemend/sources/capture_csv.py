@@ -49,12 +49,12 @@ _TYPED = {
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the export file or folder at ``path``, judged and typed."""
+    """Every line of the export file or folder at ``path``, classified and typed."""
     return parse_exports(scan_text(spark, path), path)
 
 
 def parse_exports(scanned: DataFrame, path: str) -> DataFrame:
-    """Judge and type the text scanned from ``path``.
+    """Classify and type the text scanned from ``path``.
 
     The result has the line key, ``line_text``, ``status``, ``reason``, ``price_index`` (where the
     price stands in the line, or -1), ``captured_text`` and the capture columns, which are
@@ -71,7 +71,7 @@ def parse_exports(scanned: DataFrame, path: str) -> DataFrame:
         .when(F.isnotnull("fault"), "rejected")
         .otherwise("accepted")
     )
-    judged = (
+    classified = (
         number_lines(scanned, path, _with_layout)
         .withColumn("fields", _split(line))
         .withColumns(fields)
@@ -81,7 +81,7 @@ def parse_exports(scanned: DataFrame, path: str) -> DataFrame:
         .withColumn("status", status)
     )
     return materialize(
-        judged.select(
+        classified.select(
             *LINE_KEY,
             "line_text",
             "status",

@@ -67,7 +67,7 @@ class PriceChanges(StreamJob):
         if is_new_to(self.prices.table, batch_id):
             self.prices.append(batch, batch_id=batch_id)
         touched = materialize(batch.select(*_VARIANT).distinct())
-        prices = lookup(self.prices.read_near(touched), touched, _VARIANT, "left_semi")
+        prices = materialize(lookup(self.prices.read_near(touched), touched, _VARIANT, "left_semi"))
         self.changes.replace_keys(touched, price_changes(prices))
 
     def result(self) -> DataFrame:

@@ -1,12 +1,14 @@
 """Calibration, filling and error metrics, on cases worked by hand."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricemend.functions.prices import whole_price
 from pricemend.operators import anchors, calibration, fill, metrics
+from pricemend.operators.last_price import LastPrices
 from pricemend.sources.workspace import local_table
 from tests.helpers import at, captures, scores, values
 
@@ -67,6 +69,25 @@ def test_leaving_an_anchor_out_falls_back_on_the_next_level(spark):
     assert prices == pytest.approx([130, 110, 120, 130, 130, 100])
 
 
+def test_intervals_hold_about_four_in_five_hidden_prices(spark):
+    rng = random.Random(5)
+    truth = {n: round(1000 * rng.lognormvariate(0.1, 0.05)) for n in range(1, 2001)}
+    history = captures(spark, *({"model_id": n, "price": 1000} for n in truth))
+    outage = captures(spark, *({"model_id": n, "price": truth[n] if n <= 500 else None} for n in truth))
+    ranges = anchors.price_intervals(LastPrices.fit(history).predict(outage)).collect()
+    hits = [row.lower_price <= truth[row.row_id] <= row.upper_price for row in ranges]
+    assert len(hits) == 1500
+    assert sum(hits) / len(hits) == pytest.approx(0.8, abs=0.05)
+
+
+def test_a_suspect_anchor_sways_gaps_only_where_it_is_not_outvoted(spark):
+    one, two = {"model_id": 1}, {"model_id": 2}
+    history = captures(spark, *[{**one, "price": 100}, {**two, "price": 100}] * 5)
+    typed = [{**one, "price": 10_000}, {**two, "price": 1}, {**two, "price": 99}, {**two, "price": 101}]
+    found = anchors.suspects(captures(spark, *typed, one, one, two), history)
+    assert values(found, "row_id", "direction", "n_gaps_swayed") == [(1, "high", 2), (2, "low", 0)]
+
+
 def test_cold_start_thresholds(spark):
     history = captures(
         spark,

@@ -43,6 +43,7 @@ def result(spark, data_dir):
         training.early_stopping_curve,
         training.feature_importance,
         training.entity_feature_ablation,
+        training.compare_reconstruction_methods,
         reconstruction.reconstruct_prices,
         reconstruction.reconstruct_with_fallback,
         reconstruction.score_with_saved_models,
@@ -282,6 +283,20 @@ def test_both_feature_sets_beat_a_constant_guess(result, data_dir):
     assert all(row["median_ae"] <= constant_guess_error(data_dir) / 2 for row in rows)
 
 
+def test_methods_are_compared_on_the_rows_of_the_leak_free_backtest(result, data_dir):
+    found = result[training.compare_reconstruction_methods]
+    assert set(found["method"].to_pylist()) == {"last_price", *TIERS, "fallback"}
+    assert (found.num_rows, len(found["n_rows"].unique())) == (8, 1)
+    assert max(found["median_ae"].to_pylist()) <= constant_guess_error(data_dir) / 2
+    reported = """SELECT * EXCLUDE (method, correction) FROM found
+                  WHERE method = 'product' AND correction = 'hierarchical'"""
+    measured = f"SELECT count(*) AS n_rows, {error_measures('product_price')} FROM found WHERE NOT is_anchor"
+    assert_same_rows(
+        sql(data_dir, reported, found=found),
+        sql(data_dir, measured, found=result[training.backtest_leak_free]),
+    )
+
+
 def test_streamed_scores_equal_batch_scores(spark, result, data_dir):
     found = result[streams.stream_score_gaps]
     gaps = tables.outage_rows(spark, data_dir).where("price IS NULL")

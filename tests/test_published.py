@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from pricemend.operators.checks import DataCheckError, expect_unique_key
-from pricemend.sources import published, workspace
+from pricemend.session import run_together
+from pricemend.sources import files, published, workspace
 from pricemend.sources.published import KeyedTable, NotPublishedError, Table
 from tests.helpers import values
 
@@ -78,6 +79,19 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get(workspace.SHARED_FOLDER_SETTING) in stored
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    def staged_file():
+        (url,) = workspace.materialize(pairs(spark, (1, 1))).inputFiles()
+        return url
+
+    earlier, output = staged_file(), Table(spark, str(tmp_path))
+    with workspace.scratch_scope(spark):
+        own = [staged_file(), *run_together(spark, staged_file)]
+        output.replace(spark.read.parquet(*own))
+    assert [files.exists(spark, url) for url in (earlier, *own)] == [True, False, False]
+    assert output.read().count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,12 +4,12 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from pricemend.operators.cleaning import response_rate_median
 from pricemend.operators.last_price import LastPrices
 from pricemend.operators.outliers import UsualPrices
 from pricemend.queries import exports, streams
+from pricemend.schema import FEED_SCHEMA
 from pricemend.sources import tables
 from pricemend.sources.archives import restore_exports
 from pricemend.sources.workspace import new_folder
@@ -114,6 +114,14 @@ def test_no_export_file_is_loaded_twice(spark, odd_dir, tmp_path):
     assert job.tables["quarantine"].read().count() == sum(values(ledger, "n_rejected"))
 
 
+def test_batches_keep_the_adaptive_execution_that_splits_hot_keys(spark, tmp_path):
+    job, seen = CaptureIngest(spark, f"{tmp_path}/job", rate_median=None), []
+    job.apply = lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+    messages(spark, {}).write.parquet(f"{tmp_path}/inbox")
+    job.catch_up(spark.readStream.schema(FEED_SCHEMA).parquet(f"{tmp_path}/inbox"))
+    assert seen == ["true"]
+
+
 def test_a_message_without_a_usable_price_is_quarantined_once(spark, tmp_path):
     job = CaptureIngest(spark, str(tmp_path), rate_median=None)
     for batch_id in range(2):
