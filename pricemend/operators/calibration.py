@@ -43,7 +43,7 @@ def anchors_of(rows: DataFrame) -> DataFrame:
 
 
 def held_back(rows: DataFrame) -> DataFrame:
-    """The priced rows that calibration has not seen, on which it can be judged fairly."""
+    """The priced rows that calibration has not seen, on which it can be measured fairly."""
     return rows.where(~F.col("is_anchor").eqNullSafe(True) & F.isnotnull("price"))
 
 

@@ -16,7 +16,7 @@ from pricemend.operators.cleaning import Caps
 from pricemend.operators.skew import restrict
 from pricemend.session import run_for_each
 from pricemend.sources import files
-from pricemend.sources.workspace import new_folder
+from pricemend.sources.workspace import scratch_folder
 
 # The tables of a state and their keys.
 TABLE_KEYS = {
@@ -54,11 +54,11 @@ class FittedState:
     ) -> FittedState:
         """Learn the named tables from a raw history, with its prices clipped if ``caps`` is given.
 
-        The state is written to the new ``folder``, by default one in the shared folder.
+        The state is written to the new ``folder``, by default a scratch folder.
         """
         cleaning.require_history_columns(history)
         spark = history.sparkSession
-        folder = folder or new_folder(spark, "state")
+        folder = folder or scratch_folder(spark)
         captures = cleaning.apply_caps(history, caps) if caps else history
         # Each constant is measured by the one table that needs it, so the others need not wait.
         origin = cache(lambda: entity_stats.time_origin(history))

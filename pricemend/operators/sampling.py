@@ -7,7 +7,7 @@ ignores prices and attributes, and does not depend on how the table is ordered o
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +110,12 @@ def last_holdout(history: DataFrame) -> Holdout:
     return holdout
 
 
+def day_after(history: DataFrame) -> Holdout:
+    """The split that holds nothing out, for a fit on all priced days."""
+    last = last_holdout(history)
+    return Holdout(last.day + timedelta(days=1), 0, last.n_training + last.n_validation)
+
+
 def mark_split(history: DataFrame, seed: int = SEED) -> DataFrame:
     """The priced rows with ``split``, ``is_anchor`` and ``is_early_stop``, the last day held out."""
     holdout = last_holdout(history)

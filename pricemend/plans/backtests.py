@@ -1,106 +1,47 @@
 """Backtests under true outage conditions.
 
-Everything is learned from the days before the held-out one, and the tiers see nothing of that day
-but capture keys. Its anchors are scored the same way, so that their ratios measure exactly the
-error that the other rows suffer; only then do their prices and categories come in.
+Everything is learned from the days before the held-out one, and of that day only the capture keys
+and the anchors are shown. Errors are measured against uncapped prices, and never on the anchors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.functions.prices import price_from_score
 from pricemend.models.settings import FULL, Preset
-from pricemend.models.tier import Tier
-from pricemend.operators import calibration, cleaning, fill
-from pricemend.operators.features import BASE_FEATURES, FEATURES, featurize_gaps
-from pricemend.operators.fitted_state import FittedState
+from pricemend.operators import calibration, fill
+from pricemend.operators.features import BASE_FEATURES, FEATURES
 from pricemend.operators.last_price import LastPrices
 from pricemend.operators.metrics import METRICS, by_correction, error_summary
 from pricemend.operators.reshape import stack, union_all
 from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, last_holdout, latest_holdouts
-from pricemend.plans.training import TrainingSetup, fit_tiers, load_tiers, score_tiers
+from pricemend.plans.forecaster import Forecaster, matrix_without_leaks, prepare_without_leaks
+from pricemend.plans.training import fit_tiers
 from pricemend.schema import TIERS
 from pricemend.session import run_for_each, run_together
-from pricemend.sources.published import Table, current_version, new_version
-from pricemend.sources.workspace import materialize, new_folder
+from pricemend.sources.published import Table
+from pricemend.sources.workspace import materialize, scratch_folder
 
-# Computed from the price itself, so it is never known for a gap.
-LEAKY_FEATURE = "discount_depth"
 FEATURE_SETS = {"base": BASE_FEATURES, "all": FEATURES}
 
 
-@dataclass(frozen=True)
-class Forecaster:
-    """Tiers together with the state they were fitted with, able to score bare capture keys."""
-
-    state: FittedState
-    tiers: Mapping[str, Tier]
-
-    @classmethod
-    def fit(
-        cls,
-        history: DataFrame,
-        holdout: Holdout,
-        root: str,
-        preset: Preset = FULL,
-        names: Sequence[str] = TIERS,
-    ) -> Forecaster:
-        """Learn from the days before ``holdout``, and publish state and tiers as one version."""
-        with new_version(history.sparkSession, root) as draft:
-            setup = _prepare(history, holdout, f"{draft.folder}/state")
-            tiers = fit_tiers(_training_matrix(setup), draft.folder, preset, names)
-            draft.notes = {"fitted_before": holdout.day.isoformat()}
-        return cls(setup.state, tiers)
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str, names: Sequence[str] = TIERS) -> Forecaster:
-        """The forecaster last published at ``root``."""
-        saved = current_version(spark, root)
-        state = FittedState.load(spark, f"{saved.folder}/state")
-        return cls(state, load_tiers(spark, saved.folder, names))
-
-    def score(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """Score ``rows`` from their capture keys; their price and attributes are never looked at."""
-        return score_tiers(featurize_gaps(rows, self.state), self.tiers, *kept)
-
-    def score_known(self, rows: DataFrame, is_anchor: Column) -> DataFrame:
-        """Score priced rows as if they were gaps, then reveal their prices and the anchors."""
-        hidden = {"_price": F.col("price"), "_cat_id": F.col("cat_id"), "is_anchor": is_anchor}
-        revealed = {
-            "price": F.col("_price"),
-            "cat_id": F.when(F.col("is_anchor"), F.col("_cat_id")).otherwise(F.col("cat_id")),
-        }
-        scored = self.score(rows.withColumns(hidden), *hidden)
-        return materialize(scored.withColumns(revealed).drop("_price", "_cat_id"))
-
-    def calibrate_known(self, rows: DataFrame, is_anchor: Column) -> DataFrame:
-        """``score_known``, calibrated: one row per row and tier."""
-        predictions = calibration.tier_predictions(self.score_known(rows, is_anchor), [*self.tiers])
-        return calibration.calibrate(predictions, calibration.PER_DAY_AND_TIER)
-
-
 def backtest(history: DataFrame, model_dir: str, metrics_root: str, preset: Preset = FULL) -> DataFrame:
     """Both tiers' calibrated predictions for the last day; the non-anchors' errors are published."""
     spark = history.sparkSession
     holdout = last_holdout(history)
     forecaster, is_anchor = run_together(
         spark,
-        lambda: Forecaster.fit(history, holdout, model_dir, preset),
+        lambda: Forecaster.fit(history, model_dir, preset, holdout=holdout),
         lambda: holdout.draw_anchors(history),
     )
-    calibrated = materialize(forecaster.calibrate_known(holdout.validation_rows(history), is_anchor))
-    Table(spark, metrics_root).replace(_errors_without_anchors(calibrated))
+    calibrated = materialize(_calibrated(forecaster, holdout.validation_rows(history), is_anchor))
+    Table(spark, metrics_root).replace(_errors_without_anchors(calibrated, "tier"))
     return calibration.prices_by_tier(calibrated, ["row_id", "price", "is_anchor"])
 
 
-def rolling_backtest(
-    history: DataFrame, output_dir: str, preset: Preset = FULL, days: int = 3
-) -> DataFrame:
+def rolling_backtest(history: DataFrame, output_dir: str, preset: Preset = FULL, days: int = 3) -> DataFrame:
     """The product tier's errors on each of the latest ``days``, refitted for every one.
 
     A day's metrics are published when its fit ends, and a later run skips the days that have them.
@@ -122,13 +63,12 @@ def rolling_backtest(
 def feature_ablation(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     """The global tier's uncalibrated errors on the last day, with and without entity features."""
     spark = history.sparkSession
-    setup = _prepare(history, last_holdout(history))
-    matrix = _training_matrix(setup)
+    setup = prepare_without_leaks(history, last_holdout(history))
+    matrix, held_out = matrix_without_leaks(setup), setup.holdout.validation_rows(history)
 
     def errors_with(name: str) -> DataFrame:
-        tiers = fit_tiers(matrix, new_folder(spark, name), preset, ["global"], FEATURE_SETS[name])
-        held_out = setup.holdout.validation_rows(history)
-        scored = Forecaster(setup.state, tiers).score_known(held_out, F.lit(False))
+        tiers = fit_tiers(matrix, scratch_folder(spark), preset, ["global"], FEATURE_SETS[name])
+        scored = Forecaster(setup.state, tiers).score_for_calibration(held_out, F.lit(False))
         predictions = calibration.tier_predictions(scored, ["global"])
         return error_summary(predictions, ["tier"], "raw_price").select(
             F.lit(name).alias("feature_set"),
@@ -147,18 +87,17 @@ def compare_methods(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     """
     spark = history.sparkSession
     holdout = last_holdout(history)
+    earlier = holdout.earlier_days(history)
     forecaster, last_prices, is_anchor = run_together(
         spark,
-        lambda: Forecaster.fit(history, holdout, new_folder(spark, "forecaster"), preset),
-        lambda: LastPrices.fit(holdout.earlier_days(history)),
+        lambda: Forecaster.fit(history, scratch_folder(spark), preset, holdout=holdout),
+        lambda: LastPrices.fit(earlier),
         lambda: holdout.draw_anchors(history),
     )
-    scored = forecaster.score_known(holdout.validation_rows(history), is_anchor)
-    chosen = fill.choose_prediction(fill.attach_history_depth(scored, holdout.earlier_days(history)))
-    carried = last_prices.predict(scored).select("row_id", "capture_date", "raw_price")
-    rows = chosen.withColumnRenamed("raw_price", "chosen").join(
-        carried.withColumnRenamed("raw_price", "carried"), "row_id"
-    )
+    scored = forecaster.score_for_calibration(holdout.validation_rows(history), is_anchor)
+    chosen = fill.choose_prediction(fill.attach_history_depth(scored, earlier))
+    carried = last_prices.predict(scored).selectExpr("row_id", "capture_date", "raw_price AS carried")
+    rows = chosen.withColumnRenamed("raw_price", "chosen").join(carried, "row_id")
     methods = {
         "last_price": "carried",
         **{tier: price_from_score(F.col(f"{tier}_score")) for tier in TIERS},
@@ -168,33 +107,24 @@ def compare_methods(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     return _errors_without_anchors(calibration.calibrate(predictions, ("capture_date", "method")), "method")
 
 
-def _prepare(history: DataFrame, holdout: Holdout, state_folder: str | None = None) -> TrainingSetup:
-    earlier = holdout.earlier_days(history)
-    state, is_early_stop = run_together(
-        history.sparkSession,
-        lambda: FittedState.fit(earlier, cleaning.fit_caps(earlier), folder=state_folder),
-        lambda: holdout.draw_early_stop(history),
-    )
-    cleaned = cleaning.apply_caps(cleaning.clean_with(earlier, state.rate_median), state.caps)
-    return TrainingSetup(cleaned, holdout, state, is_early_stop)
-
+def _calibrated(forecaster: Forecaster, rows: DataFrame, is_anchor: Column) -> DataFrame:
+    scored = forecaster.score_for_calibration(rows, is_anchor)
+    predictions = calibration.tier_predictions(scored, list(forecaster.tiers))
+    return calibration.calibrate(predictions, calibration.PER_DAY_AND_TIER)
 
-def _training_matrix(setup: TrainingSetup) -> DataFrame:
-    return materialize(setup.training_matrix().drop(LEAKY_FEATURE))
 
-
-def _errors_without_anchors(calibrated: DataFrame, predictor: str = "tier") -> DataFrame:
-    judged = by_correction(calibration.held_back(calibrated))
-    return error_summary(judged, [predictor, "correction"], "predicted")
+def _errors_without_anchors(calibrated: DataFrame, predictor: str) -> DataFrame:
+    unseen = by_correction(calibration.held_back(calibrated))
+    return error_summary(unseen, [predictor, "correction"], "predicted")
 
 
 def _backtest_day(history: DataFrame, holdout: Holdout, model_dir: str, preset: Preset) -> DataFrame:
+    # At least two thirds of a thin day are left to measure on.
     n_anchors = min(ANCHORS_PER_DAY, holdout.n_validation // 3)
-    forecaster = Forecaster.fit(history, holdout, model_dir, preset, ["product"])
-    calibrated = forecaster.calibrate_known(
-        holdout.validation_rows(history), holdout.draw_anchors(history, n_anchors)
-    )
-    return _errors_without_anchors(calibrated).select(
+    forecaster = Forecaster.fit(history, model_dir, preset, ["product"], holdout)
+    is_anchor = holdout.draw_anchors(history, n_anchors)
+    calibrated = _calibrated(forecaster, holdout.validation_rows(history), is_anchor)
+    return _errors_without_anchors(calibrated, "tier").select(
         F.lit(holdout.day).alias("holdout_date"),
         "correction",
         F.lit(holdout.n_training).cast("bigint").alias("n_training"),

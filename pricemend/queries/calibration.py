@@ -164,10 +164,10 @@ _WITHIN_BUDGETS = f"""(
     )
 )"""
 ANCHOR_BUDGET_CURVE_SQL = f"""
-SELECT budget, count(ratio) AS n_anchors, count(price - judged) AS n_rows, {error_measures("judged")}
+SELECT budget, count(ratio) AS n_anchors, count(price - unseen) AS n_rows, {error_measures("unseen")}
 FROM (SELECT unnest([0, 5, 10, 25, 50, 100]) AS budget)
 LEFT JOIN (
-    SELECT *, CASE WHEN is_anchor IS NOT TRUE THEN calibrated_price END AS judged
+    SELECT *, CASE WHEN is_anchor IS NOT TRUE THEN calibrated_price END AS unseen
     FROM {calibrated_sql(_WITHIN_BUDGETS, "budget, capture_date")}
 ) USING (budget)
 GROUP BY budget

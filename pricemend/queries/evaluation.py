@@ -13,7 +13,7 @@ from pricemend.sources.workspace import new_folder
 
 
 def _priced_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows without a price can be neither anchors nor judged, so they are left in the scan."""
+    """Rows without a price can be neither anchors nor measured, so they are left in the scan."""
     return tables.score_log(spark, data_dir).where("price IS NOT NULL")
 
 

@@ -17,7 +17,7 @@ from pricemend.models.settings import QUICK
 from pricemend.models.tier import Tier
 from pricemend.operators.sampling import last_holdout
 from pricemend.plans import backtests, training
-from pricemend.plans.backtests import Forecaster
+from pricemend.plans.forecaster import Forecaster
 from pricemend.sources import tables
 from pricemend.sources.published import find_version
 from pricemend.sources.workspace import new_folder, shared_folder
@@ -43,7 +43,7 @@ def saved_forecaster(spark: SparkSession, data_dir: str) -> Forecaster:
     root = _forecaster_folder(spark, data_dir)
     if not find_version(spark, root):
         history = tables.price_history(spark, data_dir)
-        Forecaster.fit(history, last_holdout(history), root, QUICK, ["product"])
+        Forecaster.fit(history, root, QUICK, ["product"], last_holdout(history))
     return Forecaster.load(spark, root, ["product"])
 
 

@@ -25,7 +25,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_ROWS_IN_PLAN = 1_000
 
 _choosing_folder = threading.Lock()
-_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +53,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pricemend/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate result, which an enclosing ``scratch_scope`` will remove."""
+    path = new_folder(spark, "scratch")
+    _scratch_folders.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared folder, and go on from that table.
 
@@ -60,9 +67,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     the table only while it is small, and later passes read only the columns they need.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = scratch_folder(spark)
     rows.write.parquet(path)
-    _scratch_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -82,16 +88,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` created inside it, and only those.
+    """On leaving the block, remove the intermediate results that were created inside it, and only those.
 
     For work that ends in published outputs; no DataFrame built in the block may be used after it.
     """
     created: list[str] = []
-    token = _scratch_tables.set(created)
+    token = _scratch_folders.set(created)
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
+        _scratch_folders.reset(token)
         for path in created:
             system, location = files.locate(spark, path)
             system.delete(location, True)

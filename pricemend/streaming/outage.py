@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from pricemend.functions.prices import price_from_score
 from pricemend.operators import calibration
 from pricemend.operators.fill import fill_gaps
 from pricemend.operators.last_price import LastPrices
-from pricemend.plans.backtests import Forecaster
+from pricemend.plans.forecaster import Forecaster
 from pricemend.schema import CAPTURE_KEY
 from pricemend.sources.published import Table
 from pricemend.sources.workspace import materialize
@@ -66,8 +64,7 @@ class GapScoring(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new_to(self.scores, batch_id):
             score = F.col("product_score")
-            state = self.forecaster.state.restricted_to(batch)
-            scores = replace(self.forecaster, state=state).score(batch).select(
+            scores = self.forecaster.restricted_to(batch).score(batch).select(
                 "row_id",
                 "model_id",
                 "captured_at",

@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         # Clocks change in this zone on 2024-03-10, which no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # A handful of hand-made rows needs neither a task per core nor a checksum file per write.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Thousands of tiny jobs gain nothing from the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

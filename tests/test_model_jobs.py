@@ -1,4 +1,4 @@
-"""The jobs that fit or apply the tiers, judged by held-out accuracy and by their fixed rules."""
+"""The jobs that fit or apply the tiers, measured by held-out accuracy and by their fixed rules."""
 
 import csv
 from functools import partial
@@ -45,6 +45,7 @@ def result(spark, data_dir):
         training.entity_feature_ablation,
         training.compare_reconstruction_methods,
         reconstruction.reconstruct_prices,
+        reconstruction.reconstruct_leak_free,
         reconstruction.reconstruct_with_fallback,
         reconstruction.score_with_saved_models,
         reconstruction.explain_gap_prices,
@@ -174,8 +175,9 @@ def test_reconstruction_is_the_saved_scores_calibrated(result, data_dir, tier):
     assert_same_rows(result[reconstruction.reconstruct_prices].select(expected.column_names), expected)
 
 
-def test_anchors_keep_their_price_and_equal_keys_get_equal_prices(result, data_dir):
-    found = result[reconstruction.reconstruct_prices]
+@pytest.mark.parametrize("query", [reconstruction.reconstruct_prices, reconstruction.reconstruct_leak_free])
+def test_anchors_keep_their_price_and_equal_keys_get_equal_prices(result, data_dir, query):
+    found = result[query]
     expected = f"""
         SELECT row_id, coalesce(due.price, arg_max(product_price, row_id) OVER (PARTITION BY {KEY}))
                        AS price
