@@ -26,8 +26,8 @@ _PRICE_LEVELS = (
 )
 
 
-def starting_score(features: Sequence[str], default: float) -> Column:
-    """ln(1 + the most specific positive price level among ``features``), else ``default``.
+def starting_score(features: Sequence[str]) -> Column:
+    """ln(1 + the most specific positive price level among ``features``); null without any.
 
     A last price far from the variant's median is more likely a typing error, and is passed over.
     """
@@ -36,4 +36,5 @@ def starting_score(features: Sequence[str], default: float) -> Column:
         last = levels["model_price_last"]
         is_plausible = anomaly_direction(last, levels["model_price_median"]).isNull()
         levels["model_price_last"] = F.when(is_plausible, last)
-    return F.coalesce(*(F.when(level > 0, F.log1p(level)) for level in levels.values()), F.lit(default))
+    scores = [F.when(level > 0, F.log1p(level)) for level in levels.values()]
+    return F.coalesce(*scores, F.lit(None).cast("double"))

@@ -33,33 +33,33 @@ class TrainingRows:
     mean_label: float
 
     @classmethod
-    def assemble(cls, matrix: DataFrame, features: Sequence[str]) -> TrainingRows:
-        """Prepare rows that have ``row_id``, ``log_price``, ``is_early_stop`` and the features.
+    def assemble(cls, matrix: DataFrame, features: Sequence[str], n_rows: int) -> TrainingRows:
+        """Prepare about ``n_rows`` rows with ``row_id``, ``log_price``, ``is_early_stop`` and the features.
 
         MLlib samples by position within partitions. Placing and ordering the rows by ``row_id``
         makes a fit depend on nothing but the rows and the seed, and the checkpoint keeps them so
         through MLlib's several passes and the loss of any executor.
         """
-        labelled = matrix.where(F.isnotnull("log_price"))
-        n_fit, n_early_stop, mean_label = labelled.agg(
-            F.count_if(~F.col("is_early_stop")),
-            F.count_if("is_early_stop"),
-            F.round(F.avg("log_price"), 6),
+        # Each task of each tree level sends a full histogram, so tasks grow more slowly than rows.
+        tasks = math.ceil(max(1, math.sqrt(n_rows) / 64, n_rows / _MAX_ROWS_PER_TASK))
+        rows = checkpoint(
+            matrix.where(F.isnotnull("log_price"))
+            .withColumns({"values": _values(features), "start": starting_score(features)})
+            .repartition(tasks, "row_id")
+            .sortWithinPartitions("row_id")
+            .select("is_early_stop", "log_price", "start", array_to_vector("values").alias("features"))
+        )
+        is_early_stop = F.col("is_early_stop")
+        n_fit, n_early_stop, mean_label = rows.agg(
+            F.count_if(~is_early_stop), F.count_if(is_early_stop), F.round(F.avg("log_price"), 6)
         ).first()
         if not n_fit:
             raise ValueError("there is no row with a usable price to fit on")
 
-        label = (F.col("log_price") - starting_score(features, mean_label)).cast("float")
-        columns = [_vector(features).alias("features"), label.cast("double").alias("label")]
-        # Each task of each tree level sends a full histogram, so tasks grow more slowly than rows.
-        tasks = math.ceil(max(math.sqrt(n_fit) / 128, n_fit / _MAX_ROWS_PER_TASK))
-        placed = labelled.where(~F.col("is_early_stop")).repartition(tasks, "row_id")
-        return cls(
-            checkpoint(placed.sortWithinPartitions("row_id").select(*columns)),
-            labelled.where("is_early_stop").select(*columns) if n_early_stop else None,
-            tuple(features),
-            mean_label,
-        )
+        label = F.col("log_price") - F.coalesce("start", F.lit(mean_label))
+        rows = rows.withColumn("label", label.cast("float").cast("double"))
+        early_stop_rows = rows.where(is_early_stop) if n_early_stop else None
+        return cls(rows.where(~is_early_stop), early_stop_rows, tuple(features), mean_label)
 
 
 @dataclass(frozen=True)
@@ -107,12 +107,12 @@ class Tier:
         require_columns(rows, self.features, "the fitted tier")
         trees = self.trees
         names = {trees.featuresCol: "_features", trees.predictionCol: output, trees.leafCol: leaves}
-        scored = trees.transform(rows.withColumn("_features", _vector(self.features)), names)
+        scored = trees.transform(rows.withColumn("_features", array_to_vector(_values(self.features))), names)
         return scored.withColumn(output, self.starting_score() + F.col(output)).drop("_features")
 
     def starting_score(self) -> Column:
-        """The part of the score that does not come from the trees."""
-        return starting_score(self.features, self.mean_label)
+        """The part of the score that does not come from the trees: a known price, or the mean label."""
+        return F.coalesce(starting_score(self.features), F.lit(self.mean_label))
 
     def save(self, spark: SparkSession, root: str) -> Tier:
         """Publish the trees with the ordered feature list and the settings used."""
@@ -156,10 +156,10 @@ def until_patience_ends(errors: Sequence[float], patience: int) -> tuple[float,
     return tuple(errors)
 
 
-def _vector(features: Sequence[str]) -> Column:
-    """Single precision hides the last-digit noise of distributed sums from the trees."""
-    values = ", ".join(f"coalesce(double(float({name})), {_MISSING}D)" for name in features)
-    return array_to_vector(F.expr(f"array({values})"))
+def _values(features: Sequence[str]) -> Column:
+    """The features as an array. Single precision hides the last-digit noise of distributed sums."""
+    values = ", ".join(f"coalesce(float({name}), {_MISSING}F)" for name in features)
+    return F.expr(f"array({values})")
 
 
 def _estimator(settings: TierSettings, n_trees: int) -> GBTRegressor:

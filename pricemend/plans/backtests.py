@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from pricemend.functions.prices import price_from_score
 from pricemend.models.settings import FULL, Preset
 from pricemend.operators import calibration, fill
-from pricemend.operators.features import BASE_FEATURES, FEATURES
+from pricemend.operators.features import BASE_FEATURES
 from pricemend.operators.last_price import LastPrices
 from pricemend.operators.metrics import METRICS, by_correction, error_summary
 from pricemend.operators.reshape import stack, union_all
 from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, last_holdout, latest_holdouts
-from pricemend.plans.forecaster import Forecaster, matrix_without_leaks, prepare_without_leaks
-from pricemend.plans.training import fit_tiers
+from pricemend.plans.forecaster import LEAK_FREE_FEATURES, Forecaster, prepare_without_leaks
+from pricemend.plans.training import train
 from pricemend.schema import TIERS
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.published import Table
 from pricemend.sources.workspace import materialize, scratch_folder
 
-FEATURE_SETS = {"base": BASE_FEATURES, "all": FEATURES}
+FEATURE_SETS = {
+    "base": tuple(name for name in LEAK_FREE_FEATURES if name in BASE_FEATURES),
+    "all": LEAK_FREE_FEATURES,
+}
 
 
 def backtest(history: DataFrame, model_dir: str, metrics_root: str, preset: Preset = FULL) -> DataFrame:
@@ -64,10 +67,10 @@ def feature_ablation(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     """The global tier's uncalibrated errors on the last day, with and without entity features."""
     spark = history.sparkSession
     setup = prepare_without_leaks(history, last_holdout(history))
-    matrix, held_out = matrix_without_leaks(setup), setup.holdout.validation_rows(history)
+    held_out = setup.holdout.validation_rows(history)
 
     def errors_with(name: str) -> DataFrame:
-        tiers = fit_tiers(matrix, scratch_folder(spark), preset, ["global"], FEATURE_SETS[name])
+        tiers = train(setup, scratch_folder(spark), preset, ["global"], FEATURE_SETS[name])
         scored = Forecaster(setup.state, tiers).score_for_calibration(held_out, F.lit(False))
         predictions = calibration.tier_predictions(scored, ["global"])
         return error_summary(predictions, ["tier"], "raw_price").select(

@@ -70,28 +70,22 @@ def prepare(history: DataFrame) -> TrainingSetup:
     return TrainingSetup(cleaning.apply_caps(cleaned, caps), holdout, state, is_early_stop)
 
 
-def fit_tiers(
-    matrix: DataFrame,
+def train(
+    setup: TrainingSetup,
     model_dir: str,
     preset: Preset = FULL,
     names: Sequence[str] = TIERS,
     features: Sequence[str] = FEATURES,
 ) -> dict[str, Tier]:
-    """Fit the named tiers side by side on a materialized matrix, saving each under ``model_dir``."""
+    """Fit the named tiers side by side on the available ``features``, saving each under ``model_dir``."""
+    matrix = setup.training_matrix()
     spark = matrix.sparkSession
-    rows = TrainingRows.assemble(matrix, present(matrix, features))
+    rows = TrainingRows.assemble(matrix, present(matrix, features), setup.holdout.n_training)
     return run_for_each(
         spark, names, lambda name: Tier.fit(rows, preset[name]).save(spark, f"{model_dir}/{name}")
     )
 
 
-def train(
-    setup: TrainingSetup, model_dir: str, preset: Preset = FULL, names: Sequence[str] = TIERS
-) -> dict[str, Tier]:
-    """Fit and save the named tiers on all available features."""
-    return fit_tiers(materialize(setup.training_matrix()), model_dir, preset, names)
-
-
 def has_tiers(spark: SparkSession, model_dir: str) -> bool:
     """Whether both tiers have been saved under ``model_dir``."""
     return all(find_version(spark, f"{model_dir}/{name}") for name in TIERS)

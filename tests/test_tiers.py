@@ -14,6 +14,7 @@ from pricemend.schema import MissingColumnsError
 from pricemend.sources.workspace import local_table
 from tests.helpers import assert_same_rows, values
 
+N_ROWS = 600
 FEATURES = ["model_price_median", "has_promotion", "hour", "month", "shop_rating"]
 SETTINGS = TierSettings(tree_budget=6, max_depth=2, learning_rate=0.5, min_leaf_rows=5, patience=9)
 
@@ -21,7 +22,7 @@ SETTINGS = TierSettings(tree_budget=6, max_depth=2, learning_rate=0.5, min_leaf_
 @pytest.fixture(scope="module")
 def matrix(spark):
     """A promotion takes 0.3 off the log price and a missing rating adds 0.2; the rest is noise."""
-    return spark.range(600).selectExpr(
+    return spark.range(N_ROWS).selectExpr(
         "id AS row_id",
         "id % 5 = 0 AS is_early_stop",
         "exp(5 + id % 9) AS model_price_median",
@@ -36,7 +37,7 @@ def matrix(spark):
 
 @pytest.fixture(scope="module")
 def tier(spark, matrix, tmp_path_factory):
-    fitted = Tier.fit(TrainingRows.assemble(matrix, FEATURES), SETTINGS)
+    fitted = Tier.fit(TrainingRows.assemble(matrix, FEATURES, N_ROWS), SETTINGS)
     return fitted.save(spark, str(tmp_path_factory.mktemp("tier")))
 
 
@@ -54,8 +55,8 @@ def test_boosting_starts_from_the_most_specific_plausible_price(spark):
     levels = [(110, 100, 5), (10_000, 100, 5), (0, 100, 5), (None, -1, 5), (None, None, None)]
     schema = ", ".join(["n int", *(f"{name} double" for name in names)])
     rows = local_table(spark, [(n, *level) for n, level in enumerate(levels)], schema)
-    prices = values(rows, F.expm1(starting_score(names, math.log1p(7))))
-    assert prices == pytest.approx([110, 100, 100, 5, 7])
+    prices = values(rows, F.expm1(starting_score(names)))
+    assert prices == pytest.approx([110, 100, 100, 5, None])
 
 
 def test_a_tier_learns_the_rule_nulls_included(tier, matrix):
@@ -64,14 +65,14 @@ def test_a_tier_learns_the_rule_nulls_included(tier, matrix):
 
 
 def test_a_fit_ignores_the_order_and_partitioning_of_its_rows(tier, matrix):
-    again = Tier.fit(TrainingRows.assemble(matrix.repartition(5), FEATURES), SETTINGS)
+    again = Tier.fit(TrainingRows.assemble(matrix.repartition(5), FEATURES, N_ROWS), SETTINGS)
     assert again.curve == pytest.approx(tier.curve, rel=1e-12)
     assert values(again.score(matrix, "score"), "score") == values(tier.score(matrix, "score"), "score")
 
 
 def test_an_overfitting_tier_stops_and_is_saved_at_its_best_round(spark, matrix, tmp_path):
     eager = replace(SETTINGS, tree_budget=500, max_depth=4, min_leaf_rows=1, patience=2)
-    fitted = Tier.fit(TrainingRows.assemble(matrix, FEATURES), eager).save(spark, str(tmp_path))
+    fitted = Tier.fit(TrainingRows.assemble(matrix, FEATURES, N_ROWS), eager).save(spark, str(tmp_path))
     loaded = Tier.load(spark, str(tmp_path))
     assert (loaded.features, loaded.settings, loaded.curve) == (tuple(FEATURES), eager, fitted.curve)
     assert loaded.trees.getNumTrees == best_round(loaded.curve) == len(loaded.curve) - 2
@@ -93,7 +94,7 @@ def test_input_that_lacks_a_feature_is_refused(tier, matrix):
 
 def test_fitting_without_a_label_is_refused(matrix):
     with pytest.raises(ValueError, match="no row with a usable price"):
-        TrainingRows.assemble(matrix.withColumn("log_price", F.lit(None).cast("double")), FEATURES)
+        TrainingRows.assemble(matrix.withColumn("log_price", F.lit(None).cast("double")), FEATURES, N_ROWS)
 
 
 def test_importance_counts_every_split(spark, tier):
