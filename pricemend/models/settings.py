@@ -38,8 +38,8 @@ FULL: Preset = {
 
 # Seconds instead of hours, for exploration, backtests and the ready-made queries.
 QUICK: Preset = {
-    "global": replace(FULL["global"], tree_budget=10, max_depth=3, learning_rate=0.5, max_bins=32),
-    "product": replace(FULL["product"], tree_budget=10, max_depth=4, learning_rate=0.4, max_bins=32),
+    "global": replace(FULL["global"], tree_budget=10, max_depth=4, learning_rate=0.25, max_bins=32),
+    "product": replace(FULL["product"], tree_budget=10, max_depth=5, learning_rate=0.15, max_bins=32),
 }
 
 PRESETS = {"full": FULL, "quick": QUICK}

@@ -30,11 +30,23 @@ def starting_score(features: Sequence[str]) -> Column:
     """ln(1 + the most specific positive price level among ``features``); null without any.
 
     A last price far from the variant's median is more likely a typing error, and is passed over.
+    A level outside the price range on the item's page is out of date, and moves to the nearer end.
     """
     levels = {name: F.col(name) for name in _PRICE_LEVELS if name in features}
-    if {"model_price_last", "model_price_median"} <= levels.keys():
-        last = levels["model_price_last"]
-        is_plausible = anomaly_direction(last, levels["model_price_median"]).isNull()
-        levels["model_price_last"] = F.when(is_plausible, last)
-    scores = [F.when(level > 0, F.log1p(level)) for level in levels.values()]
-    return F.coalesce(*scores, F.lit(None).cast("double"))
+    if {"model_price_last", "model_price_median"} <= set(features):
+        levels["model_price_last"] = _if_near(F.col("model_price_last"), F.col("model_price_median"))
+    price = F.coalesce(*(F.when(level > 0, level) for level in levels.values()), F.lit(None).cast("double"))
+    if {"item_price_min", "item_price_max"} <= set(features):
+        price = _within_page_range(price)
+    return F.log1p(price)
+
+
+def _if_near(price: Column, usual: Column) -> Column:
+    return F.when(anomaly_direction(price, usual).isNull(), price)
+
+
+def _within_page_range(price: Column) -> Column:
+    """Ranges that are hidden, swapped or wildly off are ignored."""
+    low, high = F.col("item_price_min"), F.col("item_price_max")
+    nearest = F.when((low > 0) & (low <= high), F.least(F.greatest(price, low), high))
+    return F.coalesce(_if_near(nearest, price), price)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +74,14 @@ def run(
     return result
 
 
-def main_reports(spark: SparkSession, output_dir: str, mode: str) -> list[DataFrame]:
+def main_reports(spark: SparkSession, output_dir: str, mode: str) -> Iterator[DataFrame]:
     """The comparison of approaches and the fill audit, as far as ``mode`` wrote them."""
-    reports = {"train": ("validation", "validation_comparison"), "predict": ("predictions", "audit")}
-    return [
-        read_report(spark, f"{current_version(spark, f'{output_dir}/{output}').folder}/{name}")
-        for half, (output, name) in reports.items()
-        if mode in (half, "all")
-    ]
+    if mode != "predict":
+        validation = current_version(spark, f"{output_dir}/validation")
+        yield read_report(spark, f"{validation.folder}/validation_comparison")
+    if mode != "train":
+        predictions = current_version(spark, f"{output_dir}/predictions")
+        yield read_report(spark, f"{predictions.folder}/audit")
 
 
 def read_completed(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def complete_files(
     with new_version(spark, root) as draft:
         write_lines(completed, draft.folder)
         written = number_lines(scan_text(spark, draft.folder), draft.folder)
-        changed = _outline(lines).join(_outline(written), _outline(lines).columns, "left_anti")
+        changed = _outline(lines).subtract(_outline(written))
         expect_no_rows(changed, "a completed file lost its header or its number of lines")
     return written.join(completed.drop("line_text"), _LINE).select(
         "file_id", *_LINE, "status", "price", "line_text"

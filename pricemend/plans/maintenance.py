@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricemend.operators import incremental
 from pricemend.operators.checks import expect_unique_key
 from pricemend.schema import CAPTURE_KEY, ENTITY_KEYS
-from pricemend.sources.published import DEFAULT_BUCKETS, KeyedTable, Table
+from pricemend.sources.published import KeyedTable, Table
 from pricemend.sources.workspace import materialize
 
 
@@ -42,7 +42,7 @@ class StoredHistory:
 class StoredStatistics:
     """Price statistics of all entities, which take in the feed without reading the history again."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         self.summaries = KeyedTable(spark, root, incremental.ENTITY, buckets)
 
     def create(self, history: DataFrame) -> None:

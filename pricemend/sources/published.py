@@ -14,6 +14,7 @@ One job at a time may write a table. Removing superseded versions is left to the
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,8 +28,6 @@ from pyspark.sql.types import StructType
 from pricemend.sources import files
 from pricemend.sources.workspace import local_table
 
-DEFAULT_BUCKETS = 4
-
 _MARKER = "_PUBLISHED"
 _PREFIX = "version="
 
@@ -190,15 +189,16 @@ def _folders_of(folders: list[str], partitions: Iterable) -> list[str]:
 class KeyedTable:
     """A table spread over hash buckets of a key, so that an upsert rewrites only those it touches.
 
-    The first write fixes the number of buckets; aim for a few gigabytes in each.
+    The first write fixes the number of buckets, by default one per two cores of the cluster.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS
+        self, spark: SparkSession, root: str, key: Sequence[str], buckets: int | None = None
     ) -> None:
         self.table = Table(spark, root, "bucket")
         self.key = key
-        self.buckets = self.table.note("buckets", buckets)
+        wanted = buckets or math.ceil(spark.sparkContext.defaultParallelism / 2)
+        self.buckets = self.table.note("buckets", wanted)
 
     def read(self) -> DataFrame:
         """The current rows."""

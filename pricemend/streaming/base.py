@@ -2,8 +2,8 @@
 
 Captures can arrive weeks late and none may be dropped, so no watermark could ever retire state.
 The jobs therefore keep what grows in tables, not in Spark's state store, and update them in
-``foreachBatch``. Each write notes its batch number atomically with its rows, so a batch that Spark
-repeats after a stop is applied to every table exactly once.
+``foreachBatch``. A write that is not safe to repeat notes its batch number atomically with its rows,
+so a batch that Spark repeats after a stop takes effect in every table exactly once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricemend.operators.skew import restrict
 from pricemend.sources.published import Table
 from pricemend.sources.workspace import scratch_scope
 
@@ -71,5 +72,5 @@ def append_new_messages(table: Table, messages: DataFrame, days: list, batch_id:
     """
     if is_new_to(table, batch_id):
         stored = table.read_or_empty(messages, days).select("message_id")
-        unseen = messages.join(stored, "message_id", "left_anti")
+        unseen = messages.join(restrict(stored, messages, ["message_id"]), "message_id", "left_anti")
         table.append(unseen, batch_id=batch_id)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +40,8 @@ class LiveReconstruction(StreamJob):
         gained_anchors = dict(arrived.groupBy("capture_date").agg(F.bool_or("is_anchor")).collect())
         repriced_days = [day for day, gained in gained_anchors.items() if gained]
 
-        def with_stored(days) -> DataFrame:
+        def with_stored(days: Iterable[date]) -> DataFrame:
+            """The new rows and those stored for ``days``, the latter without provisional prices."""
             stored = self.prices.read_or_empty(arrived, days)
             given = stored.withColumn("price", F.when(F.col("is_anchor"), F.col("price")))
             return arrived.unionByName(given.select(arrived.columns))
@@ -64,7 +68,8 @@ class GapScoring(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_new_to(self.scores, batch_id):
             score = F.col("product_score")
-            scores = self.forecaster.restricted_to(batch).score(batch).select(
+            scored = self.forecaster.restricted_to(batch).score(batch)
+            scores = scored.select(
                 "row_id",
                 "model_id",
                 "captured_at",

@@ -10,7 +10,7 @@ from pricemend.operators.incremental import PRECEDENCE, from_feed, from_history
 from pricemend.operators.price_moves import price_changes
 from pricemend.operators.skew import lookup
 from pricemend.schema import ATTRIBUTES
-from pricemend.sources.published import DEFAULT_BUCKETS, KeyedTable
+from pricemend.sources.published import KeyedTable
 from pricemend.sources.workspace import materialize
 from pricemend.streaming.base import StreamJob, is_new_to
 
@@ -25,7 +25,7 @@ class LatestAttributes(StreamJob):
     are older than itself, and a repeated one changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
         self.variants = KeyedTable(spark, f"{folder}/variants", _VARIANT, buckets)
 
@@ -55,7 +55,7 @@ class PriceChanges(StreamJob):
     So the prices are kept, and each batch recomputes the variants that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
         self.prices = KeyedTable(spark, f"{folder}/prices", _VARIANT, buckets)
         self.changes = KeyedTable(spark, f"{folder}/changes", _VARIANT, buckets)

@@ -21,8 +21,8 @@ def spark(tmp_path_factory):
         # A handful of hand-made rows needs neither a task per core nor a checksum file per write.
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of different plans generate more code than the JVM makes room for by default.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -156,7 +156,7 @@ def build(seed=7):
     """The rows of all six tables."""
     rng = random.Random(seed)
     return {
-        "price_history": [{"row_id": n, **_capture(rng, _HISTORY_DAYS)} for n in range(-5, 495)],
+        "price_history": [{"row_id": n, **_capture(rng, _HISTORY_DAYS)} for n in range(-5, 895)],
         "outage_rows": [{"row_id": n, **_outage_row(rng)} for n in range(250)],
         "capture_feed": _feed(rng),
         "score_log": [{"score_id": n, **_scored(rng)} for n in range(450)],

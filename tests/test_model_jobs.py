@@ -1,6 +1,11 @@
-"""The jobs that fit or apply the tiers, measured by held-out accuracy and by their fixed rules."""
+"""The jobs that fit or apply the tiers.
+
+Their fixed rules are checked on regular and on odd tables. Their accuracy is checked on the regular
+ones: the odd tables hold far more wild prices than 1% caps can tame, and no squared loss survives that.
+"""
 
 import csv
+import os
 from functools import partial
 from pathlib import Path
 
@@ -23,6 +28,13 @@ from tests.helpers import assert_same_rows, running, sql, sql_value
 
 LAST_DAY = f"(SELECT max({DAY}) FROM price_history WHERE price IS NOT NULL)"
 
+on_regular_tables = pytest.mark.parametrize("data_dir", ["regular"], indirect=True)
+
+
+@pytest.fixture(scope="module", params=["regular", "odd"])
+def data_dir(request, data_dir, odd_dir):
+    return data_dir if request.param == "regular" else odd_dir
+
 
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
@@ -84,17 +96,23 @@ def calibrated_outage(prediction):
     return calibrated_sql(rows, "capture_date")
 
 
-def csv_rows(spark, pattern):
-    """The rows of the CSV parts that a query wrote into the shared folder, in file order."""
-    parts = sorted(Path(shared_folder(spark)).glob(f"pricemend/{pattern}/part-*"))
+def csv_rows(spark, label, name):
+    """The rows, in file order, of a CSV in the newest output with that label in the shared folder."""
+    newest = max(Path(shared_folder(spark)).glob(f"pricemend/{label}-*"), key=os.path.getmtime)
+    parts = sorted(newest.glob(f"version=*/{name}/part-*"))
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").split("\n"))]
 
 
-def test_validation_beats_a_constant_guess_and_calibration_helps(result, data_dir):
+def test_validation_scores_every_held_out_price(result, data_dir):
     rows = {(row["tier"], row["correction"]): row for row in result[training.train_and_validate].to_pylist()}
     n_held_out = sql_value(data_dir, f"SELECT count(price) FROM price_history WHERE {DAY} = {LAST_DAY}")
     assert len(rows) == 5 and ("global", "bias") in rows
     assert {(row["n_rows"], row["n_anchors"]) for row in rows.values()} == {(n_held_out, 100)}
+
+
+@on_regular_tables
+def test_validation_beats_a_constant_guess_and_calibration_helps(result, data_dir):
+    rows = {(row["tier"], row["correction"]): row for row in result[training.train_and_validate].to_pylist()}
     for tier in TIERS:
         raw, calibrated = (rows[tier, name]["median_ae"] for name in ("none", "hierarchical"))
         assert calibrated < raw <= constant_guess_error(data_dir) / 3
@@ -102,7 +120,7 @@ def test_validation_beats_a_constant_guess_and_calibration_helps(result, data_di
 
 def test_training_writes_its_reports(spark, result):
     def report(name):
-        return csv_rows(spark, f"validation-*/version=*/{name}")
+        return csv_rows(spark, "validation", name)
 
     comparison = report("validation_comparison")
     assert list(comparison[0]) == ["Approach", "MAE", "RMSE", "MAPE (%)", "Median AE"]
@@ -131,14 +149,19 @@ def test_a_tier_fitted_alone_is_the_one_that_the_training_job_fits(result, data_
 
 
 @pytest.mark.parametrize("tier", TIERS)
-def test_the_kept_round_is_the_earliest_best_one(result, data_dir, tier):
+def test_the_kept_round_is_the_earliest_best_one(result, tier):
     curve = [row for row in result[training.early_stopping_curve].to_pylist() if row["tier"] == tier]
     best = min(curve, key=lambda row: (row["holdout_mae"], row["round_no"]))
-    spread = """SELECT avg(abs(x - mean)) FROM (
-        SELECT ln(1 + price) AS x, avg(ln(1 + price)) OVER () AS mean FROM price_history WHERE price > 0)"""
     assert [row["round_no"] for row in curve] == list(range(1, QUICK[tier].tree_budget + 1))
     assert [row for row in curve if row["is_best"]] == [best]
-    assert best["holdout_mae"] < sql_value(data_dir, spread) / 3
+
+
+@on_regular_tables
+def test_the_kept_rounds_explain_most_of_the_spread_of_log_prices(result, data_dir):
+    best = [row["holdout_mae"] for row in result[training.early_stopping_curve].to_pylist() if row["is_best"]]
+    spread = """SELECT avg(abs(x - mean)) FROM (
+        SELECT ln(1 + price) AS x, avg(ln(1 + price)) OVER () AS mean FROM price_history WHERE price > 0)"""
+    assert max(best) < sql_value(data_dir, spread) / 3
 
 
 @pytest.mark.parametrize("tier", TIERS)
@@ -161,7 +184,22 @@ def test_saved_tiers_score_every_outage_row(result, data_dir):
     assert_same_rows(found.select(found.column_names[:3]), sql(data_dir, expected))
     finite = "SELECT count(*) FROM found WHERE isfinite(global_score + product_score)"
     assert sql_value(data_dir, finite, found=found) == found.num_rows
-    assert all(distance_from_last_price(data_dir, found, f"{tier}_price") <= 0.3 for tier in TIERS)
+
+
+@on_regular_tables
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (reconstruction.score_with_saved_models, "global_price"),
+        (reconstruction.score_with_saved_models, "product_price"),
+        (reconstruction.reconstruct_prices, "price"),
+        (reconstruction.reconstruct_leak_free, "price"),
+        (reconstruction.reconstruct_with_fallback, "price"),
+        (streams.stream_score_gaps, "predicted_price"),
+    ],
+)
+def test_gap_prices_stay_near_the_last_known_ones(result, data_dir, query, column):
+    assert distance_from_last_price(data_dir, result[query], column) <= 0.3
 
 
 @pytest.mark.parametrize("tier", TIERS)
@@ -184,7 +222,6 @@ def test_anchors_keep_their_price_and_equal_keys_get_equal_prices(result, data_d
         FROM outage_rows due JOIN (SELECT row_id, product_price FROM found) USING (row_id)"""
     assert_same_rows(found.select(["row_id", "price"]), sql(data_dir, expected, found=found))
     assert found["price"].null_count == 0
-    assert distance_from_last_price(data_dir, found, "price") <= 0.3
 
 
 def test_the_completed_csv_is_the_outage_in_order_with_only_the_price_changed(spark, result, data_dir):
@@ -192,15 +229,15 @@ def test_the_completed_csv_is_the_outage_in_order_with_only_the_price_changed(sp
     statement = """SELECT due.* REPLACE (found.price AS price)
                    FROM outage_rows due JOIN found USING (row_id) ORDER BY row_id"""
     expected = sql(data_dir, statement, found=found)
-    written = csv_rows(spark, "predictions-*/version=*/completed")
+    written = csv_rows(spark, "predictions", "completed")
     assert list(written[0]) == expected.column_names
     for name in ("row_id", "price", "cat_id", "brand", "is_verified"):
         texts = ["" if value is None else str(value) for value in expected[name].to_pylist()]
         assert [row[name] for row in written] == texts
-    total = csv_rows(spark, "predictions-*/version=*/audit")[-1]
+    total = csv_rows(spark, "predictions", "audit")[-1]
     assert (int(total["n_rows"]), total["n_still_null"]) == (found.num_rows, "0")
     for tier in TIERS:
-        prices = csv_rows(spark, f"predictions-*/version=*/predictions_{tier}")
+        prices = csv_rows(spark, "predictions", f"predictions_{tier}")
         assert list(prices[0]) == ["shopId", "itemId", "modelId", "date", "price"]
         assert sorted(int(row["price"]) for row in prices) == sorted(
             found[f"{tier}_price"].drop_null().to_pylist()
@@ -240,16 +277,20 @@ def test_contributions_add_up_to_every_reconstructed_price(result, data_dir):
     assert set(terms["term"].to_pylist()) - set(FEATURES) == {"starting_price", "anchor_calibration"}
 
 
-def test_the_leak_free_backtest_beats_a_constant_guess(result, data_dir):
-    statement = f"""
-        SELECT count(*) = count(found.price) AS is_whole, count(*) FILTER (WHERE is_anchor) AS n_anchors,
-               median(abs(price - global_price)) FILTER (WHERE NOT is_anchor) AS global,
-               median(abs(price - product_price)) FILTER (WHERE NOT is_anchor) AS product
-        FROM price_history LEFT JOIN found USING (row_id, price)
-        WHERE {DAY} = {LAST_DAY} AND price IS NOT NULL"""
-    (row,) = sql(data_dir, statement, found=result[training.backtest_leak_free]).to_pylist()
-    assert row["is_whole"] and row["n_anchors"] == 100
-    assert max(row["global"], row["product"]) <= constant_guess_error(data_dir) / 2
+def test_the_leak_free_backtest_prices_every_row_of_the_last_day(result, data_dir):
+    found = result[training.backtest_leak_free]
+    expected = f"SELECT row_id, price FROM price_history WHERE {DAY} = {LAST_DAY} AND price IS NOT NULL"
+    assert_same_rows(found.select(["row_id", "price"]), sql(data_dir, expected))
+    assert sum(found["is_anchor"].to_pylist()) == 100
+    assert min(found["global_price"].to_pylist() + found["product_price"].to_pylist()) >= 0
+
+
+@on_regular_tables
+@pytest.mark.parametrize("tier", TIERS)
+def test_the_leak_free_backtest_beats_a_constant_guess(result, data_dir, tier):
+    statement = f"SELECT median(abs(price - {tier}_price)) FROM found WHERE NOT is_anchor"
+    error = sql_value(data_dir, statement, found=result[training.backtest_leak_free])
+    assert error <= constant_guess_error(data_dir) / 2
 
 
 def test_no_prediction_depends_on_a_hidden_price_or_attribute(spark, result, data_dir, tmp_path):
@@ -275,21 +316,29 @@ def test_the_rolling_backtest_covers_the_last_three_days(result, data_dir):
         FROM (SELECT {DAY} AS day, count(*) AS n, sum(count(*)) OVER (ORDER BY day) AS so_far
               FROM price_history WHERE price IS NOT NULL GROUP BY day ORDER BY day DESC LIMIT 3)"""
     assert_same_rows(found.select(found.column_names[:5]), sql(data_dir, expected))
-    for row in found.to_pylist():
+
+
+@on_regular_tables
+def test_every_day_of_the_rolling_backtest_beats_a_constant_guess(result, data_dir):
+    for row in result[training.rolling_backtest].to_pylist():
         assert row["median_ae"] <= constant_guess_error(data_dir, f"'{row['holdout_date']}'") / 2
 
 
-def test_both_feature_sets_beat_a_constant_guess(result, data_dir):
+def test_the_ablation_leaves_out_the_leaky_feature_from_both_sets(result):
     rows = result[training.entity_feature_ablation].to_pylist()
     assert {row["feature_set"]: row["n_features"] for row in rows} == {"base": 34, "all": 56}
-    assert all(row["median_ae"] <= constant_guess_error(data_dir) / 2 for row in rows)
+
+
+@on_regular_tables
+@pytest.mark.parametrize("query", [training.entity_feature_ablation, training.compare_reconstruction_methods])
+def test_every_feature_set_and_method_beats_a_constant_guess(result, data_dir, query):
+    assert max(result[query]["median_ae"].to_pylist()) <= constant_guess_error(data_dir) / 2
 
 
 def test_methods_are_compared_on_the_rows_of_the_leak_free_backtest(result, data_dir):
     found = result[training.compare_reconstruction_methods]
     assert set(found["method"].to_pylist()) == {"last_price", *TIERS, "fallback"}
     assert (found.num_rows, len(found["n_rows"].unique())) == (8, 1)
-    assert max(found["median_ae"].to_pylist()) <= constant_guess_error(data_dir) / 2
     reported = """SELECT * EXCLUDE (method, correction) FROM found
                   WHERE method = 'product' AND correction = 'hierarchical'"""
     measured = f"SELECT count(*) AS n_rows, {error_measures('product_price')} FROM found WHERE NOT is_anchor"
@@ -305,7 +354,6 @@ def test_streamed_scores_equal_batch_scores(spark, result, data_dir):
     at_once = training.saved_forecaster(spark, data_dir).score(gaps)
     expected = at_once.selectExpr("row_id", "model_id", "captured_at", "product_score AS log_score")
     assert_same_rows(found.drop(["predicted_price"]), expected)
-    assert distance_from_last_price(data_dir, found, "predicted_price") <= 0.3
 
 
 def test_exports_go_from_raw_files_to_completed_rows(result, data_dir):
@@ -313,11 +361,17 @@ def test_exports_go_from_raw_files_to_completed_rows(result, data_dir):
     accepted = sql(data_dir, exports.INGEST_OUTAGE_CSV_SQL)
     line = ["file_id", "line_no", *CAPTURE_KEY]
     assert_same_rows(found.select(line), accepted.select(line))
+    statement = """
+        SELECT bool_and(was_filled <> is_anchor
+                        AND coalesce(found.price = accepted.price, found.price >= 0, false))
+        FROM found JOIN accepted USING (file_id, line_no)"""
+    assert sql_value(data_dir, statement, found=found, accepted=accepted)
+
+
+@on_regular_tables
+def test_prices_from_raw_files_stay_near_the_carried_ones(result, data_dir):
     statement = f"""
-        SELECT bool_and(was_filled <> is_anchor) AS is_marked,
-               bool_and(coalesce(found.price = accepted.price, found.price >= 0, false)) AS is_priced,
-               median(abs(found.price / carried.price - 1)) FILTER (WHERE was_filled) <= 0.3 AS is_close
-        FROM found JOIN accepted USING (file_id, line_no)
-        JOIN ({exports.COMPLETE_OUTAGE_CSV_SQL}) carried USING (file_id, line_no)"""
-    (checks,) = sql(data_dir, statement, found=found, accepted=accepted).to_pylist()
-    assert checks == {"is_marked": True, "is_priced": True, "is_close": True}
+        SELECT median(abs(found.price / carried.price - 1))
+        FROM found JOIN ({exports.COMPLETE_OUTAGE_CSV_SQL}) carried USING (file_id, line_no)
+        WHERE was_filled"""
+    assert sql_value(data_dir, statement, found=result[exports.train_and_reconstruct_files]) <= 0.3

@@ -59,6 +59,14 @@ def test_boosting_starts_from_the_most_specific_plausible_price(spark):
     assert prices == pytest.approx([110, 100, 100, 5, None])
 
 
+def test_the_start_moves_into_a_believable_page_range(spark):
+    names = ["model_price_median", "item_price_min", "item_price_max"]
+    ranges = [(90, 120), (110, 120), (70, 80), (0, 80), (120, 110), (110, None), (9000, 9000)]
+    schema = ", ".join(["n int", *(f"{name} double" for name in names)])
+    rows = local_table(spark, [(n, 100, *ends) for n, ends in enumerate(ranges)], schema)
+    assert values(rows, F.expm1(starting_score(names))) == pytest.approx([100, 110, 80, 100, 100, 100, 100])
+
+
 def test_a_tier_learns_the_rule_nulls_included(tier, matrix):
     held_out = tier.score(matrix.where("is_early_stop"), "score")
     assert max(values(held_out, F.abs(F.col("score") - F.col("log_price")))) < 0.05
