@@ -119,6 +119,8 @@ def table_median(rows: DataFrame, column: str) -> float | None:
 
 
 class _Span(NamedTuple):
+    """A span of one column, as the table-wide search tracks it between passes."""
+
     start: int
     size: int
     low: float
@@ -207,7 +209,9 @@ def _number(column: str) -> Column:
 
 
 def _values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return rows.where(F.isnotnull(column)).select(*keys, _number(column).alias("value"))
+    """The keys and non-null values. A stray NaN counts as the largest value, as in Spark's own order."""
+    value = F.nanvl(_number(column), F.lit(math.inf))
+    return rows.where(F.isnotnull(column)).select(*keys, value.alias("value"))
 
 
 def _interpolate(position: Column, value_at: Callable[[Column], Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricemend.operators import incremental
 from pricemend.operators.checks import expect_unique_key
 from pricemend.schema import CAPTURE_KEY, ENTITY_KEYS
-from pricemend.sources.published import KeyedTable, Table
+from pricemend.sources.published import KeyedTable, NotPublishedError, Table
 from pricemend.sources.workspace import materialize
 
 
@@ -60,6 +60,8 @@ class StoredStatistics:
         Each day in ``feed`` must be complete. A day is noted atomically with its effect, so a run
         that stops goes on with the first day that is still due.
         """
+        if not self.summaries.table.exists():
+            raise NotPublishedError("the history must be summarized before the feed is taken in")
         applied = self.applied_days()
         sent_on = F.to_date("sent_at").cast("string")
         due = feed.where(~sent_on.isin(applied)).select(

@@ -152,14 +152,16 @@ class Table:
     ) -> None:
         earlier = find_version(self.spark, self.root)
         inherited = earlier.notes if earlier else {"folders": []}
+        kept = keep(inherited["folders"])
+        if kept and StructType.fromJson(inherited["schema"]).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"the rows do not have the columns of {self.root}")
         with new_version(self.spark, self.root) as draft:
             added = self._write(rows, draft.folder)
             if check:
                 check(self._scan(added, rows.schema))
             if find_version(self.spark, self.root) != earlier:
                 raise RuntimeError(f"another job changed {self.root} during this write")
-            layout = {"folders": keep(inherited["folders"]) + added, "schema": rows.schema.jsonValue()}
-            draft.notes = inherited | notes | layout
+            draft.notes = inherited | notes | {"folders": kept + added, "schema": rows.schema.jsonValue()}
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write ``rows`` and return the folders that hold them, relative to the root."""

@@ -61,8 +61,11 @@ class StreamJob(ABC):
 
 
 def is_new_to(table: Table, batch_id: int) -> bool:
-    """Whether ``table`` has yet to see this batch."""
-    return batch_id > table.note("batch_id", -1)
+    """Whether ``table`` has yet to see this batch. Spark only ever repeats the latest one."""
+    latest = table.note("batch_id", -1)
+    if batch_id < latest:
+        raise RuntimeError(f"{table.root} is ahead of the job's checkpoint, which must have been lost")
+    return batch_id > latest
 
 
 def append_new_messages(table: Table, messages: DataFrame, days: list, batch_id: int) -> None:

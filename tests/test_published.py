@@ -54,6 +54,13 @@ def test_replacing_partitions_leaves_the_other_files_in_place(spark, tmp_path):
     assert on_disk < set(tmp_path.rglob("*"))
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(pairs(spark, (1, 1)))
+    with pytest.raises(ValueError, match="columns"):
+        table.append(pairs(spark, (2, 2)).drop("part"))
+
+
 def test_a_second_writer_cannot_silently_lose_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another job"):

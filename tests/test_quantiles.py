@@ -57,6 +57,12 @@ def test_positions_pick_the_very_values_and_null_outside_the_group(request, sess
     }
 
 
+def test_the_search_ends_despite_infinities_and_nans(split_spark):
+    group = [math.nan, math.inf, -math.inf, -math.inf] * 30 + [n / 1e6 for n in range(101)]
+    rows = local_table(split_spark, [(1, value) for value in group], "key int, x double")
+    assert values(aggregate_with_medians(rows, ["key"], {"middle": "x"}), "middle") == [50 / 1e6]
+
+
 def test_more_large_groups_than_fit_in_a_plan(split_spark):
     rows = split_spark.range(1200 * 30).select(F.floor(F.col("id") / 30).alias("key"), "id")
     medians = aggregate_with_medians(rows, ["key"], {"middle": "id"})

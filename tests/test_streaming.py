@@ -130,6 +130,14 @@ def test_a_message_without_a_usable_price_is_quarantined_once(spark, tmp_path):
     assert values(job.quarantine.read(), "message_id") == [2, 3]
 
 
+def test_a_lost_checkpoint_is_noticed_instead_of_skipping_batches(spark, tmp_path):
+    job = CaptureIngest(spark, str(tmp_path), rate_median=None)
+    batch = job.transform(messages(spark, {"price": 5}))
+    job.apply(batch, 7)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.apply(batch, 0)
+
+
 def test_a_correction_withdraws_a_change_and_a_late_capture_adds_two(spark, tmp_path):
     job = PriceChanges(spark, str(tmp_path))
 

@@ -90,6 +90,12 @@ def test_an_overfitting_tier_stops_and_is_saved_at_its_best_round(spark, matrix,
     assert error == pytest.approx(min(loaded.curve), abs=1e-7)
 
 
+def test_without_early_stopping_rows_the_whole_budget_is_kept(matrix):
+    rows = TrainingRows.assemble(matrix.withColumn("is_early_stop", F.lit(False)), FEATURES, N_ROWS)
+    fitted = Tier.fit(rows, replace(SETTINGS, tree_budget=3))
+    assert (fitted.trees.getNumTrees, fitted.curve) == (3, ())
+
+
 def test_rows_without_any_known_feature_get_a_finite_score(tier, matrix):
     blank = matrix.limit(1).withColumns({name: F.lit(None).cast("double") for name in FEATURES})
     assert math.isfinite(tier.score(blank, "score").first().score)
