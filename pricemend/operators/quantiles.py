@@ -21,12 +21,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemend.operators.reshape import stack
 from pricemend.operators.skew import by_group_size, group_limit, lookup
-from pricemend.sources.workspace import hold, materialize
+from pricemend.sources.workspace import hold, local_table, materialize
 
 _FIRST_PASS_BUCKETS_PER_LOG_UNIT = 256
 _BUCKETS_PER_SPLIT = 4096
+_NAMED_SPAN = "name string, start bigint, size bigint, low double, high double"
 
 
 def aggregate_with_medians(
@@ -82,18 +82,19 @@ def table_values_at(
 
     All columns are searched in the same passes. Only histograms of a bounded size are collected.
     """
+    numbers = rows.select(*(_number(column).alias(column) for column in columns))
+    values = _values(numbers.unpivot([], list(columns), "name", "value"), ["name"], "value")
+
     everything = _Span(0, 0, -math.inf, math.inf)
     wanted, spans = {}, {}
-    for name, buckets in _histograms(rows, dict.fromkeys(columns, [everything])).items():
+    for name, buckets in _histograms(values, _coarse_bucket()).items():
         wanted[name] = positions(sum(size for _, _, size in buckets))
         spans[name] = list(everything.narrowed(buckets, wanted[name]))
 
-    while unsettled := {
-        name: of_column
-        for name, of_column in spans.items()
-        if any(span.low < span.high for span in of_column)
-    }:
-        for name, buckets in _histograms(rows, unsettled).items():
+    while mixed := [(name, *span) for name in spans for span in spans[name] if span.low < span.high]:
+        searched = F.broadcast(local_table(rows.sparkSession, mixed, _NAMED_SPAN))
+        inside = values.join(searched, "name").where("value BETWEEN low AND high")
+        for name, buckets in _histograms(inside, "start", _finer_bucket(_BUCKETS_PER_SPLIT)).items():
             spans[name] = [new for old in spans[name] for new in old.narrowed(buckets, wanted[name])]
 
     def value_at(name: str, position: Fraction | int) -> float:
@@ -131,6 +132,9 @@ class _Span(NamedTuple):
 
     def narrowed(self, buckets: Sequence[tuple], positions: Sequence) -> Iterator[_Span]:
         """Those of the sorted ``buckets`` inside this span that are needed for a position."""
+        if self.low == self.high:
+            yield self
+            return
         start = self.start
         for low, high, size in buckets:
             if self.low <= low <= self.high:
@@ -140,34 +144,13 @@ class _Span(NamedTuple):
                     yield part
 
 
-def _histograms(rows: DataFrame, spans: Mapping[str, Sequence[_Span]]) -> dict[str, list[tuple]]:
-    """Per column, the sorted (low, high, size) of the buckets into which its spans split."""
-
-    def placed(name: str) -> Column:
-        """The column's value with the span that it lies in; null outside all of them."""
-        value = f"double(`{name}`)"
-        cases = " ".join(
-            f"WHEN {value} >= double('{low}') AND {value} <= double('{high}') THEN struct({value} AS value, "
-            f"{start}L AS start, {size}L AS size, double('{low}') AS low, double('{high}') AS high)"
-            for start, size, low, high in spans[name]
-        )
-        return F.expr(f"CASE {cases} END")
-
-    value, low = F.col("value"), F.col("low")
-    bucket = F.when(low == -math.inf, _coarse_bucket(value)).otherwise(
-        _finer_bucket(_BUCKETS_PER_SPLIT)
-    )
-    counted = (
-        stack(rows.select(*spans), "_name", "_cell", {name: placed(name) for name in spans})
-        .where(F.isnotnull("_cell"))
-        .select("_name", "_cell.*")
-        .groupBy("_name", "start", bucket)
-        .agg(*_bucket_extent())
-    )
+def _histograms(values: DataFrame, *bucket: Column | str) -> dict[str, list[tuple]]:
+    """Per ``name``, the sorted (low, high, size) of its buckets."""
+    counted = values.groupBy("name", *bucket).agg(*_bucket_extent())
     found = defaultdict(list)
-    for name, *extent in counted.select("_name", "low", "high", "size").collect():
+    for name, *extent in sorted(counted.select("name", "low", "high", "size").collect()):
         found[name].append(tuple(extent))
-    return {name: sorted(extents) for name, extents in found.items()}
+    return found
 
 
 def _search_groups(
@@ -188,7 +171,7 @@ def _search_groups(
         return placed.where(is_needed).select(*keys, "n_values", "start", "size", "low", "high")
 
     whole_group = {"n_values": F.sum(size).over(Window.partitionBy(*keys)), "start": F.lit(0)}
-    buckets = values.groupBy(*keys, _coarse_bucket(value)).agg(*_bucket_extent())
+    buckets = values.groupBy(*keys, _coarse_bucket()).agg(*_bucket_extent())
     spans = hold(needed_spans(buckets.withColumns(whole_group)))
 
     finer = _finer_bucket(group_limit(values.sparkSession))
@@ -229,8 +212,8 @@ def _log_scale(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _coarse_bucket(value: Column) -> Column:
-    return F.floor(_log_scale(value) * _FIRST_PASS_BUCKETS_PER_LOG_UNIT)
+def _coarse_bucket() -> Column:
+    return F.floor(_log_scale(F.col("value")) * _FIRST_PASS_BUCKETS_PER_LOG_UNIT)
 
 
 def _finer_bucket(small_size: int) -> Column:
