@@ -5,8 +5,8 @@ contents next to each other within a range, and each row is compared in full wit
 no hash ever decides that two texts are equal. The texts are shuffled once.
 
 The range key ends in a salt, so a splitter can fall within a large group of copies and spread it
-over many tasks. Only the first and the last run of a range can go on in another one; the heads of
-those runs are compared once more to put such groups together.
+over many tasks. Only the runs at a range's two splitters can go on in another range; their heads
+are compared once more to put such groups together.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pricemend.llm.frames import shuffle_partitions, stage
 from pricemend.llm.words import WHITE_SPACE
 
 _PREFIX_BYTES = 24
-_KEY_BYTES = _PREFIX_BYTES + 8 + 8
+_UNSALTED_BYTES = _PREFIX_BYTES + 8
+_KEY_BYTES = _UNSALTED_BYTES + 8
 _SAMPLED_PER_RANGE = 64
 _ROW_BYTES = 256
 _RUN = ["part", "run"]
@@ -86,14 +87,22 @@ def _sample_splitters(rows: DataFrame, n_ranges: int) -> list[bytes]:
 
 
 def _in_ranges(rows: DataFrame, splitters: list[bytes]) -> DataFrame:
-    """Send each row to partition ``part``, the number of splitters below its key, by binary search."""
-    table = F.lit(b"".join(splitters))
+    """Send each row to partition ``part``, the number of splitters below its key, by binary search.
+
+    A row ``is_at_edge`` if its key differs from a neighbouring splitter only by the salt.
+    """
+    table, part, key = F.lit(b"".join(splitters)), F.col("part"), F.col("key")
+
+    def splitter(index: Column, n_bytes: int) -> Column:
+        exists = index.between(0, len(splitters) - 1)
+        return F.when(exists, F.substring(table, index * _KEY_BYTES + 1, n_bytes))
+
     rows = rows.withColumns({"key": _range_key(), "part": F.lit(0)})
-    for bit in reversed(range(len(splitters).bit_length())):
-        probe = F.col("part") + (1 << bit)
-        splitter = F.substring(table, (probe - 1) * _KEY_BYTES + 1, _KEY_BYTES)
-        is_below = (probe <= len(splitters)) & (splitter < F.col("key"))
-        rows = rows.withColumn("part", F.when(is_below, probe).otherwise(F.col("part")))
+    for step in (1 << bit for bit in reversed(range(len(splitters).bit_length()))):
+        is_beyond = splitter(part + step - 1, _KEY_BYTES) < key
+        rows = rows.withColumn("part", F.when(is_beyond, part + step).otherwise(part))
+    neighbours = splitter(part - 1, _UNSALTED_BYTES), splitter(part, _UNSALTED_BYTES)
+    rows = rows.withColumn("is_at_edge", F.substring(key, 1, _UNSALTED_BYTES).isin(*neighbours))
     return rows.drop("key").repartitionById(len(splitters) + 1, "part")
 
 
@@ -102,12 +111,10 @@ def _preference() -> list[Column]:
 
 
 def _runs_of_equals(ranged: DataFrame) -> DataFrame:
-    """Number the runs of equal neighbours in each range; only heads at its two ends keep their content."""
+    """Number the runs of equal neighbours in each range; only heads at an edge keep their content."""
     in_order = Window.partitionBy("part").orderBy("content", *_preference())
-    whole_range = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    content, before = F.col("content"), F.lag("content").over(in_order)
-    is_head = ~content.eqNullSafe(before)
-    is_at_edge = before.isNull() | (content == F.last("content").over(whole_range))
+    content = F.col("content")
+    is_head = ~content.eqNullSafe(F.lag(content).over(in_order))
     compared = ranged.select(
         "part",
         "doc_id",
@@ -115,7 +122,7 @@ def _runs_of_equals(ranged: DataFrame) -> DataFrame:
         F.row_number().over(in_order).alias("place"),
         is_head.alias("is_head"),
         F.when(is_head, F.unhex(F.sha2(content, 256))).alias("digest"),
-        F.when(is_head & is_at_edge, content).alias("edge_content"),
+        F.when(is_head & F.col("is_at_edge"), content).alias("edge_content"),
     )
 
     by_place = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
