@@ -15,8 +15,11 @@ from pricemend.llm.words import GOLDEN_RATIO, octets
 _BLANK = 0x20
 # Stands between texts and equals no character.
 _BARRIER = 0
+# Bands overlap: one begins at every so many diagonals.
+_BAND_STEP = 8
 _HITS_AT_ONCE = 1 << 16
 _BANDS_AT_ONCE = 1 << 12
+_ROWS_BETWEEN_PRUNING = 4
 # A passage and a band, or a number of edits and a start, share one integer.
 _HIGH = 1 << 32
 
@@ -110,13 +113,13 @@ class PassageIndex:
         return cls(q, table, items, numbers, passages, lengths, budgets, firsts, per_slot > 0, in_slots)
 
     @property
-    def step(self) -> int:
-        """A band starts at every ``step`` diagonals and is twice as wide, so one holds any whole match."""
-        return 1 << int(self.budgets.max(initial=0)).bit_length()
+    def width(self) -> int:
+        """The diagonals of a band: wherever in its middle the hits lie, it holds their whole match."""
+        return _BAND_STEP + 2 * int(self.budgets.max(initial=0))
 
     def search(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
         """Text, passage, edits, start and end of the best match of each passage in each text."""
-        codes, origins, text_starts = fold(texts, self.table, 2 * self.step)
+        codes, origins, text_starts = fold(texts, self.table, self.width)
         bands = self.candidate_bands(codes)
         groups = np.array_split(bands, len(bands) // _BANDS_AT_ONCE + 1)
         passage, edits, start, end = np.hstack([self._align(codes, group) for group in groups])
@@ -138,46 +141,47 @@ class PassageIndex:
         firsts = self.firsts[slots]
         n_hits = self.firsts[slots + 1] - firsts
         needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        step, reach = self.step, self.passages.shape[1] + 2 * self.step
+        reach, slack = self.passages.shape[1] + self.width, (self.width - _BAND_STEP) // 2
 
         found = [np.zeros(0, np.int64)]
         for start, end in cuts(n_hits, _HITS_AT_ONCE):
             # Stretches overlap by the length of a match, so one of them sees all its hits.
             here = slice(start, np.searchsorted(places, places[end - 1] + reach))
-            diagonals = self.entries[ranges(firsts[here], n_hits[here])] + np.repeat(places[here], n_hits[here])
-            strips = np.sort(diagonals & -step)
-            runs = run_bounds(strips)
-            strips, counts = strips[runs[:-1]], np.diff(runs)
-            counts[:-1] += counts[1:] * (np.diff(strips) == step)
-            likely = np.flatnonzero(counts >= needed.min())
-            strips, counts = strips[likely], counts[likely]
-            found.append(strips[counts >= needed[(strips + _HIGH // 2) // _HIGH]])
+            hits = self.entries[ranges(firsts[here], n_hits[here])] + np.repeat(places[here], n_hits[here])
+            # Sorted by diagonal, enough hits lie close together if the first and the last of them do.
+            hits = np.append(np.sort(hits), len(needed) * _HIGH + self.width * np.arange(needed.max()))
+            likely = np.flatnonzero(hits[needed.min() - 1 : -1] - hits[: -needed.min()] <= slack)
+            likely = likely[likely < len(hits) - needed.max()]
+            passage = (hits[likely] + _HIGH // 2) // _HIGH
+            is_dense = hits[likely + needed[passage] - 1] - hits[likely] <= self.budgets[passage]
+            found.append(np.unique((hits[likely[is_dense]] & -_BAND_STEP) - slack))
         return np.unique(np.concatenate(found))
 
     def _align(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
         """Passage, edits, start and end of the bands in which the passage fits its budget.
 
-        All bands advance together, a passage character at a time. A cell holds the edits of the best
-        alignment that ends on its diagonal, with the diagonal on which that alignment began.
+        All bands advance together, a passage character at a time, until they are over budget. A cell
+        holds the edits of the best alignment that ends on its diagonal, and where that one began.
         """
         passage = (bands + _HIGH // 2) // _HIGH
-        first, lengths = bands - passage * _HIGH, self.lengths[passage]
-        width, n_rows = 2 * self.step, int(lengths.max(initial=0))
-        lanes = np.arange(width)
-        window = codes.take(first[:, None] + np.arange(n_rows + width), mode="clip")
-        wanted = self.passages[passage]
-
-        cells = np.tile(lanes, (len(bands), 1))
-        last = cells.copy()
-        for row in range(n_rows):
-            moved = cells + _HIGH * (window[:, row : row + width] != wanted[:, row, None])
+        first, lengths, budgets = bands - passage * _HIGH, self.lengths[passage], self.budgets[passage]
+        lanes = np.arange(self.width)
+        live, cells = np.arange(len(bands)), np.tile(lanes, (len(bands), 1))
+        last = cells + (budgets[:, None] + 1) * _HIGH
+        for row in range(lengths.max(initial=0)):
+            window = codes.take(first[live, None] + (row + lanes), mode="clip")
+            moved = cells + _HIGH * (window != self.passages[passage[live], row, None])
             np.minimum(moved[:, :-1], cells[:, 1:] + _HIGH, out=moved[:, :-1])
             cells = np.minimum.accumulate(moved - lanes * _HIGH, axis=1) + lanes * _HIGH
-            np.copyto(last, cells, where=(lengths == row + 1)[:, None])
+            ends_here = lengths[live] == row + 1
+            last[live[ends_here]] = cells[ends_here]
+            if row % _ROWS_BETWEEN_PRUNING == 0:
+                goes_on = (cells.min(axis=1) // _HIGH <= budgets[live]) & (lengths[live] > row + 1)
+                live, cells = live[goes_on], cells[goes_on]
 
         edits, began = np.divmod(last.min(axis=1), _HIGH)
         matches = np.stack([passage, edits, first + began, first + last.argmin(axis=1) + lengths])
-        return matches[:, edits <= self.budgets[passage]]
+        return matches[:, edits <= budgets]
 
 
 def _slots(codes: np.ndarray, q: int, n_slots: int) -> np.ndarray:
