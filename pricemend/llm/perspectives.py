@@ -90,19 +90,21 @@ def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
     """Add ``segment`` and ``overflow``; the few irregular segments are found without reading a text."""
     block = F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns}")
     keyed = rows.withColumn("key", F.struct("conv_id", block.alias("block")))
-    last_block = F.max("key.block").over(Window.partitionBy("key.conv_id"))
-    sizes = keyed.groupBy("key").count().withColumn("last_block", last_block)
-    is_crowded = F.col("count") > 2 * segment_turns
-    irregular = stage(sizes.where(is_crowded | F.isnull("key.block")))
+    last_block = F.max("key.block").over(Window.partitionBy("conv_id"))
+    sizes = (
+        keyed.groupBy("conv_id", "key")
+        .count()
+        .withColumn("segment", F.coalesce("key.block", last_block, F.lit(0)))
+        .withColumn("size", F.sum("count").over(Window.partitionBy("conv_id", "segment")))
+    )
+    is_crowded = F.col("size") > 2 * segment_turns
+    irregular = stage(sizes.where(is_crowded | F.isnull("key.block")).select("key", "segment", "size"))
 
-    n_salts = F.ceil(F.col("count") / segment_turns)
+    n_salts = F.ceil(F.col("size") / segment_turns)
     place = F.coalesce(F.pmod("turn", F.lit(segment_turns)), F.lit(segment_turns))
     overflow = 1 + place * n_salts + F.pmod(F.xxhash64("speaker", "text"), n_salts)
     return keyed.join(irregular, "key", "left").withColumns(
-        {
-            "segment": F.coalesce("key.block", "last_block", F.lit(0)),
-            "overflow": F.when(is_crowded, overflow).otherwise(0),
-        }
+        {"segment": F.coalesce("segment", "key.block"), "overflow": F.when(is_crowded, overflow).otherwise(0)}
     )
 
 
