@@ -63,6 +63,7 @@ def find_seeds(words: Words, settings: PassageSettings) -> tuple[np.ndarray, ...
     # A window that runs past the end of its text selects nothing.
     least[np.maximum(bounds[1:, None] - np.arange(1, window), 0)] = 0
     places = np.flatnonzero(kmers == _sliding(np.maximum, np.pad(least, (window - 1, 0)), window))
+    places = places[kmers[places] != 0]
     texts = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(places, bounds)))
     runs = run_bounds(texts, kmers[places])
     texts, firsts, lasts = texts[runs[:-1]], places[runs[:-1]], places[runs[1:] - 1]

@@ -188,7 +188,9 @@ def _align(fetched: DataFrame, settings: PassageSettings) -> DataFrame:
                 yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     in_order = fetched.repartition("chain").sortWithinPartitions("chain", "is_source", "block")
-    return in_order.mapInArrow(aligned, _PASSAGE_SCHEMA).distinct()
+    sources = in_order.mapInArrow(aligned, _PASSAGE_SCHEMA).groupBy("doc_id", "start", "end")
+    earliest = F.min(F.struct("source_id", "source_start", "source_end", "edits")).alias("source")
+    return sources.agg(earliest).select("doc_id", "start", "end", "source.*")
 
 
 def _passages_of_chains(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple]:
