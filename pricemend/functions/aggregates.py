@@ -39,3 +39,37 @@ def squared_spread(column: str) -> Column:
 def deviation_from_spread(spread: Column, count: Column, low: Column, high: Column) -> Column:
     """``deviation`` of the values that a merged ``squared_spread`` describes."""
     return F.when(low < high, F.sqrt(F.greatest(spread, F.lit(0.0)) / (count - 1))).otherwise(0.0)
+
+
+def merged_spread(spread: str, count: str, total: str) -> Column:
+    """The ``squared_spread`` of several sets of values together, from each one's spread, count and total.
+
+    The part between the sets is written as covariances, which Spark sums around running means, so that
+    large prices that differ little lose no precision.
+    """
+    mean = F.try_divide(total, count)
+    overall = F.try_divide(F.sum(total), F.sum(count))
+    between = F.count(mean) * (F.covar_pop(mean, total) - overall * F.covar_pop(mean, count))
+    return F.sum(spread) + between
+
+
+def price_moments() -> list[Column]:
+    """Count, ``total``, ``spread`` and extremes of ``price``, from which those of larger groups follow."""
+    return [
+        F.count("price").alias("price_count"),
+        F.sum(F.col("price").cast("double")).alias("total"),
+        squared_spread("price").alias("spread"),
+        F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"),
+    ]
+
+
+def merged_moments() -> list[Column]:
+    """The ``price_moments`` of a group, from those of its parts."""
+    return [
+        F.sum("price_count").alias("price_count"),
+        F.sum("total").alias("total"),
+        merged_spread("spread", "price_count", "total").alias("spread"),
+        F.min("price_min").alias("price_min"),
+        F.max("price_max").alias("price_max"),
+    ]

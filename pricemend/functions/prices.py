@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 ANOMALY_RATIO = 3.0
 
 # The largest double that still fits a bigint.
-_LARGEST_PRICE = float(2**63 - 1024)
+LARGEST_PRICE = float(2**63 - 1024)
 
 
 def log_of_amount(amount: Column) -> Column:
@@ -34,7 +34,7 @@ def price_from_score(score: Column) -> Column:
 
 def whole_price(price: Column) -> Column:
     """Round half to even into a bigint; an absurd estimate saturates instead of failing the job."""
-    return F.rint(clip(price, -_LARGEST_PRICE, _LARGEST_PRICE)).cast("bigint")
+    return F.rint(clip(price, -LARGEST_PRICE, LARGEST_PRICE)).cast("bigint")
 
 
 def ratio_or_one(numerator: Column, denominator: Column) -> Column:

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import SparkSession
+
 from pricemend.operators.sampling import SEED
 
+PRESET_SETTING = "spark.pricemend.preset"
+
 
 @dataclass(frozen=True)
 class TierSettings:
-    """Boosting settings of one tier. A tree has at most ``2 ** max_depth`` leaves."""
+    """Boosting settings of one tier. A tree has at most ``2 ** max_depth`` leaves.
+
+    Progress is saved every ``block_trees``. After the first block, ``trees_per_step`` trees are grown
+    on the same residuals and share their passes over the rows.
+    """
 
     tree_budget: int
     max_depth: int
@@ -21,6 +29,8 @@ class TierSettings:
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
     seed: int = SEED
+    block_trees: int = 100
+    trees_per_step: int = 10
 
 
 # The settings of each tier, by tier name.
@@ -36,10 +46,21 @@ FULL: Preset = {
     ),
 }
 
-# Seconds instead of hours, for exploration, backtests and the ready-made queries.
-QUICK: Preset = {
-    "global": replace(FULL["global"], tree_budget=10, max_depth=4, learning_rate=0.25, max_bins=32),
-    "product": replace(FULL["product"], tree_budget=10, max_depth=5, learning_rate=0.15, max_bins=32),
+# Longer steps and smaller trees, so that the error levels off within a few dozen rounds.
+STANDARD: Preset = {
+    "global": replace(FULL["global"], tree_budget=30, max_depth=6, learning_rate=0.3, max_bins=128),
+    "product": replace(FULL["product"], tree_budget=30, max_depth=7, learning_rate=0.2, max_bins=128),
 }
 
-PRESETS = {"full": FULL, "quick": QUICK}
+# A first look, and a trial of a new installation.
+QUICK: Preset = {name: replace(settings, tree_budget=10) for name, settings in STANDARD.items()}
+
+PRESETS = {"full": FULL, "standard": STANDARD, "quick": QUICK}
+
+
+def session_preset(spark: SparkSession) -> Preset:
+    """The preset that the session's ``spark.pricemend.preset`` names, by default ``standard``."""
+    name = spark.conf.get(PRESET_SETTING, "standard")
+    if name not in PRESETS:
+        raise ValueError(f"{PRESET_SETTING} is {name!r}; choose one of {', '.join(PRESETS)}")
+    return PRESETS[name]

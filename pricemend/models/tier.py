@@ -1,70 +1,26 @@
-"""A tier: gradient-boosted trees from Spark MLlib that estimate ln(1 + price)."""
+"""A tier: one constant and gradient-boosted trees from Spark MLlib that estimate ln(1 + price)."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemend.models.boosting import TrainingRows, boost, feature_values
 from pricemend.models.settings import TierSettings
-from pricemend.models.starting_score import starting_score
 from pricemend.schema import require_columns
 from pricemend.sources.published import current_version, new_version
-from pricemend.sources.workspace import checkpoint
 
-# MLlib's trees take no nulls. A value below all real ones lets a single split set them apart.
-_MISSING = -1e30
-_MAX_ROWS_PER_TASK = 1_000_000
-_BUDGET_GROWTH = 4
-
-
-@dataclass(frozen=True)
-class TrainingRows:
-    """A feature matrix in the form that MLlib takes, which several tiers can be fitted on."""
-
-    fit_rows: DataFrame
-    early_stop_rows: DataFrame | None
-    features: tuple[str, ...]
-    mean_label: float
-
-    @classmethod
-    def assemble(cls, matrix: DataFrame, features: Sequence[str], n_rows: int) -> TrainingRows:
-        """Prepare about ``n_rows`` rows with ``row_id``, ``log_price``, ``is_early_stop`` and the features.
-
-        MLlib samples by position within partitions. Placing and ordering the rows by ``row_id``
-        makes a fit depend on nothing but the rows and the seed, and the checkpoint keeps them so
-        through MLlib's several passes and the loss of any executor.
-        """
-        # Each task of each tree level sends a full histogram, so tasks grow more slowly than rows.
-        tasks = math.ceil(max(1, math.sqrt(n_rows) / 64, n_rows / _MAX_ROWS_PER_TASK))
-        rows = checkpoint(
-            matrix.where(F.isnotnull("log_price"))
-            .withColumns({"values": _values(features), "start": starting_score(features)})
-            .repartition(tasks, "row_id")
-            .sortWithinPartitions("row_id")
-            .select("is_early_stop", "log_price", "start", array_to_vector("values").alias("features"))
-        )
-        is_early_stop = F.col("is_early_stop")
-        n_fit, n_early_stop, mean_label = rows.agg(
-            F.count_if(~is_early_stop), F.count_if(is_early_stop), F.round(F.avg("log_price"), 6)
-        ).first()
-        if not n_fit:
-            raise ValueError("there is no row with a usable price to fit on")
-
-        label = F.col("log_price") - F.coalesce("start", F.lit(mean_label))
-        rows = rows.withColumn("label", label.cast("float").cast("double"))
-        early_stop_rows = rows.where(is_early_stop) if n_early_stop else None
-        return cls(rows.where(~is_early_stop), early_stop_rows, tuple(features), mean_label)
+# Raised whenever the same saved trees would come to mean another score.
+FORMAT = 2
 
 
 @dataclass(frozen=True)
 class Tier:
-    """Fitted trees with all that is needed to apply them.
+    """Fitted trees with all that is needed to apply them; a score is ``mean_label`` plus the trees.
 
     ``curve`` is the early-stopping error after each round, and ``trees_folder`` is where the trees
     are stored once the tier has been saved.
@@ -78,26 +34,10 @@ class Tier:
     trees_folder: str | None = None
 
     @classmethod
-    def fit(cls, rows: TrainingRows, settings: TierSettings) -> Tier:
-        """Boost with squared loss and keep the round with the lowest early-stopping error.
-
-        MLlib can neither wait out a number of bad rounds nor continue a fit. So growing numbers
-        of trees are tried, until the patience runs out within one of them or the budget is spent.
-        """
-        if rows.early_stop_rows is None:
-            trees = _estimator(settings, settings.tree_budget).fit(rows.fit_rows)
-            return cls(trees, rows.features, rows.mean_label, settings, ())
-
-        n_trees = min(2 * settings.patience, settings.tree_budget)
-        while True:
-            trees = _estimator(settings, n_trees).fit(rows.fit_rows)
-            errors = trees.evaluateEachIteration(rows.early_stop_rows, "absolute")
-            curve = until_patience_ends(errors, settings.patience)
-            best = best_round(curve)
-            if len(curve) - best >= settings.patience or n_trees == settings.tree_budget:
-                kept = _first_trees(trees, best)
-                return cls(kept, rows.features, rows.mean_label, settings, curve)
-            n_trees = min(n_trees * _BUDGET_GROWTH, settings.tree_budget)
+    def fit(cls, rows: TrainingRows, settings: TierSettings, progress_dir: str | None = None) -> Tier:
+        """Boost with squared loss and keep the round with the lowest early-stopping error."""
+        trees, curve = boost(rows, settings, progress_dir)
+        return cls(trees, rows.features, rows.mean_label, settings, curve)
 
     def score(self, rows: DataFrame, output: str, leaves: str = "") -> DataFrame:
         """Add the estimate of ln(1 + price) as ``output``; it is finite even if all features are null.
@@ -105,20 +45,17 @@ class Tier:
         ``leaves`` names an optional further column with the leaf that each tree sent the row to.
         """
         require_columns(rows, self.features, "the fitted tier")
-        trees = self.trees
+        trees, vector = self.trees, array_to_vector(feature_values(self.features))
         names = {trees.featuresCol: "_features", trees.predictionCol: output, trees.leafCol: leaves}
-        scored = trees.transform(rows.withColumn("_features", array_to_vector(_values(self.features))), names)
-        return scored.withColumn(output, self.starting_score() + F.col(output)).drop("_features")
-
-    def starting_score(self) -> Column:
-        """The part of the score that does not come from the trees: a known price, or the mean label."""
-        return F.coalesce(starting_score(self.features), F.lit(self.mean_label))
+        scored = trees.transform(rows.withColumn("_features", vector), names)
+        return scored.withColumn(output, self.mean_label + F.col(output)).drop("_features")
 
     def save(self, spark: SparkSession, root: str) -> Tier:
-        """Publish the trees with the ordered feature list and the settings used."""
+        """Publish the trees with their constant, the ordered feature list, the settings and the curve."""
         with new_version(spark, root) as draft:
             self.trees.write().save(f"{draft.folder}/trees")
             draft.notes = {
+                "format": FORMAT,
                 "features": self.features,
                 "mean_label": self.mean_label,
                 "settings": asdict(self.settings),
@@ -130,6 +67,8 @@ class Tier:
     def load(cls, spark: SparkSession, root: str) -> Tier:
         """The tier last saved at ``root``."""
         saved = current_version(spark, root)
+        if saved.notes.get("format") != FORMAT:
+            raise ValueError(f"the tier at {root} was saved in another format; fit it again")
         return cls(
             GBTRegressionModel.load(f"{saved.folder}/trees"),
             tuple(saved.notes["features"]),
@@ -138,52 +77,3 @@ class Tier:
             tuple(saved.notes["curve"]),
             f"{saved.folder}/trees",
         )
-
-
-def best_round(curve: Sequence[float]) -> int:
-    """The earliest round, from 1, with the lowest error."""
-    return curve.index(min(curve)) + 1
-
-
-def until_patience_ends(errors: Sequence[float], patience: int) -> tuple[float, ...]:
-    """The errors up to the first round that lies ``patience`` rounds past the best so far."""
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        if index - best >= patience:
-            return tuple(errors[: index + 1])
-    return tuple(errors)
-
-
-def _values(features: Sequence[str]) -> Column:
-    """The features as an array. Single precision hides the last-digit noise of distributed sums."""
-    values = ", ".join(f"coalesce(float({name}), {_MISSING}F)" for name in features)
-    return F.expr(f"array({values})")
-
-
-def _estimator(settings: TierSettings, n_trees: int) -> GBTRegressor:
-    return GBTRegressor(
-        lossType="squared",
-        maxIter=n_trees,
-        maxDepth=settings.max_depth,
-        # MLlib fits each tree to twice the residual.
-        stepSize=settings.learning_rate / 2,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        seed=settings.seed,
-    )
-
-
-def _first_trees(trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble cut off after ``count`` trees, by a constructor that only the JVM API offers."""
-    if count == trees.getNumTrees:
-        return trees
-    jvm, whole = SparkSession.active()._jvm, trees._java_obj
-    return GBTRegressionModel(
-        jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            trees.uid, whole.trees()[:count], whole.treeWeights()[:count], trees.numFeatures
-        )
-    )

@@ -15,17 +15,18 @@ RARE_BRAND = "rare"
 MIN_BRAND_ROWS = 10
 
 
-def fit_vocabulary(history: DataFrame, min_rows: int = MIN_BRAND_ROWS) -> DataFrame:
+def fit_vocabulary(history: DataFrame, min_rows: int = MIN_BRAND_ROWS, weight: str | None = None) -> DataFrame:
     """One row per ``brand_clean``, with its share of the rows and its place in code-point order.
 
     Sellers type brands freely, so the vocabulary grows with the data. It is therefore numbered
-    after a distributed sort, from the size of each sorted partition.
+    after a distributed sort, from the size of each sorted partition. ``weight`` names a column
+    with the number of captures that each row stands for.
     """
     pooled = F.when(F.col("count") >= min_rows, F.col("brand")).otherwise(RARE_BRAND)
     entries = materialize(
-        fill_brand(history.select("brand"))
+        fill_brand(history)
         .groupBy("brand")
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .groupBy(pooled.alias("brand_clean"))
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_brands"))
         .orderBy("brand_clean")

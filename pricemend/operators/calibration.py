@@ -7,7 +7,7 @@ one plan calibrates all days and tiers at once without letting them affect each
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,15 +65,19 @@ def has_enough_anchors(count: Column) -> Column:
 
 def fit_factors(anchors: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
     """The exact median ratio, ``factor``, of every group of anchors at all five levels."""
+    return _median_ratios(anchor_ratios(anchors), scope, {"factor": "ratio"})
+
+
+def _median_ratios(anchors: DataFrame, scope: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
     keys = [*scope, "factor_level", "entity_id"]
-    groups = aggregate_with_medians(
-        by_level(anchor_ratios(anchors)), keys, {"factor": "ratio"}, F.count("*").alias("n_anchors")
-    )
-    return groups.where(has_enough_anchors(F.col("n_anchors"))).select(*keys, "n_anchors", "factor")
+    groups = aggregate_with_medians(by_level(anchors), keys, medians, F.count("*").alias("n_anchors"))
+    return groups.where(has_enough_anchors(F.col("n_anchors"))).select(*keys, "n_anchors", *medians)
 
 
-def attach_factor(rows: DataFrame, factors: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
-    """Add each row's most specific ``factor`` and its ``factor_level``; 1 and ``none`` without any."""
+def attach_factor(
+    rows: DataFrame, factors: DataFrame, scope: Sequence[str] = PER_DAY, neutral: float | list[float] = 1.0
+) -> DataFrame:
+    """Add each row's most specific ``factor`` and its ``factor_level``; ``neutral`` and ``none`` without any."""
     found = {level: f"_{level}_factor" for level in FACTOR_LEVELS}
     for level, name in found.items():
         keys = [*scope, ENTITY_KEYS[level]] if level in ENTITY_KEYS else list(scope)
@@ -84,7 +88,7 @@ def attach_factor(rows: DataFrame, factors: DataFrame, scope: Sequence[str] = PE
     levels = [F.when(F.isnotnull(name), level) for level, name in found.items()]
     chosen = {
         "factor_level": F.coalesce(*levels, F.lit(NO_LEVEL)),
-        "factor": F.coalesce(*found.values(), F.lit(1.0)),
+        "factor": F.coalesce(*found.values(), F.lit(neutral)),
     }
     return rows.withColumns(chosen).drop(*found.values())
 
@@ -100,13 +104,18 @@ def calibrate(rows: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
     return apply_factors(rows, materialize(fit_factors(anchors_of(rows), scope)), scope)
 
 
-def prices_by_tier(calibrated: DataFrame, row_columns: Sequence[str]) -> DataFrame:
-    """Back to one row per ``row_columns``, with each tier's calibrated price as ``<tier>_price``."""
-    prices = [
-        F.max(F.when(F.col("tier") == tier, F.col("calibrated_price"))).alias(f"{tier}_price")
-        for tier in TIERS
-    ]
-    return calibrated.groupBy(*row_columns).agg(*prices)
+def calibrate_side_by_side(scored: DataFrame) -> DataFrame:
+    """Add ``factor_level`` and each tier's calibrated ``<tier>_price`` to rows that all tiers have scored.
+
+    The tiers then share their anchors, so one set of joins brings an array with the factors of all.
+    """
+    rows = scored.withColumn("capture_date", capture_date())
+    raw = {tier: price_from_score(F.col(f"{tier}_score")) for tier in TIERS}
+    ratios = {f"{tier}_ratio": ratio_or_one(F.col("price"), price) for tier, price in raw.items()}
+    medians = _median_ratios(anchors_of(rows).withColumns(ratios), PER_DAY, {name: name for name in ratios})
+    factors = materialize(medians.withColumn("factor", F.array(*ratios)).drop(*ratios))
+    prices = {f"{tier}_price": floor_at_zero(raw[tier] * F.col("factor")[slot]) for slot, tier in enumerate(TIERS)}
+    return attach_factor(rows, factors, neutral=[1.0] * len(TIERS)).withColumns(prices).drop("factor")
 
 
 def correct_bias(rows: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Checks that jobs run on what they wrote, before it is published."""
+"""Checks that jobs run on their input, and on what they wrote before it is published."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,12 @@ class DataCheckError(RuntimeError):
     """A result breaks a rule that must always hold, so it was not published."""
 
 
+def content_digest(rows: DataFrame, *settings: object) -> str:
+    """A short name that changes with any row or setting, but not with the order of the rows."""
+    totals = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return hashlib.sha256(repr((*totals, *settings)).encode()).hexdigest()[:16]
+
+
 def expect_equal(what: str, found: object, expected: object) -> None:
     """Fail unless a measured figure is the expected one."""
     if found != expected:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.functions.prices import clip, log_of_amount
 from pricemend.functions.times import capture_date
-from pricemend.operators.quantiles import table_median, table_quantiles
+from pricemend.operators.quantiles import table_median, table_quantiles, table_values_at
 from pricemend.schema import (
     ATTRIBUTES,
     CAPTURE_KEY,
@@ -20,6 +21,7 @@ from pricemend.schema import (
 )
 
 UNKNOWN_BRAND = "unknown"
+LOWER_CAP, UPPER_CAP = 0.01, 0.99
 REQUIRED_COLUMNS = (*CAPTURE_KEY, "price", "cat_id")
 
 
@@ -99,12 +101,21 @@ def clean(history: DataFrame) -> DataFrame:
 
 
 def fit_caps(
-    rows: DataFrame, column: str = "price", lower: float = 0.01, upper: float = 0.99
+    rows: DataFrame, column: str = "price", lower: float = LOWER_CAP, upper: float = UPPER_CAP
 ) -> Caps:
     """Learn caps as exact table-wide quantiles of ``column``."""
     return Caps(*table_quantiles(rows, column, lower, upper))
 
 
+def fit_caps_and_rate_median(rows: DataFrame) -> tuple[Caps, float | None]:
+    """The default ``fit_caps`` and the ``response_rate_median``, found in the same passes."""
+    shares = [Fraction(str(share)) for share in (LOWER_CAP, UPPER_CAP, 0.5)]
+    columns = present(rows, ["price", "shop_response_rate"])
+    found = table_values_at(rows, columns, lambda count: [(count - 1) * share for share in shares])
+    nothing = [None] * len(shares)
+    return Caps(*found.get("price", nothing)[:2]), found.get("shop_response_rate", nothing)[2]
+
+
 def apply_caps(rows: DataFrame, caps: Caps, column: str = "price") -> DataFrame:
     """Clip ``column`` to the caps, as a double. Capping the price renews ``log_price``."""
     capped = rows.withColumn(column, clip(F.col(column).cast("double"), caps.lower, caps.upper))

@@ -1,32 +1,45 @@
 """Price statistics of variants, items, shops and categories.
 
-Each level is one aggregate over the few history columns it needs. Statistics cover the non-null
-prices; an entity without any still gets its row. Rows without a category form no category.
+Variants and items need exact medians, and are one aggregate over the history each. Shops and categories
+are rolled up from summaries of smaller groups, so that one pass can serve them all. Statistics cover the
+non-null prices; an entity without any still gets its row. Rows without a category form no category.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemend.functions.aggregates import deviation, latest, variation
+from pricemend.functions.aggregates import (
+    deviation,
+    deviation_from_spread,
+    latest,
+    merged_spread,
+    price_moments,
+    variation,
+)
 from pricemend.functions.prices import log_of_amount
 from pricemend.functions.times import days_between, wall_clock
 from pricemend.operators.quantiles import aggregate_with_medians
+from pricemend.schema import ENTITY_KEYS, present
 
 # An entity needs this many prices before its own history is trusted.
 MIN_PRICES = 5
 MIN_TREND_POINTS = 3
 
+# A listing is a variant as it was offered: in one item, shop and category, and under one brand.
+LISTING_KEY = (*ENTITY_KEYS.values(), "brand")
+
 
 def time_origin(rows: DataFrame) -> datetime | None:
     """The earliest capture time, from which elapsed days are counted."""
     return rows.agg(F.min("captured_at")).first()[0]
 
 
-def variant_stats(history: DataFrame, *more: Column) -> DataFrame:
+def variant_stats(history: DataFrame, *more: Column, listings: DataFrame | None = None) -> DataFrame:
     """Level, spread, volatility and last price of each variant, plus any ``more`` aggregates."""
     return aggregate_with_medians(
         history,
@@ -40,6 +53,7 @@ def variant_stats(history: DataFrame, *more: Column) -> DataFrame:
         latest("price").alias("model_price_last"),
         variation("price").alias("model_price_cv"),
         *more,
+        sizes=listings,
     )
 
 
@@ -49,9 +63,9 @@ def variant_momentum(history: DataFrame) -> DataFrame:
     return variants.agg(F.count("_y").alias("n_points"), _momentum())
 
 
-def variant_stats_with_momentum(history: DataFrame, origin: datetime | None) -> DataFrame:
-    """``variant_stats`` and the momentum in one pass, given the history's ``time_origin``."""
-    return variant_stats(_with_trend_points(history, origin), _momentum())
+def variant_stats_with_momentum(history: DataFrame, origin: datetime | None, listings: DataFrame) -> DataFrame:
+    """``variant_stats`` and the momentum in one pass, given the ``time_origin`` and ``listing_summaries``."""
+    return variant_stats(_with_trend_points(history, origin), _momentum(), listings=listings)
 
 
 def _with_trend_points(history: DataFrame, origin: datetime | None) -> DataFrame:
@@ -68,7 +82,7 @@ def _momentum() -> Column:
     return F.when(has_trend, F.regr_slope("_y", "_x")).otherwise(0.0).alias("model_price_momentum")
 
 
-def item_stats(history: DataFrame) -> DataFrame:
+def item_stats(history: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Level, spread and last price of each item, over all its variants."""
     return aggregate_with_medians(
         history,
@@ -78,34 +92,41 @@ def item_stats(history: DataFrame) -> DataFrame:
         F.avg("price").alias("item_price_mean"),
         deviation("price").alias("item_price_std"),
         latest("price").alias("item_price_last"),
+        sizes=listings,
     )
 
 
-def shop_stats(history: DataFrame) -> DataFrame:
-    """Level and spread of each shop's prices, and its exact number of variants."""
-    return history.groupBy("shop_id").agg(
-        F.avg("price").alias("shop_avg_price"),
-        deviation("price").alias("shop_price_std"),
-        F.count_distinct("model_id").alias("shop_product_count"),
+def listing_summaries(history: DataFrame, keys: Sequence[str] = LISTING_KEY) -> DataFrame:
+    """The number of rows, first capture and price moments of each listing, or of coarser ``keys``."""
+    return history.groupBy(*present(history, keys)).agg(
+        F.count("*").alias("n_rows"), F.min("captured_at").alias("captured_at"), *price_moments()
     )
 
 
-def category_stats(history: DataFrame) -> DataFrame:
-    """Level and spread of each category's prices."""
-    categories = history.where(F.isnotnull("cat_id")).groupBy("cat_id")
-    return categories.agg(
-        F.avg("price").alias("cat_avg_price"), deviation("price").alias("cat_price_std")
-    )
+def _level_and_spread(prefix: str) -> list[Column]:
+    count = F.sum("price_count")
+    spread = merged_spread("spread", "price_count", "total")
+    return [
+        F.try_divide(F.sum("total"), count).alias(f"{prefix}_avg_price"),
+        deviation_from_spread(spread, count, F.min("price_min"), F.max("price_max")).alias(f"{prefix}_price_std"),
+    ]
 
 
-def shop_category_stats(history: DataFrame) -> DataFrame:
-    """Level, spread and number of prices of each shop within each of its categories."""
-    pairs = history.where(F.isnotnull("cat_id")).groupBy("shop_id", "cat_id")
-    return pairs.agg(
-        F.avg("price").alias("shop_cat_avg_price"),
-        deviation("price").alias("shop_cat_price_std"),
-        F.count("price").alias("shop_cat_count"),
-    )
+def shop_stats(listings: DataFrame) -> DataFrame:
+    """From ``listing_summaries``, the level and spread of each shop's prices and its number of variants."""
+    variants = F.count_distinct("model_id").alias("shop_product_count")
+    return listings.groupBy("shop_id").agg(*_level_and_spread("shop"), variants)
+
+
+def category_stats(listings: DataFrame) -> DataFrame:
+    """From ``listing_summaries``, the level and spread of each category's prices."""
+    return listings.where(F.isnotnull("cat_id")).groupBy("cat_id").agg(*_level_and_spread("cat"))
+
+
+def shop_category_stats(listings: DataFrame) -> DataFrame:
+    """From ``listing_summaries``, the level, spread and number of each shop's prices in each category."""
+    pairs = listings.where(F.isnotnull("cat_id")).groupBy("shop_id", "cat_id")
+    return pairs.agg(*_level_and_spread("shop_cat"), F.sum("price_count").alias("shop_cat_count"))
 
 
 def usual_prices(history: DataFrame, key: str, name: str) -> DataFrame:

@@ -15,9 +15,11 @@ from pricemend.functions.prices import discount_depth, has_promotion, log_of_amo
 from pricemend.functions.times import days_between, wall_clock
 from pricemend.operators import brands
 from pricemend.operators.attributes import backfill
+from pricemend.operators.cleaning import fill_brand
+from pricemend.operators.entity_stats import LISTING_KEY
 from pricemend.operators.fitted_state import STATISTICS_TABLES, TABLE_KEYS, FittedState
 from pricemend.operators.skew import lookup, per_distinct
-from pricemend.schema import ATTRIBUTES, ENTITY_KEYS, present
+from pricemend.schema import ATTRIBUTES, present
 
 # The model inputs in their fixed order: 35 that describe a listing, then 22 from its price history.
 BASE_FEATURES = tuple(
@@ -108,10 +110,14 @@ def attach_statistics(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     )
 
 
-def featurize_observed(cleaned: DataFrame, state: FittedState) -> DataFrame:
-    """Add all features to cleaned captures that have their own attributes."""
-    listing = present(cleaned, [*ENTITY_KEYS.values(), "brand"])
-    described = per_distinct(cleaned, listing, lambda rows: _attach_history(rows, state))
+def featurize_observed(cleaned: DataFrame, state: FittedState, listings: DataFrame | None = None) -> DataFrame:
+    """Add all features to cleaned captures that have their own attributes.
+
+    ``listings`` saves a pass over the captures, if it holds all of theirs.
+    """
+    key = present(cleaned, LISTING_KEY)
+    known = None if listings is None else fill_brand(listings)
+    described = per_distinct(cleaned, key, lambda rows: _attach_history(rows, state), known)
     return add_listing_features(add_temporal_features(described, state.origin))
 
 

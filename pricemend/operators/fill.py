@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.functions.aggregates import latest
-from pricemend.functions.prices import price_from_score, whole_price
+from pricemend.functions.prices import LARGEST_PRICE, price_from_score, whole_price
 from pricemend.operators.entity_stats import MIN_PRICES
 from pricemend.operators.quantiles import aggregate_with_medians, table_median
 from pricemend.operators.skew import lookup
@@ -79,8 +79,13 @@ def fill_by_key(rows: DataFrame, predictions: DataFrame, order: str = "row_id")
     return rows.where(F.isnotnull("price")).withColumn("source", F.lit("given")).unionByName(filled)
 
 
+def count_at_limit(price: Column) -> Column:
+    """The aggregate ``n_at_limit``: how many estimates were too large for a bigint and held at its limit."""
+    return F.count_if(price == int(LARGEST_PRICE)).alias("n_at_limit")
+
+
 def fill_audit(completed: DataFrame) -> DataFrame:
-    """Given, missing, filled and still-null prices per day, then in total with a null day."""
+    """Given, missing, filled, still-null and held prices per day, then in total with a null day."""
     was_gap = F.col("was_filled")
     counts = completed.rollup("capture_date").agg(
         F.count("*").alias("n_rows"),
@@ -88,5 +93,6 @@ def fill_audit(completed: DataFrame) -> DataFrame:
         F.count_if(was_gap).alias("n_gaps"),
         F.count_if(was_gap & F.isnotnull("price")).alias("n_filled"),
         F.count_if(F.isnull("price")).alias("n_still_null"),
+        count_at_limit(F.when(was_gap, F.col("price"))),
     )
     return counts.orderBy(F.asc_nulls_last("capture_date"))

@@ -16,7 +16,7 @@ from pricemend.operators.cleaning import Caps
 from pricemend.operators.skew import restrict
 from pricemend.session import run_for_each
 from pricemend.sources import files
-from pricemend.sources.workspace import scratch_folder
+from pricemend.sources.workspace import materialize, scratch_folder
 
 # The tables of a state and their keys.
 TABLE_KEYS = {
@@ -37,12 +37,16 @@ _DESCRIPTION_FILE = "state.json"
 
 @dataclass(frozen=True)
 class FittedState:
-    """Entity statistics, latest attributes and brand vocabulary, with the constants behind them."""
+    """Entity statistics, latest attributes and brand vocabulary, with the constants behind them.
+
+    ``listings`` are those of the history. They are at hand after a fit, but are not saved.
+    """
 
     tables: Mapping[str, DataFrame]
     origin: datetime | None
     rate_median: float | None
     caps: Caps | None
+    listings: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -60,33 +64,34 @@ class FittedState:
         spark = history.sparkSession
         folder = folder or scratch_folder(spark)
         captures = cleaning.apply_caps(history, caps) if caps else history
-        # Each constant is measured by the one table that needs it, so the others need not wait.
-        origin = cache(lambda: entity_stats.time_origin(history))
+        listings = materialize(entity_stats.listing_summaries(captures))
+        origin = entity_stats.time_origin(listings)
+        # Measured by the one table that needs it, so that the others need not wait.
         rate_median = cache(lambda: cleaning.response_rate_median(history))
         builders = {
-            "variant": lambda rows: entity_stats.variant_stats_with_momentum(rows, origin()),
-            "item": entity_stats.item_stats,
-            "shop": entity_stats.shop_stats,
-            "category": entity_stats.category_stats,
-            "shop_category": entity_stats.shop_category_stats,
-            "attributes": lambda rows: latest_attributes(cleaning.clean_with(rows, rate_median())),
-            "brands": brands.fit_vocabulary,
+            "variant": lambda: entity_stats.variant_stats_with_momentum(captures, origin, listings),
+            "item": lambda: entity_stats.item_stats(captures, listings),
+            "shop": lambda: entity_stats.shop_stats(listings),
+            "category": lambda: entity_stats.category_stats(listings),
+            "shop_category": lambda: entity_stats.shop_category_stats(listings),
+            "attributes": lambda: latest_attributes(cleaning.clean_with(captures, rate_median())),
+            "brands": lambda: brands.fit_vocabulary(listings, weight="n_rows"),
         }
 
         def write(name: str) -> dict:
-            table = builders[name](captures)
+            table = builders[name]()
             table.write.parquet(f"{folder}/{name}")
             return table.schema.jsonValue()
 
         possible = [name for name in names if name != "brands" or "brand" in history.columns]
         description = {
             "schemas": run_for_each(spark, possible, write),
-            "origin": origin() and origin().isoformat(),
+            "origin": origin and origin.isoformat(),
             "rate_median": rate_median() if "attributes" in names else None,
             "caps": caps and asdict(caps),
         }
         files.create_json(spark, f"{folder}/{_DESCRIPTION_FILE}", description)
-        return cls.load(spark, folder)
+        return replace(cls.load(spark, folder), listings=listings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FittedState:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pricemend.functions.prices import discount_depth, has_promotion
 from pricemend.functions.times import seconds_between, wall_clock
 from pricemend.operators.entity_stats import time_origin
+from pricemend.operators.incremental import valid_messages
 from pricemend.operators.quantiles import aggregate_with_medians
 from pricemend.operators.reshape import union_all
 from pricemend.operators.skew import lookup
 from pricemend.operators.timeline import Scanner, along_variants, count_before, following, previous
+from pricemend.schema import CAPTURE_KEY
 from pricemend.sources.workspace import materialize
 
 _INSTANT = ("model_id", "captured_at")
@@ -144,6 +146,13 @@ def interpolate_gaps(gaps: DataFrame, sources: Sequence[DataFrame]) -> DataFrame
     return _straight_line(lookup(gaps.select("row_id", *_INSTANT), neighbours, _INSTANT))
 
 
+def next_prices(gaps: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each gap's ``row_id`` with ``later_at`` and ``later_price``: its variant's next valid, positive price."""
+    messages = valid_messages(feed.select("message_id", *CAPTURE_KEY, "price"))
+    known = materialize(messages.withColumnRenamed("message_id", "row_id"))
+    return interpolate_gaps(gaps, [known]).selectExpr("row_id", "after_at AS later_at", "after_price AS later_price")
+
+
 def _straight_line(gaps: DataFrame) -> DataFrame:
     start, end = F.col("before.captured_at"), F.col("after.captured_at")
     first, last = F.col("before.price"), F.col("after.price")

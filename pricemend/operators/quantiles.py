@@ -30,9 +30,16 @@ _NAMED_SPAN = "name string, start bigint, size bigint, low double, high double"
 
 
 def aggregate_with_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    medians: Mapping[str, str],
+    *aggregates: Column,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.groupBy(keys).agg(*aggregates)`` plus exact medians, given as result name to column."""
+    """``rows.groupBy(keys).agg(*aggregates)`` plus exact medians, given as result name to column.
+
+    ``sizes`` saves the pass that counts the groups; see ``by_group_size``.
+    """
 
     def in_one_aggregate(small: DataFrame) -> DataFrame:
         exact = [F.median(column).alias(name) for name, column in medians.items()]
@@ -45,7 +52,7 @@ def aggregate_with_medians(
             summary = lookup(summary, found.select(*keys, F.col("picks")[0].alias(name)), keys)
         return summary
 
-    return by_group_size(rows, keys, in_one_aggregate, by_search)
+    return by_group_size(rows, keys, in_one_aggregate, by_search, sizes)
 
 
 def group_values_at(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.sources.workspace import hold
+from pricemend.sources.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.pricemend.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
@@ -42,22 +42,28 @@ def restrict(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
 
 
-def per_distinct(rows: DataFrame, keys: Sequence[str], enrich: Transform) -> DataFrame:
-    """Run a chain of lookups on the distinct ``keys``, so that the wide rows are joined only once."""
-    return lookup(rows, enrich(rows.select(*keys).distinct()), keys)
+def per_distinct(
+    rows: DataFrame, keys: Sequence[str], enrich: Transform, among: DataFrame | None = None
+) -> DataFrame:
+    """Run a chain of lookups on the distinct ``keys``, so that the wide rows are joined only once.
+
+    ``among`` saves a pass over ``rows``; it is a smaller table with all their keys.
+    """
+    return lookup(rows, enrich((rows if among is None else among).select(*keys).distinct()), keys)
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform
+    rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Count the groups, then compute one result in the way that suits each group's size.
 
     ``small`` gets the groups within ``group_limit`` and may bring each into one task. ``large``
     gets the others, if there are any, and must spread them. Both must return the same columns.
-    ``rows`` is read more than once, so materialize it first if it is costly.
+    ``rows`` is read more than once, so materialize it first if it is costly, or give ``sizes``: a table
+    whose ``n_rows`` add up to the size of each group.
     """
-    is_large = F.col("count") > group_limit(rows.sparkSession)
-    large_keys = hold(rows.groupBy(*keys).count().where(is_large).drop("count"))
+    counted = rows.groupBy(*keys).count() if sizes is None else sizes.groupBy(*keys).agg(F.sum("n_rows").alias("count"))
+    large_keys = materialize(counted.where(F.col("count") > group_limit(rows.sparkSession)).drop("count"))
     if large_keys.isEmpty():
         return small(rows)
     small_groups = lookup(rows, large_keys, keys, "left_anti")

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.functions.prices import price_from_score
+from pricemend.functions.times import day_of
 from pricemend.models.settings import FULL, Preset
 from pricemend.operators import calibration, fill
+from pricemend.operators.checks import content_digest
 from pricemend.operators.features import BASE_FEATURES
 from pricemend.operators.last_price import LastPrices
 from pricemend.operators.metrics import METRICS, by_correction, error_summary
@@ -39,15 +41,19 @@ def backtest(history: DataFrame, model_dir: str, metrics_root: str, preset: Pres
         lambda: Forecaster.fit(history, model_dir, preset, holdout=holdout),
         lambda: holdout.draw_anchors(history),
     )
-    calibrated = materialize(_calibrated(forecaster, holdout.validation_rows(history), is_anchor))
-    Table(spark, metrics_root).replace(_errors_without_anchors(calibrated, "tier"))
-    return calibration.prices_by_tier(calibrated, ["row_id", "price", "is_anchor"])
+    scored = forecaster.score_for_calibration(holdout.validation_rows(history), is_anchor)
+    calibrated = materialize(calibration.calibrate_side_by_side(scored))
+    own_price = F.coalesce(*(F.when(F.col("tier") == tier, F.col(f"{tier}_price")) for tier in TIERS))
+    by_tier = calibration.tier_predictions(calibrated).withColumn("calibrated_price", own_price)
+    Table(spark, metrics_root).replace(_errors_without_anchors(by_tier, "tier"))
+    return calibrated.select("row_id", "price", "is_anchor", *(f"{tier}_price" for tier in TIERS))
 
 
 def rolling_backtest(history: DataFrame, output_dir: str, preset: Preset = FULL, days: int = 3) -> DataFrame:
     """The product tier's errors on each of the latest ``days``, refitted for every one.
 
-    A day's metrics are published when its fit ends, and a later run skips the days that have them.
+    A day's metrics are published when its fit ends, with a digest of the settings and of the history
+    up to that day. A later run skips the days for which that is unchanged.
     """
     spark = history.sparkSession
     holdouts = {str(each.day): each for each in latest_holdouts(history, days) if each.n_training}
@@ -56,8 +62,10 @@ def rolling_backtest(history: DataFrame, output_dir: str, preset: Preset = FULL,
 
     def errors_on(day: str) -> DataFrame:
         table = Table(spark, f"{output_dir}/{day}/metrics")
-        if not table.exists():
-            table.replace(_backtest_day(history, holdouts[day], f"{output_dir}/{day}/model", preset))
+        inputs = content_digest(history.where(day_of(history) <= holdouts[day].day), preset["product"])
+        if table.note("inputs") != inputs:
+            errors = _backtest_day(history, holdouts[day], f"{output_dir}/{day}/model", preset)
+            table.replace(errors, inputs=inputs)
         return table.read()
 
     return union_all(run_for_each(spark, holdouts, errors_on).values())

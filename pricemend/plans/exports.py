@@ -22,8 +22,9 @@ from pricemend.sources.capture_csv import (
     rejected_lines,
 )
 from pricemend.sources.csv_output import read_csv, read_report
+from pricemend.sources.delivery import deliver_edited_files
 from pricemend.sources.published import NotPublishedError, Table, current_version, new_version
-from pricemend.sources.text_files import number_lines, scan_text, write_lines
+from pricemend.sources.text_files import number_lines, scan_text
 from pricemend.sources.workspace import materialize
 
 MODES = ("train", "predict", "all")
@@ -43,7 +44,7 @@ def run(
     """Train, predict or both. The two halves share their tiers through ``model_dir`` alone.
 
     Under ``output_dir``, training publishes ``validation`` and prediction publishes
-    ``predictions`` and ``files``, the outage files in their own layout with the prices filled in.
+    ``predictions`` and ``files``, the outage files under their own names with the prices filled in.
     Rejected lines go to ``quarantine``. Returns the result of the last half that ran.
     """
     if mode not in MODES:
@@ -54,7 +55,7 @@ def run(
         raise NotPublishedError(f"no tiers are saved in {model_dir}; run mode train first")
 
     def load(name: str, path: str) -> DataFrame:
-        lines = read_exports(spark, path)
+        lines = read_exports(spark, path, keep_text=name == "outage")
         Table(spark, f"{output_dir}/quarantine/{name}").replace(rejected_lines(lines))
         return lines
 
@@ -70,7 +71,7 @@ def run(
         )
         result = reconstruct(accepted_captures(lines), state, tiers, f"{output_dir}/predictions")
         with new_version(spark, f"{output_dir}/files") as draft:
-            write_lines(_completed_lines(lines, result), draft.folder)
+            deliver_edited_files(_completed_lines(lines, result), outage_exports, draft.folder)
     return result
 
 
@@ -94,7 +95,7 @@ def read_completed(spark: SparkSession, output_dir: str) -> DataFrame:
 def complete_files(
     spark: SparkSession, history_exports: str, outage_exports: str, root: str
 ) -> DataFrame:
-    """Hand the outage files back with calibrated last prices, and nothing else changed.
+    """Hand each outage file back under its own name, with calibrated last prices and no other byte changed.
 
     Returns the lines as read back, each with the ``price`` written and a ``status``: ``filled``,
     ``anchor`` or ``untouched``.
@@ -102,11 +103,11 @@ def complete_files(
     last_prices, lines = run_together(
         spark,
         lambda: LastPrices.fit(accepted_captures(read_exports(spark, history_exports))),
-        lambda: read_exports(spark, outage_exports),
+        lambda: read_exports(spark, outage_exports, keep_text=True),
     )
     completed = materialize(_completed_lines(lines, last_prices.complete(accepted_captures(lines))))
     with new_version(spark, root) as draft:
-        write_lines(completed, draft.folder)
+        deliver_edited_files(completed, outage_exports, draft.folder)
         written = number_lines(scan_text(spark, draft.folder), draft.folder)
         changed = _outline(lines).subtract(_outline(written))
         expect_no_rows(changed, "a completed file lost its header or its number of lines")

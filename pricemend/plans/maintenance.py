@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemend.operators import incremental
 from pricemend.operators.checks import expect_unique_key
 from pricemend.schema import CAPTURE_KEY, ENTITY_KEYS
-from pricemend.sources.published import KeyedTable, NotPublishedError, Table
-from pricemend.sources.workspace import materialize
+from pricemend.sources.published import FOLD_EVERY, FoldedTable, NotPublishedError, Table
+from pricemend.sources.workspace import materialize, scratch_scope
 
 
 class StoredHistory:
@@ -40,40 +42,50 @@ class StoredHistory:
 
 
 class StoredStatistics:
-    """Price statistics of all entities, which take in the feed without reading the history again."""
+    """Price statistics of all entities, which take in the feed without reading the history again.
+
+    Each batch writes the ids of its messages to a folder of its own. That folder counts as applied once
+    the statistics note it, which they do atomically with the batch's effect.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
-        self.summaries = KeyedTable(spark, root, incremental.ENTITY, buckets)
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = FOLD_EVERY) -> None:
+        self.spark = spark
+        self.root = root
+        self.summaries = FoldedTable(Table(spark, f"{root}/summaries"), incremental.merge_summaries, fold_every)
 
     def create(self, history: DataFrame) -> None:
         """Summarize ``history``, unless that has been done."""
         if not self.summaries.table.exists():
-            self.summaries.replace(incremental.price_summaries(incremental.from_history(history)))
-
-    def applied_days(self) -> list[str]:
-        """The days of ``sent_at`` whose messages have been taken in."""
-        return self.summaries.table.note("applied_days", [])
+            self.summaries.update(incremental.price_summaries(incremental.from_history(history)), applied={})
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Take in ``feed`` as one batch per day of ``sent_at``, skipping the days applied before.
+        """Take in the messages of ``feed`` that are new, as one batch per day of ``sent_at``.
 
-        Each day in ``feed`` must be complete. A day is noted atomically with its effect, so a run
-        that stops goes on with the first day that is still due.
+        A day may be given in part and later in full, and a run that stops goes on with what is still due.
         """
-        if not self.summaries.table.exists():
+        applied = self.summaries.table.note("applied")
+        if applied is None:
             raise NotPublishedError("the history must be summarized before the feed is taken in")
-        applied = self.applied_days()
-        sent_on = F.to_date("sent_at").cast("string")
-        due = feed.where(~sent_on.isin(applied)).select(
-            sent_on.alias("sent_on"), "message_id", "captured_at", *ENTITY_KEYS.values(), "price"
-        )
-        messages = incremental.from_feed(due.distinct())
-        batches = materialize(incremental.price_summaries(messages, "sent_on"))
-        for (day,) in sorted(batches.select("sent_on").distinct().collect()):
-            applied.append(day)
-            batch = batches.where(F.col("sent_on") == day).drop("sent_on")
-            self.summaries.upsert(batch, incremental.merge_summaries, applied_days=applied)
+        sent_on = F.to_date("sent_at").cast("string").alias("sent_on")
+        messages = feed.select(sent_on, "message_id", "captured_at", *ENTITY_KEYS.values(), "price").distinct()
+        # Copies of a message share its day, so only the days in the feed are searched.
+        earlier = [f"{self.root}/{folder}" for day in _days(feed.select(sent_on)) for folder in applied.get(day, [])]
+        if earlier:
+            messages = messages.join(self.spark.read.parquet(*earlier), "message_id", "left_anti")
+
+        with scratch_scope(self.spark):
+            messages, run = materialize(messages), f"messages/{uuid.uuid4().hex}"
+            ids = messages.select("sent_on", "message_id").hint("rebalance", "sent_on")
+            ids.write.partitionBy("sent_on").parquet(f"{self.root}/{run}")
+            batches = materialize(incremental.price_summaries(incremental.from_feed(messages), "sent_on"))
+            for day in _days(messages):
+                applied[day] = [*applied.get(day, []), f"{run}/sent_on={day}"]
+                self.summaries.update(batches.where(F.col("sent_on") == day).drop("sent_on"), applied=applied)
 
     def read(self) -> DataFrame:
         """The current statistics of every entity that has a price."""
         return incremental.summary_statistics(self.summaries.read())
+
+
+def _days(messages: DataFrame) -> list[str]:
+    return sorted(day for (day,) in messages.select("sent_on").distinct().collect())

@@ -35,7 +35,10 @@ def fill_prices(scored: DataFrame, output_dir: str) -> DataFrame:
 
 
 def export_predictions(scored: DataFrame, root: str) -> DataFrame:
-    """Publish each tier's calibrated prices for the unpriced rows as CSV, and read them back."""
+    """Publish each tier's calibrated prices for the unpriced rows as CSV, and read them back.
+
+    The report ``audit`` beside them counts each tier's prices, and those held at the limit of a bigint.
+    """
     spark = scored.sparkSession
     gaps = calibrate_tiers(scored).where(F.isnull("price"))
     prices = materialize(
@@ -55,6 +58,8 @@ def export_predictions(scored: DataFrame, root: str) -> DataFrame:
             return csv_output.read_tier_predictions(spark, draft.folder, tier)
 
         exported = run_for_each(spark, TIERS, export)
+        audit = prices.groupBy("tier").agg(F.count("*").alias("n_rows"), fill.count_at_limit(F.col("price")))
+        csv_output.write_report(audit.orderBy("tier"), f"{draft.folder}/audit")
     return union_all(exported.values())
 
 

@@ -13,21 +13,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.models.inspection import feature_importance
+from pricemend.functions.prices import price_from_score
+from pricemend.models.boosting import TrainingRows
+from pricemend.models.inspection import feature_importance, learning_curves
 from pricemend.models.settings import FULL, Preset
-from pricemend.models.tier import Tier, TrainingRows
+from pricemend.models.tier import Tier
 from pricemend.operators import calibration, cleaning, metrics
 from pricemend.operators.calibration import PER_DAY_AND_TIER
 from pricemend.operators.features import FEATURES, feature_matrix, featurize_observed
 from pricemend.operators.fitted_state import OBSERVED_TABLES, FittedState
 from pricemend.operators.profiling import date_profile
+from pricemend.operators.reshape import union_all
 from pricemend.operators.sampling import Holdout, last_holdout
 from pricemend.plans.state import count_entities
 from pricemend.schema import ENTITY_KEYS, TIERS, present
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.csv_output import write_comparison, write_report
-from pricemend.sources.published import find_version, new_version
-from pricemend.sources.workspace import hold, materialize
+from pricemend.sources.published import Table, find_version, new_version
+from pricemend.sources.workspace import hold, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -42,26 +45,24 @@ class TrainingSetup:
     def training_matrix(self) -> DataFrame:
         """``row_id``, ``log_price``, ``is_early_stop`` and the features of the training rows."""
         rows = self.holdout.training_rows(self.history)
-        featurized = featurize_observed(rows, self.state)
+        featurized = featurize_observed(rows, self.state, self.state.listings)
         marked = featurized.withColumn("is_early_stop", self.is_early_stop)
         return feature_matrix(marked, "row_id", "log_price", "is_early_stop")
 
     def validation_features(self) -> DataFrame:
         """The held-out priced rows with their features; elapsed days restart on that day."""
-        state = self.state.counting_from(self.holdout.whole_day(self.history))
-        return featurize_observed(self.holdout.validation_rows(self.history), state)
+        day = materialize(self.holdout.whole_day(self.history))
+        return featurize_observed(self.holdout.validation_rows(day), self.state.counting_from(day))
 
 
 def prepare(history: DataFrame) -> TrainingSetup:
     """Clean and cap over all days, and learn statistics and brands from the training days alone."""
     cleaning.require_history_columns(history)
     spark = history.sparkSession
-    holdout, caps, cleaned = run_together(
-        spark,
-        lambda: last_holdout(history),
-        lambda: cleaning.fit_caps(history),
-        lambda: cleaning.clean(history),
+    holdout, (caps, rate_median) = run_together(
+        spark, lambda: last_holdout(history), lambda: cleaning.fit_caps_and_rate_median(history)
     )
+    cleaned = cleaning.clean_with(history, rate_median)
     state, is_early_stop = run_together(
         spark,
         lambda: FittedState.fit(holdout.earlier_days(history), caps, OBSERVED_TABLES),
@@ -77,13 +78,19 @@ def train(
     names: Sequence[str] = TIERS,
     features: Sequence[str] = FEATURES,
 ) -> dict[str, Tier]:
-    """Fit the named tiers side by side on the available ``features``, saving each under ``model_dir``."""
+    """Fit the named tiers side by side on the available ``features``, saving each under ``model_dir``.
+
+    A fit that was stopped goes on from what it saved under ``model_dir/progress``.
+    """
     matrix = setup.training_matrix()
     spark = matrix.sparkSession
-    rows = TrainingRows.assemble(matrix, present(matrix, features), setup.holdout.n_training)
-    return run_for_each(
-        spark, names, lambda name: Tier.fit(rows, preset[name]).save(spark, f"{model_dir}/{name}")
-    )
+    with scratch_scope(spark):
+        rows = TrainingRows.assemble(matrix, present(matrix, features), setup.holdout.n_training)
+
+        def fit_and_save(name: str) -> Tier:
+            return Tier.fit(rows, preset[name], f"{model_dir}/progress/{name}").save(spark, f"{model_dir}/{name}")
+
+        return run_for_each(spark, names, fit_and_save)
 
 
 def has_tiers(spark: SparkSession, model_dir: str) -> bool:
@@ -114,12 +121,8 @@ def train_and_validate(
     """
     spark = history.sparkSession
     setup = prepare(history)
-    tiers, held_out, is_anchor = run_together(
-        spark,
-        lambda: train(setup, model_dir, preset),
-        lambda: materialize(setup.validation_features()),
-        lambda: setup.holdout.draw_anchors(history),
-    )
+    tiers, held_out = _train_and_hold_out(setup, model_dir, preset)
+    is_anchor = setup.holdout.draw_anchors(held_out)
     scored = materialize(score_tiers(held_out, tiers).withColumn("is_anchor", is_anchor))
     predictions = calibration.tier_predictions(scored)
     factors = materialize(
@@ -150,6 +153,45 @@ def train_and_validate(
     return errors
 
 
+def train_until_converged(history: DataFrame, model_dir: str, report_dir: str, preset: Preset = FULL) -> DataFrame:
+    """Fit and save both tiers until they stop improving, and return their prices for the held-out day.
+
+    ``report_dir`` gets two tables: ``curves`` has the early-stopping error of every round fitted, and
+    ``errors`` each tier's held-out mean squared log error beside that of its constant alone.
+    """
+    spark = history.sparkSession
+    tiers, held_out = _train_and_hold_out(prepare(history), model_dir, preset)
+    scored = materialize(
+        union_all(
+            tier.score(held_out, "score").select(
+                F.lit(name).alias("tier"),
+                "row_id",
+                F.col("price").alias("capped_price"),
+                price_from_score(F.col("score")).alias("predicted_price"),
+                F.lit(tier.trees.getNumTrees).alias("best_round"),
+                F.lit(len(tier.curve) or tier.trees.getNumTrees).alias("rounds_run"),
+                ((F.col("log_price") - F.col("score")) ** 2).alias("of_tier"),
+                ((F.col("log_price") - tier.mean_label) ** 2).alias("of_constant"),
+            )
+            for name, tier in tiers.items()
+        )
+    )
+    errors = scored.groupBy("tier").agg(
+        F.avg("of_tier").alias("squared_log_error"), F.avg("of_constant").alias("constant_squared_log_error")
+    )
+    Table(spark, f"{report_dir}/curves").replace(learning_curves(spark, tiers))
+    Table(spark, f"{report_dir}/errors").replace(errors)
+    return scored.drop("of_tier", "of_constant")
+
+
+def _train_and_hold_out(setup: TrainingSetup, model_dir: str, preset: Preset) -> tuple[dict[str, Tier], DataFrame]:
+    return run_together(
+        setup.history.sparkSession,
+        lambda: train(setup, model_dir, preset),
+        lambda: materialize(setup.validation_features()),
+    )
+
+
 def _validation_errors(calibrated: DataFrame) -> DataFrame:
     with_bias = calibration.correct_bias(calibrated.where(F.col("tier") == "global")).withColumns(
         {"correction": F.lit("bias"), "predicted": F.col("corrected_price")}

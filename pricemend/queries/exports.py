@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.models.settings import QUICK
+from pricemend.models.settings import session_preset
 from pricemend.operators.reshape import union_all
 from pricemend.plans import exports, ingest
 from pricemend.queries.reconstruction import RECONSTRUCT_FROM_LAST_PRICE_SQL
@@ -159,7 +159,7 @@ def train_and_reconstruct_files(spark: SparkSession, data_dir: str) -> DataFrame
     """From raw exports to saved tiers and completed CSV output, which is returned as read back."""
     folders = _restored(spark, data_dir, "history", "outage")
     models, output = new_folder(spark, "models"), new_folder(spark, "output")
-    completed = exports.run(spark, folders["history"], folders["outage"], models, output, preset=QUICK)
+    completed = exports.run(spark, folders["history"], folders["outage"], models, output, preset=session_preset(spark))
     origins = completed.select("row_id.file_name", "row_id.line_no", "was_filled")
     written = exports.read_completed(spark, output).join(origins, ["file_name", "line_no"])
     return with_archive_key(written, tables.outage_csv(spark, data_dir)).select(

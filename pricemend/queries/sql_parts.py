@@ -40,8 +40,8 @@ def price_of(score: str) -> str:
 
 
 def rounded(value: str) -> str:
-    """Rounding half to even into a bigint."""
-    return f"CAST(round_even({value}, 0) AS BIGINT)"
+    """Rounding half to even into a bigint, at whose limit larger values are held."""
+    return f"CAST(CASE WHEN {value} >= 2 ** 63 THEN 2 ** 63 - 1024 ELSE round_even({value}, 0) END AS BIGINT)"
 
 
 def error_measures(predicted: str) -> str:

@@ -69,7 +69,8 @@ GROUP BY item_id
 
 def shop_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price level, spread and number of variants of every shop."""
-    return entity_stats.shop_stats(tables.price_history(spark, data_dir))
+    history = tables.price_history(spark, data_dir)
+    return entity_stats.shop_stats(entity_stats.listing_summaries(history, ["shop_id", "model_id"]))
 
 
 SHOP_PRICE_STATS_SQL = f"""
@@ -82,7 +83,8 @@ GROUP BY shop_id
 
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price level and spread of every category."""
-    return entity_stats.category_stats(tables.price_history(spark, data_dir))
+    history = tables.price_history(spark, data_dir)
+    return entity_stats.category_stats(entity_stats.listing_summaries(history, ["cat_id"]))
 
 
 CATEGORY_PRICE_STATS_SQL = f"""
@@ -94,7 +96,8 @@ GROUP BY cat_id
 
 def shop_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price level, spread and number of prices of every shop within each of its categories."""
-    return entity_stats.shop_category_stats(tables.price_history(spark, data_dir))
+    history = tables.price_history(spark, data_dir)
+    return entity_stats.shop_category_stats(entity_stats.listing_summaries(history, ["shop_id", "cat_id"]))
 
 
 SHOP_CATEGORY_STATS_SQL = f"""

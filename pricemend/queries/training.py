@@ -1,6 +1,7 @@
 """Fitting, inspecting and backtesting the two tiers.
 
-These run with the quick preset. The jobs in ``pricemend.plans`` default to the full one.
+These run with the preset that the session's ``spark.pricemend.preset`` names, by default ``standard``.
+``train_until_converged`` always takes the full one, as the jobs in ``pricemend.plans`` do by default.
 """
 
 from __future__ import annotations
@@ -13,19 +14,20 @@ from pyspark.sql import functions as F
 from pricemend import __version__
 from pricemend.functions.prices import price_from_score
 from pricemend.models import inspection
-from pricemend.models.settings import QUICK
+from pricemend.models.settings import FULL, Preset, session_preset
 from pricemend.models.tier import Tier
 from pricemend.operators.sampling import last_holdout
 from pricemend.plans import backtests, training
 from pricemend.plans.forecaster import Forecaster
+from pricemend.plans.promotion import ServingModel
 from pricemend.sources import tables
 from pricemend.sources.published import find_version
 from pricemend.sources.workspace import new_folder, shared_folder
 
 
-def model_folder(spark: SparkSession, data_dir: str) -> str:
+def model_folder(spark: SparkSession, data_dir: str, preset: Preset | None = None) -> str:
     """Where the tiers of this very history are kept; other data or settings get another folder."""
-    identity = (tables.history_files(spark, data_dir), QUICK, __version__)
+    identity = (tables.history_files(spark, data_dir), preset or session_preset(spark), __version__)
     name = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/pricemend/models/{name}"
 
@@ -43,7 +45,7 @@ def saved_forecaster(spark: SparkSession, data_dir: str) -> Forecaster:
     root = _forecaster_folder(spark, data_dir)
     if not find_version(spark, root):
         history = tables.price_history(spark, data_dir)
-        Forecaster.fit(history, root, QUICK, ["product"], last_holdout(history))
+        Forecaster.fit(history, root, session_preset(spark), ["product"], last_holdout(history))
     return Forecaster.load(spark, root, ["product"])
 
 
@@ -53,12 +55,12 @@ def _forecaster_folder(spark: SparkSession, data_dir: str) -> str:
 
 def _fit_both(spark: SparkSession, data_dir: str) -> dict[str, Tier]:
     setup = training.prepare(tables.price_history(spark, data_dir))
-    return training.train(setup, model_folder(spark, data_dir), QUICK)
+    return training.train(setup, model_folder(spark, data_dir), session_preset(spark))
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     setup = training.prepare(tables.price_history(spark, data_dir))
-    tier = training.train(setup, model_folder(spark, data_dir), QUICK, [name])[name]
+    tier = training.train(setup, model_folder(spark, data_dir), session_preset(spark), [name])[name]
     return tier.score(setup.validation_features(), "log_score").select(
         "row_id",
         F.col("price").alias("capped_price"),
@@ -71,7 +73,7 @@ def train_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: fit and save both tiers, and report their errors on the held-out last day."""
     history = tables.price_history(spark, data_dir)
     reports = new_folder(spark, "validation")
-    return training.train_and_validate(history, model_folder(spark, data_dir), reports, QUICK)
+    return training.train_and_validate(history, model_folder(spark, data_dir), reports, session_preset(spark))
 
 
 def train_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +86,21 @@ def train_product_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(spark, data_dir, "product")
 
 
+def train_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit both tiers at full size until they stop improving, resuming after a stop; score the held-out day."""
+    history, reports = tables.price_history(spark, data_dir), new_folder(spark, "convergence")
+    return training.train_until_converged(history, model_folder(spark, data_dir, FULL), reports, FULL)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the product tier with the feed, and serve it only if it wins on the newest day."""
+    saved_forecaster(spark, data_dir)
+    serving = ServingModel(spark, f"{model_folder(spark, data_dir)}/service")
+    serving.start_with(_forecaster_folder(spark, data_dir))
+    history, feed = tables.price_history(spark, data_dir), tables.capture_feed(spark, data_dir)
+    return serving.challenge(history, feed, session_preset(spark))
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save both tiers; show their early-stopping error by round, and the round kept."""
     return inspection.learning_curves(spark, _fit_both(spark, data_dir))
@@ -98,20 +115,20 @@ def backtest_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the last day as if it were an outage, with 100 of its prices as anchors."""
     history = tables.price_history(spark, data_dir)
     metrics_root = new_folder(spark, "backtest-metrics")
-    return backtests.backtest(history, _forecaster_folder(spark, data_dir), metrics_root, QUICK)
+    return backtests.backtest(history, _forecaster_folder(spark, data_dir), metrics_root, session_preset(spark))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leak-free backtest on each of the last three days, to see whether accuracy is stable."""
     history = tables.price_history(spark, data_dir)
-    return backtests.rolling_backtest(history, new_folder(spark, "rolling-backtest"), QUICK)
+    return backtests.rolling_backtest(history, new_folder(spark, "rolling-backtest"), session_preset(spark))
 
 
 def entity_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the 22 entity features add: the same tier fitted with and without them."""
-    return backtests.feature_ablation(tables.price_history(spark, data_dir), QUICK)
+    return backtests.feature_ablation(tables.price_history(spark, data_dir), session_preset(spark))
 
 
 def compare_reconstruction_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last price, both tiers and the cold-start rule in one leak-free backtest, to choose among them."""
-    return backtests.compare_methods(tables.price_history(spark, data_dir), QUICK)
+    return backtests.compare_methods(tables.price_history(spark, data_dir), session_preset(spark))

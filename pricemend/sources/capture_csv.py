@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemend.schema import CAPTURE_COLUMNS, CAPTURE_KEY, CAPTURE_TYPES, EXPORT_NAMES
-from pricemend.sources.text_files import number_lines, scan_text
-from pricemend.sources.workspace import materialize
+from pricemend.sources.text_files import PLACE, number_lines, scan_text, with_headers
 
 LINE_KEY = ("file_id", "file_name", "line_no")
 
@@ -34,7 +33,7 @@ _UNQUOTED = """
          WHEN startswith({0}, '"') THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
          ELSE {0} END"""
 
-# For each type, the value of a text; null if the text does not fit. A double holds up to 308 digits.
+# For each type, the value of a text; null if the text does not fit.
 _TYPED = {
     "timestamp_ntz": r"""
         CASE WHEN {0} RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(?:\.\d{{1,6}})?\z'
@@ -43,54 +42,57 @@ _TYPED = {
         CASE WHEN {0} RLIKE r'\A-?\d++(?:\.0++)?\z'
              THEN try_cast(substring_index({0}, '.', 1) AS BIGINT) END""",
     "double": r"""
-        CASE WHEN {0} RLIKE r'\A-?0*\d{{1,308}}+(?:\.\d++)?\z' THEN try_cast({0} AS DOUBLE) END""",
+        CASE WHEN {0} RLIKE r'\A-?\d++(?:\.\d++)?\z' AND abs(try_cast({0} AS DOUBLE)) < double('inf')
+             THEN try_cast({0} AS DOUBLE) END""",
     "string": "{0}",
 }
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, keep_text: bool = False) -> DataFrame:
     """Every line of the export file or folder at ``path``, classified and typed."""
-    return parse_exports(scan_text(spark, path), path)
+    return parse_exports(scan_text(spark, path), path, keep_text)
 
 
-def parse_exports(scanned: DataFrame, path: str) -> DataFrame:
+def parse_exports(scanned: DataFrame, path: str, keep_text: bool = False) -> DataFrame:
     """Classify and type the text scanned from ``path``.
 
-    The result has the line key, ``line_text``, ``status``, ``reason``, ``price_index`` (where the
-    price stands in the line, or -1), ``captured_text`` and the capture columns, which are
-    meaningful for accepted lines only. It is materialized, since every caller sorts it into
-    several outputs.
+    The result has the line key, ``status``, ``reason``, ``price_index`` (where the price stands in the
+    line, or -1), ``captured_text`` and the capture columns, which are meaningful for accepted lines only.
+    ``line_text`` is that of the rejected lines, or with ``keep_text`` of all. The result is staged once,
+    since every caller sorts it into several outputs.
     """
-    line, header = F.col("line_text"), F.col("header")
+    line, status = F.col("line_text"), F.col("status")
     fields = {f"{name}_text": F.expr(f"get(fields, {name}_index)") for name in CAPTURE_COLUMNS}
     texts = {field: F.expr(_UNQUOTED.format(field)) for field in fields}
     values = {name: F.expr(_TYPED[kind].format(f"{name}_text")) for name, kind in CAPTURE_TYPES.items()}
-    status = (
-        F.when(F.col("line_no") == 1, "header")
-        .when((line == "") | (line == header), "skipped")
+    verdict = (
+        F.when((line == "") | (line == F.col("header")), "skipped")
         .when(F.isnotnull("fault"), "rejected")
         .otherwise("accepted")
     )
-    classified = (
-        number_lines(scanned, path, _with_layout)
-        .withColumn("fields", _split(line))
-        .withColumns(fields)
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("fault", _fault())
-        .withColumn("status", status)
-    )
-    return materialize(
-        classified.select(
-            *LINE_KEY,
-            "line_text",
-            "status",
-            F.when(F.col("status") == "rejected", F.col("fault")).alias("reason"),
+
+    def parse(lines: DataFrame) -> DataFrame:
+        classified = (
+            with_headers(lines, path, _with_layout)
+            .withColumn("fields", _split(line))
+            .withColumns(fields)
+            .withColumns(texts)
+            .withColumns(values)
+            .withColumn("fault", _fault())
+            .withColumn("status", verdict)
+        )
+        return classified.select(
+            *PLACE,
+            (line if keep_text else F.when(status == "rejected", line)).alias("line_text"),
+            status,
+            F.when(status == "rejected", F.col("fault")).alias("reason"),
             "price_index",
             F.col("captured_at_text").alias("captured_text"),
             *CAPTURE_COLUMNS,
         )
-    )
+
+    numbered = number_lines(scanned, path, parse)
+    return numbered.withColumn("status", F.when(F.col("line_no") == 1, "header").otherwise(status))
 
 
 def accepted_rows(lines: DataFrame, *more: str) -> DataFrame:

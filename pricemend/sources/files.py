@@ -15,6 +15,18 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def url(spark: SparkSession, path: str) -> str:
+    """``path`` as a complete URL, which means the same on every machine and to other libraries."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that there is a folder at ``path``."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -66,4 +78,4 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
     finally:
         stream.close()
     if not system.rename(pending, location):
-        raise OSError(f"could not create {path}")
+        raise FileExistsError(path) if system.exists(location) else OSError(f"could not create {path}")

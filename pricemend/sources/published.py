@@ -7,22 +7,24 @@ replaces the output without deleting anything::
     prices/version=000001-5f3a9c1e/capture_date=2024-03-07/part-....parquet
     prices/version=000001-5f3a9c1e/_PUBLISHED
     prices/version=000002-b07d2e44/...             no marker yet, so readers ignore it
+    prices/_versions/000002                        the name of that folder
 
-One job at a time may write a table. Removing superseded versions is left to the owner.
+The numbers under ``_versions`` have no holes, so the newest is found by bisection, without a listing.
+One job at a time may write a table. Removing superseded version folders is left to the owner.
 """
 
 from __future__ import annotations
 
 import logging
-import math
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemend.sources import files
@@ -31,9 +33,13 @@ from pricemend.sources.workspace import local_table
 _MARKER = "_PUBLISHED"
 _PREFIX = "version="
 
+# After this many appends, the rows of a ``FoldedTable`` are merged and stored as one.
+FOLD_EVERY = 50
+
 Check = Callable[[DataFrame], object]
 
 _log = logging.getLogger(__name__)
+_numbering = threading.Lock()
 
 
 class NotPublishedError(FileNotFoundError):
@@ -48,16 +54,26 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Number and folder of every version, complete or not, newest first."""
-    names = [name for name in files.list_names(spark, root) if name.startswith(_PREFIX)]
-    numbered = [(int(name.removeprefix(_PREFIX).split("-")[0]), f"{root}/{name}") for name in names]
-    return sorted(numbered, reverse=True)
+def _entry(root: str, number: int) -> str:
+    return f"{root}/_versions/{number:06d}"
+
+
+def _last_number(spark: SparkSession, root: str) -> int:
+    """The number of the newest version, complete or not; 0 if there is none."""
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, _entry(root, number))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
 
 
 def find_version(spark: SparkSession, root: str) -> Version | None:
     """The current version of the output at ``root``, or None if none is complete."""
-    for _, folder in _versions(spark, root):
+    for number in range(_last_number(spark, root), 0, -1):
+        folder = f"{root}/{files.read_json(spark, _entry(root, number))}"
         if files.exists(spark, f"{folder}/{_MARKER}"):
             return Version(folder, files.read_json(spark, f"{folder}/{_MARKER}"))
     return None
@@ -74,8 +90,11 @@ def current_version(spark: SparkSession, root: str) -> Version:
 @contextmanager
 def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
     """An unused folder that becomes the current version if the block ends without an error."""
-    number = 1 + max((number for number, _ in _versions(spark, root)), default=0)
-    draft = Version(f"{root}/{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}")
+    with _numbering:
+        number = 1 + _last_number(spark, root)
+        name = f"{_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+        files.create_json(spark, _entry(root, number), name)
+    draft = Version(f"{root}/{name}")
     yield draft
     files.create_json(spark, f"{draft.folder}/{_MARKER}", draft.notes)
     _log.info("published %s", draft.folder)
@@ -188,57 +207,25 @@ def _folders_of(folders: list[str], partitions: Iterable) -> list[str]:
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
 
-class KeyedTable:
-    """A table spread over hash buckets of a key, so that an upsert rewrites only those it touches.
+@dataclass(frozen=True)
+class FoldedTable:
+    """A table that is updated by appending, so that an update costs no more than it holds.
 
-    The first write fixes the number of buckets, by default one per two cores of the cluster.
+    ``fold`` merges the rows of each key into one, and may be applied to its own result. It is applied
+    on every read, and its result replaces the stored rows after every ``fold_every`` updates.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], buckets: int | None = None
-    ) -> None:
-        self.table = Table(spark, root, "bucket")
-        self.key = key
-        wanted = buckets or math.ceil(spark.sparkContext.defaultParallelism / 2)
-        self.buckets = self.table.note("buckets", wanted)
+    table: Table
+    fold: Callable[[DataFrame], DataFrame]
+    fold_every: int = FOLD_EVERY
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.table.read().drop("bucket")
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the buckets that ``keys`` fall in."""
-        return self.table.read(self.table.partitions_of(self._bucketed(keys))).drop("bucket")
-
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table."""
-        self.table.replace(self._bucketed(rows), buckets=self.buckets, **notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to the table."""
-        self.table.append(self._bucketed(rows), buckets=self.buckets, **notes)
-
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        """Replace the rows of the buckets that ``changes`` fall in by ``merge(stored, changes)``.
-
-        ``changes`` is read twice, so materialize it first if it is costly.
-        """
-        touched = self.table.partitions_of(self._bucketed(changes))
-        self._rewrite(touched, merge(self._stored(touched, changes), changes), notes)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Withdraw all rows of the given distinct ``keys``, and add ``rows`` of those keys."""
-        touched = self.table.partitions_of(self._bucketed(keys))
-        others = self._stored(touched, rows).join(keys, list(self.key), "left_anti")
-        self._rewrite(touched, rows.unionByName(others), notes)
-
-    def _stored(self, buckets: list, like: DataFrame) -> DataFrame:
-        return self.table.read_or_empty(like, buckets).drop("bucket")
-
-    def _rewrite(self, buckets: list, rows: DataFrame, notes: dict[str, Any]) -> None:
-        self.table.replace_partitions(self._bucketed(rows), buckets, buckets=self.buckets, **notes)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)))
+        """The current row of every key."""
+        return self.fold(self.table.read())
+
+    def update(self, changes: DataFrame, **notes: Any) -> None:
+        """Take in ``changes``, atomically with the notes."""
+        if len(self.table.folders()) > self.fold_every:
+            self.table.replace(self.fold(self.table.read().unionByName(changes)), **notes)
+        else:
+            self.table.append(changes, **notes)

@@ -42,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
                 context.setCheckpointDir(configured)
             return configured
         if not in_use:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="pricemend-"))
         return context.getCheckpointDir()
@@ -74,16 +74,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def hold(rows: DataFrame) -> DataFrame:
     """``materialize`` for a result that is usually tiny: up to a thousand rows travel in the plan."""
-    first = rows.take(_MAX_ROWS_IN_PLAN + 1)
-    if len(first) > _MAX_ROWS_IN_PLAN:
-        return materialize(rows)
-    return local_table(rows.sparkSession, first, rows.schema)
+    stored = materialize(rows)
+    first = stored.take(_MAX_ROWS_IN_PLAN + 1)
+    return stored if len(first) > _MAX_ROWS_IN_PLAN else local_table(rows.sparkSession, first, rows.schema)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
+def checkpoint(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and order.
+
+    An enclosing ``scratch_scope`` removes the files. ``replacing`` is an earlier result of this function
+    that is no longer needed, and goes at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _scratch_folders.get([]).append(_checkpoint_folder(stored))
+    if replacing is not None:
+        _remove(rows.sparkSession, _checkpoint_folder(replacing))
+    return stored
+
+
+def _checkpoint_folder(stored: DataFrame) -> str:
+    return stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -99,8 +115,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_folders.reset(token)
         for path in created:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricemend.operators.skew import restrict
@@ -68,12 +69,20 @@ def is_new_to(table: Table, batch_id: int) -> bool:
     return batch_id > latest
 
 
+def unseen_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``messages`` whose id is not in ``stored``.
+
+    Ids rise with the time of sending, so a batch's range of them lets the scan skip most stored files.
+    """
+    first, last = messages.agg(F.min("message_id"), F.max("message_id")).first()
+    nearby = stored.where(F.col("message_id").between(first, last)).select("message_id")
+    return messages.join(restrict(nearby, messages, ["message_id"]), "message_id", "left_anti")
+
+
 def append_new_messages(table: Table, messages: DataFrame, days: list, batch_id: int) -> None:
     """Append the distinct ``messages`` that ``table`` lacks.
 
     Copies of a message share their ``capture_date``, so only the batch's ``days`` are searched.
     """
     if is_new_to(table, batch_id):
-        stored = table.read_or_empty(messages, days).select("message_id")
-        unseen = messages.join(restrict(stored, messages, ["message_id"]), "message_id", "left_anti")
-        table.append(unseen, batch_id=batch_id)
+        table.append(unseen_messages(messages, table.read_or_empty(messages, days)), batch_id=batch_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemend.functions.times import SECONDS_PER_HOUR, capture_date, epoch_seconds, hour_start
@@ -12,25 +12,28 @@ from pricemend.operators.calibration import tier_predictions
 from pricemend.operators.incremental import distinct_messages
 from pricemend.operators.metrics import mean_errors
 from pricemend.operators.outliers import UsualPrices
-from pricemend.operators.skew import lookup
-from pricemend.sources.published import Table
-from pricemend.sources.workspace import hold, materialize
-from pricemend.streaming.base import StreamJob, append_new_messages, is_new_to
+from pricemend.operators.reshape import union_all
+from pricemend.sources.published import FOLD_EVERY, FoldedTable, Table
+from pricemend.sources.workspace import materialize
+from pricemend.streaming.base import StreamJob, append_new_messages, is_new_to, unseen_messages
 
 LATE_AFTER = timedelta(hours=1)
 
+_SHOP_HOUR = ("hour_start", "shop_id")
+_COUNTS = ("n_deliveries", "n_messages", "n_missing_price", "n_late")
+
 
 class CaptureHealth(StreamJob):
     """Deliveries, missing prices, late messages and silence per clock hour of capture.
 
-    Exact distinct counts cannot be added up, so a narrow log of the deliveries is kept by day,
-    and each batch recounts only the hours that it touches.
+    A batch appends the ids of its new messages, and its own counts per hour and shop. These are added up
+    on reading, where the rows of an hour also give its exact number of shops.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:
         super().__init__(spark, folder)
-        self.deliveries = Table(spark, f"{folder}/deliveries", "capture_date")
-        self.hours = Table(spark, f"{folder}/hours")
+        self.messages = Table(spark, f"{folder}/messages", "sent_on")
+        self.counts = FoldedTable(Table(spark, f"{folder}/counts"), _added_up, fold_every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deadline = F.col("captured_at") + F.make_dt_interval(secs=F.lit(LATE_AFTER.total_seconds()))
@@ -40,35 +43,36 @@ class CaptureHealth(StreamJob):
             F.isnull("price").alias("lacks_price"),
             (F.col("sent_at") > deadline).alias("is_late"),
             hour_start(F.col("captured_at")).alias("hour_start"),
-            capture_date(),
+            F.to_date("sent_at").alias("sent_on"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new_to(self.deliveries, batch_id):
-            self.deliveries.append(batch, batch_id=batch_id)
-        touched = hold(batch.select("capture_date", "hour_start").distinct())
-        logged = self.deliveries.read(self.deliveries.partitions_of(touched))
-        recounted = _count_hours(lookup(logged, touched, touched.columns, "left_semi"))
-        others = self.hours.read_or_empty(recounted).join(touched, "hour_start", "left_anti")
-        self.hours.replace(_with_silence(recounted.unionByName(others.select(recounted.columns))))
+        if not is_new_to(self.counts.table, batch_id):
+            return
+        messages = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("n_deliveries")))
+        logged = messages.select("message_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "sent_on")
+        # An earlier attempt at this batch may have logged its messages without counting them.
+        stored = self.messages.read_or_empty(logged, self.messages.partitions_of(messages))
+        unseen = materialize(unseen_messages(messages, stored.where(F.col("batch_id") < batch_id)))
+        if is_new_to(self.messages, batch_id):
+            self.messages.append(logged.join(unseen, "message_id", "left_semi"), batch_id=batch_id)
+        first_deliveries = unseen.selectExpr(
+            *_SHOP_HOUR, "1 AS n_messages", "int(lacks_price) AS n_missing_price", "int(is_late) AS n_late"
+        )
+        counts = union_all([messages.select(*_SHOP_HOUR, "n_deliveries"), first_deliveries])
+        self.counts.update(_added_up(counts.fillna(0, _COUNTS)), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
-
-
-def _count_hours(deliveries: DataFrame) -> DataFrame:
-    messages = deliveries.groupBy("hour_start", "message_id", "shop_id", "lacks_price", "is_late")
-    return (
-        messages.count()
-        .groupBy("hour_start")
-        .agg(
-            F.sum("count").alias("n_deliveries"),
-            F.count("*").alias("n_messages"),
-            F.count_if("lacks_price").alias("n_missing_price"),
-            F.count_if("is_late").alias("n_late"),
-            F.count_distinct("shop_id").alias("n_shops"),
-        )
-    )
+        hours = self.counts.read().groupBy("hour_start")
+        return _with_silence(hours.agg(*_totals(), F.count("shop_id").alias("n_shops")))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_SHOP_HOUR).agg(*_totals())
 
 
 def _with_silence(hours: DataFrame) -> DataFrame:

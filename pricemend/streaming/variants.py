@@ -10,7 +10,7 @@ from pricemend.operators.incremental import PRECEDENCE, from_feed, from_history
 from pricemend.operators.price_moves import price_changes
 from pricemend.operators.skew import lookup
 from pricemend.schema import ATTRIBUTES
-from pricemend.sources.published import KeyedTable
+from pricemend.sources.published import FOLD_EVERY, FoldedTable, Table
 from pricemend.sources.workspace import materialize
 from pricemend.streaming.base import StreamJob, is_new_to
 
@@ -21,54 +21,59 @@ _TRACKED = ("price", *ATTRIBUTES)
 class LatestAttributes(StreamJob):
     """Every variant's last known price and attributes, uncleaned.
 
-    Each stored value keeps the stamp of its capture, so a late message replaces only values that
-    are older than itself, and a repeated one changes nothing.
+    A batch writes one row for each variant in it. Each value keeps the stamp of its capture, so a late
+    message replaces only values that are older than itself, and a repeated one changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:
         super().__init__(spark, folder)
-        self.variants = KeyedTable(spark, f"{folder}/variants", _VARIANT, buckets)
+        self.variants = FoldedTable(Table(spark, f"{folder}/variants"), _newest_values, fold_every)
 
     def seed(self, history: DataFrame) -> None:
         """Fill the table from the history before the first start; later calls do nothing."""
         if not self.variants.table.exists():
-            self.variants.replace(latest_stamped(from_history(history), _TRACKED, PRECEDENCE))
+            self.variants.update(latest_stamped(from_history(history), _TRACKED, PRECEDENCE))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return from_feed(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newer_values(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            newest = [F.max(name).alias(name) for name in ("last_captured_at", *_TRACKED)]
-            return stored.unionByName(changed).groupBy(*_VARIANT).agg(*newest)
-
-        self.variants.upsert(materialize(latest_stamped(batch, _TRACKED, PRECEDENCE)), newer_values)
+        self.variants.update(latest_stamped(batch, _TRACKED, PRECEDENCE))
 
     def result(self) -> DataFrame:
         return drop_stamps(self.variants.read(), _TRACKED)
 
 
+def _newest_values(variants: DataFrame) -> DataFrame:
+    return variants.groupBy(*_VARIANT).agg(*(F.max(name).alias(name) for name in ("last_captured_at", *_TRACKED)))
+
+
 class PriceChanges(StreamJob):
     """The list of price changes per variant.
 
-    A late or correcting message can add, alter or withdraw changes anywhere in its variant's past.
-    So the prices are kept, and each batch recomputes the variants that it touches.
+    A late or correcting message can add, alter or withdraw changes anywhere in its variant's past, so
+    the prices are kept, and a batch only appends its own. The variants with new prices are recomputed
+    on reading, and their stored ``changes`` are replaced after every ``fold_every`` batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY) -> None:
         super().__init__(spark, folder)
-        self.prices = KeyedTable(spark, f"{folder}/prices", _VARIANT, buckets)
-        self.changes = KeyedTable(spark, f"{folder}/changes", _VARIANT, buckets)
+        self.fold_every = fold_every
+        self.prices = Table(spark, f"{folder}/prices", "period")
+        self.changes = Table(spark, f"{folder}/changes")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("model_id", "captured_at", "message_id", "price")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new_to(self.prices.table, batch_id):
-            self.prices.append(batch, batch_id=batch_id)
-        touched = materialize(batch.select(*_VARIANT).distinct())
-        prices = materialize(lookup(self.prices.read_near(touched), touched, _VARIANT, "left_semi"))
-        self.changes.replace_keys(touched, price_changes(prices))
+        period = self.changes.note("open_period", 0)
+        if is_new_to(self.prices, batch_id):
+            self.prices.append(batch.withColumn("period", F.lit(period)), batch_id=batch_id)
+        if period == 0 or batch_id - self.changes.note("batch_id") >= self.fold_every:
+            self.changes.replace(self.result(), open_period=period + 1, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.changes.read()
+        pending = self.prices.read([self.changes.note("open_period", 0)])
+        touched = materialize(pending.select(*_VARIANT).distinct())
+        recomputed = price_changes(materialize(lookup(self.prices.read(), touched, _VARIANT, "left_semi")))
+        return recomputed.unionByName(lookup(self.changes.read_or_empty(recomputed), touched, _VARIANT, "left_anti"))

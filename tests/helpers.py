@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import duckdb
@@ -10,11 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from pricemend.models.settings import QUICK
 from pricemend.schema import CAPTURE_ROW_SCHEMA, FEED_SCHEMA, SCORE_LOG_SCHEMA
 from pricemend.sources.workspace import local_table
 
 TABLES = ("price_history", "outage_rows", "capture_feed", "score_log", "history_csv", "outage_csv")
 START = datetime(2024, 3, 1)
+TINY = {name: replace(settings, tree_budget=2, max_depth=2) for name, settings in QUICK.items()}
+
+
+def crash(*_, **__):
+    """Stands in for a step that fails."""
+    raise ConnectionError("a failure made up for the test")
 
 
 def at(days=0.0, **more):

@@ -1,12 +1,13 @@
 """Reading and writing export files. All damaged lines here are made up for the tests."""
 
 import gzip
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from pricemend.plans import exports, ingest
-from pricemend.sources import csv_output, text_files
+from pricemend.sources import csv_output, delivery, text_files
 from pricemend.sources.capture_csv import accepted_rows, read_exports
 from pricemend.sources.published import current_version
 from pricemend.sources.workspace import local_table
@@ -39,6 +40,8 @@ VERDICTS = {
     f"{KEY},9223372036854775808,,": "bad_number",
     f"{KEY},,1e3,": "bad_number",
     f"{KEY},,NaN,": "bad_number",
+    f"{KEY},,-17{'0' * 307},": "accepted",
+    f"{KEY},,-18{'0' * 307},": "bad_number",
 }
 
 
@@ -49,7 +52,8 @@ def export(path, *lines, end="\n"):
 
 
 def read_lines(spark, path):
-    return text_files.number_lines(text_files.scan_text(spark, path), path)
+    add_headers = partial(text_files.with_headers, path=path, read_header=lambda headers: headers)
+    return text_files.number_lines(text_files.scan_text(spark, path), path, add_headers)
 
 
 def test_every_line_gets_the_first_verdict_that_applies(spark, tmp_path):
@@ -117,7 +121,7 @@ def test_completing_a_file_changes_nothing_but_its_prices(spark, tmp_path):
         "cut off",
     )
     exports.complete_files(spark, history, outage, f"{tmp_path}/done")
-    (written,) = Path(current_version(spark, f"{tmp_path}/done").folder).rglob("part-*")
+    written = Path(current_version(spark, f"{tmp_path}/done").folder) / "outage.csv"
     assert written.read_text().splitlines() == [
         HEADER,
         '2024-03-01T10:00:00.500,"1",2,3,150,, x ',
@@ -127,6 +131,30 @@ def test_completing_a_file_changes_nothing_but_its_prices(spark, tmp_path):
     ]
 
 
+def test_files_of_any_length_come_back_whole_under_their_names_byte_for_byte(spark, tmp_path, monkeypatch):
+    def content(price):
+        lines = [f"\ufeff{HEADER}\r\n", *(f"{KEY},{price},,é{n}\r\n" for n in range(9)), "\n", f"{KEY},{price},,"]
+        return "".join(lines).encode()
+
+    monkeypatch.setattr(delivery, "write_lines", partial(text_files.write_lines, lines_per_piece=2))
+    history = export(tmp_path / "history.csv", HEADER, "2024-02-01 10:00:00,1,2,3,100,4.9,Acme")
+    (tmp_path / "in box" / "later").mkdir(parents=True)
+    (tmp_path / "in box" / "a+b 100%.csv").write_bytes(content(""))
+    (tmp_path / "in box" / "later" / "b.csv.gz").write_bytes(gzip.compress(content("")))
+    exports.complete_files(spark, history, f"{tmp_path}/in box", f"{tmp_path}/out box")
+    folder = Path(current_version(spark, f"{tmp_path}/out box").folder)
+    assert sorted(path.name for path in folder.rglob("*.csv*")) == ["a+b 100%.csv", "b.csv.gz"]
+    assert (folder / "a+b 100%.csv").read_bytes() == content(100)
+    assert gzip.decompress((folder / "later" / "b.csv.gz").read_bytes()) == content(100)
+
+
+def test_many_parts_are_delivered_as_one_file_that_a_rerun_replaces(spark, tmp_path):
+    for n_rows in (50, 0, 7):
+        delivery.deliver_csv(spark.range(0, n_rows, 1, 12), str(tmp_path), "final.csv")
+        assert [path.name for path in tmp_path.iterdir()] == ["final.csv"]
+        assert (tmp_path / "final.csv").read_text().split() == ["id", *map(str, range(n_rows))]
+
+
 @pytest.mark.parametrize("brand", [' a, "b" ', "back\\slash", None])
 def test_csv_output_round_trips(spark, tmp_path, brand):
     rows = captures(spark, {"captured_at": at(9, hours=2, microseconds=7), "brand": brand})

@@ -6,23 +6,27 @@ ones: the odd tables hold far more wild prices than 1% caps can tame, and no squ
 
 import csv
 import os
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricemend.models.settings import QUICK
+from pricemend.models.settings import PRESET_SETTING, STANDARD, session_preset
 from pricemend.operators.features import FEATURES
 from pricemend.operators.sampling import last_holdout
 from pricemend.plans import backtests
+from pricemend.plans.training import load_tiers, train_until_converged
 from pricemend.queries import exports, reconstruction, streams, training
 from pricemend.queries.calibration import CALIBRATED_LAST_PRICES_SQL, calibrated_sql
+from pricemend.queries.maintenance import MERGE_FEED_INTO_HISTORY_SQL
 from pricemend.queries.preparation import CAP_PRICE_OUTLIERS_SQL
-from pricemend.queries.sql_parts import DAY, KEY, error_measures, rounded
+from pricemend.queries.sql_parts import DAY, KEY, error_measures, rounded, unusual_prices
 from pricemend.queries.statistics import ITEM_PRICE_STATS_SQL, VARIANT_PRICE_STATS_SQL
 from pricemend.schema import CAPTURE_KEY, TIERS
 from pricemend.sources import tables
+from pricemend.sources.published import Table
 from pricemend.sources.workspace import shared_folder
 from tests.helpers import assert_same_rows, running, sql, sql_value
 
@@ -37,7 +41,16 @@ def data_dir(request, data_dir, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def result(spark, data_dir):
+def preset(spark, data_dir, odd_dir):
+    """The default preset where accuracy is measured, and ten trees where only the rules are."""
+    if data_dir == odd_dir:
+        spark.conf.set(PRESET_SETTING, "quick")
+    yield session_preset(spark)
+    spark.conf.unset(PRESET_SETTING)
+
+
+@pytest.fixture(scope="module")
+def result(spark, data_dir, preset):
     """Each job's result by query. The two that save the tiers run before those that load them."""
 
     def run(query):
@@ -61,6 +74,9 @@ def result(spark, data_dir):
         reconstruction.reconstruct_with_fallback,
         reconstruction.score_with_saved_models,
         reconstruction.explain_gap_prices,
+        reconstruction.reconstruct_with_screened_anchors,
+        reconstruction.reconcile_after_recovery,
+        training.retrain_and_promote,
         streams.stream_score_gaps,
     ]
     results = {}
@@ -86,11 +102,11 @@ def distance_from_last_price(data_dir, found, column):
     return sql_value(data_dir, statement, found=found)
 
 
-def calibrated_outage(prediction):
+def calibrated_outage(prediction, is_trusted="true"):
     """SQL that calibrates the outage with a column of the table ``raw`` as its prediction."""
     rows = f"""(
         SELECT row_id, {KEY}, capture_date, cat_id, due.price, raw.{prediction} AS raw_price,
-               CASE WHEN raw.{prediction} > 0 THEN due.price / raw.{prediction}
+               CASE WHEN NOT ({is_trusted}) THEN NULL WHEN raw.{prediction} > 0 THEN due.price / raw.{prediction}
                     WHEN due.price IS NOT NULL THEN 1 END AS ratio
         FROM {CALIBRATED_LAST_PRICES_SQL} due JOIN raw USING (row_id))"""
     return calibrated_sql(rows, "capture_date")
@@ -98,8 +114,12 @@ def calibrated_outage(prediction):
 
 def csv_rows(spark, label, name):
     """The rows, in file order, of a CSV in the newest output with that label in the shared folder."""
+    return csv_rows_of(spark, label, f"version=*/{name}/part-*")
+
+
+def csv_rows_of(spark, label, pattern):
     newest = max(Path(shared_folder(spark)).glob(f"pricemend/{label}-*"), key=os.path.getmtime)
-    parts = sorted(newest.glob(f"version=*/{name}/part-*"))
+    parts = sorted(newest.glob(pattern))
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").split("\n"))]
 
 
@@ -149,10 +169,10 @@ def test_a_tier_fitted_alone_is_the_one_that_the_training_job_fits(result, data_
 
 
 @pytest.mark.parametrize("tier", TIERS)
-def test_the_kept_round_is_the_earliest_best_one(result, tier):
+def test_the_kept_round_is_the_earliest_best_one(result, preset, tier):
     curve = [row for row in result[training.early_stopping_curve].to_pylist() if row["tier"] == tier]
     best = min(curve, key=lambda row: (row["holdout_mae"], row["round_no"]))
-    assert [row["round_no"] for row in curve] == list(range(1, QUICK[tier].tree_budget + 1))
+    assert [row["round_no"] for row in curve] == list(range(1, preset[tier].tree_budget + 1))
     assert [row for row in curve if row["is_best"]] == [best]
 
 
@@ -195,6 +215,7 @@ def test_saved_tiers_score_every_outage_row(result, data_dir):
         (reconstruction.reconstruct_prices, "price"),
         (reconstruction.reconstruct_leak_free, "price"),
         (reconstruction.reconstruct_with_fallback, "price"),
+        (reconstruction.reconstruct_with_screened_anchors, "price"),
         (streams.stream_score_gaps, "predicted_price"),
     ],
 )
@@ -274,7 +295,8 @@ def test_contributions_add_up_to_every_reconstructed_price(result, data_dir):
               IS NOT TRUE"""
     terms, filled = result[reconstruction.explain_gap_prices], result[reconstruction.reconstruct_prices]
     assert sql_value(data_dir, mismatches, terms=terms, filled=filled) == 0
-    assert set(terms["term"].to_pylist()) - set(FEATURES) == {"starting_price", "anchor_calibration"}
+    assert set(terms["term"].to_pylist()) - set(FEATURES) == {"baseline", "anchor_calibration"}
+    assert sql_value(data_dir, "SELECT count(DISTINCT log_effect) FROM terms WHERE term = 'baseline'", terms=terms) == 1
 
 
 def test_the_leak_free_backtest_prices_every_row_of_the_last_day(result, data_dir):
@@ -293,7 +315,7 @@ def test_the_leak_free_backtest_beats_a_constant_guess(result, data_dir, tier):
     assert error <= constant_guess_error(data_dir) / 2
 
 
-def test_no_prediction_depends_on_a_hidden_price_or_attribute(spark, result, data_dir, tmp_path):
+def test_no_prediction_depends_on_a_hidden_price_or_attribute(spark, result, preset, data_dir, tmp_path):
     history = tables.price_history(spark, data_dir)
     holdout = last_holdout(history)
     is_hidden = (F.to_date("captured_at") == holdout.day) & ~holdout.draw_anchors(history)
@@ -303,7 +325,7 @@ def test_no_prediction_depends_on_a_hidden_price_or_attribute(spark, result, dat
             for name in ("price", "cat_id", "item_price_min", "shop_response_rate", "promotion_id")
         }
     )
-    found = backtests.backtest(scrambled, f"{tmp_path}/model", f"{tmp_path}/metrics", QUICK)
+    found = backtests.backtest(scrambled, f"{tmp_path}/model", f"{tmp_path}/metrics", preset)
     assert_same_rows(found.drop("price"), result[training.backtest_leak_free].drop(["price"]))
 
 
@@ -375,3 +397,75 @@ def test_prices_from_raw_files_stay_near_the_carried_ones(result, data_dir):
         FROM found JOIN ({exports.COMPLETE_OUTAGE_CSV_SQL}) carried USING (file_id, line_no)
         WHERE was_filled"""
     assert sql_value(data_dir, statement, found=result[exports.train_and_reconstruct_files]) <= 0.3
+
+
+@on_regular_tables
+def test_the_price_history_carries_most_of_an_explanation(result, data_dir):
+    share = """SELECT sum(abs(log_effect)) FILTER (WHERE term SIMILAR TO '(model|item)_price_.*') / sum(abs(log_effect))
+               FROM terms WHERE term <> 'baseline'"""
+    assert sql_value(data_dir, share, terms=result[reconstruction.explain_gap_prices]) > 0.7
+
+
+@on_regular_tables
+def test_converged_tiers_stop_on_their_patience_and_beat_their_constant(spark, data_dir, tmp_path):
+    impatient = {
+        name: replace(settings, tree_budget=200, max_depth=5, patience=2, max_bins=64)
+        for name, settings in STANDARD.items()
+    }
+    history = tables.price_history(spark, data_dir)
+    rounds = train_until_converged(history, f"{tmp_path}/models", str(tmp_path), impatient).groupBy("tier").max()
+    curves, tiers = Table(spark, f"{tmp_path}/curves").read(), load_tiers(spark, f"{tmp_path}/models")
+    for name, best, run in rounds.select("tier", "max(best_round)", "max(rounds_run)").collect():
+        assert (tiers[name].trees.getNumTrees, curves.where(F.col("tier") == name).count()) == (best, run)
+        assert run == best + 2
+    errors = Table(spark, f"{tmp_path}/errors").read().collect()
+    assert len(errors) == 2 and all(row.squared_log_error < row.constant_squared_log_error / 10 for row in errors)
+
+
+def test_screened_prices_are_the_saved_scores_calibrated_by_the_believable_anchors(spark, result, data_dir):
+    found = result[reconstruction.reconstruct_with_screened_anchors]
+    suspects = f"SELECT row_id FROM ({unusual_prices('outage_rows')})"
+    is_trusted = f"due.price > 0 AND row_id NOT IN ({suspects})"
+    expected = f"""
+        SELECT row_id, CASE WHEN due.price IS NULL THEN 'gap' WHEN {is_trusted} THEN 'anchor' ELSE 'set_aside' END
+                       AS status, raw_price, CASE WHEN due.price IS NULL THEN factor_level END AS factor_level,
+               CASE WHEN due.price IS NULL THEN factor END AS factor,
+               coalesce(due.price, {rounded("calibrated_price")}) AS price
+        FROM {calibrated_outage("product_price", is_trusted)} due ORDER BY row_id"""
+    expected = sql(data_dir, expected, raw=result[reconstruction.score_with_saved_models])
+    assert_same_rows(found.drop(["usual_price"]), expected)
+    delivered = csv_rows_of(spark, "screened", "predictions_final.csv")
+    assert [int(row["price"]) for row in delivered] == expected["price"].to_pylist()
+
+
+@on_regular_tables
+def test_screened_calibration_lowers_mean_and_median_error_on_the_held_out_day(spark, result):
+    errors = {row["correction"]: row for row in csv_rows_of(spark, "screened", "held_out_errors/*/part-*")}
+    assert set(errors) == {"none", "hierarchical", "screened"}
+    assert all(float(errors["screened"][name]) <= float(errors["none"][name]) for name in ("mae", "median_ae"))
+
+
+def test_reconciliation_shows_each_job_s_own_price_beside_the_next_one_seen(result, data_dir):
+    expected = f"""
+        WITH valid AS (FROM capture_feed QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY message_id DESC) = 1)
+        SELECT row_id, CAST(tiers.captured_at AS DATE) AS capture_date, valid.captured_at AS later_at,
+               valid.price AS later_price, carried.price AS carried_price, global_price, product_price,
+               fallback.price AS fallback_price
+        FROM tiers JOIN fallback USING (row_id)
+        JOIN ({reconstruction.RECONSTRUCT_FROM_LAST_PRICE_SQL}) carried USING (row_id)
+        LEFT JOIN valid
+          ON valid.model_id = tiers.model_id AND valid.captured_at > tiers.captured_at AND valid.price > 0
+        WHERE was_filled
+        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY valid.captured_at, message_id DESC) = 1"""
+    tiers, fallback = result[reconstruction.reconstruct_prices], result[reconstruction.reconstruct_with_fallback]
+    expected = sql(data_dir, expected, tiers=tiers, fallback=fallback)
+    assert_same_rows(result[reconstruction.reconcile_after_recovery], expected)
+
+
+def test_the_contest_covers_the_newest_merged_day_and_follows_the_mean_errors(result, data_dir):
+    found = result[training.retrain_and_promote]
+    newest = f"""SELECT {KEY}, price FROM ({MERGE_FEED_INTO_HISTORY_SQL}) WHERE price IS NOT NULL
+                 QUALIFY {DAY} = max({DAY}) OVER ()"""
+    assert_same_rows(found.select([*CAPTURE_KEY, "price"]), sql(data_dir, newest))
+    is_better = "SELECT avg(abs(price - candidate_price)) < avg(abs(price - serving_price)) FROM found"
+    assert set(found["promoted"].to_pylist()) == {sql_value(data_dir, is_better, found=found)}

@@ -3,11 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricemend.operators.checks import DataCheckError, expect_unique_key
 from pricemend.session import run_together
 from pricemend.sources import files, published, workspace
-from pricemend.sources.published import KeyedTable, NotPublishedError, Table
+from pricemend.sources.published import FoldedTable, NotPublishedError, Table
 from tests.helpers import values
 
 
@@ -68,17 +69,37 @@ def test_a_second_writer_cannot_silently_lose_rows(spark, tmp_path):
     assert values(table.read(), "key") == [2]
 
 
-def test_an_upsert_rewrites_only_its_bucket_whatever_count_is_asked_later(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["key"], 8).replace(pairs(spark, *((n, 0) for n in range(99))))
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], 3)
-    before = set(keyed.table.folders())
-
-    def highest(stored, changes):
-        return stored.unionByName(changes).groupBy("key").max("part").toDF("key", "part")
-
-    keyed.upsert(pairs(spark, (5, 1)), highest)
-    assert values(keyed.read(), "part") == [int(n == 5) for n in range(99)]
-    assert len(before & set(keyed.table.folders())) == 7
+def test_updates_append_only_their_own_rows_and_are_folded_now_and_then(spark, tmp_path):
+    def highest(rows):
+        return rows.groupBy("key").max("part").toDF("key", "part")
+
+    folded, sizes = FoldedTable(Table(spark, str(tmp_path)), highest, fold_every=2), []
+    folded.update(pairs(spark, *((n, 0) for n in range(99))))
+    for step in range(1, 5):
+        folded.update(pairs(spark, (5, step)))
+        sizes.append(folded.table.read().count())
+    assert sizes == [100, 101, 99, 100]
+    assert values(folded.read(), "part") == [4 * (n == 5) for n in range(99)]
+
+
+def test_the_current_version_is_found_without_going_through_the_old_ones(spark, tmp_path, monkeypatch):
+    for number in range(1, 101):
+        with published.new_version(spark, str(tmp_path)) as draft:
+            draft.notes["number"] = number
+        assert published.current_version(spark, str(tmp_path)).notes == {"number": number}
+    locate, touched = files.locate, []
+    monkeypatch.delattr(files, "list_names")
+    monkeypatch.setattr(files, "locate", lambda spark, path: touched.append(path) or locate(spark, path))
+    assert published.current_version(spark, str(tmp_path)).notes == {"number": 100}
+    assert len(touched) < 20
+
+
+@pytest.mark.parametrize("n_rows", [3, 1500])
+def test_holding_a_result_computes_it_once(spark, n_rows):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: calls.add(1) or number, "long")
+    assert workspace.hold(spark.range(n_rows).select(counted("id").alias("id"))).distinct().count() == n_rows
+    assert calls.value == n_rows
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):

@@ -1,13 +1,12 @@
 """Batch jobs that are stopped, repeated or run in pieces."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricemend.__main__ import main
-from pricemend.models.settings import PRESETS, QUICK
+from pricemend.models.settings import PRESETS
 from pricemend.models.tier import Tier
 from pricemend.operators import brands, metrics
 from pricemend.operators.checks import DataCheckError
@@ -18,13 +17,7 @@ from pricemend.queries.maintenance import MERGE_FEED_INTO_HISTORY_SQL, REFRESH_E
 from pricemend.sources import tables
 from pricemend.sources.archives import restore_exports
 from pricemend.sources.published import NotPublishedError, current_version
-from tests.helpers import assert_same_rows, at, captures, messages, sql, values
-
-TINY = {name: replace(settings, tree_budget=2, max_depth=2) for name, settings in QUICK.items()}
-
-
-def crash(*_):
-    raise ConnectionError("a failure made up for the test")
+from tests.helpers import TINY, assert_same_rows, at, captures, crash, messages, sql, values
 
 
 def test_a_failed_publication_leaves_the_earlier_state_whole(spark, tmp_path, monkeypatch):
@@ -83,10 +76,12 @@ def test_a_merge_leaves_days_without_messages_untouched(spark, tmp_path):
     assert values(stored.read(), "price", "merge_action") == [(1, "kept"), (None, "updated")]
 
 
-def test_statistics_go_on_with_the_first_day_not_yet_applied(spark, odd_dir, tmp_path):
+def test_statistics_take_half_a_day_and_then_the_whole_without_losing_or_repeating(spark, odd_dir, tmp_path):
     feed = tables.capture_feed(spark, odd_dir)
-    for available in (feed.where(F.dayofmonth("sent_at") <= 8), feed, feed):
-        stored = StoredStatistics(spark, str(tmp_path))
+    until_noon = feed.where(F.dayofmonth("sent_at") * 24 + F.hour("sent_at") < 9 * 24 + 12)
+    assert 0 < until_noon.where("day(sent_at) = 9").count() < feed.where("day(sent_at) = 9").count()
+    for available in (until_noon, feed, feed):
+        stored = StoredStatistics(spark, str(tmp_path), fold_every=3)
         stored.create(tables.price_history(spark, odd_dir))
         stored.catch_up(available)
     assert_same_rows(stored.read(), sql(odd_dir, REFRESH_ENTITY_STATS_SQL))
@@ -101,6 +96,18 @@ def test_a_rolling_backtest_refits_only_new_days_and_never_looks_ahead(spark, od
     assert_same_rows(resumed, backtests.rolling_backtest(history, f"{tmp_path}/fresh", TINY, days=2))
 
 
+def test_a_rolling_backtest_is_redone_after_a_correction_or_with_other_settings(spark, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(backtests, "_backtest_day", lambda *_: fits.append(1) or spark.range(1))
+
+    def n_fits_after(first_price, preset):
+        history = captures(spark, {"price": first_price}, {"captured_at": at(1), "price": 9})
+        backtests.rolling_backtest(history, str(tmp_path), preset, days=1)
+        return len(fits)
+
+    assert [n_fits_after(*case) for case in [(5, TINY), (5, TINY), (6, TINY), (6, PRESETS["quick"])]] == [1, 1, 2, 3]
+
+
 def test_training_then_predicting_equals_doing_both_at_once(spark, odd_dir, tmp_path, monkeypatch):
     history = restore_exports(tables.history_csv(spark, odd_dir), f"{tmp_path}/history")
     outage = restore_exports(tables.outage_csv(spark, odd_dir), f"{tmp_path}/outage")

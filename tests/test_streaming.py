@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -138,8 +139,21 @@ def test_a_lost_checkpoint_is_noticed_instead_of_skipping_batches(spark, tmp_pat
         job.apply(batch, 0)
 
 
-def test_a_correction_withdraws_a_change_and_a_late_capture_adds_two(spark, tmp_path):
-    job = PriceChanges(spark, str(tmp_path))
+@pytest.mark.parametrize(("make_job", "n_written"), [(LatestAttributes, 10), (PriceChanges, 10), (CaptureHealth, 11)])
+def test_ten_messages_write_about_ten_rows_however_much_is_stored(spark, tmp_path, make_job, n_written):
+    def n_stored_after(batch_id, ids):
+        batch = messages(spark, *({"message_id": n, "model_id": n % 500, "price": n} for n in ids))
+        job.apply(job.transform(batch), batch_id)
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*"))
+
+    job = make_job(spark, str(tmp_path))
+    before = n_stored_after(0, range(500))
+    assert n_stored_after(1, range(500, 510)) - before == n_written
+
+
+@pytest.mark.parametrize("fold_every", [1, 50])
+def test_a_correction_withdraws_a_change_and_a_late_capture_adds_two(spark, tmp_path, fold_every):
+    job = PriceChanges(spark, str(tmp_path), fold_every)
 
     def changes_after(batch_id, *deliveries):
         batch = [{"message_id": n, "captured_at": at(d), "price": p} for n, d, p in deliveries]

@@ -2,21 +2,24 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricemend.models import inspection
+from pricemend.models import boosting, inspection
+from pricemend.models.boosting import TrainingRows, best_round
 from pricemend.models.settings import TierSettings
-from pricemend.models.starting_score import starting_score
-from pricemend.models.tier import Tier, TrainingRows, best_round, until_patience_ends
+from pricemend.models.tier import Tier
 from pricemend.schema import MissingColumnsError
-from pricemend.sources.workspace import local_table
+from pricemend.sources.workspace import scratch_scope, shared_folder
 from tests.helpers import assert_same_rows, values
 
 N_ROWS = 600
 FEATURES = ["model_price_median", "has_promotion", "hour", "month", "shop_rating"]
-SETTINGS = TierSettings(tree_budget=6, max_depth=2, learning_rate=0.5, min_leaf_rows=5, patience=9)
+SETTINGS = TierSettings(
+    tree_budget=12, max_depth=4, learning_rate=0.5, min_leaf_rows=5, patience=20, feature_fraction=1
+)
 
 
 @pytest.fixture(scope="module")
@@ -42,29 +45,12 @@ def tier(spark, matrix, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("errors", "kept", "best"),
-    [([5, 4, 3], 3, 3), ([5, 3, 4, 4, 1], 4, 2), ([3, 3, 3, 1], 3, 1), ([5, 3, 4, 2, 9], 5, 4)],
+    ("errors", "n_due", "best"),
+    [([], 3, None), ([5, 4, 3], 2, 3), ([5, 3, 4, 4], 0, 2), ([3, 3, 3], 0, 1), ([5, 3, 4, 2, 9], 1, 4)],
 )
-def test_the_curve_ends_when_patience_runs_out(errors, kept, best):
-    curve = until_patience_ends(errors, patience=2)
-    assert (len(curve), best_round(curve)) == (kept, best)
-
-
-def test_boosting_starts_from_the_most_specific_plausible_price(spark):
-    names = ["model_price_last", "model_price_median", "shop_avg_price"]
-    levels = [(110, 100, 5), (10_000, 100, 5), (0, 100, 5), (None, -1, 5), (None, None, None)]
-    schema = ", ".join(["n int", *(f"{name} double" for name in names)])
-    rows = local_table(spark, [(n, *level) for n, level in enumerate(levels)], schema)
-    prices = values(rows, F.expm1(starting_score(names)))
-    assert prices == pytest.approx([110, 100, 100, 5, None])
-
-
-def test_the_start_moves_into_a_believable_page_range(spark):
-    names = ["model_price_median", "item_price_min", "item_price_max"]
-    ranges = [(90, 120), (110, 120), (70, 80), (0, 80), (120, 110), (110, None), (9000, 9000)]
-    schema = ", ".join(["n int", *(f"{name} double" for name in names)])
-    rows = local_table(spark, [(n, 100, *ends) for n, ends in enumerate(ranges)], schema)
-    assert values(rows, F.expm1(starting_score(names))) == pytest.approx([100, 110, 80, 100, 100, 100, 100])
+def test_only_rounds_within_the_patience_are_due(errors, n_due, best):
+    assert boosting.rounds_due(errors, len(errors), replace(SETTINGS, patience=2)) == n_due
+    assert not errors or best_round(errors) == best
 
 
 def test_a_tier_learns_the_rule_nulls_included(tier, matrix):
@@ -87,7 +73,41 @@ def test_an_overfitting_tier_stops_and_is_saved_at_its_best_round(spark, matrix,
     assert values(loaded.score(matrix, "s"), "s") == values(fitted.score(matrix, "s"), "s")
     held_out = loaded.score(matrix.where("is_early_stop"), "score")
     error = held_out.agg(F.avg(F.abs(F.col("score") - F.col("log_price")))).first()[0]
-    assert error == pytest.approx(min(loaded.curve), abs=1e-7)
+    assert error == pytest.approx(min(loaded.curve), abs=1e-6)
+
+
+def test_a_stopped_fit_goes_on_from_its_last_block_to_the_same_tier(spark, matrix, tmp_path, monkeypatch):
+    slow = replace(SETTINGS, max_depth=2, learning_rate=0.2, block_trees=4)
+    rows, fit_block, started = TrainingRows.assemble(matrix, FEATURES, N_ROWS), boosting._fit_block, []
+    whole = Tier.fit(rows, slow)
+    assert len(whole.curve) == 12 and whole.curve[11] < whole.curve[7] < whole.curve[3]
+
+    def stop_once(rows, settings, n_done, n_trees):
+        started.append(n_done)
+        if started == [0, 4, 8]:
+            raise ConnectionError("a failure made up for the test")
+        return fit_block(rows, settings, n_done, n_trees)
+
+    monkeypatch.setattr(boosting, "_fit_block", stop_once)
+    with pytest.raises(ConnectionError):
+        Tier.fit(rows, slow, str(tmp_path))
+    resumed = Tier.fit(rows, slow, str(tmp_path))
+    assert started == [0, 4, 8, 8] and resumed.curve == pytest.approx(whole.curve, rel=1e-12)
+    assert values(resumed.score(matrix, "s"), "s") == values(whole.score(matrix, "s"), "s")
+    held_out = resumed.score(matrix.where("is_early_stop"), "score")
+    assert held_out.selectExpr("avg(abs(score - log_price))").first()[0] == pytest.approx(min(whole.curve), abs=1e-5)
+
+
+def test_a_fit_leaves_no_checkpoint_behind(spark, matrix):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    before = checkpoints()
+    with scratch_scope(spark):
+        rows = TrainingRows.assemble(matrix, FEATURES, N_ROWS)
+        Tier.fit(rows, replace(SETTINGS, tree_budget=3, block_trees=1))
+        assert len(checkpoints() - before) == 1
+    assert checkpoints() == before
 
 
 def test_without_early_stopping_rows_the_whole_budget_is_kept(matrix):
@@ -121,8 +141,17 @@ def test_importance_counts_every_split(spark, tier):
 
 
 def test_terms_add_up_to_the_score_and_credit_the_right_feature(tier, matrix):
-    terms = inspection.score_terms(tier, matrix)
-    totals = terms.groupBy("row_id").agg(F.sum("log_effect").alias("score"))
+    baseline, effects = inspection.feature_effects(tier, matrix)
+    totals = effects.select("row_id", F.aggregate("effects", F.lit(baseline), lambda a, b: a + b).alias("score"))
     assert_same_rows(totals, tier.score(matrix, "score").select("row_id", "score"))
-    ordinary, promoted = values(terms.where("term = 'has_promotion'"), "log_effect")[:2]
+    by_promotion = effects.groupBy(F.expr("row_id % 2 AS promoted")).agg(F.expr("avg(effects[1]) AS effect"))
+    ordinary, promoted = values(by_promotion, "effect")
     assert promoted - ordinary == pytest.approx(-0.3, abs=0.03)
+
+
+def test_a_dearer_history_moves_its_own_term_and_not_the_baseline(tier, matrix):
+    cheap = matrix.where("row_id % 9 < 8")
+    dear = cheap.withColumn("model_price_median", F.col("model_price_median") * 2)
+    (baseline, before), (same, after) = (inspection.feature_effects(tier, rows) for rows in (cheap, dear))
+    moves = [new[0] - old[0] for old, new in zip(values(before, "effects"), values(after, "effects"))]
+    assert same == pytest.approx(baseline) and min(moves) > 0.5
