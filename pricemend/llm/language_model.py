@@ -22,7 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemend.llm.batches import Batches, bounds_of, cuts, from_binary, ranges, text_chunks, text_cuts, to_binary, to_lists
+from pricemend.llm.batches import (
+    Batches,
+    bounds_of,
+    cuts,
+    from_binary,
+    ranges,
+    text_chunks,
+    text_cuts,
+    to_binary,
+    to_lists,
+)
 from pricemend.llm.frames import ids_and_texts, stage, sum_over_partitions
 from pricemend.llm.hidden_markov import HiddenMarkovModel
 from pricemend.llm.words import Words, sums
@@ -62,7 +72,7 @@ class FrequentTokens:
     counts: np.ndarray
     n_own: int
 
-    def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def encode(self, batches: Batches) -> Iterator[tuple]:
         """Chunks of texts with their tokens' bounds, keys, symbols and counts, 0 for those not listed."""
         index, counts = pd.Index(self.keys), np.append(self.counts, 0)
         for batch in text_chunks(batches, _CHUNK_BYTES):
@@ -120,14 +130,14 @@ class LanguageModel:
 
         def scores(batches: Batches) -> Batches:
             for batch, bounds, keys, symbols, counts in frequent.encode(batches):
-                n_rare = sums(counts == 0, bounds)
+                n_rare, of_symbols = sums(counts == 0, bounds), states.log10_likelihoods(symbols, bounds)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": np.diff(bounds),
                         "n_frequent": np.diff(bounds) - n_rare,
                         "log_counts": sums(np.log10(counts + 1), bounds),
-                        "log_per_weight": states.log10_likelihoods(symbols, bounds) - sums(log_weights[symbols], bounds),
+                        "log_per_weight": of_symbols - sums(log_weights[symbols], bounds),
                         "rare_keys": to_lists(keys[counts == 0], bounds_of(n_rare)),
                     }
                 )
@@ -147,9 +157,10 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     own = FrequentTokens(frequent.keys[: frequent.n_own], frequent.counts[: frequent.n_own], frequent.n_own)
 
     classes = vocabulary.groupBy(F.pmod("key", F.lit(_N_CLASSES))).agg(F.sum("count"), F.count("*")).collect()
-    number, n_tokens, n_distinct = np.array(classes, np.int64).reshape(-1, 3).T
+    number, tokens, distinct = np.array(classes, np.int64).reshape(-1, 3).T
+    n_tokens, n_distinct = int(tokens.sum()), int(distinct.sum())
     pooled = np.ones(_N_CLASSES)
-    pooled[number] += n_tokens + n_distinct
+    pooled[number] += tokens + distinct
     np.subtract.at(pooled, own.keys % _N_CLASSES, own.counts + 1)
     weights = np.append(pooled, own.counts + 1)
 
@@ -160,8 +171,8 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         for _ in range(settings.n_iterations):
             counts, log_probability = _expected_counts(windows, states, own.symbol_type)
             states = HiddenMarkovModel.estimate(counts, overall)
-            curve.append(log_probability / max(int(n_tokens.sum()), 1))
-    return LanguageModel(states, weights, frequent, vocabulary, int(n_tokens.sum()), int(n_distinct.sum()), tuple(curve))
+            curve.append(log_probability / max(n_tokens, 1))
+    return LanguageModel(states, weights, frequent, vocabulary, n_tokens, n_distinct, tuple(curve))
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -67,7 +67,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, with a quarter of the labels held out."""
     statistics = stage(measured(read_table(spark, data_dir, "documents")))
     model = learn_quality(statistics, read_table(spark, data_dir, "labels"))
-    scored = statistics.select("doc_id", is_held_out(4).alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    score = model.score(F.col("statistics")).alias("score")
+    scored = statistics.select("doc_id", is_held_out(4).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 

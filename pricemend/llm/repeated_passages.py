@@ -111,8 +111,8 @@ def _chain(matches: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def chains(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "doc_id"):
-            table = _diagonal_runs(_promising(np.array([each.to_numpy() for each in batch.columns]), settings), settings)
-            rows = []
+            columns = np.array([each.to_numpy() for each in batch.columns])
+            table, rows = _diagonal_runs(_promising(columns, settings), settings), []
             for first, end in pairwise(run_bounds(*table[:2])):
                 pair = [Match(*match) for match in table[2:, first:end].T.tolist()]
                 for whole in collinear_chains(pair, settings.gap_cost):
@@ -143,7 +143,8 @@ def _diagonal_runs(matches: np.ndarray, settings: PassageSettings) -> np.ndarray
     """The matches by document, source and start, with those that overlap on one diagonal joined."""
     matches = matches[:, np.lexsort(matches[2::-1])]
     doc, source, start, source_start, length = matches
-    goes_on = (np.diff([doc, source, start - source_start]) == 0).all(axis=0) & (np.diff(start) <= length[:-1] + settings.window)
+    on_same_diagonal = (np.diff([doc, source, start - source_start]) == 0).all(axis=0)
+    goes_on = on_same_diagonal & (np.diff(start) <= length[:-1] + settings.window)
     firsts = np.flatnonzero(np.append(True, ~goes_on))[: len(doc)]
     runs = matches[:, firsts]
     runs[-1] = np.maximum.reduceat(start + length, firsts) - start[firsts]
@@ -156,10 +157,8 @@ def _requests(chains: DataFrame, settings: PassageSettings) -> DataFrame:
     def blocks(is_source: bool, owner: str, start: str, end: str) -> Column:
         first = F.floor(F.greatest(F.col(start) - _margin(settings), F.lit(0)) / _BLOCK_WORDS)
         last = F.floor((F.col(end) + _margin(settings)) / _BLOCK_WORDS)
-        return F.transform(
-            F.sequence(first, last),
-            lambda block: F.struct(F.lit(is_source).alias("is_source"), F.col(owner).alias("owner"), block.alias("block")),
-        )
+        side = F.lit(is_source).alias("is_source"), F.col(owner).alias("owner")
+        return F.transform(F.sequence(first, last), lambda block: F.struct(*side, block.alias("block")))
 
     needed = F.concat(blocks(False, "doc_id", "start", "end"), blocks(True, "source_id", "source_start", "source_end"))
     requests = chains.select("chain", "matches", F.posexplode(needed).alias("number", "request"))

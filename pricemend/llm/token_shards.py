@@ -107,7 +107,7 @@ def write_shards(
     with scratch_scope(spark), new_version(spark, root) as draft:
         sequences = stage(_pack(ids_and_texts(docs), ranks, settings))
         shards = TokenShards(
-            _qualified(spark, draft.folder),
+            files.url(spark, draft.folder),
             sequences.count(),
             settings.sequence_length,
             settings.sequences_per_shard,
@@ -127,7 +127,7 @@ def write_shards(
 def open_shards(spark: SparkSession, root: str) -> TokenShards:
     """The shards last published under ``root``."""
     version = current_version(spark, root)
-    return TokenShards(_qualified(spark, version.folder), **version.notes)
+    return TokenShards(files.url(spark, version.folder), **version.notes)
 
 
 def read_index(spark: SparkSession, root: str) -> DataFrame:
@@ -142,11 +142,6 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
     return index.withColumn("byte_offset", F.col("slot") % shards.sequences_per_shard * shards.stride)
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def _pack(docs: DataFrame, ranks: dict[bytes, int], settings: ShardSettings) -> DataFrame:
     """Deal the documents into packs by their ids, and cut each pack's tokens into numbered sequences."""
     n_packs = max(1, math.ceil(docs.count() / settings.docs_per_pack))

@@ -20,7 +20,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     originals = {row["doc_id"]: row for row in table_rows(data_dir, "documents")}
     assert all(row == originals[row["doc_id"]] for row in good + distinct + clean + mixed)
 
-    good_ids, distinct_ids, clean_ids, mixed_ids = ({row["doc_id"] for row in rows} for rows in (good, distinct, clean, mixed))
+    good_ids, distinct_ids, clean_ids, mixed_ids = (
+        {row["doc_id"] for row in rows} for rows in (good, distinct, clean, mixed)
+    )
     assert mixed_ids < clean_ids < distinct_ids < good_ids
     labels = table_rows(data_dir, "labels")
     assert sum((row["doc_id"] in good_ids) == row["quality"] for row in labels) >= 0.98 * len(labels)

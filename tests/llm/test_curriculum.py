@@ -23,7 +23,8 @@ def one_word_each(**counts):
 
 def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark):
     planned = plan(spark, one_word_each(a=10, b=30, c=160, d=40), {"a": [3], "b": [2], "c": [1], "d": [0]})
-    sources = planned.groupBy("source", "target").agg(F.sum(F.size("times")).alias("n"), F.max(F.size("times")).alias("most"))
+    epochs = F.size("times")
+    sources = planned.groupBy("source", "target").agg(F.sum(epochs).alias("n"), F.max(epochs).alias("most"))
     assert values(sources, "target", "n", "most") == [(30, 30, 3), (90, 90, 3), (120, 120, 1), (0, 0, 0)]
 
 

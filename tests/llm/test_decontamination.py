@@ -14,7 +14,8 @@ from tests.llm.corpora import COLUMNS, documents, odd_rows, prose, table_rows
 
 
 def benchmark_of(spark, texts):
-    return local_table(spark, [(n, text, "extra") for n, text in enumerate(texts)], "item_id long, text string, start string")
+    items = [(n, text, "extra") for n, text in enumerate(texts)]
+    return local_table(spark, items, "item_id long, text string, start string")
 
 
 def fewest_edits(item, text):

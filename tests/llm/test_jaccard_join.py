@@ -36,7 +36,9 @@ def all_pairs(texts):
     return rows
 
 
-@pytest.mark.parametrize(("threshold", "recall", "banding"), [(0.8, 0.999, (23, 6)), (0.5, 0.9, (36, 4)), (1, 0.99, (1, 144))])
+@pytest.mark.parametrize(
+    ("threshold", "recall", "banding"), [(0.8, 0.999, (23, 6)), (0.5, 0.9, (36, 4)), (1, 0.99, (1, 144))]
+)
 def test_the_banding_has_the_most_rows_that_meet_the_recall(threshold, recall, banding):
     assert JoinSettings(threshold=threshold, recall=recall).banding() == banding
 

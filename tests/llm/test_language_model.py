@@ -62,7 +62,8 @@ def test_the_query_counts_exactly_and_beats_the_unigram_model_on_unseen_texts(sp
 
 
 def test_training_learns_word_order_and_never_gets_worse(spark):
-    model = fit_language_model(documents(spark, ["a " * 30 + "b " * 30] * 20), ModelSettings(n_states=3, n_iterations=4))
+    docs = documents(spark, ["a " * 30 + "b " * 30] * 20)
+    model = fit_language_model(docs, ModelSettings(n_states=3, n_iterations=4))
     assert list(model.curve) == sorted(model.curve)
     in_runs, alternating = values(model.score(documents(spark, ["a " * 20 + "b " * 20, "a b " * 20])), "score")
     assert 0 > in_runs > alternating + 5

@@ -22,8 +22,8 @@ def learned(view):
 
 
 def test_each_of_three_speakers_becomes_the_assistant_once(spark):
-    turns = [(1, 3, "cy", "Me 😀"), (1, 0, "system", "Be brief"), (1, 1, "ana", "Who?"), (1, 2, "bo b", "No"), (1, 4, "ana", "Ok")]
-    ana, bob, cy = rotated(spark, turns)
+    turns = [(1, 3, "cy", "Me 😀"), (1, 0, "system", "Be brief"), (1, 1, "ana", "Who?"), (1, 2, "bo b", "No")]
+    ana, bob, cy = rotated(spark, [*turns, (1, 4, "ana", "Ok")])
     assert ana.text == "<<sys\nBe brief>>\n<<me\nWho?>>\n<<@bo_b\nNo>>\n<<@cy\nMe 😀>>\n<<me\nOk>>\n"
     assert cy.text == "<<sys\nBe brief>>\n<<@ana\nWho?>>\n<<@bo_b\nNo>>\n<<me\nMe 😀>>\n<<@ana\nOk>>\n"
     assert [learned(view) for view in (ana, bob, cy)] == [["Who?>>", "Ok>>"], ["No>>"], ["Me 😀>>"]]

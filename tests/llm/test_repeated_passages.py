@@ -77,15 +77,18 @@ def test_the_query_removes_every_repeated_window_and_only_true_passages(spark, d
     removed = {(row.doc_id, n) for row in rows for span in row.removed_spans for n in range(*span)}
     assert due and due <= removed
     for row in rows:
-        assert words_of(row.text) == [word for n, word in enumerate(texts[row.doc_id]) if (row.doc_id, n) not in removed]
+        left = [word for n, word in enumerate(texts[row.doc_id]) if (row.doc_id, n) not in removed]
+        assert words_of(row.text) == left
 
     for found in find_repeats(queries.read_table(spark, data_dir, "documents")).collect():
-        own, source = texts[found.doc_id][found.start : found.end], texts[found.source_id][found.source_start : found.source_end]
+        own = texts[found.doc_id][found.start : found.end]
+        source = texts[found.source_id][found.source_start : found.source_end]
         assert edit_distance(np.array(own), np.array(source)) <= found.edits <= 0.2 * len(own) and len(own) >= 50
 
 
 def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
-    rows = [*odd_rows(), (8, prose(30_000, "long")[-999:]), (9, prose(80, "twice")), (10, "spam " * 300), (-5, prose(60, 1)), (11, prose(60, 1))]
+    rows = [*odd_rows(), (8, prose(30_000, "long")[-999:]), (9, prose(80, "twice")), (10, "spam " * 300)]
+    rows += [(-5, prose(60, 1)), (11, prose(60, 1))]
     docs = documents(spark, rows)
     cleaned = remove_repeats(docs, find_repeats(docs))
     assert cleaned.columns == [*COLUMNS, "removed_spans", "n_removed_words"] and cleaned.count() == len(rows)
