@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the rows of the smallest id. Null ids stay."""
+    """Of each group of copies and near copies, keep one row, that of the smallest id. Null ids stay."""
     return jaccard_join.keep_one_per_class(docs)
 
 

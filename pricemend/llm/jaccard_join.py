@@ -77,9 +77,15 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """``docs``, with all columns, without the ids that are not the smallest of their class."""
+    """One row of each class, that of its smallest id, with all its columns. Rows with a null id stay."""
     classes = similarity_classes(docs, settings)
-    return filter_by_ids(docs, classes.where(F.col("doc_id") != F.col("class_id")), keep=False)
+    is_first = F.col("doc_id") == F.col("class_id")
+    repeated = stage(classes.where(is_first & (F.col("n_links") > 0)).groupBy("doc_id").count().where("count > 1"))
+    unwanted = classes.where(~is_first).select("doc_id").union(repeated.select("doc_id"))
+    kept = filter_by_ids(docs, unwanted, keep=False)
+    if repeated.isEmpty():
+        return kept
+    return kept.union(filter_by_ids(docs, repeated, keep=True).dropDuplicates(["doc_id"]))
 
 
 def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -122,7 +128,7 @@ def _tiles(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFram
         .groupBy("first_id", "id_digest", F.least(F.ceil(fill), "n_texts").cast("int").alias("n_blocks"))
         .agg(F.min_by("bucket", "band").alias("bucket"))
     )
-    places = entries.join(shared.select("bucket", "n_blocks").hint("shuffle_hash"), "bucket").groupBy("doc_id")
+    places = entries.join(shared.select("bucket", "n_blocks"), "bucket").groupBy("doc_id")
     places = stage(places.agg(F.collect_list(F.struct("band", "n_blocks")).alias("places")))
 
     candidates = filter_by_ids(docs, places, keep=True).dropDuplicates(["doc_id"]).join(places, "doc_id")

@@ -70,6 +70,11 @@ def test_odd_rows_each_get_a_class(spark):
     assert {(None, None, 0), (3, 1, 2), (4, 4, 0), (7, 7, 2), (8, 5, 1), (9, 7, 2)} < set(found)
 
 
+def test_one_row_of_each_class_stays_also_of_a_repeated_one(spark):
+    kept = keep_one_per_class(documents(spark, odd_rows()))
+    assert (kept.columns, values(kept, "doc_id")) == (COLUMNS, [None, -(2**63), 1, 4, 5, 6, 7, 2**63 - 1])
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     kept = keep_one_per_class(documents(spark, []))
     assert (kept.count(), kept.columns) == (0, COLUMNS)
