@@ -30,11 +30,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, the ``passage`` within the
     item, its ``edits``, and the ``start`` and exclusive ``end`` of the match in code points of the
     original text. Of equally good matches the earliest is given. Null and empty texts match nothing,
-    null ids pass through, and a repeated row of either table repeats its matches. Other columns are
-    ignored, and either table may be empty.
+    null ids pass through, a repeated document repeats its matches, and a repeated item counts once. Other
+    columns are ignored, and either table may be empty.
     """
     docs = ids_and_texts(docs)
-    items = benchmark.select("item_id", F.col("text").cast("string")).where(F.length("text") > 0)
+    items = benchmark.select("item_id", F.col("text").cast("string")).where(F.length("text") > 0).distinct()
     n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
     n_blocks = math.ceil(n_chars / settings.block_chars)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))

@@ -28,15 +28,15 @@ _HIGH = 1 << 32
 class MatchSettings:
     """What counts as a leak, measured after folding case and turning all else between words to a blank.
 
-    An item is cut into equal passages of at least ``passage_chars``, so that a part of it is found
-    too. A passage may differ by ``error_rate`` edits per character, and by fewer only where it is too
-    short to keep one q-gram whole otherwise. Items under ``min_chars`` occur by chance and are no
-    evidence. About ``block_chars`` of the benchmark are searched in each pass over the documents.
+    An item is cut into equal passages of at least ``passage_chars`` that overlap by half, so that a part
+    of it is found too. A passage may differ by ``error_rate`` edits per character, and by fewer only where
+    it is too short to keep one q-gram whole otherwise. Items under ``min_chars`` occur by chance and are
+    no evidence. About ``block_chars`` of the benchmark are searched in each pass over the documents.
     """
 
     q: int = 8
     error_rate: float = 0.1
-    passage_chars: int = 80
+    passage_chars: int = 64
     min_chars: int = 24
     block_chars: int = 2_000_000
 
@@ -97,9 +97,10 @@ class PassageIndex:
         codes = fold(texts, table, 1)[0]
         barriers = np.flatnonzero(codes == _BARRIER)
         sizes = np.diff(barriers) - 1 - (codes[barriers[1:] - 1] == _BLANK)
-        counts = np.maximum(sizes // settings.passage_chars, 1) * (sizes >= settings.min_chars)
+        halves = 2 * np.maximum(sizes // settings.passage_chars, 1)
+        counts = (halves - 1) * (sizes >= settings.min_chars)
         items, numbers = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
-        starts, ends = (barriers[items] + 1 + sizes[items] * (numbers + side) // counts[items] for side in (0, 1))
+        starts, ends = (barriers[items] + 1 + sizes[items] * (numbers + side) // halves[items] for side in (0, 2))
         lengths = ends - starts
         budgets = np.minimum((lengths * settings.error_rate + 1e-9).astype(np.int64), lengths // q - 1)
         passages = codes.take(starts[:, None] + np.arange(lengths.max(initial=0)), mode="clip")

@@ -57,7 +57,7 @@ def test_the_filter_loses_no_match_and_the_alignment_counts_the_fewest_edits(mon
 def test_restyled_edited_and_partial_leaks_are_found_in_any_number_of_blocks(spark):
     short, long = prose(14, "short"), prose(90, "long")
     restyled = short.upper().replace(" ", ",\n ")
-    texts = [f"😀 {restyled}.", short.replace(short[30:33], "XX"), long[150:400], long[:50], prose(300, "clean")]
+    texts = [f"😀 {restyled}.", short.replace(short[30:33], "XX"), long[150:255], long[:50], prose(300, "clean")]
     docs, benchmark = documents(spark, texts), benchmark_of(spark, [short, long, "a b c", "", None])
     leaks = find_leaks(docs, benchmark)
     assert values(leaks, "item_id", "edits", "start", "end")[0] == (0, 0, 2, 2 + len(restyled))
