@@ -139,8 +139,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the passages of 50 words or more cut out that repeat an earlier one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = repeated_passages.remove_repeats(docs, repeated_passages.find_repeats(docs))
-    has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
-    return cleaned.select("doc_id", has_repeats, "n_removed_words", "removed_spans", "text")
+    return cleaned.select("doc_id", "shares_passage", "n_removed_words", "removed_spans", "text")
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,10 +57,13 @@ def find_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings())
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """``docs`` with the passages of ``find_repeats`` cut from ``text``, and all other columns kept.
 
-    Adds or replaces ``removed_spans``, merged and in words of the original text, and ``n_removed_words``.
-    A cut takes the white space after it along. A text without repeats, also a null one, is unchanged.
+    Adds or replaces ``removed_spans``, merged and in words of the original text, ``n_removed_words``,
+    and ``shares_passage``, which is also true for a source. A cut takes the white space after it along.
+    A text without repeats, also a null one, is unchanged.
     """
-    spans = repeats.groupBy("doc_id").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    cuts = repeats.select("doc_id", F.struct("start", "end").alias("span"))
+    involved = cuts.unionByName(repeats.select(F.col("source_id").alias("doc_id")), allowMissingColumns=True)
+    spans = involved.groupBy("doc_id").agg(_merged(F.collect_set("span")).alias("spans"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(stage(spans), "doc_id", "left")
 
     @F.arrow_udf("string")
@@ -73,6 +76,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         .withField("text", F.coalesce(shortened(F.when(F.isnotnull("spans"), text), "spans"), text))
         .withField("removed_spans", all_spans)
         .withField("n_removed_words", F.aggregate(all_spans, F.lit(0), lambda n, span: n + span.end - span.start))
+        .withField("shares_passage", F.isnotnull("spans"))
     )
     return rows.select(F.inline(F.array(row)))
 
@@ -100,7 +104,7 @@ def _matches(seeds: DataFrame) -> DataFrame:
             start.cast("int").alias("source_start"),
         )
     )
-    matches = seeds.join(sources.hint("shuffle_hash"), "kmer")
+    matches = seeds.join(sources, "kmer")
     is_later = (F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start"))
     return matches.where(is_later).select("doc_id", "source_id", "start", "source_start", "length")
 

@@ -91,7 +91,9 @@ def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
     rows += [(-5, prose(60, 1)), (11, prose(60, 1))]
     docs = documents(spark, rows)
     cleaned = remove_repeats(docs, find_repeats(docs))
-    assert cleaned.columns == [*COLUMNS, "removed_spans", "n_removed_words"] and cleaned.count() == len(rows)
+    assert cleaned.columns == [*COLUMNS, "removed_spans", "n_removed_words", "shares_passage"]
+    assert values(cleaned.where(~cleaned.shares_passage), "doc_id") == [None, -(2**63), 1, 2, 3, 4, 6]
+    assert cleaned.count() == len(rows)
     texts = {row[0]: row[1] for row in rows}
     changed = {doc_id: text for doc_id, text in values(cleaned, "doc_id", "text") if text != texts[doc_id]}
     assert len(words_of(changed.pop(8))) <= 1 and changed == {9: "", 11: "", 2**63 - 1: "spam " * 200}
