@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from pricemend.sources.workspace import checkpoint, scratch_scope
 # MLlib's trees take no nulls. A value below all real ones lets a single split set them apart.
 _MISSING = -1e30
 _MAX_ROWS_PER_TASK = 1_000_000
+# Together, the trees of a step never take more than this share of the residual.
+_MAX_STEP_SHARE = 2 / 3
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +54,7 @@ class TrainingRows:
         through MLlib's several passes and the loss of any executor.
         """
         # Each task of each tree level sends a full histogram, so tasks grow more slowly than rows.
-        tasks = math.ceil(max(1, math.sqrt(n_rows) / 160, n_rows / _MAX_ROWS_PER_TASK))
+        tasks = math.ceil(max(1, math.sqrt(n_rows) / 64, n_rows / _MAX_ROWS_PER_TASK))
         label, is_early_stop = _single_precision(F.col("log_price")), F.col("is_early_stop")
         rows = checkpoint(
             matrix.where(F.isnotnull("log_price"))
@@ -126,19 +129,20 @@ def _fit_block(rows: DataFrame, settings: TierSettings, n_done: int, n_trees: in
     shape = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": settings.max_bins,
         "subsamplingRate": settings.row_fraction,
         "featureSubsetStrategy": str(float(settings.feature_fraction)),
     }
     if not n_done:
         # MLlib takes its first tree whole, and fits the others to twice the residual.
-        return GBTRegressor(maxIter=n_trees, stepSize=settings.learning_rate / 2, seed=settings.seed, **shape).fit(rows)
+        boosted = GBTRegressor(maxIter=n_trees, stepSize=settings.learning_rate / 2, seed=settings.seed, **shape)
+        return boosted.setMaxBins(settings.max_bins).fit(rows)
 
-    # Together, the trees of a step never take more than half of the residual.
-    per_step, steps = max(1, min(settings.trees_per_step, int(0.5 / settings.learning_rate))), []
+    per_step, steps = max(1, min(settings.trees_per_step, int(_MAX_STEP_SHARE / settings.learning_rate))), []
     for first in range(0, n_trees, per_step):
+        seed = settings.seed + n_done + first
+        bins = round(settings.step_bins * random.Random(seed).uniform(0.75, 1.25))
         step = RandomForestRegressor(
-            numTrees=min(per_step, n_trees - first), bootstrap=False, seed=settings.seed + n_done + first, **shape
+            numTrees=min(per_step, n_trees - first), maxBins=bins, bootstrap=False, seed=seed, **shape
         )
         steps.append(step.fit(_residuals(rows, _joined(steps, settings.learning_rate)) if steps else rows))
     return _joined(steps, settings.learning_rate)

@@ -16,8 +16,9 @@ PRESET_SETTING = "spark.pricemend.preset"
 class TierSettings:
     """Boosting settings of one tier. A tree has at most ``2 ** max_depth`` leaves.
 
-    Progress is saved every ``block_trees``. After the first block, ``trees_per_step`` trees are grown
-    on the same residuals and share their passes over the rows.
+    Progress is saved every ``block_trees``. The first block learns the price level, and cuts each feature
+    into ``max_bins``. After it, up to ``trees_per_step`` trees are grown on the same residuals and share
+    their passes over the rows. They use about ``step_bins``, with other edges from step to step.
     """
 
     tree_budget: int
@@ -30,7 +31,8 @@ class TierSettings:
     feature_fraction: float = 0.8
     seed: int = SEED
     block_trees: int = 100
-    trees_per_step: int = 10
+    trees_per_step: int = 20
+    step_bins: int = 32
 
 
 # The settings of each tier, by tier name.
