@@ -29,7 +29,7 @@ class JoinSettings:
     recall: float = 0.999
     max_hashes: int = 144
     seed: int = 0
-    block_texts: int = 1024
+    block_texts: int = 384
     block_ngrams: int = 500_000
 
     def banding(self) -> tuple[int, int]:
