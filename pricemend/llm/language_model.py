@@ -41,8 +41,8 @@ from pricemend.sources.workspace import scratch_scope
 # The lowest byte of a token's key is its class.
 _N_CLASSES = 256
 _END_KEY = 0
-_CHUNK_BYTES = 12 << 20
-_TOKENS_AT_ONCE = 1 << 20
+_CHUNK_BYTES = 6 << 20
+_TOKENS_AT_ONCE = 1 << 19
 _BINS_PER_DOUBLING = 8
 
 
