@@ -63,7 +63,9 @@ def variant_momentum(history: DataFrame) -> DataFrame:
     return variants.agg(F.count("_y").alias("n_points"), _momentum())
 
 
-def variant_stats_with_momentum(history: DataFrame, origin: datetime | None, listings: DataFrame) -> DataFrame:
+def variant_stats_with_momentum(
+    history: DataFrame, origin: datetime | None, listings: DataFrame | None = None
+) -> DataFrame:
     """``variant_stats`` and the momentum in one pass, given the ``time_origin`` and ``listing_summaries``."""
     return variant_stats(_with_trend_points(history, origin), _momentum(), listings=listings)
 
