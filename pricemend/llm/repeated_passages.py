@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from pricemend.llm.batches import Batches, from_binary, ranges, run_bounds, text_chunks, to_binary, whole_groups
 from pricemend.llm.chaining import Match, PassageSettings, collinear_chains, find_seeds, passages, split_at_gaps
-from pricemend.llm.frames import filter_by_ids, ids_and_texts, stage
+from pricemend.llm.frames import MAX_BROADCAST_IDS, filter_by_ids, ids_and_texts, stage
 from pricemend.llm.words import Words
 from pricemend.sources.workspace import scratch_folder, scratch_scope
 
@@ -63,8 +63,11 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """
     cuts = repeats.select("doc_id", F.struct("start", "end").alias("span"))
     involved = cuts.unionByName(repeats.select(F.col("source_id").alias("doc_id")), allowMissingColumns=True)
-    spans = involved.groupBy("doc_id").agg(_merged(F.collect_set("span")).alias("spans"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(stage(spans), "doc_id", "left")
+    spans = stage(involved.groupBy("doc_id").agg(_merged(F.collect_set("span")).alias("spans")))
+    # While the ids and their spans are few enough to broadcast, the texts stay where they are.
+    if (spans.agg(F.sum(1 + F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_IDS:
+        spans = F.broadcast(spans)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
 
     @F.arrow_udf("string")
     def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:
