@@ -36,6 +36,10 @@ class PassageSettings:
     gap_cost: float = 0.05
     max_gap: int = 16
 
+    def __post_init__(self) -> None:
+        if self.min_words < self.k + self.window - 1:
+            raise ValueError("a passage must have k + window - 1 words or more, so that it holds a seed")
+
 
 class Match(NamedTuple):
     """A run of equal words."""
@@ -194,16 +198,15 @@ def edit_distance(words: np.ndarray, source: np.ndarray) -> int:
 
 def passages(
     words: np.ndarray, source: np.ndarray, chain: Sequence[Match], settings: PassageSettings
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """Start, end, source start, source end and edits of each passage along ``chain``.
+) -> Iterator[tuple[Sequence[Match], int]]:
+    """Each passage along ``chain``, as its runs of equal words and its number of edits.
 
     A stretch with too many edits is cut at its worst gap, so that no good part of it is lost.
     """
     stretches = split_at_gaps(align(words, source, chain, settings.max_gap), settings.max_gap)
     while stretches:
         runs = stretches.pop()
-        first, last = runs[0], runs[-1]
-        n_words = last.end - first.start
+        n_words = runs[-1].end - runs[0].start
         if n_words < settings.min_words:
             continue
         edits = [
@@ -211,7 +214,7 @@ def passages(
             for before, after in pairwise(runs)
         ]
         if (n_words - sum(edits)) / n_words >= settings.min_identity:
-            yield first.start, last.end, first.source_start, last.source_end, sum(edits)
+            yield runs, sum(edits)
         else:
             worst = 1 + max(range(len(edits)), key=lambda gap: (edits[gap], -abs(2 * gap - len(edits))))
             stretches += [runs[:worst], runs[worst:]]

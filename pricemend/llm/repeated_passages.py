@@ -5,10 +5,9 @@
 2. The matches of a document with one source are chained collinearly, with gap costs.
 3. Each chain fetches the blocks of hashed words around it from both documents, never whole texts, and
    is aligned on them to find the passage's true ends and its number of edits.
+4. An exact check adds the word-for-word repeats whose seeds all first occur in shorter fragments.
 
-The first occurrence is that of the smallest id, then the earliest place, and is the one that stays. A
-passage is measured against where its seeds first occur, so one that is pieced together entirely from
-shorter fragments of still earlier documents is not reported.
+The first occurrence is that of the smallest id, then the earliest place, and is the one that stays.
 """
 
 from __future__ import annotations
@@ -25,7 +24,10 @@ from pyspark.sql.types import StructType
 
 from pricemend.llm.batches import Batches, from_binary, ranges, run_bounds, text_chunks, to_binary, whole_groups
 from pricemend.llm.chaining import Match, PassageSettings, collinear_chains, find_seeds, passages, split_at_gaps
-from pricemend.llm.frames import MAX_BROADCAST_IDS, filter_by_ids, ids_and_texts, stage
+from pricemend.llm.frames import filter_by_ids, ids_and_texts, stage
+from pricemend.llm.seed_join import shared_seeds
+from pricemend.llm.spans import SPANS_TYPE, broadcast_if_few, merged
+from pricemend.llm.verbatim_repeats import missed_repeats
 from pricemend.llm.words import Words
 from pricemend.sources.workspace import scratch_folder, scratch_scope
 
@@ -33,7 +35,10 @@ _BLOCK_WORDS = 256
 _CHAIN_SCHEMA = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, matches binary"
 )
-_PASSAGE_SCHEMA = "doc_id long, start int, end int, source_id long, source_start int, source_end int, edits int"
+_PASSAGE_SCHEMA = (
+    "doc_id long, start int, end int, source_id long, source_start int, source_end int, edits int, "
+    f"verbatim {SPANS_TYPE}"
+)
 
 
 def find_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -41,17 +46,20 @@ def find_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings())
 
     Returns ``doc_id``, ``start`` and exclusive ``end`` in words from 0, the same for its source, and
     ``edits``. Words must be equal in case and punctuation. Passages with different sources may overlap.
+    Any ``min_words`` consecutive words that also stand in a document with a smaller id are covered.
     Null, blank and short texts hold none, rows with a null id take no part, and a repeated row counts
     once; different texts must have different ids. Other columns are ignored; a table may be empty.
     """
     spark = docs.sparkSession
     docs, result = ids_and_texts(docs).where(F.isnotnull("doc_id")), scratch_folder(spark)
     with scratch_scope(spark):
-        chains = _chain(_matches(stage(_seeds(docs, settings))), settings)
-        chains = stage(chains.withColumn("chain", F.monotonically_increasing_id()))
+        shared = stage(shared_seeds(_seeds(docs, settings)))
+        is_later = (F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start"))
+        chains = stage(_chain(shared.where(is_later), settings).withColumn("chain", F.monotonically_increasing_id()))
         involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         blocks = _word_blocks(filter_by_ids(docs, involved, keep=True))
-        return stage(_align(_requests(chains, settings).join(blocks, ["owner", "block"]), settings), result)
+        aligned = stage(_align(_requests(chains, settings).join(blocks, ["owner", "block"]), settings))
+        return stage(aligned.drop("verbatim").unionByName(missed_repeats(docs, shared, aligned, settings)), result)
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -63,10 +71,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """
     cuts = repeats.select("doc_id", F.struct("start", "end").alias("span"))
     involved = cuts.unionByName(repeats.select(F.col("source_id").alias("doc_id")), allowMissingColumns=True)
-    spans = stage(involved.groupBy("doc_id").agg(_merged(F.collect_set("span")).alias("spans")))
-    # While the ids and their spans are few enough to broadcast, the texts stay where they are.
-    if (spans.agg(F.sum(1 + F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_IDS:
-        spans = F.broadcast(spans)
+    spans = broadcast_if_few(involved.groupBy("doc_id").agg(merged(F.collect_set("span")).alias("spans")))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
 
     @F.arrow_udf("string")
@@ -94,24 +99,6 @@ def _seeds(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     return docs.mapInArrow(seeds, "kmer long, doc_id long, start int, length int")
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each later occurrence of a k-mer beside its first."""
-    # The first occurrence as one number keeps this, the largest aggregate, in a hash table.
-    place = F.col("doc_id").cast("decimal(19, 0)") * 2**31 + F.col("start")
-    firsts = seeds.groupBy("kmer").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    start = F.pmod("first", F.lit(2**31))
-    sources = stage(
-        firsts.where(F.col("n") > 1).select(
-            "kmer",
-            ((F.col("first") - start) / 2**31).cast("long").alias("source_id"),
-            start.cast("int").alias("source_start"),
-        )
-    )
-    matches = seeds.join(sources, "kmer")
-    is_later = (F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start"))
-    return matches.where(is_later).select("doc_id", "source_id", "start", "source_start", "length")
-
-
 def _chain(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """The chains of each document. It has at most one match per seed, so its group is no larger than itself."""
     schema = to_arrow_schema(StructType.fromDDL(_CHAIN_SCHEMA))
@@ -195,7 +182,7 @@ def _align(fetched: DataFrame, settings: PassageSettings) -> DataFrame:
 
     in_order = fetched.repartition("chain").sortWithinPartitions("chain", "is_source", "block")
     sources = in_order.mapInArrow(aligned, _PASSAGE_SCHEMA).groupBy("doc_id", "start", "end")
-    earliest = F.min(F.struct("source_id", "source_start", "source_end", "edits")).alias("source")
+    earliest = F.min(F.struct("source_id", "source_start", "source_end", "edits", "verbatim")).alias("source")
     return sources.agg(earliest).select("doc_id", "start", "end", "source.*")
 
 
@@ -211,24 +198,13 @@ def _passages_of_chains(batch: pa.RecordBatch, settings: PassageSettings) -> Ite
         seeds = np.frombuffer(batch["matches"][once[own]].as_py(), np.int32).reshape(-1, 3)
         seeds = [Match(*seed) for seed in (seeds - (shift, source_shift, 0)).tolist()]
         text, source = words[bounds[own] : bounds[other]], words[bounds[other] : bounds[end]]
-        for start, stop, source_start, source_stop, edits in passages(text, source, seeds, settings):
-            here = owner[own], start + shift, stop + shift
-            there = owner[other], source_start + source_shift, source_stop + source_shift
+        for runs, edits in passages(text, source, seeds, settings):
+            here = owner[own], runs[0].start + shift, runs[-1].end + shift
+            there = owner[other], runs[0].source_start + source_shift, runs[-1].source_end + source_shift
+            verbatim = [(run.start + shift, run.end + shift) for run in runs if run.length >= settings.min_words]
             # Within one document, an alignment can drift until the passage meets itself.
             if there[0] != here[0] or (there[1] < here[1] and there[2] < here[2]):
-                yield *here, *there, edits
-
-
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start: int, end: int>>"), add)
+                yield *here, *there, edits, verbatim
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> Iterator[bytes | None]:

@@ -1,12 +1,14 @@
 """Passage deduplication against quadratic chaining, all 50-word windows, and planted passages."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricemend.llm import queries
+from pricemend.llm import queries, spans
 from pricemend.llm.chaining import Match, PassageSettings, collinear_chains, edit_distance, find_seeds
 from pricemend.llm.repeated_passages import find_repeats, remove_repeats
 from pricemend.llm.words import Words, shingles
@@ -14,6 +16,23 @@ from tests.helpers import values
 from tests.llm.corpora import COLUMNS, documents, odd_rows, prose, reworded, table_rows, words_of
 
 
+def repeated_words(texts):
+    """Id and place of each word among 50 in a row that an earlier one of ``texts`` holds too."""
+    seen, due = set(), set()
+    for doc_id, words in sorted(texts.items()):
+        windows = [hash(tuple(words[start : start + 50])) for start in range(len(words) - 49)]
+        due |= {(doc_id, start + n) for start, window in enumerate(windows) if window in seen for n in range(50)}
+        seen.update(windows)
+    return due
+
+
+def assert_true_passages(repeats, texts):
+    for found in repeats:
+        own = texts[found.doc_id][found.start : found.end]
+        source = texts[found.source_id][found.source_start : found.source_end]
+        assert edit_distance(np.array(own), np.array(source)) <= found.edits <= 0.2 * len(own) and len(own) >= 50
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 300), st.tuples(st.integers(0, 300), st.integers(1, 20)), min_size=1))
 def test_the_first_chain_scores_as_the_best_of_all_ordered_subsets(drawn):
@@ -66,24 +85,43 @@ def test_a_passage_in_every_document_is_matched_once_each(spark):
     assert values(find_repeats(docs), "doc_id", "source_id") == [(doc_id, 1) for doc_id in range(2, 301)]
 
 
+def test_a_passage_is_found_although_all_its_seeds_first_occur_in_fragments(spark):
+    words = words_of(prose(120, "whole"))
+    fragments = [" ".join(words[start : start + 40]) for start in range(0, 81, 20)]
+    docs = documents(spark, [*fragments, *(f"{prose(5, n)} {' '.join(words)} end{n}" for n in (6, 7))])
+    assert list(map(tuple, find_repeats(docs).collect())) == [(7, 5, 125, 6, 5, 125, 0)]
+
+
+def test_overlapping_and_edited_quotations_lose_no_repeated_word_when_spans_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(spans, "MAX_BROADCAST_IDS", 0)
+    draw, book = random.Random(0), prose(1500, "book")
+    editions = [words_of(reworded(book, draw.sample(range(1500), n_edits))) for n_edits in (0, 20, 60)]
+
+    def quotation(most_words):
+        start = draw.randrange(1400)
+        return draw.choice(editions)[start : start + draw.randint(20, most_words)]
+
+    texts = {n: [*quotation(30 + n // 5), f"own{n}", *quotation(30 + n // 5)] for n in range(200)}
+    repeats = find_repeats(documents(spark, [(n, " ".join(words)) for n, words in texts.items()])).collect()
+    assert set() < repeated_words(texts) <= {(row.doc_id, n) for row in repeats for n in range(row.start, row.end)}
+    assert_true_passages(repeats, texts)
+
+
+def test_passages_too_short_for_a_seed_are_refused():
+    with pytest.raises(ValueError, match="holds a seed"):
+        PassageSettings(min_words=18)
+
+
 def test_the_query_removes_every_repeated_window_and_only_true_passages(spark, data_dir):
     texts = {row["doc_id"]: words_of(row["text"]) for row in table_rows(data_dir, "documents")}
-    seen, due = set(), set()
-    for doc_id, words in sorted(texts.items()):
-        windows = [hash(tuple(words[start : start + 50])) for start in range(len(words) - 49)]
-        due |= {(doc_id, start + n) for start, window in enumerate(windows) if window in seen for n in (0, 49)}
-        seen.update(windows)
+    due = repeated_words(texts)
     rows = queries.texts_without_repeats(spark, data_dir).collect()
     removed = {(row.doc_id, n) for row in rows for span in row.removed_spans for n in range(*span)}
     assert due and due <= removed
     for row in rows:
         left = [word for n, word in enumerate(texts[row.doc_id]) if (row.doc_id, n) not in removed]
         assert words_of(row.text) == left
-
-    for found in find_repeats(queries.read_table(spark, data_dir, "documents")).collect():
-        own = texts[found.doc_id][found.start : found.end]
-        source = texts[found.source_id][found.source_start : found.source_end]
-        assert edit_distance(np.array(own), np.array(source)) <= found.edits <= 0.2 * len(own) and len(own) >= 50
+    assert_true_passages(find_repeats(queries.read_table(spark, data_dir, "documents")).collect(), texts)
 
 
 def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
@@ -96,7 +134,7 @@ def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
     assert cleaned.count() == len(rows)
     texts = {row[0]: row[1] for row in rows}
     changed = {doc_id: text for doc_id, text in values(cleaned, "doc_id", "text") if text != texts[doc_id]}
-    assert len(words_of(changed.pop(8))) <= 1 and changed == {9: "", 11: "", 2**63 - 1: "spam " * 200}
+    assert len(words_of(changed.pop(8))) <= 1 and changed == {9: "", 11: "", 2**63 - 1: ""}
 
 
 def test_an_empty_table_gives_no_rows(spark):
