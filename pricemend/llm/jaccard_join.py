@@ -3,13 +3,14 @@
 1. One pass gives each document a fingerprint of its n-gram set and a hash per band. Documents with
    equal sets are folded into the one with the smallest id.
 2. Only ids and band hashes are shuffled. Of buckets with the same members, the first is kept.
+   In crowded buckets, sets that differ only in n-grams of their own are folded too (see ``twins``).
 3. The texts of the remaining members meet in tiles of a bounded size, where their full n-gram sets
    are compared. A large bucket is cut into blocks, and each two blocks form a tile. A pair counts
    only in the first band that it shares, so it is verified once, and never becomes a row.
 4. Tiles report counts per document and a spanning forest, whose components are the classes.
 
-No bucket is capped, so counting the links among ``n`` different near copies takes ``n * n / 2``
-comparisons. They are matrix products spread over the cluster.
+No bucket is capped, so ``n`` near copies that are not twins take ``n * n / 2`` comparisons. They are
+matrix products spread over the cluster.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.llm.batches import (
@@ -32,6 +33,7 @@ from pricemend.llm.batches import (
 from pricemend.llm.components import connected_components
 from pricemend.llm.frames import filter_by_ids, ids_and_texts, stage
 from pricemend.llm.minhash import JoinSettings, NgramSets, Tile
+from pricemend.llm.twins import find_twins, fold_twins
 from pricemend.sources.workspace import scratch_folder, scratch_scope
 
 _LINK_COLUMNS = {"doc_id": "long", "n_links": "long", "root": "long", "nearest_id": "long", "similarity": "double"}
@@ -55,25 +57,16 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         sketches = stage(_sketch(docs, settings))
         named = sketches.where(F.isnotnull("doc_id"))
         sets = stage(_distinct_sets(named))
-        links = stage(_verify(_tiles(docs, sets, settings), settings))
-        roots = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
-
-        totals = links.groupBy("doc_id").agg(
-            F.sum("n_links").alias("n_links"),
-            F.min_by("nearest_id", F.struct(-F.col("similarity"), "nearest_id")).alias("nearest_id"),
-            F.max("similarity").alias("similarity"),
-        )
-        classes = sets.join(totals, "doc_id", "left").join(roots, "doc_id", "left")
-        classes = classes.select(
-            "fingerprint",
-            F.coalesce("root", "doc_id").alias("class_id"),
-            (F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
-            "nearest_id",
-            "similarity",
-        )
-        members = named.select("doc_id", "fingerprint").join(stage(classes), "fingerprint").drop("fingerprint")
+        heads, members = sets, _bucket_members(sets, settings)
+        twins = find_twins(docs, sets, members, settings.n)
+        if not twins.isEmpty():
+            heads = fold_twins(sets, twins)
+            members = _bucket_members(heads, settings)
+        links = stage(_verify(_tiles(docs, heads, members), settings))
+        classes = stage(_classes(sets, twins, links, settings.threshold))
+        classed = named.select("doc_id", "fingerprint").join(classes, "fingerprint").drop("fingerprint")
         unnamed = sketches.where(F.isnull("doc_id")).select("doc_id", F.lit(0).alias("n_links"))
-        return stage(members.unionByName(unnamed, allowMissingColumns=True), result)
+        return stage(classed.unionByName(unnamed, allowMissingColumns=True), result)
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -98,22 +91,23 @@ def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "fingerprint": to_binary(sets.fingerprints().ravel(), 2 * np.arange(len(batch) + 1)),
+                    "digest": sets.digests(),
                     "n_ngrams": sets.sizes(),
                     "bands": matrix_to_lists(sets.band_hashes(bands, rows, settings.seed).view(np.int64)),
                 }
             )
 
-    return docs.mapInArrow(sketches, "doc_id long, fingerprint binary, n_ngrams long, bands array<long>")
+    return docs.mapInArrow(sketches, "doc_id long, fingerprint binary, digest long, n_ngrams long, bands array<long>")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("fingerprint", "n_ngrams", "bands").agg(
+    return sketches.groupBy("fingerprint", "digest", "n_ngrams", "bands").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
     )
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row for each text in each tile; its ``side`` is -1 or 1, or 0 where a block meets itself."""
+def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One row for each set in each ``bucket`` that it shares, with its ``band`` and the bucket's ``n_blocks``."""
     entries = sets.select("doc_id", "n_ngrams", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.min("band").alias("band"),
@@ -128,9 +122,12 @@ def _tiles(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFram
         .groupBy("first_id", "id_digest", F.least(F.ceil(fill), "n_texts").cast("int").alias("n_blocks"))
         .agg(F.min_by("bucket", "band").alias("bucket"))
     )
-    places = entries.join(shared.select("bucket", "n_blocks"), "bucket").groupBy("doc_id")
-    places = stage(places.agg(F.collect_list(F.struct("band", "n_blocks")).alias("places")))
+    return stage(entries.drop("n_ngrams").join(shared.select("bucket", "n_blocks"), "bucket"))
+
 
+def _tiles(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each text in each tile; its ``side`` is -1 or 1, or 0 where a block meets itself."""
+    places = stage(members.groupBy("doc_id").agg(F.collect_list(F.struct("band", "n_blocks")).alias("places")))
     candidates = filter_by_ids(docs, places, keep=True).dropDuplicates(["doc_id"]).join(places, "doc_id")
     placed = (
         candidates.join(sets.select("doc_id", "n_copies", "bands"), "doc_id")
@@ -167,3 +164,33 @@ def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _LINK_COLUMNS.items())
     return tiles.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(links, schema)
+
+
+def _classes(sets: DataFrame, twins: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """The result for each ``fingerprint``: the links of its head, and those with its twins if they are close."""
+
+    def ranked(partner: str, similarity: str) -> Column:
+        return F.struct((-F.col(similarity)).alias("negated"), F.col(partner).alias("id")).alias("best")
+
+    is_close = F.col("twin_similarity") >= threshold
+    to_others = links.select(F.col("doc_id").alias("head"), "n_links", ranked("nearest_id", "similarity"))
+    to_twins = twins.where(is_close & (F.col("doc_id") != F.col("head")))
+    to_twins = to_twins.select("head", F.lit(0).alias("n_links"), ranked("doc_id", "twin_similarity"))
+    totals = to_others.unionByName(to_twins).groupBy("head")
+    totals = totals.agg(F.sum("n_links").alias("n_links"), F.min("best").alias("best"))
+    roots = connected_components(links.select("doc_id", "root")).toDF("head", "root")
+
+    best = F.least("best", F.when(is_close & (F.col("doc_id") != F.col("head")), ranked("head", "twin_similarity")))
+    n_alike = F.when(is_close, F.col("n_family")).otherwise(F.col("n_copies"))
+    return (
+        sets.join(twins, "doc_id", "left")
+        .withColumn("head", F.coalesce("head", "doc_id"))
+        .join(stage(totals.join(roots, "head", "left")), "head", "left")
+        .select(
+            "fingerprint",
+            F.when(F.isnull("best"), F.col("doc_id")).otherwise(F.coalesce("root", "head")).alias("class_id"),
+            (n_alike - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+            best["id"].alias("nearest_id"),
+            (-best["negated"]).alias("similarity"),
+        )
+    )

@@ -69,6 +69,10 @@ class NgramSets:
         """128 bits per set, equal for equal sets."""
         return np.column_stack([np.add.reduceat(each, self.bounds[:-1]) for each in (self.values, mix(self.values))])
 
+    def digests(self) -> np.ndarray:
+        """The exclusive or of each set's hashes, from which those of some n-grams can be taken out again."""
+        return np.bitwise_xor.reduceat(self.values, self.bounds[:-1]).view(np.int64)
+
     def band_hashes(self, bands: int, rows: int, seed: int) -> np.ndarray:
         """For each set and band, one hash of the band's number and its ``rows`` MinHash values."""
         values, permuted = self.values.astype(np.uint32), np.empty(len(self.values), np.uint32)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from pricemend.llm import queries
+from pricemend.llm import jaccard_join, queries
 from pricemend.llm.jaccard_join import keep_one_per_class, similarity_classes
 from pricemend.llm.minhash import JoinSettings
 from tests.helpers import values
@@ -63,6 +63,31 @@ def test_a_hot_group_cut_into_tiles_loses_and_doubles_no_link(spark):
     assert values(found, *RESULT) == all_pairs(dict(enumerate(texts, 1)))
 
 
+def test_twins_keep_their_links_with_each_other_and_with_outsiders(spark):
+    draw, page, notice = random.Random(0), words_of(prose(150, "page")), prose(104, "notice")
+    slots = [draw.choice([0, 40, 43, 149]) for _ in range(80)]
+    texts = [" ".join([*page[:slot], f"own{n}", *page[slot + 1 :]]) for n, slot in enumerate(slots)]
+    texts += [*texts[:5], f"{texts[5]} {prose(30, 'shares what is otherwise private')}"]
+    # Too far from each other for a link; the bare notice links those with 20 words of their own.
+    texts += [notice, *(f"{notice} {prose(draw.choice([20, 30]), n)}" for n in range(100))]
+    draw.shuffle(texts)
+    found = similarity_classes(documents(spark, texts), JoinSettings(block_texts=16))
+    assert values(found, *RESULT) == all_pairs(dict(enumerate(texts, 1)))
+
+
+def test_thousands_of_pages_from_one_template_are_compared_as_a_few(spark, monkeypatch):
+    verify, n_compared = jaccard_join._verify, []
+
+    def counting_verify(tiles, settings):
+        n_compared.append(tiles.count())
+        return verify(tiles, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+    template = prose(100, "template")
+    found = similarity_classes(documents(spark, [f"{template} page{n}{' end' * (n % 2)}" for n in range(5000)]))
+    assert values(found, "class_id", "n_links") == [(1, 4999)] * 5000 and n_compared[0] < 50
+
+
 def test_odd_rows_each_get_a_class(spark):
     rows = [*odd_rows(), (8, reworded(prose(30_000, "long"), [29_999])), (9, reworded(prose(80, "twice"), [0]))]
     found = values(similarity_classes(documents(spark, rows), JoinSettings(block_ngrams=20_000)), *RESULT[:3])
