@@ -34,6 +34,7 @@ from pricemend.sources.published import current_version, new_version
 from pricemend.sources.workspace import scratch_scope
 
 _CHUNK_BYTES = 6 << 20
+_PACKS_PER_GROUP = 4096
 _SEQUENCE_SCHEMA = "pack int, number long, n_tokens int, doc_ids array<long>, doc_starts array<long>, tokens binary"
 _INDEX_SCHEMA = (
     "slot long, shard long, sequence long, n_tokens int, doc_ids array<long>, doc_starts array<long>, crc32 long"
@@ -146,11 +147,13 @@ def _pack(docs: DataFrame, ranks: dict[bytes, int], settings: ShardSettings) ->
     """Deal the documents into packs by their ids, and cut each pack's tokens into numbered sequences."""
     n_packs = max(1, math.ceil(docs.count() / settings.docs_per_pack))
     n_tasks = min(n_packs, 2 * shuffle_partitions(docs.sparkSession))
-    dealt = docs.withColumn("pack", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_packs)).cast("int"))
+    lots = _in_lots(docs, settings.docs_per_pack)
+    dealt = lots.withColumn("pack", F.pmod(F.xxhash64("doc_id", "text", "lot"), F.lit(n_packs)).cast("int"))
     repeat = F.row_number().over(Window.partitionBy("pack", "doc_id").orderBy("text"))
     in_order = (
         dealt.repartitionById(n_tasks, "pack")
-        .withColumn("repeat", repeat)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .select("pack", "doc_id", "text", repeat.alias("repeat"))
         .sortWithinPartitions("pack", F.xxhash64("repeat", "doc_id"), "doc_id", "repeat")
     )
 
@@ -162,6 +165,21 @@ def _pack(docs: DataFrame, ranks: dict[bytes, int], settings: ShardSettings) ->
     return in_order.drop("repeat").mapInArrow(sequences, _SEQUENCE_SCHEMA)
 
 
+def _in_lots(docs: DataFrame, limit: int) -> DataFrame:
+    """``docs`` with a ``lot`` and the ``n_rows`` that each row stands for.
+
+    Equal rows of an id that has over ``limit`` rows are counted, and split into lots for different packs.
+    """
+    crowded = stage(docs.groupBy(F.col("doc_id").alias("crowded_id")).count().where(F.col("count") > limit))
+    is_crowded, alone = F.col("doc_id").eqNullSafe(F.col("crowded_id")), {"lot": F.lit(0), "n_rows": F.lit(1)}
+    if crowded.isEmpty():
+        return docs.withColumns(alone)
+    counted = docs.join(crowded, is_crowded, "left_semi").groupBy("doc_id", "text").count()
+    lots = counted.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(limit))))
+    lots = lots.withColumn("n_rows", F.least(F.col("count") - F.col("lot"), F.lit(limit))).drop("count")
+    return docs.join(crowded, is_crowded, "left_anti").withColumns(alone).unionByName(lots)
+
+
 def _cut_pack(pack: int, rows: Batches, encoder: BytePairEncoder, length: int) -> Batches:
     """Stream one pack, carrying the tokens and documents of an unfinished sequence to the next chunk."""
     tokens, ids, starts = np.zeros(0, encoder.dtype), pa.array([], pa.int64()), np.zeros(0, np.int64)
@@ -206,8 +224,12 @@ def _assign_slots(sequences: DataFrame, shards: TokenShards) -> DataFrame:
     def slot_of(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.apply(numbers.to_numpy()))
 
-    sizes = sequences.groupBy("pack").count()
-    firsts = stage(sizes.select("pack", total_before("count", Window.orderBy("pack")).alias("first")))
+    # The running total has two levels, so that no task sees a row of every pack.
+    sizes = sequences.groupBy("pack").count().withColumn("group", F.expr(f"pack div {_PACKS_PER_GROUP}"))
+    groups = sizes.groupBy("group").agg(F.sum("count").alias("count"))
+    groups = groups.select("group", total_before("count", Window.orderBy("group")).alias("group_first"))
+    first = F.col("group_first") + total_before("count", Window.partitionBy("group").orderBy("pack"))
+    firsts = stage(sizes.join(groups, "group").select("pack", first.alias("first")))
     return (
         sequences.join(firsts, "pack")
         .withColumn("sequence", F.col("first") + F.col("number"))

@@ -90,10 +90,18 @@ def test_reading_resumes_at_any_slot(spark, root):
 
 def test_the_bytes_ignore_row_order_partitioning_chunks_and_waves(spark, root, ranks, tmp_path, monkeypatch):
     monkeypatch.setattr(token_shards, "_CHUNK_BYTES", 500)
+    monkeypatch.setattr(token_shards, "_PACKS_PER_GROUP", 2)
     again = write_shards(documents(spark, ROWS[::-1]).repartition(5), str(tmp_path), ranks, replace(SMALL, waves=1))
     assert np.array_equal(list(again.read()), list(open_shards(spark, root).read()))
 
 
+def test_a_much_repeated_row_is_spread_over_packs_and_written_each_time(spark, ranks, tmp_path):
+    rows = [*[(None, "same")] * 205, *[(1, "same")] * 30, (None, "other"), (2, "alone")]
+    write_shards(documents(spark, rows), str(tmp_path), ranks, replace(SMALL, sequence_length=1024))
+    packs = [row.doc_ids for row in read_index(spark, str(tmp_path)).collect()]
+    assert Counter(sum(packs, [])) == {None: 206, 1: 30, 2: 1} and max(map(len, packs)) < 120
+
+
 def test_an_empty_table_gives_no_shards(spark, ranks, tmp_path):
     shards = write_shards(documents(spark, []), str(tmp_path), ranks)
     assert (shards.n_shards, list(shards.read()), read_index(spark, str(tmp_path)).count()) == (0, [], 0)
