@@ -9,9 +9,9 @@ from pricemend.llm.frames import stage
 
 
 def shared_seeds(seeds: DataFrame) -> DataFrame:
-    """Every occurrence of a ``kmer`` that has several, beside the first: that of the least ``doc_id`` and ``start``.
+    """Every occurrence of a ``kmer`` that has several, beside the first, by ``doc_id`` and ``start``.
 
-    Returns ``doc_id``, ``source_id``, ``start``, ``source_start`` and ``length``. A first occurrence is its own source.
+    Returns ``doc_id``, ``source_id``, ``start``, ``source_start`` and ``length``. The first is its own source.
     """
     seeds = stage(seeds)
     # The first occurrence as one number keeps this large aggregate in a hash table.

@@ -62,8 +62,8 @@ def _open_windows(docs: DataFrame, stretches: DataFrame, aligned: DataFrame, siz
             for offset in range(size):
                 rolled = rolled * GOLDEN_RATIO + hashes[places + offset]
             text = np.searchsorted(words.bounds, places, "right") - 1
-            starts = (places - words.bounds[text]).astype(np.int32)
-            yield pa.record_batch({"kmer": rolled.view(np.int64), "doc_id": batch["doc_id"].take(text), "start": starts})
+            ids, starts = batch["doc_id"].take(text), (places - words.bounds[text]).astype(np.int32)
+            yield pa.record_batch({"kmer": rolled.view(np.int64), "doc_id": ids, "start": starts})
 
     hashed = docs.join(broadcast_if_few(lists), "doc_id").mapInArrow(windows, "kmer long, doc_id long, start int")
     return hashed.withColumn("length", F.lit(size))
