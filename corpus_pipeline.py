@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemend.llm import curriculum, decontamination, jaccard_join, quality
-from pricemend.llm.frames import filter_by_ids, stage
+from pricemend.llm.frames import filter_by_ids, in_stored_spans, stage
 from pricemend.llm.queries import learn_quality, measured, publish_shards, read_table, rotating_schedule
 from pricemend.sources.workspace import new_folder
 
+CURRICULUM_PHASES = 16
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the labelled ones among ``docs`` rejects; without labels, nothing."""
@@ -45,9 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, as shuffled token shards, and return their index.
 
-    The shuffle is global, so the shards keep the mix's proportions but not its order.
+    The order in which ``docs`` is stored is cut into ``CURRICULUM_PHASES``, and each is shuffled by itself.
+    So a trainer that reads the shards front to back meets the sources as the mix scheduled them.
     """
-    return publish_shards(docs)
+    return publish_shards(in_stored_spans(docs.select("doc_id", "text"), "phase", CURRICULUM_PHASES), F.col("phase"))
 
 
 STAGES = [

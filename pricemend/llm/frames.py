@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,10 +25,10 @@ _SLICE_LENGTH = 4096
 _ROW_BITS = 33
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text made empty."""
+def ids_and_texts(docs: DataFrame, *further: Column) -> DataFrame:
+    """Only ``doc_id``, ``text`` and the ``further`` columns, with a null text made empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *further)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -94,6 +95,25 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     return placed.join(F.broadcast(firsts), "part").select(row.alias("row")).select("row.*")
 
 
+def in_stored_spans(rows: DataFrame, name: str, n_spans: int) -> DataFrame:
+    """Cut a Parquet table into ``n_spans`` of equally many rows, and add each row's span as ``name``.
+
+    The spans follow the order in which Spark wrote the table, which reading it does not keep by itself.
+    Rows that do not come from one such table have no stored order, and are all in span 0.
+    """
+    try:
+        placed = rows.select(F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(0))
+    sizes = placed.groupBy("file_path").agg((F.max("row_index") + 1).alias("n_rows"))
+    # Part numbers outgrow their five digits, so a longer name is a later one.
+    first = total_before("n_rows", Window.orderBy(F.length("file_path"), "file_path"))
+    total = F.sum("n_rows").over(Window.partitionBy())
+    firsts = stage(sizes.select("file_path", first.alias("first"), total.alias("total")))
+    row = F.col("row").withField(name, F.expr(f"int((first + row_index) * {n_spans} div total)"))
+    return placed.join(firsts, "file_path").select(row.alias("row")).select("row.*")
+
+
 def sum_over_partitions(
     rows: DataFrame, terms: Callable[[Batches], Iterator[np.ndarray]], length: int
 ) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,3 +49,12 @@ class FeistelPermutation:
             values[walking] = (right << half) | left
             walking = walking[values[walking] >= self.size]
         return values.astype(np.int64)
+
+
+def permute_within(indices: np.ndarray, bounds: Sequence[int], key: str) -> np.ndarray:
+    """The place of each index when the range between each two ``bounds`` is shuffled by itself."""
+    places, ends = np.empty(len(indices), np.int64), np.searchsorted(bounds, indices, "right")
+    for end in np.unique(ends):
+        first, inside = bounds[end - 1], ends == end
+        places[inside] = first + FeistelPermutation(bounds[end] - first, key).apply(indices[inside] - first)
+    return places

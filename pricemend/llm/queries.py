@@ -55,11 +55,11 @@ def rotating_schedule(docs: DataFrame) -> DataFrame:
     return sources.select("source", schedules[F.col("rank") % len(WEIGHT_SCHEDULES)].alias("weights"))
 
 
-def publish_shards(docs: DataFrame) -> DataFrame:
+def publish_shards(docs: DataFrame, phase: Column | None = None) -> DataFrame:
     """Write ``docs`` as token shards to a new folder under ``spark.checkpoint.dir``; return their index."""
     spark = docs.sparkSession
     root = new_folder(spark, "token-shards")
-    shards = token_shards.write_shards(docs, root, read_ranks(vocabulary_file(BYTE_PAIR_VOCABULARY)))
+    shards = token_shards.write_shards(docs, root, read_ranks(vocabulary_file(BYTE_PAIR_VOCABULARY)), phase=phase)
     return token_shards.read_index(spark, root).withColumn("folder", F.lit(shards.folder))
 
 

@@ -8,6 +8,9 @@ fixed-stride records. A trainer reads the files front to back, and resumes at an
     version=000001-5f3a9c1e/index/              a Parquet row per slot: its place, documents and checksum
     version=000001-5f3a9c1e/_PUBLISHED          the layout as JSON, written last
 
+Training may have phases, such as those of a curriculum. Each then has a range of slots to itself and is
+permuted within that range, so the shuffle does not undo their order.
+
 The bytes depend only on the rows, the vocabulary and the settings, never on partitioning or retries.
 """
 
@@ -16,23 +19,25 @@ from __future__ import annotations
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemend.llm.batches import Batches, bounds_of, by_key, from_binary, ranges, text_chunks, to_binary, to_lists
 from pricemend.llm.byte_pairs import BytePairEncoder, end_token, token_type
 from pricemend.llm.frames import ids_and_texts, releasing_shuffles, shuffle_partitions, stage, total_before
-from pricemend.llm.permutation import FeistelPermutation
+from pricemend.llm.permutation import permute_within
 from pricemend.sources import files
 from pricemend.sources.published import current_version, new_version
 from pricemend.sources.workspace import scratch_scope
 
+MAX_PHASES = 1024
+
 _CHUNK_BYTES = 6 << 20
 _PACKS_PER_GROUP = 4096
 _SEQUENCE_SCHEMA = "pack int, number long, n_tokens int, doc_ids array<long>, doc_starts array<long>, tokens binary"
@@ -58,16 +63,24 @@ class ShardSettings:
 
 @dataclass(frozen=True)
 class TokenShards:
-    """A written set of shards. Reading one needs no Spark session."""
+    """A written set of shards. Reading one needs no Spark session.
+
+    Phase ``p`` has the slots from ``phase_bounds[p]`` up to ``phase_bounds[p + 1]``.
+    """
 
     folder: str
-    n_sequences: int
+    phase_bounds: Sequence[int]
     sequence_length: int
     sequences_per_shard: int
     dtype: str
     end_token: int
     key: str
 
+    @property
+    def n_sequences(self) -> int:
+        """The number of slots."""
+        return self.phase_bounds[-1]
+
     @property
     def stride(self) -> int:
         """The bytes of one sequence."""
@@ -95,7 +108,11 @@ class TokenShards:
 
 
 def write_shards(
-    docs: DataFrame, root: str, ranks: dict[bytes, int], settings: ShardSettings = ShardSettings()
+    docs: DataFrame,
+    root: str,
+    ranks: dict[bytes, int],
+    settings: ShardSettings = ShardSettings(),
+    phase: Column | None = None,
 ) -> TokenShards:
     """Publish ``docs`` under ``root`` as a new version of shards, encoded with the BPE ``ranks``.
 
@@ -103,13 +120,17 @@ def write_shards(
     token alone, a long one spans many sequences, a repeated row is written each time in unrelated
     places, and a null id stays null in the index. Other columns are ignored. An empty table gives
     no shards and an empty index.
+
+    ``phase`` is a number from 0 and below ``MAX_PHASES``, where null counts as 0. All rows of a phase
+    are read before any of a later one. Without it the whole corpus is shuffled as one.
     """
     spark = docs.sparkSession
+    phase = F.lit(0) if phase is None else F.coalesce(phase.cast("int"), F.lit(0))
     with scratch_scope(spark), new_version(spark, root) as draft:
-        sequences = stage(_pack(ids_and_texts(docs), ranks, settings))
+        sequences = stage(_pack(ids_and_texts(docs, phase.alias("phase")), ranks, settings))
         shards = TokenShards(
             files.url(spark, draft.folder),
-            sequences.count(),
+            bounds_of(_rows_per_phase(sequences)).tolist(),
             settings.sequence_length,
             settings.sequences_per_shard,
             token_type(ranks),
@@ -143,12 +164,21 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
     return index.withColumn("byte_offset", F.col("slot") % shards.sequences_per_shard * shards.stride)
 
 
+def _rows_per_phase(rows: DataFrame) -> np.ndarray:
+    """The number of rows in each phase up to the last that has any."""
+    counts = dict(rows.groupBy(F.when(F.col("phase").between(0, MAX_PHASES - 1), F.col("phase"))).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} rows have a phase outside 0 to {MAX_PHASES - 1}")
+    return np.array([counts.get(phase, 0) for phase in range(max(counts, default=0) + 1)])
+
+
 def _pack(docs: DataFrame, ranks: dict[bytes, int], settings: ShardSettings) -> DataFrame:
-    """Deal the documents into packs by their ids, and cut each pack's tokens into numbered sequences."""
-    n_packs = max(1, math.ceil(docs.count() / settings.docs_per_pack))
-    n_tasks = min(n_packs, 2 * shuffle_partitions(docs.sparkSession))
+    """Deal each phase's documents into packs by their ids, and cut each pack's tokens into numbered sequences."""
+    pack_bounds = bounds_of(-(-_rows_per_phase(docs) // settings.docs_per_pack)).tolist()
+    n_tasks = min(max(pack_bounds[-1], 1), 2 * shuffle_partitions(docs.sparkSession))
+    first, end = (F.lit(pack_bounds)[F.col("phase") + step] for step in (0, 1))
     lots = _in_lots(docs, settings.docs_per_pack)
-    dealt = lots.withColumn("pack", F.pmod(F.xxhash64("doc_id", "text", "lot"), F.lit(n_packs)).cast("int"))
+    dealt = lots.withColumn("pack", (first + F.pmod(F.xxhash64("doc_id", "text", "lot"), end - first)).cast("int"))
     repeat = F.row_number().over(Window.partitionBy("pack", "doc_id").orderBy("text"))
     in_order = (
         dealt.repartitionById(n_tasks, "pack")
@@ -162,7 +192,8 @@ def _pack(docs: DataFrame, ranks: dict[bytes, int], settings: ShardSettings) ->
         for pack, rows in by_key(batches, "pack"):
             yield from _cut_pack(pack, rows, encoder, settings.sequence_length)
 
-    return in_order.drop("repeat").mapInArrow(sequences, _SEQUENCE_SCHEMA)
+    phase = F.size(F.filter(F.lit(pack_bounds), lambda bound: bound <= F.col("pack"))) - 1
+    return in_order.drop("repeat").mapInArrow(sequences, _SEQUENCE_SCHEMA).withColumn("phase", phase)
 
 
 def _in_lots(docs: DataFrame, limit: int) -> DataFrame:
@@ -174,7 +205,7 @@ def _in_lots(docs: DataFrame, limit: int) -> DataFrame:
     is_crowded, alone = F.col("doc_id").eqNullSafe(F.col("crowded_id")), {"lot": F.lit(0), "n_rows": F.lit(1)}
     if crowded.isEmpty():
         return docs.withColumns(alone)
-    counted = docs.join(crowded, is_crowded, "left_semi").groupBy("doc_id", "text").count()
+    counted = docs.join(crowded, is_crowded, "left_semi").groupBy(*docs.columns).count()
     lots = counted.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(limit))))
     lots = lots.withColumn("n_rows", F.least(F.col("count") - F.col("lot"), F.lit(limit))).drop("count")
     return docs.join(crowded, is_crowded, "left_anti").withColumns(alone).unionByName(lots)
@@ -217,12 +248,11 @@ def _cut_pack(pack: int, rows: Batches, encoder: BytePairEncoder, length: int) -
 
 
 def _assign_slots(sequences: DataFrame, shards: TokenShards) -> DataFrame:
-    """Number the sequences through all packs, and permute those numbers."""
-    permutation = FeistelPermutation(shards.n_sequences, shards.key)
+    """Number the sequences through all packs, and permute the numbers of each phase."""
 
     @F.arrow_udf("long")
     def slot_of(numbers: pa.Array) -> pa.Array:
-        return pa.array(permutation.apply(numbers.to_numpy()))
+        return pa.array(permute_within(numbers.to_numpy(), shards.phase_bounds, shards.key))
 
     # The running total has two levels, so that no task sees a row of every pack.
     sizes = sequences.groupBy("pack").count().withColumn("group", F.expr(f"pack div {_PACKS_PER_GROUP}"))

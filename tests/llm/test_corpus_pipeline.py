@@ -34,6 +34,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     written = Counter(doc_id for row in index for doc_id, start in zip(row.doc_ids, row.doc_starts) if start >= 0)
     assert written == Counter(row["doc_id"] for row in mixed)
 
+    read = [doc_id for row in sorted(index) for doc_id, start in zip(row.doc_ids, row.doc_starts) if start >= 0]
+    phases = [place * corpus_pipeline.CURRICULUM_PHASES // len(mixed) for place in range(len(mixed))]
+    assert Counter(zip(phases, read)) == Counter(zip(phases, (row["doc_id"] for row in mixed)))
+
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_each_stage_takes_odd_and_empty_tables_with_extra_columns(spark, small_dir, rows):

@@ -46,6 +46,13 @@ def test_rows_are_numbered_across_ranges(spark):
     assert values(frames.numbered(rows, "place", "part"), "part", "place") == [(n, n) for n in range(500)]
 
 
+def test_spans_follow_the_stored_order_across_files_of_any_size(spark):
+    rows = spark.range(0, 100, 1, 7).selectExpr("id", "repeat(uuid(), int(id)) AS first", "'stale' AS span")
+    spans = frames.in_stored_spans(frames.stage(rows).repartition(3), "span", 4)
+    assert (spans.columns, values(spans, "id", "span")) == (rows.columns, [(n, n // 25) for n in range(100)])
+    assert values(frames.in_stored_spans(rows, "span", 4), "span") == [0] * 100
+
+
 def test_vectors_are_summed_over_all_partitions(spark):
     def terms(batches):
         return (np.arange(5000.0) * number for batch in batches for number in batch["id"].to_pylist())

@@ -3,12 +3,14 @@
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pricemend.llm import token_shards
 from pricemend.llm.byte_pairs import BytePairEncoder
@@ -102,6 +104,24 @@ def test_a_much_repeated_row_is_spread_over_packs_and_written_each_time(spark, r
     assert Counter(sum(packs, [])) == {None: 206, 1: 30, 2: 1} and max(map(len, packs)) < 120
 
 
+def test_phases_are_read_in_order_and_each_is_shuffled(spark, ranks, tmp_path):
+    rows = [(None, "no id, so no phase"), *((n, prose(n, 40)) for n in range(90))]
+    write_shards(documents(spark, rows), str(tmp_path), ranks, SMALL, phase=F.col("doc_id") % 3 * 2)
+    bounds, index = open_shards(spark, str(tmp_path)).phase_bounds, read_index(spark, str(tmp_path))
+    index = index.orderBy("slot").collect()
+    assert len(bounds) == 6 and [row.slot for row in index] == list(range(bounds[-1]))
+    for phase, (first, end) in enumerate(pairwise(bounds)):
+        due = {doc_id for doc_id, _ in rows if (doc_id or 0) % 3 * 2 == phase}
+        numbers = [row.sequence for row in index[first:end]]
+        assert {doc_id for row in index[first:end] for doc_id in row.doc_ids} == due
+        assert sorted(numbers) == list(range(first, end)) and (numbers != sorted(numbers)) == bool(due)
+
+
+def test_a_phase_out_of_range_is_refused(spark, ranks, tmp_path):
+    with pytest.raises(ValueError, match="1 rows have a phase outside"):
+        write_shards(documents(spark, [(-1, "early"), (0, "due")]), str(tmp_path), ranks, phase=F.col("doc_id"))
+
+
 def test_an_empty_table_gives_no_shards(spark, ranks, tmp_path):
     shards = write_shards(documents(spark, []), str(tmp_path), ranks)
     assert (shards.n_shards, list(shards.read()), read_index(spark, str(tmp_path)).count()) == (0, [], 0)
