@@ -9,12 +9,14 @@
    only in the first band that it shares, so it is verified once, and never becomes a row.
 4. Tiles report counts per document and a spanning forest, whose components are the classes.
 
-No bucket is capped, so ``n`` near copies that are not twins take ``n * n / 2`` comparisons. They are
-matrix products spread over the cluster.
+No bucket is capped, so counting the links of ``n`` near copies that are not twins takes ``n * n / 2``
+comparisons. They are matrix products spread over the cluster. The classes alone need far fewer: texts
+that are already known to share a class are not compared, and the cost of a group grows with its size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -51,6 +53,23 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     different ids. A row with a null id takes no part, and has a null class and no links. Other
     columns are ignored, and an empty table gives no rows.
     """
+    return _classify(docs, settings, _all_links)
+
+
+def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """One row of each class, that of its smallest id, with all its columns. Rows with a null id stay."""
+    classes = _classify(docs, settings, _connecting_links)
+    is_first = F.col("doc_id") == F.col("class_id")
+    repeated = stage(classes.where(is_first & (F.col("n_links") > 0)).groupBy("doc_id").count().where("count > 1"))
+    unwanted = classes.where(~is_first).select("doc_id").union(repeated.select("doc_id"))
+    kept = filter_by_ids(docs, unwanted, keep=False)
+    if repeated.isEmpty():
+        return kept
+    return kept.union(filter_by_ids(docs, repeated, keep=True).dropDuplicates(["doc_id"]))
+
+
+def _classify(docs: DataFrame, settings: JoinSettings, find_links: Callable[..., DataFrame]) -> DataFrame:
+    """The columns of ``similarity_classes``, as far as the links that ``find_links`` gives tell them."""
     spark = docs.sparkSession
     docs, result = ids_and_texts(docs), scratch_folder(spark)
     with scratch_scope(spark):
@@ -62,23 +81,62 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         if not twins.isEmpty():
             heads = fold_twins(sets, twins)
             members = _bucket_members(heads, settings)
-        links = stage(_verify(_tiles(docs, heads, members), settings))
+        links = find_links(docs, heads, members, settings)
         classes = stage(_classes(sets, twins, links, settings.threshold))
         classed = named.select("doc_id", "fingerprint").join(classes, "fingerprint").drop("fingerprint")
         unnamed = sketches.where(F.isnull("doc_id")).select("doc_id", F.lit(0).alias("n_links"))
         return stage(classed.unionByName(unnamed, allowMissingColumns=True), result)
 
 
-def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each class, that of its smallest id, with all its columns. Rows with a null id stay."""
-    classes = similarity_classes(docs, settings)
-    is_first = F.col("doc_id") == F.col("class_id")
-    repeated = stage(classes.where(is_first & (F.col("n_links") > 0)).groupBy("doc_id").count().where("count > 1"))
-    unwanted = classes.where(~is_first).select("doc_id").union(repeated.select("doc_id"))
-    kept = filter_by_ids(docs, unwanted, keep=False)
-    if repeated.isEmpty():
-        return kept
-    return kept.union(filter_by_ids(docs, repeated, keep=True).dropDuplicates(["doc_id"]))
+def _all_links(docs: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare every block of a bucket with every other."""
+    return stage(_verify(_tiles(docs, sets, members, _block("n_blocks"), F.col("n_blocks")), settings))
+
+
+def _connecting_links(docs: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links that connect exactly what ``_all_links`` connects.
+
+    All blocks of a bucket meet its first block, which ties a group of near copies together. After that,
+    only the texts outside a bucket's largest class can bring anything new, and they meet all of it.
+    """
+    block = _block("n_blocks")
+    n_met = F.when(block == 0, F.col("n_blocks")).otherwise(1)
+    links = stage(_verify(_tiles(docs, sets, members, block, n_met), settings))
+    crowded = members.where(F.col("n_blocks") > 1)
+    if crowded.isEmpty():
+        return links
+
+    roots = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
+    crowded = stage(crowded.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    divided = stage(_divided_buckets(crowded, settings))
+    if divided.isEmpty():
+        return links
+    is_outside, n_outer = F.col("root") != F.col("largest_root"), F.col("n_outer")
+    block = F.when(is_outside, _block("n_outer")).otherwise(n_outer + _block("n_inner"))
+    n_met = F.when(is_outside, n_outer + F.col("n_inner")).otherwise(n_outer)
+    return links.union(stage(_verify(_tiles(docs, sets, crowded.join(divided, "bucket"), block, n_met), settings)))
+
+
+def _divided_buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each bucket with several roots: its ``largest_root``, and the blocks inside and outside that class."""
+    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("n_texts"), F.sum("n_ngrams").alias("n_ngrams"))
+    largest = F.max(F.struct("n_texts", "n_ngrams", "root"))
+    outside = F.sum("n_texts") - largest["n_texts"], F.sum("n_ngrams") - largest["n_ngrams"]
+    buckets = classes.groupBy("bucket").agg(
+        largest["root"].alias("largest_root"),
+        _n_blocks(largest["n_texts"], largest["n_ngrams"], settings).alias("n_inner"),
+        _n_blocks(*outside, settings).alias("n_outer"),
+    )
+    return buckets.where(F.col("n_outer") > 0)
+
+
+def _n_blocks(n_texts: Column, n_ngrams: Column, settings: JoinSettings) -> Column:
+    fill = F.greatest(n_texts / settings.block_texts, n_ngrams / settings.block_ngrams)
+    return F.least(F.ceil(fill), n_texts).cast("int")
+
+
+def _block(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(n_blocks)).cast("int")
 
 
 def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -116,24 +174,26 @@ def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         F.min("doc_id").alias("first_id"),
         F.bit_xor(F.xxhash64("doc_id")).alias("id_digest"),
     )
-    fill = F.greatest(F.col("n_texts") / settings.block_texts, F.col("n_ngrams") / settings.block_ngrams)
     shared = stage(
         buckets.where(F.col("n_texts") > 1)
-        .groupBy("first_id", "id_digest", F.least(F.ceil(fill), "n_texts").cast("int").alias("n_blocks"))
+        .groupBy("first_id", "id_digest", _n_blocks(F.col("n_texts"), F.col("n_ngrams"), settings).alias("n_blocks"))
         .agg(F.min_by("bucket", "band").alias("bucket"))
     )
-    return stage(entries.drop("n_ngrams").join(shared.select("bucket", "n_blocks"), "bucket"))
+    return stage(entries.join(shared.select("bucket", "n_blocks"), "bucket"))
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
-    """One row for each text in each tile; its ``side`` is -1 or 1, or 0 where a block meets itself."""
-    places = stage(members.groupBy("doc_id").agg(F.collect_list(F.struct("band", "n_blocks")).alias("places")))
+def _tiles(docs: DataFrame, sets: DataFrame, members: DataFrame, block: Column, n_met: Column) -> DataFrame:
+    """One row for each text in each tile, where a member's ``block`` meets the first ``n_met`` of its bucket.
+
+    Its ``side`` is -1 or 1, or 0 where a block meets itself.
+    """
+    place = F.struct("band", block.alias("block"), n_met.alias("n_met"))
+    places = stage(members.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
     candidates = filter_by_ids(docs, places, keep=True).dropDuplicates(["doc_id"]).join(places, "doc_id")
     placed = (
         candidates.join(sets.select("doc_id", "n_copies", "bands"), "doc_id")
         .select("*", F.inline("places"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
     )
     bucket = F.col("bands")[F.col("band")]
     return placed.select(

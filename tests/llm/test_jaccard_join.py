@@ -36,6 +36,19 @@ def all_pairs(texts):
     return rows
 
 
+@pytest.fixture
+def n_compared(monkeypatch):
+    """The number of texts in all tiles, for each time that tiles are verified."""
+    verify, counts = jaccard_join._verify, []
+
+    def counting_verify(tiles, settings):
+        counts.append(tiles.count())
+        return verify(tiles, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("threshold", "recall", "banding"), [(0.8, 0.999, (23, 6)), (0.5, 0.9, (36, 4)), (1, 0.99, (1, 144))]
 )
@@ -75,19 +88,27 @@ def test_twins_keep_their_links_with_each_other_and_with_outsiders(spark):
     assert values(found, *RESULT) == all_pairs(dict(enumerate(texts, 1)))
 
 
-def test_thousands_of_pages_from_one_template_are_compared_as_a_few(spark, monkeypatch):
-    verify, n_compared = jaccard_join._verify, []
-
-    def counting_verify(tiles, settings):
-        n_compared.append(tiles.count())
-        return verify(tiles, settings)
-
-    monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+def test_thousands_of_pages_from_one_template_are_compared_as_a_few(spark, n_compared):
     template = prose(100, "template")
     found = similarity_classes(documents(spark, [f"{template} page{n}{' end' * (n % 2)}" for n in range(5000)]))
     assert values(found, "class_id", "n_links") == [(1, 4999)] * 5000 and n_compared[0] < 50
 
 
+def test_keeping_one_per_class_loses_no_link_in_a_loose_group(spark, n_compared):
+    draw, base = random.Random(1), prose(150, "loose")
+    texts = [reworded(base, draw.sample(range(150), 3)) for _ in range(200)]
+    kept = keep_one_per_class(documents(spark, texts), JoinSettings(block_texts=8, recall=0.999999, max_hashes=200))
+    firsts = sorted({class_id for _, class_id, *_ in all_pairs(dict(enumerate(texts, 1)))})
+    assert values(kept, "doc_id") == firsts and 1 < len(firsts) < 150 and len(n_compared) == 2
+
+
+def test_keeping_one_of_a_hot_group_sends_each_text_to_a_few_tiles(spark, n_compared):
+    draw, base, settings = random.Random(2), prose(300, "crowd"), JoinSettings(block_texts=16)
+    texts = [reworded(base, draw.sample(range(300), 3)) for _ in range(600)]
+    assert values(keep_one_per_class(documents(spark, texts), settings), "doc_id") == [1]
+    assert sum(n_compared) < 2 * settings.banding()[0] * len(texts)
+
+
 def test_odd_rows_each_get_a_class(spark):
     rows = [*odd_rows(), (8, reworded(prose(30_000, "long"), [29_999])), (9, reworded(prose(80, "twice"), [0]))]
     found = values(similarity_classes(documents(spark, rows), JoinSettings(block_ngrams=20_000)), *RESULT[:3])
