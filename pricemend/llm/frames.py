@@ -65,12 +65,15 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
 
     While the ids are few enough to broadcast, the texts stay where they are.
     """
-    ids = stage(ids.select("doc_id").distinct())
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_ids(stage(ids.select("doc_id").distinct()))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi" if keep else "left_anti")
 
 
+def broadcast_ids(ids: DataFrame) -> DataFrame:
+    """A staged table of a few numbers per row, marked for broadcast unless it has too many rows."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def total_before(value: str, window: Window) -> Column:
     """The sum of ``value`` over the earlier rows of an ordered window."""
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
@@ -105,13 +108,14 @@ def in_stored_spans(rows: DataFrame, name: str, n_spans: int) -> DataFrame:
         placed = rows.select(F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index")
     except AnalysisException:
         return rows.withColumn(name, F.lit(0))
-    sizes = placed.groupBy("file_path").agg((F.max("row_index") + 1).alias("n_rows"))
+    placed = placed.withColumn("file", F.xxhash64("file_path"))
+    sizes = placed.groupBy("file").agg(F.min("file_path").alias("path"), (F.max("row_index") + 1).alias("n_rows"))
     # Part numbers outgrow their five digits, so a longer name is a later one.
-    first = total_before("n_rows", Window.orderBy(F.length("file_path"), "file_path"))
+    first = total_before("n_rows", Window.orderBy(F.length("path"), "path"))
     total = F.sum("n_rows").over(Window.partitionBy())
-    firsts = stage(sizes.select("file_path", first.alias("first"), total.alias("total")))
+    firsts = stage(sizes.select("file", first.alias("first"), total.alias("total")))
     row = F.col("row").withField(name, F.expr(f"int((first + row_index) * {n_spans} div total)"))
-    return placed.join(firsts, "file_path").select(row.alias("row")).select("row.*")
+    return placed.join(broadcast_ids(firsts), "file").select(row.alias("row")).select("row.*")
 
 
 def sum_over_partitions(
