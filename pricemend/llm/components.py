@@ -14,19 +14,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of ids. In each step a node takes its smallest neighbour as parent, its
     edge to that parent moves on to the grandparent, and every other edge moves to the parents of its
     ends (Liu and Tarjan, 2019). Paths halve, the edges never multiply, and no task gathers the
-    neighbours of a node. Self-loops and edges with a null end are ignored.
+    neighbours of a node. Each step writes one table. Self-loops and edges with a null end are ignored.
     """
     first, second = (F.col(name) for name in edges.columns)
-    edges = stage(_downward(edges, first, second))
+    edges = _downward(edges, first, second)
     while True:
-        parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         grandparents = parents.toDF("root", "root_parent")
         seen = stage(edges.join(parents, "node").join(grandparents, "root", "left"))
         is_to_parent = F.col("root") == F.col("parent")
         if seen.where(~is_to_parent | F.isnotnull("root_parent")).isEmpty():
-            return edges
+            return seen.select("node", "root")
         moved = F.when(is_to_parent, F.col("node")).otherwise(F.col("parent"))
-        edges = stage(_downward(seen, moved, F.coalesce("root_parent", "root")))
+        edges = _downward(seen, moved, F.coalesce("root_parent", "root"))
 
 
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -33,7 +33,7 @@ from pricemend.llm.batches import (
     whole_groups,
 )
 from pricemend.llm.components import connected_components
-from pricemend.llm.frames import filter_by_ids, ids_and_texts, stage
+from pricemend.llm.frames import broadcast_ids, filter_by_ids, ids_and_texts, stage
 from pricemend.llm.minhash import JoinSettings, NgramSets, Tile
 from pricemend.llm.twins import find_twins, fold_twins
 from pricemend.sources.workspace import scratch_folder, scratch_scope
@@ -107,14 +107,19 @@ def _connecting_links(docs: DataFrame, sets: DataFrame, members: DataFrame, sett
         return links
 
     roots = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
-    crowded = stage(crowded.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+
+    def with_roots(rows: DataFrame) -> DataFrame:
+        return rows.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+    links, crowded = with_roots(links), stage(with_roots(crowded))
     divided = stage(_divided_buckets(crowded, settings))
     if divided.isEmpty():
         return links
     is_outside, n_outer = F.col("root") != F.col("largest_root"), F.col("n_outer")
     block = F.when(is_outside, _block("n_outer")).otherwise(n_outer + _block("n_inner"))
     n_met = F.when(is_outside, n_outer + F.col("n_inner")).otherwise(n_outer)
-    return links.union(stage(_verify(_tiles(docs, sets, crowded.join(divided, "bucket"), block, n_met), settings)))
+    tiles = _tiles(docs, sets, crowded.join(divided, "bucket"), block, n_met)
+    return links.unionByName(stage(_verify(tiles, settings)))
 
 
 def _divided_buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -189,9 +194,10 @@ def _tiles(docs: DataFrame, sets: DataFrame, members: DataFrame, block: Column,
     """
     place = F.struct("band", block.alias("block"), n_met.alias("n_met"))
     places = stage(members.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
-    candidates = filter_by_ids(docs, places, keep=True).dropDuplicates(["doc_id"]).join(places, "doc_id")
+    candidates = docs.join(broadcast_ids(places.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     placed = (
-        candidates.join(sets.select("doc_id", "n_copies", "bands"), "doc_id")
+        candidates.join(places, "doc_id")
+        .join(sets.select("doc_id", "n_copies", "bands"), "doc_id")
         .select("*", F.inline("places"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
     )
