@@ -1,3 +1,3 @@
 """Rebuild the marketplace prices that a crawler missed, from history and a few hand-checked ones."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

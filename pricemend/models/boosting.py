@@ -1,8 +1,9 @@
 """Boosting with MLlib in blocks of trees, each fitted on what the blocks before it left unexplained.
 
-MLlib can neither wait out a number of bad rounds nor continue a fit. So its boosting gives the first
-block, and later blocks are shrunken regression trees fitted to the residuals. No tree is fitted twice,
-none after the patience has run out, and a stopped fit goes on after its last saved block.
+MLlib can neither wait out a number of bad rounds nor continue a fit. So each block is one MLlib fit on
+the residuals so far, primed so that it has no unshrunken tree (see ``primer``). From the first round to the
+last, every tree has the same rate and bins, and residuals that the tree before it has renewed. No tree is
+fitted twice, none after the patience has run out, and a stopped fit goes on after its last saved block.
 """
 
 from __future__ import annotations
@@ -10,102 +11,133 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-import random
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemend.models import primer
+from pricemend.models.binning import Binning
+from pricemend.models.cold_start import PRICE_FEATURES, filled_features, with_hidden_copies
 from pricemend.models.settings import TierSettings
+from pricemend.session import run_together
 from pricemend.sources.published import find_version, new_version
-from pricemend.sources.workspace import checkpoint, scratch_scope
+from pricemend.sources.workspace import checkpoint, materialize, scratch_scope
 
-# MLlib's trees take no nulls. A value below all real ones lets a single split set them apart.
-_MISSING = -1e30
+# Trees have to follow a price closely. For other features, more bins only let them single out wild rows.
+FINE_BINS, COARSE_BINS = 255, 16
+
+_LARGEST_FEATURE = 1e30
 _MAX_ROWS_PER_TASK = 1_000_000
-# Together, the trees of a step never take more than this share of the residual.
-_MAX_STEP_SHARE = 2 / 3
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """A feature matrix in the form that MLlib takes, which several tiers can be fitted on.
+    """A feature matrix that is filled, binned and stored once, for all blocks of all tiers.
 
-    ``label`` is the log price less ``mean_label``, and ``digest`` changes with any row.
+    A row has a hashed ``key``, two bytes per feature in ``bins``, its ``label`` less ``mean_label``, and a
+    ``role``: ``fit``, ``hidden`` or ``early_stop``. ``digest`` changes with any row.
     """
 
     rows: DataFrame
-    features: tuple[str, ...]
+    binning: Binning
     mean_label: float
+    n_fit: int
     n_early_stop: int
     digest: int
 
     @classmethod
-    def assemble(cls, matrix: DataFrame, features: Sequence[str], n_rows: int) -> TrainingRows:
-        """Prepare about ``n_rows`` rows with ``row_id``, ``log_price``, ``is_early_stop`` and the features.
-
-        MLlib samples by position within partitions. Placing and ordering the rows by ``row_id``
-        makes a fit depend on nothing but the rows and the seed, and the checkpoint keeps them so
-        through MLlib's several passes and the loss of any executor.
-        """
-        # Each task of each tree level sends a full histogram, so tasks grow more slowly than rows.
-        tasks = math.ceil(max(1, math.sqrt(n_rows) / 64, n_rows / _MAX_ROWS_PER_TASK))
-        label, is_early_stop = _single_precision(F.col("log_price")), F.col("is_early_stop")
-        rows = checkpoint(
-            matrix.where(F.isnotnull("log_price"))
-            .withColumns({"values": feature_values(features), "label": label})
-            .repartition(tasks, "row_id")
-            .sortWithinPartitions("row_id")
-            .select(
-                is_early_stop,
-                "label",
-                F.xxhash64("row_id", is_early_stop, "label", "values").alias("digest"),
-                array_to_vector("values").alias("features"),
-            )
+    def assemble(
+        cls,
+        matrix: DataFrame,
+        features: Sequence[str],
+        label: str = "log_price",
+        finely_binned: Collection[str] = PRICE_FEATURES,
+    ) -> TrainingRows:
+        """Prepare rows with ``row_id``, ``is_early_stop``, the features and a ``label`` that is not null."""
+        numbers = [f"if(abs(double({name})) < {_LARGEST_FEATURE}, float({name}), NULL) AS {name}" for name in features]
+        labelled = matrix.where(F.isnotnull(label))
+        stored = materialize(labelled.selectExpr("xxhash64(row_id) AS key", "is_early_stop", f"{label} label", *numbers))
+        summary = stored.selectExpr(
+            "count_if(NOT is_early_stop)", "count_if(is_early_stop)", "round(avg(label), 6)", "bit_xor(xxhash64(*))"
+        )
+        n_bins = {name: FINE_BINS if name in finely_binned else COARSE_BINS for name in features}
+        (n_fit, n_early_stop, mean_label, digest), binning = run_together(
+            matrix.sparkSession, summary.first, lambda: Binning.fit(stored, n_bins)
         )
-        n_fit, n_early_stop, mean_label, digest = rows.agg(
-            F.count_if(~is_early_stop), F.count_if(is_early_stop), F.round(F.avg("label"), 6), F.bit_xor("digest")
-        ).first()
         if not n_fit:
             raise ValueError("there is no row with a usable price to fit on")
-        centred = rows.drop("digest").withColumn("label", _single_precision(F.col("label") - mean_label))
-        return cls(centred, tuple(features), mean_label, n_early_stop, digest)
+
+        filled = with_hidden_copies(stored, features).selectExpr(
+            "key",
+            "CASE WHEN is_early_stop THEN 'early_stop' WHEN is_hidden THEN 'hidden' ELSE 'fit' END AS role",
+            f"label - {mean_label!r}D AS label",
+            *(f"{value} AS {name}" for name, value in filled_features(binning.medians).items()),
+        )
+        return cls(materialize(binning.apply(filled)), binning, mean_label, n_fit, n_early_stop, digest)
+
+    def laid_out(self, settings: TierSettings) -> DataFrame:
+        """The rows of one tier with its primer, and their ``weight``.
+
+        MLlib samples by position within partitions. Placing and ordering the rows by ``key`` makes a fit
+        depend on nothing but the rows and the settings.
+        """
+        real = self.rows if settings.learns_unseen else self.rows.where("role <> 'hidden'")
+        primed = primer.primer_rows(real.sparkSession, self.binning, self.n_fit, settings)
+        rows = real.withColumn("weight", F.lit(1.0)).unionByName(primed.withColumn("role", F.lit("primer")))
+        # Each task of each tree level sends a full histogram, so tasks grow more slowly than rows.
+        tasks = math.ceil(max(math.sqrt(self.n_fit) / 128, self.n_fit / _MAX_ROWS_PER_TASK))
+        return rows.repartition(tasks, "key").sortWithinPartitions("key", "role").drop("key")
+
+
+@dataclass(frozen=True)
+class Block:
+    """One saved MLlib fit, which splits on bin numbers.
+
+    Its first tree only adds ``shift``. The others are the ``n_trees`` rounds that follow ``n_before``, and
+    ``errors`` is the early-stopping error after each.
+    """
+
+    folder: str
+    n_before: int
+    n_trees: int
+    shift: float
+    errors: Sequence[float]
 
 
-def boost(
-    training: TrainingRows, settings: TierSettings, progress_dir: str | None = None
-) -> tuple[GBTRegressionModel, tuple[float, ...]]:
-    """The trees up to the best round, and the early-stopping error after every round that was fitted.
+def boost(training: TrainingRows, settings: TierSettings, progress_dir: str) -> list[Block]:
+    """Fit blocks until the patience or the budget runs out; without early-stopping rows, the whole budget.
 
-    Without early-stopping rows the whole budget is kept. ``progress_dir`` receives every block but
-    the last with its errors, and only a fit of the same rows with the same settings picks them up.
+    ``progress_dir`` receives the blocks, and only a fit of the same rows with the same settings picks them up.
     """
     spark = training.rows.sparkSession
-    identity = hashlib.sha256(repr((training.digest, training.features, settings)).encode()).hexdigest()[:16]
-    rows, blocks, curve, n_done = training.rows, [], [], 0
+    identity = hashlib.sha256(repr((training.digest, training.binning, settings)).encode()).hexdigest()[:16]
+    rows, stored, blocks, n_done = training.laid_out(settings), None, [], 0
     with scratch_scope(spark):
-        while n_due := rounds_due(curve, n_done, settings):
-            if blocks:
-                rows = checkpoint(_residuals(rows, blocks[-1]), replacing=rows if len(blocks) > 1 else None)
-            root = progress_dir and f"{progress_dir}/{identity}/from_round={n_done + 1:06d}"
-            if saved := root and find_version(spark, root):
-                block, errors = GBTRegressionModel.load(f"{saved.folder}/trees"), saved.notes["errors"]
+        while n_due := rounds_due(error_curve(blocks), n_done, settings):
+            root = f"{progress_dir}/{identity}/from_round={n_done + 1:06d}"
+            if saved := find_version(spark, root):
+                trees = GBTRegressionModel.load(f"{saved.folder}/trees")
             else:
-                block = _fit_block(rows.where(~F.col("is_early_stop")), settings, n_done, n_due)
-                held_back = rows.where("is_early_stop")
-                errors = block.evaluateEachIteration(held_back, "absolute") if training.n_early_stop else []
-            blocks, curve, n_done = [*blocks, block], [*curve, *errors], n_done + n_due
-            _log.info("%d rounds fitted, lowest early-stopping error %s", n_done, min(curve, default=None))
-            if root and not saved and rounds_due(curve, n_done, settings):
-                with new_version(spark, root) as draft:
-                    block.write().save(f"{draft.folder}/trees")
-                    draft.notes["errors"] = list(errors)
-    return _joined(blocks, n_trees=best_round(curve) if curve else n_done), tuple(curve)
+                # Every task of the block's hundreds of passes carries the lineage of its rows, so that is cut.
+                rows = stored = checkpoint(rows, replacing=stored)
+                trees = _fit_block(rows, training.binning, settings, n_done, n_due)
+                with new_version(spark, root) as saved:
+                    saved.notes = _save_and_measure(trees, f"{saved.folder}/trees", rows, training, settings)
+            blocks.append(Block(f"{saved.folder}/trees", n_done, n_due, **saved.notes))
+            rows, n_done = _residuals(rows, trees), n_done + n_due
+            _log.info("%d rounds fitted, lowest early-stopping error %s", n_done, min(error_curve(blocks), default=None))
+    return blocks
+
+
+def error_curve(blocks: Sequence[Block]) -> tuple[float, ...]:
+    """The early-stopping error after every round that was fitted."""
+    return tuple(error for block in blocks for error in block.errors)
 
 
 def best_round(curve: Sequence[float]) -> int:
@@ -113,70 +145,53 @@ def best_round(curve: Sequence[float]) -> int:
     return curve.index(min(curve)) + 1
 
 
-def feature_values(features: Sequence[str]) -> Column:
-    """The features as an array. Single precision hides the last-digit noise of distributed sums."""
-    values = ", ".join(f"coalesce(float({name}), {_MISSING}F)" for name in features)
-    return F.expr(f"array({values})")
-
-
 def rounds_due(curve: Sequence[float], n_done: int, settings: TierSettings) -> int:
     """The size of the next block: as many rounds as are certain to be needed, or 0 if the fit is over."""
     best = best_round(curve) if curve else n_done + 1
     return min(settings.block_trees, settings.tree_budget - n_done, best + settings.patience - n_done)
 
 
-def _fit_block(rows: DataFrame, settings: TierSettings, n_done: int, n_trees: int) -> GBTRegressionModel:
-    shape = {
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "subsamplingRate": settings.row_fraction,
-        "featureSubsetStrategy": str(float(settings.feature_fraction)),
-    }
-    if not n_done:
-        # MLlib takes its first tree whole, and fits the others to twice the residual.
-        boosted = GBTRegressor(maxIter=n_trees, stepSize=settings.learning_rate / 2, seed=settings.seed, **shape)
-        return boosted.setMaxBins(settings.max_bins).fit(rows)
-
-    per_step, steps = max(1, min(settings.trees_per_step, int(_MAX_STEP_SHARE / settings.learning_rate))), []
-    for first in range(0, n_trees, per_step):
-        seed = settings.seed + n_done + first
-        bins = round(settings.step_bins * random.Random(seed).uniform(0.75, 1.25))
-        step = RandomForestRegressor(
-            numTrees=min(per_step, n_trees - first), maxBins=bins, bootstrap=False, seed=seed, **shape
-        )
-        steps.append(step.fit(_residuals(rows, _joined(steps, settings.learning_rate)) if steps else rows))
-    return _joined(steps, settings.learning_rate)
+def _fit_block(
+    rows: DataFrame, binning: Binning, settings: TierSettings, n_done: int, n_trees: int
+) -> GBTRegressionModel:
+    boosted = GBTRegressor(
+        weightCol="weight",
+        maxIter=1 + n_trees,
+        # MLlib fits its trees to twice the residual.
+        stepSize=settings.learning_rate / 2,
+        maxDepth=settings.max_depth,
+        maxBins=primer.bins_needed(binning, settings),
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=str(float(settings.feature_fraction)),
+        # MLlib adds the number of the tree, so a round draws the same rows and features in whichever block.
+        seed=settings.seed + n_done,
+        checkpointInterval=5,
+    )
+    return boosted.fit(_with_vectors(rows.where("role <> 'early_stop'")))
 
 
-def _residuals(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
-    residual = _single_precision(F.col("label") - F.col("prediction"))
-    return trees.transform(rows).withColumn("label", residual).drop("prediction")
+def _save_and_measure(
+    trees: GBTRegressionModel, folder: str, rows: DataFrame, training: TrainingRows, settings: TierSettings
+) -> dict:
+    def errors() -> list[float]:
+        held_back = _with_vectors(rows.where("role = 'early_stop'"))
+        return list(trees.evaluateEachIteration(held_back, settings.stopping_loss))[1:] if training.n_early_stop else []
 
+    _, shift, curve = run_together(
+        rows.sparkSession,
+        lambda: trees.write().save(folder),
+        lambda: primer.primer_shift(trees, training.binning),
+        errors,
+    )
+    return {"shift": shift, "errors": curve}
 
-def _single_precision(value: Column) -> Column:
-    return value.cast("float").cast("double")
 
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("bins").cast("array<double>")))
 
-def _joined(
-    parts: Sequence[GBTRegressionModel | RandomForestRegressionModel],
-    weight: float | None = None,
-    n_trees: int | None = None,
-) -> GBTRegressionModel:
-    """One ensemble of the first ``n_trees`` of ``parts``, with their own weights or the given one.
 
-    Only MLlib's JVM API has a constructor for that.
-    """
-    gateway = SparkSession.active().sparkContext._gateway
-    jvm, n_trees = gateway.jvm, n_trees or sum(part.getNumTrees for part in parts)
-    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n_trees)
-    weights, n_filled = gateway.new_array(jvm.double, n_trees), 0
-    for source in (part._java_obj for part in parts):
-        count = min(source.getNumTrees(), n_trees - n_filled)
-        jvm.System.arraycopy(source.trees(), 0, trees, n_filled, count)
-        jvm.System.arraycopy(source.treeWeights(), 0, weights, n_filled, count)
-        n_filled += count
-    if weight is not None:
-        jvm.java.util.Arrays.fill(weights, float(weight))
-    return GBTRegressionModel(
-        jvm.org.apache.spark.ml.regression.GBTRegressionModel(parts[0].uid, trees, weights, parts[0].numFeatures)
-    )
+def _residuals(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
+    """``rows`` with what ``trees`` leave of their labels. The primer keeps its own, to serve again."""
+    label = F.expr("if(role = 'primer', label, label - prediction)")
+    return trees.transform(_with_vectors(rows)).withColumn("label", label).select(rows.columns)

@@ -16,9 +16,9 @@ PRESET_SETTING = "spark.pricemend.preset"
 class TierSettings:
     """Boosting settings of one tier. A tree has at most ``2 ** max_depth`` leaves.
 
-    Progress is saved every ``block_trees``. The first block learns the price level, and cuts each feature
-    into ``max_bins``. After it, up to ``trees_per_step`` trees are grown on the same residuals and share
-    their passes over the rows. They use about ``step_bins``, with other edges from step to step.
+    A tier that ``learns_unseen`` is also fitted on copies of some rows with their history hidden. The fit
+    ends ``patience`` rounds after the lowest ``stopping_loss``, which is ``absolute`` or ``squared``.
+    Progress is saved after at most ``block_trees`` rounds.
     """
 
     tree_budget: int
@@ -26,36 +26,38 @@ class TierSettings:
     learning_rate: float
     min_leaf_rows: int
     patience: int
-    max_bins: int = 255
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
     seed: int = SEED
+    learns_unseen: bool = False
+    stopping_loss: str = "absolute"
     block_trees: int = 100
-    trees_per_step: int = 20
-    step_bins: int = 32
 
 
 # The settings of each tier, by tier name.
 Preset = Mapping[str, TierSettings]
 
-# Production sizes: a marketplace-wide tier, and a larger, slower-learning one for product detail.
+# Production sizes: a marketplace-wide tier to fall back on, and a larger, slower-learning one for product detail.
 FULL: Preset = {
     "global": TierSettings(
-        tree_budget=2000, max_depth=7, learning_rate=0.05, min_leaf_rows=20, patience=100
+        tree_budget=2000, max_depth=7, learning_rate=0.05, min_leaf_rows=20, patience=100, learns_unseen=True
     ),
     "product": TierSettings(
         tree_budget=3000, max_depth=8, learning_rate=0.03, min_leaf_rows=10, patience=150
     ),
 }
 
-# Longer steps and smaller trees. By their last round, one more lowers the error by under 1%.
+# The same trees with longer steps, so that the error has stopped falling within the budget.
 STANDARD: Preset = {
-    "global": replace(FULL["global"], tree_budget=30, max_depth=6, learning_rate=0.3, max_bins=128),
-    "product": replace(FULL["product"], tree_budget=30, max_depth=7, learning_rate=0.2, max_bins=128),
+    "global": replace(FULL["global"], tree_budget=40, learning_rate=0.35),
+    "product": replace(FULL["product"], tree_budget=40, learning_rate=0.25),
 }
 
 # A first look, and a trial of a new installation.
-QUICK: Preset = {name: replace(settings, tree_budget=10) for name, settings in STANDARD.items()}
+QUICK: Preset = {
+    name: replace(settings, tree_budget=10, max_depth=settings.max_depth - 2, learning_rate=0.5)
+    for name, settings in FULL.items()
+}
 
 PRESETS = {"full": FULL, "standard": STANDARD, "quick": QUICK}
 

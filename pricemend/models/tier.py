@@ -2,78 +2,87 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.models.boosting import TrainingRows, boost, feature_values
+from pricemend.models.boosting import TrainingRows, best_round, boost, error_curve
+from pricemend.models.cold_start import filled_features
+from pricemend.models.ensemble import write_ensemble
 from pricemend.models.settings import TierSettings
 from pricemend.schema import require_columns
-from pricemend.sources.published import current_version, new_version
+from pricemend.sources.published import Version, current_version, new_version
 
 # Raised whenever the same saved trees would come to mean another score.
-FORMAT = 2
+FORMAT = 3
 
 
 @dataclass(frozen=True)
 class Tier:
-    """Fitted trees with all that is needed to apply them; a score is ``mean_label`` plus the trees.
+    """Saved trees with all that is needed to apply them; a score is ``mean_label`` plus the trees.
 
-    ``curve`` is the early-stopping error after each round, and ``trees_folder`` is where the trees
-    are stored once the tier has been saved.
+    ``medians`` has the features in order, each with its training median, and ``curve`` is the
+    early-stopping error after each round that was fitted.
     """
 
     trees: GBTRegressionModel
-    features: tuple[str, ...]
+    trees_folder: str
+    medians: Mapping[str, float]
     mean_label: float
     settings: TierSettings
     curve: tuple[float, ...]
-    trees_folder: str | None = None
 
     @classmethod
-    def fit(cls, rows: TrainingRows, settings: TierSettings, progress_dir: str | None = None) -> Tier:
-        """Boost with squared loss and keep the round with the lowest early-stopping error."""
-        trees, curve = boost(rows, settings, progress_dir)
-        return cls(trees, rows.features, rows.mean_label, settings, curve)
+    def fit(cls, rows: TrainingRows, settings: TierSettings, root: str) -> Tier:
+        """Boost with squared loss, and publish the rounds up to the lowest early-stopping error at ``root``.
 
-    def score(self, rows: DataFrame, output: str, leaves: str = "") -> DataFrame:
-        """Add the estimate of ln(1 + price) as ``output``; it is finite even if all features are null.
-
-        ``leaves`` names an optional further column with the leaf that each tree sent the row to.
+        A fit that was stopped goes on from what it saved under ``root/progress``.
         """
-        require_columns(rows, self.features, "the fitted tier")
-        trees, vector = self.trees, array_to_vector(feature_values(self.features))
-        names = {trees.featuresCol: "_features", trees.predictionCol: output, trees.leafCol: leaves}
-        scored = trees.transform(rows.withColumn("_features", vector), names)
-        return scored.withColumn(output, self.mean_label + F.col(output)).drop("_features")
-
-    def save(self, spark: SparkSession, root: str) -> Tier:
-        """Publish the trees with their constant, the ordered feature list, the settings and the curve."""
+        spark = rows.rows.sparkSession
+        blocks = boost(rows, settings, f"{root}/progress")
+        curve = error_curve(blocks)
+        n_kept = best_round(curve) if curve else settings.tree_budget
         with new_version(spark, root) as draft:
-            self.trees.write().save(f"{draft.folder}/trees")
+            write_ensemble(spark, blocks, n_kept, rows.binning, f"{draft.folder}/trees")
             draft.notes = {
                 "format": FORMAT,
-                "features": self.features,
-                "mean_label": self.mean_label,
-                "settings": asdict(self.settings),
-                "curve": self.curve,
+                "features": list(rows.binning.medians),
+                "medians": list(rows.binning.medians.values()),
+                "mean_label": rows.mean_label,
+                "settings": asdict(settings),
+                "curve": curve,
             }
-        return replace(self, trees_folder=f"{draft.folder}/trees")
+        return cls._saved_as(draft)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> Tier:
-        """The tier last saved at ``root``."""
-        saved = current_version(spark, root)
-        if saved.notes.get("format") != FORMAT:
-            raise ValueError(f"the tier at {root} was saved in another format; fit it again")
-        return cls(
-            GBTRegressionModel.load(f"{saved.folder}/trees"),
-            tuple(saved.notes["features"]),
-            saved.notes["mean_label"],
-            TierSettings(**saved.notes["settings"]),
-            tuple(saved.notes["curve"]),
-            f"{saved.folder}/trees",
-        )
+        """The tier last published at ``root``."""
+        return cls._saved_as(current_version(spark, root))
+
+    @classmethod
+    def _saved_as(cls, saved: Version) -> Tier:
+        notes, folder = saved.notes, f"{saved.folder}/trees"
+        if notes.get("format") != FORMAT:
+            raise ValueError(f"the tier at {saved.folder} was saved in another format; fit it again")
+        medians, settings = dict(zip(notes["features"], notes["medians"])), TierSettings(**notes["settings"])
+        return cls(GBTRegressionModel.load(folder), folder, medians, notes["mean_label"], settings, tuple(notes["curve"]))
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The inputs, in the order in which the trees number them."""
+        return tuple(self.medians)
+
+    def score(self, rows: DataFrame, output: str, leaves: str = "") -> DataFrame:
+        """Add the estimate of ln(1 + price) as ``output``. Null features are filled as ``cold_start`` describes.
+
+        ``leaves`` names an optional further column with the leaf that each tree sent the row to.
+        """
+        require_columns(rows, self.features, "the fitted tier")
+        trees, values = self.trees, ", ".join(filled_features(self.medians).values())
+        names = {trees.featuresCol: "_features", trees.predictionCol: output, trees.leafCol: leaves}
+        scored = trees.transform(rows.withColumn("_features", array_to_vector(F.expr(f"array({values})"))), names)
+        return scored.withColumn(output, self.mean_label + F.col(output)).drop("_features")

@@ -22,9 +22,9 @@ from pricemend.operators.skew import lookup, per_distinct
 from pricemend.schema import ATTRIBUTES, present
 
 # The model inputs in their fixed order: 35 that describe a listing, then 22 from its price history.
-BASE_FEATURES = tuple(
+TIME_FEATURES = ("day_of_week", "day_of_month", "month", "is_weekend", "hour", "days_since_start")
+BASE_FEATURES = TIME_FEATURES + tuple(
     """
-    day_of_week day_of_month month is_weekend hour days_since_start
     shop_rating shop_response_rate shop_follower_count log_shop_follower_count shop_engagement_score
     review_rating total_rating_count log_total_rating_count cmt_count log_cmt_count
     item_price_min item_price_max item_price_range item_price_range_ratio

@@ -80,17 +80,13 @@ def train(
 ) -> dict[str, Tier]:
     """Fit the named tiers side by side on the available ``features``, saving each under ``model_dir``.
 
-    A fit that was stopped goes on from what it saved under ``model_dir/progress``.
+    A fit that was stopped goes on from the progress that it saved beside its tier.
     """
     matrix = setup.training_matrix()
     spark = matrix.sparkSession
     with scratch_scope(spark):
-        rows = TrainingRows.assemble(matrix, present(matrix, features), setup.holdout.n_training)
-
-        def fit_and_save(name: str) -> Tier:
-            return Tier.fit(rows, preset[name], f"{model_dir}/progress/{name}").save(spark, f"{model_dir}/{name}")
-
-        return run_for_each(spark, names, fit_and_save)
+        rows = TrainingRows.assemble(matrix, present(matrix, features))
+        return run_for_each(spark, names, lambda name: Tier.fit(rows, preset[name], f"{model_dir}/{name}"))
 
 
 def has_tiers(spark: SparkSession, model_dir: str) -> bool:

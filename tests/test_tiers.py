@@ -4,16 +4,18 @@ import math
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricemend.models import boosting, inspection
+from pricemend.models.binning import Binning
 from pricemend.models.boosting import TrainingRows, best_round
 from pricemend.models.settings import TierSettings
 from pricemend.models.tier import Tier
 from pricemend.schema import MissingColumnsError
-from pricemend.sources.workspace import scratch_scope, shared_folder
-from tests.helpers import assert_same_rows, values
+from pricemend.sources.workspace import shared_folder
+from tests.helpers import assert_same_rows, crash, values
 
 N_ROWS = 600
 FEATURES = ["model_price_median", "has_promotion", "hour", "month", "shop_rating"]
@@ -39,9 +41,17 @@ def matrix(spark):
 
 
 @pytest.fixture(scope="module")
-def tier(spark, matrix, tmp_path_factory):
-    fitted = Tier.fit(TrainingRows.assemble(matrix, FEATURES, N_ROWS), SETTINGS)
-    return fitted.save(spark, str(tmp_path_factory.mktemp("tier")))
+def rows(matrix):
+    return TrainingRows.assemble(matrix, FEATURES)
+
+
+@pytest.fixture(scope="module")
+def tier(rows, tmp_path_factory):
+    return Tier.fit(rows, SETTINGS, str(tmp_path_factory.mktemp("tier")))
+
+
+def early_stop_error(tier, matrix):
+    return tier.score(matrix.where("is_early_stop"), "score").selectExpr("avg(abs(score - log_price))").first()[0]
 
 
 @pytest.mark.parametrize(
@@ -58,64 +68,70 @@ def test_a_tier_learns_the_rule_nulls_included(tier, matrix):
     assert max(values(held_out, F.abs(F.col("score") - F.col("log_price")))) < 0.05
 
 
-def test_a_fit_ignores_the_order_and_partitioning_of_its_rows(tier, matrix):
-    again = Tier.fit(TrainingRows.assemble(matrix.repartition(5), FEATURES, N_ROWS), SETTINGS)
+def test_a_fit_ignores_the_order_and_partitioning_of_its_rows(tier, matrix, tmp_path):
+    again = Tier.fit(TrainingRows.assemble(matrix.repartition(5), FEATURES), SETTINGS, str(tmp_path))
     assert again.curve == pytest.approx(tier.curve, rel=1e-12)
     assert values(again.score(matrix, "score"), "score") == values(tier.score(matrix, "score"), "score")
 
 
-def test_an_overfitting_tier_stops_and_is_saved_at_its_best_round(spark, matrix, tmp_path):
-    eager = replace(SETTINGS, tree_budget=500, max_depth=4, min_leaf_rows=1, patience=2)
-    fitted = Tier.fit(TrainingRows.assemble(matrix, FEATURES, N_ROWS), eager).save(spark, str(tmp_path))
+def test_an_overfitting_tier_stops_on_its_patience_in_a_later_block(spark, rows, matrix, tmp_path):
+    eager = replace(SETTINGS, tree_budget=500, learning_rate=0.9, min_leaf_rows=1, patience=4, block_trees=4)
+    fitted = Tier.fit(rows, eager, str(tmp_path))
     loaded = Tier.load(spark, str(tmp_path))
     assert (loaded.features, loaded.settings, loaded.curve) == (tuple(FEATURES), eager, fitted.curve)
-    assert loaded.trees.getNumTrees == best_round(loaded.curve) == len(loaded.curve) - 2
+    assert eager.block_trees < loaded.trees.getNumTrees == best_round(loaded.curve) == len(loaded.curve) - 4
     assert values(loaded.score(matrix, "s"), "s") == values(fitted.score(matrix, "s"), "s")
-    held_out = loaded.score(matrix.where("is_early_stop"), "score")
-    error = held_out.agg(F.avg(F.abs(F.col("score") - F.col("log_price")))).first()[0]
-    assert error == pytest.approx(min(loaded.curve), abs=1e-6)
+    assert early_stop_error(loaded, matrix) == pytest.approx(min(loaded.curve), abs=1e-9)
 
 
-def test_a_stopped_fit_goes_on_from_its_last_block_to_the_same_tier(spark, matrix, tmp_path, monkeypatch):
+def test_every_round_of_every_block_takes_the_learning_rate_of_what_is_left(spark, tmp_path):
+    two_prices = spark.range(400).selectExpr("id AS row_id", "id < 80 AS is_early_stop", "id % 2 AS x", "2D * x AS y")
+    settings = replace(SETTINGS, tree_budget=7, max_depth=2, learning_rate=0.1, block_trees=3)
+    fitted = Tier.fit(TrainingRows.assemble(two_prices, ["x"], "y"), settings, str(tmp_path))
+    assert fitted.curve == pytest.approx([0.9**n for n in range(1, 8)], rel=1e-6)
+
+
+def test_a_stopped_fit_goes_on_from_its_last_block_to_the_same_tier(rows, matrix, tmp_path, monkeypatch):
     slow = replace(SETTINGS, max_depth=2, learning_rate=0.2, block_trees=4)
-    rows, fit_block, started = TrainingRows.assemble(matrix, FEATURES, N_ROWS), boosting._fit_block, []
-    whole = Tier.fit(rows, slow)
+    fit_block, started = boosting._fit_block, []
+    whole = Tier.fit(rows, slow, f"{tmp_path}/whole")
     assert len(whole.curve) == 12 and whole.curve[11] < whole.curve[7] < whole.curve[3]
 
-    def stop_once(rows, settings, n_done, n_trees):
+    def stop_once(rows, binning, settings, n_done, n_trees):
         started.append(n_done)
-        if started == [0, 4, 8]:
-            raise ConnectionError("a failure made up for the test")
-        return fit_block(rows, settings, n_done, n_trees)
+        return (crash if started == [0, 4, 8] else fit_block)(rows, binning, settings, n_done, n_trees)
 
     monkeypatch.setattr(boosting, "_fit_block", stop_once)
     with pytest.raises(ConnectionError):
-        Tier.fit(rows, slow, str(tmp_path))
-    resumed = Tier.fit(rows, slow, str(tmp_path))
+        Tier.fit(rows, slow, f"{tmp_path}/stopped")
+    resumed = Tier.fit(rows, slow, f"{tmp_path}/stopped")
     assert started == [0, 4, 8, 8] and resumed.curve == pytest.approx(whole.curve, rel=1e-12)
     assert values(resumed.score(matrix, "s"), "s") == values(whole.score(matrix, "s"), "s")
-    held_out = resumed.score(matrix.where("is_early_stop"), "score")
-    assert held_out.selectExpr("avg(abs(score - log_price))").first()[0] == pytest.approx(min(whole.curve), abs=1e-5)
-
+    assert early_stop_error(resumed, matrix) == pytest.approx(min(whole.curve), abs=1e-9)
 
-def test_a_fit_leaves_no_checkpoint_behind(spark, matrix):
-    def checkpoints():
-        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
 
-    before = checkpoints()
-    with scratch_scope(spark):
-        rows = TrainingRows.assemble(matrix, FEATURES, N_ROWS)
-        Tier.fit(rows, replace(SETTINGS, tree_budget=3, block_trees=1))
-        assert len(checkpoints() - before) == 1
-    assert checkpoints() == before
+def test_a_fit_leaves_no_checkpoint_behind(spark, rows, tmp_path):
+    before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    Tier.fit(rows, replace(SETTINGS, tree_budget=7, max_depth=1, block_trees=6), str(tmp_path))
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) == before
 
 
-def test_without_early_stopping_rows_the_whole_budget_is_kept(matrix):
-    rows = TrainingRows.assemble(matrix.withColumn("is_early_stop", F.lit(False)), FEATURES, N_ROWS)
-    fitted = Tier.fit(rows, replace(SETTINGS, tree_budget=3))
+def test_without_early_stopping_rows_the_whole_budget_is_kept(matrix, tmp_path):
+    rows = TrainingRows.assemble(matrix.withColumn("is_early_stop", F.lit(False)), FEATURES)
+    fitted = Tier.fit(rows, replace(SETTINGS, tree_budget=3), str(tmp_path))
     assert (fitted.trees.getNumTrees, fitted.curve) == (3, ())
 
 
+def test_bins_keep_rare_values_and_zero_apart_and_their_ceilings_agree_with_them(spark):
+    numbers = spark.range(1001).selectExpr("id", "float(id > 0) AS flag", "float(id) AS size", "float(NULL) AS nothing")
+    binning = Binning.fit(numbers, {"flag": 16, "size": 4, "nothing": 4})
+    assert binning.medians == {"flag": 1, "size": 500, "nothing": 0}
+    assert binning.edges["size"] == pytest.approx([0, 250, 500, 750], abs=1)
+    on_edges = numbers.fillna(0).withColumn("size", F.col("size") + 0.5)
+    flags, sizes, _ = np.array(values(binning.apply(on_edges), "bins")).T
+    assert flags[0] < flags[1] and list(sizes) == list(np.searchsorted(binning.ceilings()[1], np.arange(1001) + 0.5))
+
+
 def test_rows_without_any_known_feature_get_a_finite_score(tier, matrix):
     blank = matrix.limit(1).withColumns({name: F.lit(None).cast("double") for name in FEATURES})
     assert math.isfinite(tier.score(blank, "score").first().score)
@@ -128,19 +144,19 @@ def test_input_that_lacks_a_feature_is_refused(tier, matrix):
 
 def test_fitting_without_a_label_is_refused(matrix):
     with pytest.raises(ValueError, match="no row with a usable price"):
-        TrainingRows.assemble(matrix.withColumn("log_price", F.lit(None).cast("double")), FEATURES, N_ROWS)
+        TrainingRows.assemble(matrix.withColumn("log_price", F.lit(None).cast("double")), FEATURES)
 
 
 def test_importance_counts_every_split(spark, tier):
     ranked = inspection.feature_importance(spark, {"global": tier})
     splits = dict(values(ranked, "feature", "importance"))
-    assert splits == {
-        name: tier.trees.toDebugString.count(f"If (feature {slot} ") for slot, name in enumerate(FEATURES)
-    }
+    conditions = [line for line in tier.trees.toDebugString.splitlines() if "-Infinity" not in line]
+    assert splits == {name: "".join(conditions).count(f"If (feature {slot} ") for slot, name in enumerate(FEATURES)}
     assert splits["month"] == 0 < splits["has_promotion"]
 
 
-def test_terms_add_up_to_the_score_and_credit_the_right_feature(tier, matrix):
+def test_terms_add_up_to_the_score_and_credit_the_right_feature(tier, matrix, monkeypatch):
+    monkeypatch.setattr(inspection, "_MAX_BROADCAST_CREDITS", 5 * 16 * len(FEATURES))
     baseline, effects = inspection.feature_effects(tier, matrix)
     totals = effects.select("row_id", F.aggregate("effects", F.lit(baseline), lambda a, b: a + b).alias("score"))
     assert_same_rows(totals, tier.score(matrix, "score").select("row_id", "score"))
