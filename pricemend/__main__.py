@@ -19,6 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--outage", help="CSV file or folder with the outage's anchors and gaps")
     parser.add_argument("--models", required=True, help="folder in which the tiers are kept")
     parser.add_argument("--output", required=True, help="folder for reports and completed files")
+    parser.add_argument("--deliver", help="folder that also gets the predictions as three plain CSV files")
     parser.add_argument("--mode", choices=exports.MODES, default="all")
     parser.add_argument("--preset", choices=PRESETS, default="full", help="size of the tiers")
     args = parser.parse_args(argv)
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     with scratch_scope(spark):
         folders = (args.history, args.outage, args.models, args.output)
-        exports.run(spark, *folders, args.mode, PRESETS[args.preset])
+        exports.run(spark, *folders, args.mode, PRESETS[args.preset], args.deliver)
     for report in exports.main_reports(spark, args.output, args.mode):
         report.show(truncate=False)
 

@@ -16,7 +16,7 @@ from pricemend.functions.prices import floor_at_zero, price_from_score, ratio_or
 from pricemend.functions.times import capture_date
 from pricemend.operators.quantiles import aggregate_with_medians
 from pricemend.operators.reshape import stack
-from pricemend.operators.skew import lookup
+from pricemend.operators.skew import lookup, restrict
 from pricemend.schema import ENTITY_KEYS, TIERS
 from pricemend.sources.workspace import hold, materialize
 
@@ -65,12 +65,19 @@ def has_enough_anchors(count: Column) -> Column:
 
 def fit_factors(anchors: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
     """The exact median ratio, ``factor``, of every group of anchors at all five levels."""
-    return _median_ratios(anchor_ratios(anchors), scope, {"factor": "ratio"})
+    return _median_ratios(by_level(anchor_ratios(anchors)), scope, {"factor": "ratio"})
 
 
-def _median_ratios(anchors: DataFrame, scope: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+def fit_factors_for(rows: DataFrame, anchors: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Those of ``fit_factors`` that ``rows`` can use, for anchors that are costly and far outnumber the rows."""
+    group = [*scope, "factor_level", "entity_id"]
+    ratios = restrict(by_level(anchor_ratios(anchors)).select(*group, "ratio"), by_level(rows), group)
+    return _median_ratios(materialize(ratios), scope, {"factor": "ratio"})
+
+
+def _median_ratios(levelled: DataFrame, scope: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
     keys = [*scope, "factor_level", "entity_id"]
-    groups = aggregate_with_medians(by_level(anchors), keys, medians, F.count("*").alias("n_anchors"))
+    groups = aggregate_with_medians(levelled, keys, medians, F.count("*").alias("n_anchors"))
     return groups.where(has_enough_anchors(F.col("n_anchors"))).select(*keys, "n_anchors", *medians)
 
 
@@ -104,7 +111,7 @@ def calibrate(rows: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
     return apply_factors(rows, materialize(fit_factors(anchors_of(rows), scope)), scope)
 
 
-def calibrate_side_by_side(scored: DataFrame) -> DataFrame:
+def calibrate_side_by_side(scored: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:
     """Add ``factor_level`` and each tier's calibrated ``<tier>_price`` to rows that all tiers have scored.
 
     The tiers then share their anchors, so one set of joins brings an array with the factors of all.
@@ -112,10 +119,10 @@ def calibrate_side_by_side(scored: DataFrame) -> DataFrame:
     rows = scored.withColumn("capture_date", capture_date())
     raw = {tier: price_from_score(F.col(f"{tier}_score")) for tier in TIERS}
     ratios = {f"{tier}_ratio": ratio_or_one(F.col("price"), price) for tier, price in raw.items()}
-    medians = _median_ratios(anchors_of(rows).withColumns(ratios), PER_DAY, {name: name for name in ratios})
+    medians = _median_ratios(by_level(anchors_of(rows).withColumns(ratios)), scope, {name: name for name in ratios})
     factors = materialize(medians.withColumn("factor", F.array(*ratios)).drop(*ratios))
     prices = {f"{tier}_price": floor_at_zero(raw[tier] * F.col("factor")[slot]) for slot, tier in enumerate(TIERS)}
-    return attach_factor(rows, factors, neutral=[1.0] * len(TIERS)).withColumns(prices).drop("factor")
+    return attach_factor(rows, factors, scope, [1.0] * len(TIERS)).withColumns(prices).drop("factor")
 
 
 def correct_bias(rows: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame:

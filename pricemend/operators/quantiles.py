@@ -94,7 +94,7 @@ def table_values_at(
 
     everything = _Span(0, 0, -math.inf, math.inf)
     wanted, spans = {}, {}
-    for name, buckets in _histograms(values, _coarse_bucket()).items():
+    for name, buckets in _histograms(values, coarse_bucket()).items():
         wanted[name] = positions(sum(size for _, _, size in buckets))
         spans[name] = list(everything.narrowed(buckets, wanted[name]))
 
@@ -178,7 +178,7 @@ def _search_groups(
         return placed.where(is_needed).select(*keys, "n_values", "start", "size", "low", "high")
 
     whole_group = {"n_values": F.sum(size).over(Window.partitionBy(*keys)), "start": F.lit(0)}
-    buckets = values.groupBy(*keys, _coarse_bucket()).agg(*_bucket_extent())
+    buckets = values.groupBy(*keys, coarse_bucket()).agg(*_bucket_extent())
     spans = hold(needed_spans(buckets.withColumns(whole_group)))
 
     finer = _finer_bucket(group_limit(values.sparkSession))
@@ -219,7 +219,8 @@ def _log_scale(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _coarse_bucket() -> Column:
+def coarse_bucket() -> Column:
+    """The bucket of ``value`` in a first pass; buckets are 0.4% wide and keep the order of the values."""
     return F.floor(_log_scale(F.col("value")) * _FIRST_PASS_BUCKETS_PER_LOG_UNIT)
 
 

@@ -20,6 +20,7 @@ from pricemend.operators.metrics import METRICS, by_correction, error_summary
 from pricemend.operators.reshape import stack, union_all
 from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, last_holdout, latest_holdouts
 from pricemend.plans.forecaster import LEAK_FREE_FEATURES, Forecaster, prepare_without_leaks
+from pricemend.plans.next_price import NextPriceModel
 from pricemend.plans.training import train
 from pricemend.schema import TIERS
 from pricemend.session import run_for_each, run_together
@@ -94,23 +95,26 @@ def feature_ablation(history: DataFrame, preset: Preset = FULL) -> DataFrame:
 def compare_methods(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     """Errors of every way to fill a gap, on the same held-out rows and with the same anchors.
 
-    The methods are ``last_price``, each tier, and ``fallback``, the cold-start rule.
+    The methods are ``last_price``, ``next_price``, each tier, and ``fallback``, the cold-start rule.
     """
     spark = history.sparkSession
     holdout = last_holdout(history)
     earlier = holdout.earlier_days(history)
-    forecaster, last_prices, is_anchor = run_together(
+    forecaster, last_prices, next_price, is_anchor = run_together(
         spark,
         lambda: Forecaster.fit(history, scratch_folder(spark), preset, holdout=holdout),
         lambda: LastPrices.fit(earlier),
+        lambda: NextPriceModel.fit(earlier, scratch_folder(spark)),
         lambda: holdout.draw_anchors(history),
     )
     scored = forecaster.score_for_calibration(holdout.validation_rows(history), is_anchor)
     chosen = fill.choose_prediction(fill.attach_history_depth(scored, earlier))
     carried = last_prices.predict(scored).selectExpr("row_id", "capture_date", "raw_price AS carried")
-    rows = chosen.withColumnRenamed("raw_price", "chosen").join(carried, "row_id")
+    moved = next_price.improve(last_prices, scored).selectExpr("row_id", "raw_price AS moved")
+    rows = chosen.withColumnRenamed("raw_price", "chosen").join(carried, "row_id").join(moved, "row_id")
     methods = {
         "last_price": "carried",
+        "next_price": "moved",
         **{tier: price_from_score(F.col(f"{tier}_score")) for tier in TIERS},
         "fallback": "chosen",
     }

@@ -40,12 +40,14 @@ def run(
     output_dir: str,
     mode: str = "all",
     preset: Preset = FULL,
+    deliver_to: str | None = None,
 ) -> DataFrame:
     """Train, predict or both. The two halves share their tiers through ``model_dir`` alone.
 
     Under ``output_dir``, training publishes ``validation`` and prediction publishes
     ``predictions`` and ``files``, the outage files under their own names with the prices filled in.
-    Rejected lines go to ``quarantine``. Returns the result of the last half that ran.
+    Rejected lines go to ``quarantine``, and ``deliver_to`` gets the predictions as three plain files.
+    Returns the result of the last half that ran.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
@@ -69,7 +71,7 @@ def run(
             lambda: FittedState.fit(history),
             lambda: load_tiers(spark, model_dir),
         )
-        result = reconstruct(accepted_captures(lines), state, tiers, f"{output_dir}/predictions")
+        result = reconstruct(accepted_captures(lines), state, tiers, f"{output_dir}/predictions", deliver_to)
         with new_version(spark, f"{output_dir}/files") as draft:
             deliver_edited_files(_completed_lines(lines, result), outage_exports, draft.folder)
     return result

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemend.models.settings import session_preset
+from pricemend.operators.fitted_state import FittedState
 from pricemend.operators.reshape import union_all
-from pricemend.plans import exports, ingest
+from pricemend.plans import exports, ingest, training
 from pricemend.queries.reconstruction import RECONSTRUCT_FROM_LAST_PRICE_SQL
 from pricemend.queries.sql_parts import DAY, KEY, each, log_of
+from pricemend.queries.training import model_folder
 from pricemend.schema import CAPTURE_COLUMNS, CAPTURE_KEY, CAPTURE_TYPES, EXPORT_NAMES
-from pricemend.session import run_for_each
+from pricemend.session import run_for_each, run_together
 from pricemend.sources import tables
 from pricemend.sources.archives import restore_exports, with_archive_key
+from pricemend.sources.capture_csv import accepted_captures, read_exports
 from pricemend.sources.workspace import new_folder
+from pricemend.streaming.outage_files import OutageFileService
+from pricemend.streaming.replay import replay_exports
 
 _ARCHIVES = {"history": tables.history_csv, "outage": tables.outage_csv}
 
@@ -127,6 +132,22 @@ CSV_REJECTED_LINES_SQL = " UNION ALL ".join(
 )
 
 
+def serve_outage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each arriving outage export with its three prediction files, which are returned as read back."""
+    history = accepted_captures(read_exports(spark, _restored(spark, data_dir, "history")["history"]))
+    models = model_folder(spark, data_dir, history="history_csv")
+
+    def saved_tiers() -> dict:
+        if not training.has_tiers(spark, models):
+            return training.train(training.prepare(history), models, session_preset(spark))
+        return training.load_tiers(spark, models)
+
+    folders = (new_folder(spark, f"outage-{name}") for name in ("service", "inbox", "outbox"))
+    job = OutageFileService(spark, *folders, *run_together(spark, lambda: FittedState.fit(history), saved_tiers))
+    archive = tables.outage_csv(spark, data_dir)
+    return with_archive_key(replay_exports(job, archive, count=2), archive)
+
+
 def complete_outage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outage files handed back in their own layout and order, with only the price changed."""
     folders = _restored(spark, data_dir, "history", "outage")
@@ -158,7 +179,7 @@ FROM placed LEFT JOIN ({RECONSTRUCT_FROM_LAST_PRICE_SQL}) done
 def train_and_reconstruct_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw exports to saved tiers and completed CSV output, which is returned as read back."""
     folders = _restored(spark, data_dir, "history", "outage")
-    models, output = new_folder(spark, "models"), new_folder(spark, "output")
+    models, output = model_folder(spark, data_dir, history="history_csv"), new_folder(spark, "output")
     completed = exports.run(spark, folders["history"], folders["outage"], models, output, preset=session_preset(spark))
     origins = completed.select("row_id.file_name", "row_id.line_no", "was_filled")
     written = exports.read_completed(spark, output).join(origins, ["file_name", "line_no"])

@@ -16,18 +16,22 @@ from pricemend.functions.prices import price_from_score
 from pricemend.models import inspection
 from pricemend.models.settings import FULL, Preset, session_preset
 from pricemend.models.tier import Tier
+from pricemend.operators.fitted_state import FittedState
 from pricemend.operators.sampling import last_holdout
-from pricemend.plans import backtests, training
+from pricemend.plans import backtests, new_goods, next_price, training
 from pricemend.plans.forecaster import Forecaster
 from pricemend.plans.promotion import ServingModel
+from pricemend.session import run_together
 from pricemend.sources import tables
 from pricemend.sources.published import find_version
 from pricemend.sources.workspace import new_folder, shared_folder
 
 
-def model_folder(spark: SparkSession, data_dir: str, preset: Preset | None = None) -> str:
-    """Where the tiers of this very history are kept; other data or settings get another folder."""
-    identity = (tables.history_files(spark, data_dir), preset or session_preset(spark), __version__)
+def model_folder(
+    spark: SparkSession, data_dir: str, preset: Preset | None = None, history: str = "price_history"
+) -> str:
+    """Where the tiers of this very ``history`` table are kept; other data or settings get another folder."""
+    identity = (tables.table_files(spark, data_dir, history), preset or session_preset(spark), __version__)
     name = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/pricemend/models/{name}"
 
@@ -40,6 +44,12 @@ def saved_tiers(spark: SparkSession, data_dir: str) -> dict[str, Tier]:
     return training.load_tiers(spark, folder)
 
 
+def state_and_tiers(spark: SparkSession, data_dir: str) -> tuple[FittedState, dict[str, Tier]]:
+    """What scoring starts from: the uncapped state of the whole history, and the ``saved_tiers``."""
+    history = tables.price_history(spark, data_dir)
+    return tuple(run_together(spark, lambda: FittedState.fit(history), lambda: saved_tiers(spark, data_dir)))
+
+
 def saved_forecaster(spark: SparkSession, data_dir: str) -> Forecaster:
     """The leak-free product tier and its state from storage, fitted first if there is none."""
     root = _forecaster_folder(spark, data_dir)
@@ -92,6 +102,18 @@ def train_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_until_converged(history, model_folder(spark, data_dir, FULL), reports, FULL)
 
 
+def train_next_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model that knows only earlier days, and set its prices for the held-out day beside the last prices."""
+    folders = new_folder(spark, "next-price-model"), new_folder(spark, "next-price-errors")
+    return next_price.train_and_compare(tables.price_history(spark, data_dir), *folders)
+
+
+def evaluate_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both saved tiers on new variants, items and shops, beside the prices that the feed brought for them."""
+    feed, reports = tables.capture_feed(spark, data_dir), new_folder(spark, "cold-start-errors")
+    return new_goods.evaluate_cold_start(feed, *state_and_tiers(spark, data_dir), reports)
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the product tier with the feed, and serve it only if it wins on the newest day."""
     saved_forecaster(spark, data_dir)
@@ -130,5 +152,5 @@ def entity_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_reconstruction_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last price, both tiers and the cold-start rule in one leak-free backtest, to choose among them."""
+    """Last price, next-price model, both tiers and the cold-start rule in one leak-free backtest."""
     return backtests.compare_methods(tables.price_history(spark, data_dir), session_preset(spark))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemend.sources.text_files import LINES_PER_PIECE, write_lines
+from pricemend.sources.text_files import place_in_file, write_lines
 
 
 def restore_exports(archive: DataFrame, folder: str) -> str:
@@ -24,11 +24,6 @@ def with_archive_key(rows: DataFrame, archive: DataFrame) -> DataFrame:
     if archive.groupBy("file_id").agg(is_complete.alias("ok")).where(~F.col("ok")).isEmpty():
         return rows
 
-    block = ["file_id", "block"]
-    lines = archive.withColumn("block", F.floor(F.col("line_no") / LINES_PER_PIECE))
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("block"))
-    blocks = lines.groupBy(*block).count().withColumn("before", lines_so_far - F.col("count"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-    numbers = lines.join(blocks, block).select("file_id", "line_no", place.alias("place"))
+    numbers = place_in_file(archive.select("file_id", "line_no"), "file_id")
     placed = rows.withColumnRenamed("line_no", "place")
     return placed.join(numbers, ["file_id", "place"]).select(rows.columns)

@@ -20,7 +20,11 @@ _FORMAT = {
 }
 
 # The headers of the per-tier prediction files and of the comparison file.
-_PREDICTION_COLUMNS = ("shop_id", "item_id", "model_id", "capture_date", "price")
+PREDICTION_HEADER = {
+    **{name: EXPORT_NAMES[name] for name in ("shop_id", "item_id", "model_id")},
+    "capture_date": "date",
+    "price": "price",
+}
 _PREDICTION_SCHEMA = "shopId bigint, itemId bigint, modelId bigint, date date, price bigint"
 _COMPARISON_HEADER = {
     "approach": "Approach",
@@ -71,12 +75,11 @@ def read_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_tier_predictions(predictions: DataFrame, folder: str, tier: str) -> None:
     """Write shop, item, variant, date and price of one tier to ``folder/predictions_<tier>``."""
-    names = {**EXPORT_NAMES, "capture_date": "date"}
-    rows = predictions.select(*(F.col(c).alias(names.get(c, c)) for c in _PREDICTION_COLUMNS))
+    rows = predictions.select(*PREDICTION_HEADER).toDF(*PREDICTION_HEADER.values())
     write_csv(rows, f"{folder}/predictions_{tier}")
 
 
 def read_tier_predictions(spark: SparkSession, folder: str, tier: str) -> DataFrame:
     """Read the output of ``write_tier_predictions``, with the tier as its first column."""
     rows = read_csv(spark, f"{folder}/predictions_{tier}", _PREDICTION_SCHEMA)
-    return rows.toDF(*_PREDICTION_COLUMNS).select(F.lit(tier).alias("tier"), "*")
+    return rows.toDF(*PREDICTION_HEADER).select(F.lit(tier).alias("tier"), "*")

@@ -16,10 +16,10 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "price_history")
 
 
-def history_files(spark: SparkSession, data_dir: str) -> tuple:
-    """Names, size and age of the history's files, which change whenever it is written."""
-    names = sorted(price_history(spark, data_dir).inputFiles())
-    return (*names, *files.size_and_age(spark, f"{data_dir}/price_history.parquet"))
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Names, size and age of a table's files, which change whenever it is written."""
+    paths = sorted(_read(spark, data_dir, name).inputFiles())
+    return (*paths, *files.size_and_age(spark, f"{data_dir}/{name}.parquet"))
 
 
 def outage_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricemend.operators.skew import restrict
 from pricemend.sources.published import Table
+from pricemend.sources.text_files import stream_text
 from pricemend.sources.workspace import scratch_scope
 
 
@@ -61,6 +62,18 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
+class InboxJob(StreamJob):
+    """A job on the text files that arrive in ``inbox``; a batch holds whole files."""
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str) -> None:
+        super().__init__(spark, folder)
+        self.inbox = inbox
+
+    def source(self) -> DataFrame:
+        """The stream to start this job on."""
+        return stream_text(self.spark, self.inbox)
+
+
 def is_new_to(table: Table, batch_id: int) -> bool:
     """Whether ``table`` has yet to see this batch. Spark only ever repeats the latest one."""
     latest = table.note("batch_id", -1)

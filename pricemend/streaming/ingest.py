@@ -10,9 +10,8 @@ from pricemend.operators.incremental import distinct_messages
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.capture_csv import accepted_rows, parse_exports, rejected_lines
 from pricemend.sources.published import Table
-from pricemend.sources.text_files import stream_text
 from pricemend.sources.workspace import local_table, materialize
-from pricemend.streaming.base import StreamJob, append_new_messages, is_new_to
+from pricemend.streaming.base import InboxJob, StreamJob, append_new_messages, is_new_to
 
 _LEDGER_SCHEMA = (
     "file_id bigint, file_name string, n_lines bigint, n_skipped bigint, n_rejected bigint, "
@@ -21,20 +20,15 @@ _LEDGER_SCHEMA = (
 )
 
 
-class ExportIngest(StreamJob):
+class ExportIngest(InboxJob):
     """Load the CSV files that arrive in ``inbox`` into ``captures``, ``quarantine`` and ``ledger``."""
 
     def __init__(self, spark: SparkSession, folder: str, inbox: str) -> None:
-        super().__init__(spark, folder)
-        self.inbox = inbox
+        super().__init__(spark, folder, inbox)
         self.tables = {
             name: Table(spark, f"{folder}/{name}") for name in ("captures", "quarantine", "ledger")
         }
 
-    def source(self) -> DataFrame:
-        """The stream to start this job on."""
-        return stream_text(self.spark, self.inbox)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = parse_exports(batch, self.inbox)
         contents = {

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from pricemend.functions.times import epoch_seconds
 from pricemend.sources.archives import restore_exports
-from pricemend.streaming.base import StreamJob
-from pricemend.streaming.ingest import ExportIngest
+from pricemend.streaming.base import InboxJob, StreamJob
 
 INSTALMENTS = 3
 
@@ -40,8 +39,8 @@ def replay(job: StreamJob, rows: DataFrame, schema: str, time: str, count: int =
     return job.result()
 
 
-def replay_exports(job: ExportIngest, archive: DataFrame, count: int = INSTALMENTS) -> DataFrame:
-    """Let archived export files arrive in the job's inbox, and return its ledger."""
+def replay_exports(job: InboxJob, archive: DataFrame, count: int = INSTALMENTS) -> DataFrame:
+    """Let archived export files arrive in the job's inbox, and return its result."""
     for instalment in instalments(archive, F.col("file_id"), count):
         restore_exports(instalment, job.inbox)
         job.catch_up(job.source())

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -100,3 +102,18 @@ def running(actions):
         yield {name: pool.submit(action) for name, action in actions.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def catch_up_after_a_crash(job, stream):
+    """Fail once after the tables are written but before the batch is committed, then resume."""
+    apply = job.apply
+
+    def apply_then_crash(batch, batch_id):
+        apply(batch, batch_id)
+        crash()
+
+    job.apply = apply_then_crash
+    with pytest.raises(StreamingQueryException, match="made up"):
+        job.catch_up(stream)
+    job.apply = apply
+    job.catch_up(stream)

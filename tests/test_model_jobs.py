@@ -33,6 +33,7 @@ from tests.helpers import assert_same_rows, running, sql, sql_value
 LAST_DAY = f"(SELECT max({DAY}) FROM price_history WHERE price IS NOT NULL)"
 
 on_regular_tables = pytest.mark.parametrize("data_dir", ["regular"], indirect=True)
+from_raw_files = pytest.mark.parametrize("query", [exports.train_and_reconstruct_files, exports.serve_outage_files])
 
 
 @pytest.fixture(scope="module", params=["regular", "odd"])
@@ -76,6 +77,10 @@ def result(spark, data_dir, preset):
         reconstruction.explain_gap_prices,
         reconstruction.reconstruct_with_screened_anchors,
         reconstruction.reconcile_after_recovery,
+        reconstruction.reconstruct_from_next_price,
+        training.train_next_price_model,
+        training.evaluate_cold_start,
+        exports.serve_outage_files,
         training.retrain_and_promote,
         streams.stream_score_gaps,
     ]
@@ -184,6 +189,14 @@ def test_the_kept_rounds_explain_most_of_the_spread_of_log_prices(result, data_d
     assert max(best) < sql_value(data_dir, spread) / 3
 
 
+@on_regular_tables
+@pytest.mark.parametrize("tier", TIERS)
+def test_the_last_ten_rounds_of_the_default_preset_gain_under_one_percent(result, tier):
+    rounds = result[training.early_stopping_curve].sort_by("round_no").to_pylist()
+    curve = [row["holdout_mae"] for row in rounds if row["tier"] == tier]
+    assert min(curve) > 0.99 * min(curve[:-10])
+
+
 @pytest.mark.parametrize("tier", TIERS)
 def test_importance_ranks_all_features_and_finds_the_price_history(result, tier):
     rows = [row for row in result[training.feature_importance].to_pylist() if row["tier"] == tier]
@@ -216,6 +229,7 @@ def test_saved_tiers_score_every_outage_row(result, data_dir):
         (reconstruction.reconstruct_leak_free, "price"),
         (reconstruction.reconstruct_with_fallback, "price"),
         (reconstruction.reconstruct_with_screened_anchors, "price"),
+        (reconstruction.reconstruct_from_next_price, "price"),
         (streams.stream_score_gaps, "predicted_price"),
     ],
 )
@@ -359,8 +373,8 @@ def test_every_feature_set_and_method_beats_a_constant_guess(result, data_dir, q
 
 def test_methods_are_compared_on_the_rows_of_the_leak_free_backtest(result, data_dir):
     found = result[training.compare_reconstruction_methods]
-    assert set(found["method"].to_pylist()) == {"last_price", *TIERS, "fallback"}
-    assert (found.num_rows, len(found["n_rows"].unique())) == (8, 1)
+    assert set(found["method"].to_pylist()) == {"last_price", "next_price", *TIERS, "fallback"}
+    assert (found.num_rows, len(found["n_rows"].unique())) == (10, 1)
     reported = """SELECT * EXCLUDE (method, correction) FROM found
                   WHERE method = 'product' AND correction = 'hierarchical'"""
     measured = f"SELECT count(*) AS n_rows, {error_measures('product_price')} FROM found WHERE NOT is_anchor"
@@ -378,8 +392,9 @@ def test_streamed_scores_equal_batch_scores(spark, result, data_dir):
     assert_same_rows(found.drop(["predicted_price"]), expected)
 
 
-def test_exports_go_from_raw_files_to_completed_rows(result, data_dir):
-    found = result[exports.train_and_reconstruct_files]
+@from_raw_files
+def test_exports_go_from_raw_files_to_completed_rows(result, data_dir, query):
+    found = result[query]
     accepted = sql(data_dir, exports.INGEST_OUTAGE_CSV_SQL)
     line = ["file_id", "line_no", *CAPTURE_KEY]
     assert_same_rows(found.select(line), accepted.select(line))
@@ -391,12 +406,13 @@ def test_exports_go_from_raw_files_to_completed_rows(result, data_dir):
 
 
 @on_regular_tables
-def test_prices_from_raw_files_stay_near_the_carried_ones(result, data_dir):
+@from_raw_files
+def test_prices_from_raw_files_stay_near_the_carried_ones(result, data_dir, query):
     statement = f"""
         SELECT median(abs(found.price / carried.price - 1))
         FROM found JOIN ({exports.COMPLETE_OUTAGE_CSV_SQL}) carried USING (file_id, line_no)
         WHERE was_filled"""
-    assert sql_value(data_dir, statement, found=result[exports.train_and_reconstruct_files]) <= 0.3
+    assert sql_value(data_dir, statement, found=result[query]) <= 0.3
 
 
 @on_regular_tables
@@ -408,16 +424,13 @@ def test_the_price_history_carries_most_of_an_explanation(result, data_dir):
 
 @on_regular_tables
 def test_converged_tiers_stop_on_their_patience_and_beat_their_constant(spark, data_dir, tmp_path):
-    impatient = {
-        name: replace(settings, tree_budget=200, max_depth=5, patience=2, max_bins=64)
-        for name, settings in STANDARD.items()
-    }
+    impatient = {name: replace(settings, tree_budget=200, max_depth=5, patience=8) for name, settings in STANDARD.items()}
     history = tables.price_history(spark, data_dir)
     rounds = train_until_converged(history, f"{tmp_path}/models", str(tmp_path), impatient).groupBy("tier").max()
     curves, tiers = Table(spark, f"{tmp_path}/curves").read(), load_tiers(spark, f"{tmp_path}/models")
     for name, best, run in rounds.select("tier", "max(best_round)", "max(rounds_run)").collect():
         assert (tiers[name].trees.getNumTrees, curves.where(F.col("tier") == name).count()) == (best, run)
-        assert run == best + 2
+        assert run == best + 8
     errors = Table(spark, f"{tmp_path}/errors").read().collect()
     assert len(errors) == 2 and all(row.squared_log_error < row.constant_squared_log_error / 10 for row in errors)
 
@@ -469,3 +482,83 @@ def test_the_contest_covers_the_newest_merged_day_and_follows_the_mean_errors(re
     assert_same_rows(found.select([*CAPTURE_KEY, "price"]), sql(data_dir, newest))
     is_better = "SELECT avg(abs(price - candidate_price)) < avg(abs(price - serving_price)) FROM found"
     assert set(found["promoted"].to_pylist()) == {sql_value(data_dir, is_better, found=found)}
+
+
+@on_regular_tables
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (reconstruction.score_with_saved_models, "global_price"),
+        (reconstruction.score_with_saved_models, "product_price"),
+        (reconstruction.reconstruct_prices, "price"),
+        (reconstruction.reconstruct_leak_free, "price"),
+    ],
+)
+def test_unseen_variants_of_known_items_are_priced_near_their_item(result, data_dir, query, column):
+    statement = f"""
+        SELECT median(abs(found.{column} / item_price_median - 1))
+        FROM found JOIN outage_rows due USING (row_id) JOIN ({ITEM_PRICE_STATS_SQL}) known ON known.item_id = due.item_id
+        WHERE due.price IS NULL AND due.model_id NOT IN (SELECT model_id FROM price_history)"""
+    assert sql_value(data_dir, statement, found=result[query]) < 0.3
+
+
+@on_regular_tables
+def test_the_prediction_job_misses_the_later_prices_less_widely_than_the_last_price(result, data_dir):
+    def error(column):
+        statement = f"SELECT sqrt(avg(pow(ln((1 + {column}) / later_price), 2))) FROM found"
+        return sql_value(data_dir, statement, found=result[reconstruction.reconcile_after_recovery])
+
+    assert error("product_price") < error("carried_price")
+
+
+def test_the_cold_start_covers_every_valid_message_of_a_new_variant_twice(result, data_dir):
+    expected = f"""
+        WITH priced AS (FROM price_history WHERE price IS NOT NULL)
+        SELECT message_id, unnest(['key', 'listing']) AS shown, model_id, item_id,
+               CASE WHEN item_id IN (SELECT item_id FROM priced) THEN 'item'
+                    WHEN shop_id IN (SELECT shop_id FROM priced) THEN 'shop' ELSE 'none' END AS known_level, price
+        FROM (FROM capture_feed QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY message_id DESC) = 1)
+        WHERE price > 0 AND model_id NOT IN (SELECT model_id FROM priced)"""
+    found = result[training.evaluate_cold_start]
+    assert_same_rows(found.drop(["global_price", "product_price"]), sql(data_dir, expected))
+
+
+@on_regular_tables
+def test_new_variants_are_priced_within_30_percent_and_new_items_better_than_by_a_constant(result, data_dir):
+    found, constant = result[training.evaluate_cold_start], "(SELECT median(price) FROM price_history)"
+    of_variants = """SELECT max(error) FROM (
+        SELECT greatest(median(abs(global_price / price - 1)), median(abs(product_price / price - 1))) AS error
+        FROM found WHERE known_level = 'item' GROUP BY shown)"""
+    assert sql_value(data_dir, of_variants, found=found) <= 0.3
+    for rows in ("known_level <> 'item'", "known_level <> 'item' AND shown = 'listing'"):
+        gain = f"SELECT median(abs(ln({constant} / price))) - median(abs(ln(global_price / price))) FROM found"
+        assert sql_value(data_dir, f"{gain} WHERE {rows}", found=found) > 0
+
+
+def test_next_prices_cover_the_known_variants_of_the_last_day(result, data_dir):
+    expected = f"""
+        WITH positive AS (SELECT *, {DAY} = max({DAY}) OVER () AS is_held_out FROM price_history WHERE price > 0)
+        SELECT row_id, model_id, price, last_price FROM positive JOIN (
+            SELECT model_id, arg_max(price, (captured_at, row_id)) AS last_price
+            FROM positive WHERE NOT is_held_out GROUP BY model_id
+        ) USING (model_id) WHERE is_held_out"""
+    found = result[training.train_next_price_model]
+    assert_same_rows(found.drop(["predicted_price"]), sql(data_dir, expected))
+    assert sql_value(data_dir, "SELECT bool_and(isfinite(ln(predicted_price))) FROM found", found=found)
+
+
+@on_regular_tables
+def test_the_next_price_model_improves_on_the_last_price(result, data_dir):
+    def excess(measure):
+        of_model, of_last = (measure.format(f"abs(ln({name} / price))") for name in ("predicted_price", "last_price"))
+        return sql_value(data_dir, f"SELECT {of_model} - {of_last} FROM f", f=result[training.train_next_price_model])
+
+    assert excess("median({})") <= 0.02 and excess("sqrt(avg(pow({}, 2)))") < 0
+
+
+def test_next_prices_are_calibrated_by_the_believable_anchors(result, data_dir):
+    found = result[reconstruction.reconstruct_from_next_price]
+    is_trusted = f"due.price > 0 AND row_id NOT IN (SELECT row_id FROM ({unusual_prices('outage_rows')}))"
+    expected = f"""SELECT row_id, coalesce(due.price, {rounded("calibrated_price")}) AS price
+                   FROM {calibrated_outage("raw_price", is_trusted)} due"""
+    assert_same_rows(found.select(["row_id", "price"]), sql(data_dir, expected, raw=found.select(["row_id", "raw_price"])))

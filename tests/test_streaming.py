@@ -4,7 +4,6 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from pricemend.operators.cleaning import response_rate_median
 from pricemend.operators.last_price import LastPrices
@@ -18,7 +17,7 @@ from pricemend.streaming.ingest import CaptureIngest, ExportIngest
 from pricemend.streaming.monitors import CaptureHealth, ErrorMonitor, PriceAlerts
 from pricemend.streaming.outage import LiveReconstruction
 from pricemend.streaming.variants import LatestAttributes, PriceChanges
-from tests.helpers import assert_same_rows, at, captures, messages, running, sql, values
+from tests.helpers import assert_same_rows, at, captures, catch_up_after_a_crash, messages, running, sql, values
 
 
 def seeded_attributes(spark, folder, history):
@@ -63,21 +62,6 @@ CASES = {
 }
 
 
-def catch_up_after_a_crash(job, stream):
-    """Fail once after the tables are written but before the batch is committed, then resume."""
-    apply = job.apply
-
-    def apply_then_crash(batch, batch_id):
-        apply(batch, batch_id)
-        raise ConnectionError("a failure made up for the test")
-
-    job.apply = apply_then_crash
-    with pytest.raises(StreamingQueryException, match="made up"):
-        job.catch_up(stream)
-    job.apply = apply
-    job.catch_up(stream)
-
-
 @pytest.fixture(scope="module")
 def troubled_runs(spark, odd_dir):
     def run(make_job, table, _):
