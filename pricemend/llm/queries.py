@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemend.llm import curriculum, decontamination, quality, repeated_passages, token_shards
+from pricemend.llm.common_lines import drop_common_lines
 from pricemend.llm.exact_duplicates import group_copies, without_white_space
 from pricemend.llm.frames import numbered, stage
 from pricemend.llm.jaccard_join import similarity_classes
@@ -161,3 +162,26 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         F.coalesce("positions", F.array()).alias("positions"),
     )
+
+
+def common_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents hold them, and a digest of what stays."""
+    cleaned = drop_common_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
+    return cleaned.select("doc_id", "n_lines", n_dropped, F.sha2("text", 256).alias("kept_sha256"))
+
+
+COMMON_LINE_COUNTS_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_common FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (WHERE is_common) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (WHERE NOT is_common), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
