@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from pricemend.models import primer
 from pricemend.models.binning import Binning
-from pricemend.models.cold_start import PRICE_FEATURES, filled_features, with_hidden_copies
+from pricemend.models.cold_start import filled_features, with_hidden_copies
 from pricemend.models.settings import TierSettings
 from pricemend.session import run_together
 from pricemend.sources.published import find_version, new_version
 from pricemend.sources.workspace import checkpoint, materialize, scratch_scope
 
-# Trees have to follow a price closely. For other features, more bins only let them single out wild rows.
-FINE_BINS, COARSE_BINS = 255, 16
+# Trees have to follow these prices closely. For other features, more bins cost time and single out wild rows.
+PRICE_FEATURES = ("model_price_median", "model_price_last", "item_price_min", "item_price_max", "price_before_discount")
+FINE_BINS, COARSE_BINS = 255, 8
 
 _LARGEST_FEATURE = 1e30
 _MAX_ROWS_PER_TASK = 1_000_000

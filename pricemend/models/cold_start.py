@@ -24,9 +24,6 @@ _PAGE_RANGE = ("item_price_min", "item_price_max")
 _COUNTS = ("model_price_count", "item_price_count", "shop_product_count", "shop_cat_count")
 _RELATIVE_TO = {"price_vs_cat_ratio": "cat_avg_price", "price_vs_shop_ratio": "shop_avg_price"}
 
-# The features that state a price of the good itself.
-PRICE_FEATURES = (*_VARIANT_LEVELS, *_ITEM_LEVELS, *_PAGE_RANGE, "price_before_discount")
-
 HIDDEN_PER_THOUSAND = 30
 
 # An average whose deviation is larger than this multiple of it is carried by a few wild prices.

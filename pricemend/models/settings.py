@@ -47,17 +47,14 @@ FULL: Preset = {
     ),
 }
 
-# The same trees with longer steps, so that the error has stopped falling within the budget.
+# Longer steps and trees of half the size, so that the error has stopped falling within the budget.
 STANDARD: Preset = {
-    "global": replace(FULL["global"], tree_budget=40, learning_rate=0.35),
-    "product": replace(FULL["product"], tree_budget=40, learning_rate=0.25),
+    "global": replace(FULL["global"], tree_budget=40, max_depth=6, learning_rate=0.4),
+    "product": replace(FULL["product"], tree_budget=40, max_depth=7, learning_rate=0.3),
 }
 
 # A first look, and a trial of a new installation.
-QUICK: Preset = {
-    name: replace(settings, tree_budget=10, max_depth=settings.max_depth - 2, learning_rate=0.5)
-    for name, settings in FULL.items()
-}
+QUICK: Preset = {name: replace(settings, tree_budget=10, learning_rate=0.5) for name, settings in STANDARD.items()}
 
 PRESETS = {"full": FULL, "standard": STANDARD, "quick": QUICK}
 
