@@ -15,17 +15,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemend.llm.frames import stage
+from pricemend.llm.frames import numbered, stage
 from pricemend.llm.words import WHITE_SPACE
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-SEGMENT_TURNS = 512
-
-_SEGMENT = ["conv_id", "segment", "overflow"]
+PART_TURNS = 2048
 
 
 @dataclass(frozen=True)
@@ -43,40 +41,45 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "speaker",
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = SEGMENT_TURNS,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``text`` and the ``speaker`` column) for each participant.
 
-    Returns ``conv_id``, ``segment``, ``overflow``, ``participant``, ``n_turns``, the rendered ``text``,
+    Returns ``conv_id``, ``part``, ``n_parts``, ``participant``, ``n_turns``, the rendered ``text``,
     ``loss_spans`` and ``n_loss_chars``. A span is a ``start`` and an exclusive ``end`` in code points
     from 0, and covers one text of the participant with its end marker.
 
-    No row holds an unbounded dialogue: each ``segment_turns`` turn numbers form a ``segment``, an
-    example of its own for everyone who speaks in it. Where repeated turn numbers crowd a segment to
-    over twice that size, ``overflow`` numbers its pieces in order; otherwise it is 0.
+    A dialogue is one row per participant, however its turns are numbered. Only one of over ``part_turns``
+    turns is stored in parts of that many, numbered from 0. Every participant gets every part, the parts'
+    texts join to the whole rendering, and spans count from the start of their part.
 
-    ``system`` is no participant, so a segment in which nobody else speaks gives one row with a null
-    participant and no spans. A null speaker is ``unknown`` and a null text is empty. Turns without a
-    number close their dialogue, ties go by speaker and text, and a repeated row is rendered once.
+    ``system`` is no participant, so a dialogue in which nobody else speaks has a null participant and no
+    spans. A null speaker is ``unknown`` and a null text is empty. Turns without a number close their
+    dialogue, and ties go by speaker and text. A repeated row is rendered once, unless it has no number.
     Rows with a null ``conv_id`` form one dialogue. A template marker within a text or name gets a
     blank after its first character, so that it cannot forge a turn. Other columns are ignored, and
     an empty table gives no rows.
     """
-    rows = turns.select(
-        "conv_id",
-        F.col("turn").cast("long").alias("turn"),
+    turn = F.struct(
+        F.isnull("turn").alias("is_unnumbered"),
+        F.col("turn").cast("long").alias("number"),
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "speaker", "text")
-    dialogues = _in_segments(rows, segment_turns).groupBy(*_SEGMENT)
-    dialogues = dialogues.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    # As a struct, a null id matches itself in joins.
+    rows = turns.select(F.struct("conv_id").alias("dialogue"), turn.alias("turn"))
+    huge = stage(rows.groupBy("dialogue").count().where(F.col("count") > part_turns))
+    if huge.isEmpty():
+        views = _whole_views(rows)
+    else:
+        in_parts = _views_in_parts(rows.join(huge, "dialogue", "left_semi"), part_turns)
+        views = _whole_views(rows.join(huge, "dialogue", "left_anti")).unionByName(in_parts)
 
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = dialogues.withColumn("participant", F.explode_outer(participants))
     rendered = views.withColumn("turns", F.transform("turns", lambda turn: _render(turn, template)))
     masked = rendered.select(
-        *_SEGMENT,
+        "dialogue.conv_id",
+        "part",
+        "n_parts",
         "participant",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit("\n"))), "").alias("text"),
@@ -86,26 +89,30 @@ def rotate_perspectives(
     return masked.withColumn("n_loss_chars", n_loss_chars)
 
 
-def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``segment`` and ``overflow``; the few irregular segments are found without reading a text."""
-    block = F.expr(f"(turn - pmod(turn, {segment_turns})) div {segment_turns}")
-    keyed = rows.withColumn("key", F.struct("conv_id", block.alias("block")))
-    last_block = F.max("key.block").over(Window.partitionBy("conv_id"))
-    sizes = (
-        keyed.groupBy("conv_id", "key")
-        .count()
-        .withColumn("segment", F.coalesce("key.block", last_block, F.lit(0)))
-        .withColumn("size", F.sum("count").over(Window.partitionBy("conv_id", "segment")))
+def _whole_views(rows: DataFrame) -> DataFrame:
+    turn, is_unnumbered = F.col("turn"), F.col("turn.is_unnumbered")
+    turns = F.concat(F.collect_set(F.when(~is_unnumbered, turn)), F.collect_list(F.when(is_unnumbered, turn)))
+    dialogues = rows.groupBy("dialogue").agg(F.sort_array(turns).alias("turns"))
+    participant = F.explode_outer(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM))
+    return dialogues.selectExpr("*", "0L AS part", "1L AS n_parts").withColumn("participant", participant)
+
+
+def _views_in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """A range sort ranks the turns, so that no task sees all those of one dialogue."""
+    is_unnumbered = F.col("turn.is_unnumbered")
+    turns = rows.where(~is_unnumbered).distinct().unionByName(rows.where(is_unnumbered))
+    salted = stage(turns.withColumn("salt", F.monotonically_increasing_id()))
+    ranked = numbered(salted, "rank", "dialogue", "turn", "salt")
+    extents = ranked.groupBy("dialogue").agg(
+        F.min("rank").alias("first"), F.ceil(F.count("*") / part_turns).alias("n_parts")
     )
-    is_crowded = F.col("size") > 2 * segment_turns
-    irregular = stage(sizes.where(is_crowded | F.isnull("key.block")).select("key", "segment", "size"))
-
-    n_salts = F.ceil(F.col("size") / segment_turns)
-    place = F.coalesce(F.pmod("turn", F.lit(segment_turns)), F.lit(segment_turns))
-    overflow = 1 + place * n_salts + F.pmod(F.xxhash64("speaker", "text"), n_salts)
-    return keyed.join(irregular, "key", "left").withColumns(
-        {"segment": F.coalesce("segment", "key.block"), "overflow": F.when(is_crowded, overflow).otherwise(0)}
+    parts = (
+        ranked.join(stage(extents), "dialogue")
+        .groupBy("dialogue", "n_parts", F.expr(f"(rank - first) div {part_turns}").alias("part"))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
+    speakers = salted.select("dialogue", F.col("turn.speaker").alias("participant")).distinct()
+    return parts.join(stage(speakers.where(F.col("participant") != SYSTEM)), "dialogue", "left")
 
 
 def _defused(text: Column, template: ChatTemplate) -> Column:

@@ -14,7 +14,7 @@ SHORT = ChatTemplate(start="<<", end=">>", assistant="me", named_user="@", syste
 def rotated(spark, rows, **settings):
     schema = "conv_id long, turn long, speaker string, text string, participant int, key int"
     views = rotate_perspectives(local_table(spark, [(*row, 0, 0) for row in rows], schema), template=SHORT, **settings)
-    return views.orderBy("conv_id", "segment", "overflow", "participant").collect()
+    return views.orderBy("conv_id", "participant", "part").collect()
 
 
 def learned(view):
@@ -37,15 +37,27 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     assert own.text == "<<me\nx> >\n< <me>>\n<<@unknown\n>>\n<<me\nlast>>\n"
     assert (unknown.participant, learned(unknown)) == ("unknown", [">>"])
     assert (silent.participant, silent.text, silent.loss_spans) == (None, "<<sys\nalone>>\n", [])
-    assert (nameless.conv_id, nameless.segment, learned(nameless)) == (None, -1, [f"{long}>>"])
-
-
-def test_a_huge_dialogue_is_cut_into_bounded_pieces_in_order(spark):
-    numbers = [*range(25), *[27] * 90, *[None] * 60]
-    views = rotated(spark, [(1, turn, "a", f"{n}") for n, turn in enumerate(numbers)], segment_turns=10)
-    said = [int(text.removesuffix(">>")) for view in views for text in learned(view)]
-    assert sorted(said) == list(range(len(numbers))) and [numbers[n] for n in said] == numbers
-    assert [view.n_turns for view in views[:2]] == [10, 10] and max(view.n_turns for view in views) <= 20
+    assert (nameless.conv_id, nameless.part, learned(nameless)) == (None, 0, [f"{long}>>"])
+
+
+def test_sparse_turn_numbers_and_equal_unnumbered_turns_stay_one_dialogue(spark):
+    a, b = rotated(spark, [(1, 0, "a", "x"), (1, 1000, "b", "y"), (1, 10**12, "a", "z"), *[(1, None, "b", "ok")] * 2])
+    assert a.text == "<<me\nx>>\n<<@b\ny>>\n<<me\nz>>\n" + "<<@b\nok>>\n" * 2
+    assert (b.part, b.n_parts, learned(b)) == (0, 1, ["y>>", "ok>>", "ok>>"])
+
+
+def test_the_parts_of_a_huge_dialogue_join_to_the_whole_for_every_participant(spark):
+    said = [(0, "system", "Be kind"), (1, "early", "hi"), *((7 * n // 9, "ab"[n % 2], f"{n}") for n in range(9, 600))]
+    said = [*sorted(said), *[(None, "a", "again")] * 70]
+    rows = [(conv_id, *turn) for conv_id in (None, 5) for turn in [*said[::-1], said[40]]]
+    *huge, short = rotated(spark, [*rows, (6, 0, "a", "alone")], part_turns=50)
+    assert (len(huge), max(view.n_turns for view in huge), short.n_parts) == (2 * 3 * 14, 50, 1)
+    for (_, participant), views in groupby(huge, lambda view: (view.conv_id, view.participant)):
+        parts, roles = list(views), {participant: "me", "system": "sys"}
+        assert [(view.part, view.n_parts) for view in parts] == [(n, 14) for n in range(14)]
+        whole = "".join(f"<<{roles.get(speaker, f'@{speaker}')}\n{text}>>\n" for _, speaker, text in said)
+        assert "".join(view.text for view in parts) == whole
+        assert sum(map(learned, parts), []) == [f"{text}>>" for _, speaker, text in said if speaker == participant]
 
 
 def test_an_empty_table_gives_no_rows(spark):
