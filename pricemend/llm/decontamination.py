@@ -28,8 +28,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     """The best match of each benchmark passage in each document that holds it.
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, the ``passage`` within the
-    item, its ``edits``, and the ``start`` and exclusive ``end`` of the match in code points of the
-    original text. Of equally good matches the earliest is given. Null and empty texts match nothing,
+    item, whether the item ``is_short`` enough to occur by chance, the ``edits``, and the ``start`` and exclusive
+    ``end`` of the match in code points of the original text.
+
+    Of equally good matches the earliest is given. Null and empty texts match nothing,
     null ids pass through, a repeated document repeats its matches, and a repeated item counts once. Other
     columns are ignored, and either table may be empty.
     """
@@ -44,10 +46,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the ``leaks`` of each item."""
-    items = leaks.groupBy("doc_id", "item_id").agg(
+    items = leaks.groupBy("doc_id", "item_id", "is_short").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("fewest_edits")
     )
-    item = F.struct("item_id", "start", "end", "fewest_edits")
+    item = F.struct("item_id", "start", "end", "fewest_edits", "is_short")
     found = items.groupBy("doc_id").agg(F.sort_array(F.collect_list(item)).alias("leaks"))
     all_leaks = F.coalesce("leaks", F.array())
     return (
@@ -70,21 +72,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 def _search(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
     block = items.toArrow()
     item_ids = block["item_id"].combine_chunks()
-    index = PassageIndex.build(block["text"].to_pylist(), folding_table(), settings)
+    indexes = PassageIndex.build(block["text"].to_pylist(), folding_table(), settings)
+    item_type = items.schema["item_id"].dataType.simpleString()
+    columns = {"doc_id": "long", "item_id": item_type, "passage": "long", "is_short": "boolean"}
+    columns |= dict.fromkeys(("edits", "start", "end"), "long")
 
     def matches(batches: Batches) -> Batches:
         for batch in text_chunks(batches, _CHUNK_BYTES):
-            doc, passage, edits, start, end = index.search(batch["text"].to_pylist())
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(doc),
-                    "item_id": item_ids.take(index.items[passage]),
-                    "passage": index.numbers[passage],
-                    "edits": edits,
-                    "start": start,
-                    "end": end,
-                }
-            )
+            for index in indexes:
+                doc, item, *details = index.search(batch["text"].to_pylist())
+                yield pa.record_batch([batch["doc_id"].take(doc), item_ids.take(item), *details], list(columns))
 
-    item_type = items.schema["item_id"].dataType.simpleString()
-    return docs.mapInArrow(matches, f"doc_id long, item_id {item_type}, passage long, edits long, start long, end long")
+    return docs.mapInArrow(matches, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -17,6 +17,8 @@ _BLANK = 0x20
 _BARRIER = 0
 # Bands overlap: one begins at every so many diagonals.
 _BAND_STEP = 8
+# One character between two blanks.
+_SHORTEST_PASSAGE = 3
 _HITS_AT_ONCE = 1 << 16
 _BANDS_AT_ONCE = 1 << 12
 _ROWS_BETWEEN_PRUNING = 4
@@ -28,20 +30,21 @@ _HIGH = 1 << 32
 class MatchSettings:
     """What counts as a leak, measured after folding case and turning all else between words to a blank.
 
-    An item is cut into equal passages of at least ``passage_chars`` that overlap by half, so that a part
-    of it is found too. A passage may differ by ``error_rate`` edits per character, and by fewer only where
-    it is too short to keep one q-gram whole otherwise. Items under ``min_chars`` occur by chance and are
-    no evidence. About ``block_chars`` of the benchmark are searched in each pass over the documents.
+    Every item is cut into passages of ``passage_chars`` that overlap by half, or is one passage if it is
+    shorter. So a quotation of one and a half times that length is found in an item of any length. A passage
+    may differ by ``error_rate`` edits per character, and by fewer only where it is too short to keep one
+    q-gram whole otherwise. Items under ``short_chars`` must stand unedited and as whole words. About
+    ``block_chars`` of the benchmark are searched in each pass over the documents.
     """
 
     q: int = 8
     error_rate: float = 0.1
     passage_chars: int = 64
-    min_chars: int = 24
+    short_chars: int = 24
     block_chars: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.q <= min(8, self.min_chars, self.passage_chars):
+        if not 1 <= self.q <= min(8, self.short_chars, self.passage_chars):
             raise ValueError("q must lie between 1 and 8, and fit into the shortest passage")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("the q-gram lemma needs an error rate below 1 / q")
@@ -56,33 +59,34 @@ def folding_table() -> np.ndarray:
 
 
 def fold(texts: Sequence[str], table: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join ``texts`` with ``gap`` barriers around each, fold them and drop the repeated blanks.
+    """Fold ``texts`` and join them, each between two blanks and ``gap`` barriers, without repeated blanks.
 
     Returns the code points, where each stood before blanks were dropped, and where each text began.
     """
-    joined = (" " * gap).join(["", *texts, ""])
+    joined = (" " * (gap + 2)).join(["", *texts, ""])
     codes = table.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
-    barriers = bounds_of(np.array([len(text) + gap for text in texts], np.int64))
+    barriers = 1 + bounds_of(np.array([len(text) + gap + 2 for text in texts], np.int64))
+    codes[ranges(barriers, np.full(len(barriers), gap))] = _BARRIER
     is_kept = codes != _BLANK
     is_kept[1:] |= is_kept[:-1].copy()
-    between = ranges(barriers, np.full(len(barriers), gap))
-    codes[between], is_kept[between] = _BARRIER, True
     origins = np.flatnonzero(is_kept)
-    return codes[origins], origins, barriers[:-1] + gap
+    return codes[origins], origins, barriers[:-1] + gap + 1
 
 
 @dataclass(frozen=True)
 class PassageIndex:
     """The passages of a block of benchmark items, and a hash table of their q-grams.
 
-    Passage ``p`` is number ``numbers[p]`` of item ``items[p]``. The q-grams of a slot are the
-    ``entries`` from ``firsts[slot]`` on, each its passage in the high half less its place in it.
+    Passage ``p`` is number ``numbers[p]`` of item ``items[p]``, with a blank at both ends if that ``is_short``.
+    The q-grams of a slot are the ``entries`` from ``firsts[slot]`` on, each its passage in the high half less
+    its place in it.
     """
 
     q: int
     table: np.ndarray
     items: np.ndarray
     numbers: np.ndarray
+    is_short: np.ndarray
     passages: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
@@ -91,18 +95,26 @@ class PassageIndex:
     entries: np.ndarray
 
     @classmethod
-    def build(cls, texts: Sequence[str], table: np.ndarray, settings: MatchSettings) -> PassageIndex:
-        """Index the items with these ``texts``."""
-        q = settings.q
+    def build(cls, texts: Sequence[str], table: np.ndarray, settings: MatchSettings) -> list[PassageIndex]:
+        """Index the items with these ``texts``. Any that are shorter than a q-gram get an index of their own."""
         codes = fold(texts, table, 1)[0]
         barriers = np.flatnonzero(codes == _BARRIER)
-        sizes = np.diff(barriers) - 1 - (codes[barriers[1:] - 1] == _BLANK)
-        halves = 2 * np.maximum(sizes // settings.passage_chars, 1)
-        counts = (halves - 1) * (sizes >= settings.min_chars)
+        sizes = np.maximum(np.diff(barriers) - 3, 0)
+        spare, stride = np.maximum(sizes - settings.passage_chars, 0), -(-settings.passage_chars // 2)
+        counts = (sizes > 0) - (-spare // stride)
         items, numbers = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
-        starts, ends = (barriers[items] + 1 + sizes[items] * (numbers + side) // halves[items] for side in (0, 2))
-        lengths = ends - starts
-        budgets = np.minimum((lengths * settings.error_rate + 1e-9).astype(np.int64), lengths // q - 1)
+        is_short = sizes[items] < min(settings.short_chars, settings.passage_chars)
+        starts = barriers[items] + 2 + np.minimum(numbers * stride, spare[items]) - is_short
+        lengths = (sizes - spare)[items] + 2 * is_short
+        allowed = np.minimum((lengths * settings.error_rate + 1e-9).astype(np.int64), lengths // settings.q - 1)
+        passages = np.stack([items, numbers, is_short, starts, lengths, allowed * ~is_short])
+        is_tiny = lengths < settings.q
+        tiny = [cls._of(_SHORTEST_PASSAGE, table, codes, passages[:, is_tiny])] if is_tiny.any() else []
+        return [cls._of(settings.q, table, codes, passages[:, ~is_tiny]), *tiny]
+
+    @classmethod
+    def _of(cls, q: int, table: np.ndarray, codes: np.ndarray, described: np.ndarray) -> PassageIndex:
+        items, numbers, is_short, starts, lengths, budgets = described
         passages = codes.take(starts[:, None] + np.arange(lengths.max(initial=0)), mode="clip")
 
         n_grams = lengths - q + 1
@@ -111,7 +123,7 @@ class PassageIndex:
         entries = np.repeat(np.arange(len(lengths)) * _HIGH, n_grams) - ranges(0, n_grams)
         per_slot = np.bincount(slots, minlength=n_slots)
         firsts, in_slots = bounds_of(per_slot).astype(np.int32), entries[np.argsort(slots)]
-        return cls(q, table, items, numbers, passages, lengths, budgets, firsts, per_slot > 0, in_slots)
+        return cls(q, table, items, numbers, is_short, passages, lengths, budgets, firsts, per_slot > 0, in_slots)
 
     @property
     def width(self) -> int:
@@ -119,11 +131,12 @@ class PassageIndex:
         return _BAND_STEP + 2 * int(self.budgets.max(initial=0))
 
     def search(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
-        """Text, passage, edits, start and end of the best match of each passage in each text."""
+        """Text, item, passage number, shortness, edits, start and end of each passage's best match in each text."""
         codes, origins, text_starts = fold(texts, self.table, self.width)
         bands = self.candidate_bands(codes)
         groups = np.array_split(bands, len(bands) // _BANDS_AT_ONCE + 1)
         passage, edits, start, end = np.hstack([self._align(codes, group) for group in groups])
+        start, end = start + self.is_short[passage], end - self.is_short[passage]
 
         # Barriers cost more than any budget to cross, but a match may overhang its text into them.
         text = np.searchsorted(text_starts, origins[(start + end) // 2], "right") - 1
@@ -132,7 +145,8 @@ class PassageIndex:
         end = np.minimum(origins[end - 1] + 1 - text_starts[text], sizes[text])
         order = np.lexsort((end, start, edits, passage, text))
         best = order[run_bounds(text[order], passage[order])[:-1]]
-        return text[best], passage[best], edits[best], start[best], end[best]
+        described = (each[passage[best]] for each in (self.items, self.numbers, self.is_short > 0))
+        return text[best], *described, edits[best], start[best], end[best]
 
     def candidate_bands(self, codes: np.ndarray) -> np.ndarray:
         """The bands that reach the lemma's bound, each as its passage and its first diagonal."""

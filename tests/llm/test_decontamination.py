@@ -42,16 +42,42 @@ def test_the_filter_loses_no_match_and_the_alignment_counts_the_fewest_edits(mon
     def letters(most):
         return "".join(draw.choices("abcé漢", k=draw.randint(most // 3, most)))
 
-    items = [letters(79) for _ in range(6)]
+    items = [letters(most) for most in (79, 79, 79, 79, 200, 200)]
     planted = [corrupted(draw.choice(items), draw.randint(0, 18), draw) for _ in range(150)]
     texts = [letters(draw.choice([0, 90])) + text + letters(draw.choice([0, 90])) for text in planted]
-    index = PassageIndex.build(items, folding_table(), MatchSettings(q=q, error_rate=error_rate))
-    distances = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
-    expected = {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
-
+    passages = {
+        (item, number): text[: start + 64][-64:]
+        for item, text in enumerate(items)
+        for number, start in enumerate(range(0, max(len(text) - 32, 1), 32))
+    }
+    expected = {
+        (t, *key): edits
+        for t, text in enumerate(texts)
+        for key, passage in passages.items()
+        if (edits := fewest_edits(passage, text)) <= min(len(passage) * error_rate + 1e-9, len(passage) // q - 1)
+    }
+
+    (index,) = PassageIndex.build(items, folding_table(), MatchSettings(q=q, error_rate=error_rate))
     found = list(zip(*index.search(texts)))
-    assert expected and {(text, item): edits for text, item, edits, _, _ in found} == expected
-    assert all(fewest_edits(items[i], texts[t][start:end]) == edits for t, i, edits, start, end in found)
+    assert expected and {(t, item, number): edits for t, item, number, _, edits, _, _ in found} == expected
+    assert all(fewest_edits(passages[i, n], texts[t][start:end]) == edits for t, i, n, _, edits, start, end in found)
+
+
+def test_a_quotation_of_one_length_is_found_in_items_of_every_length():
+    items = [prose(99, size).replace(" ", "")[:size] for size in range(95, 260)]
+    (index,) = PassageIndex.build(items, folding_table(), MatchSettings())
+    texts, found, *_ = index.search([item[(len(item) - 95) // 2 :][:95] for item in items])
+    assert set(zip(texts, found)) == {(n, n) for n in range(len(items))}
+
+
+def test_short_items_are_found_unedited_as_whole_words_and_are_marked(spark):
+    texts = ["What is the boiling pt?", "what is the boiling pts", "what is the boilinx pt", "So, 42!", "7", "142 x7"]
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, ["What is the boiling pt?", "42", " 7"]))
+    assert values(leaks, "doc_id", "item_id", "is_short", "start", "end") == [
+        (1, 0, True, 0, 22),
+        (4, 1, True, 4, 6),
+        (5, 2, True, 0, 1),
+    ]
 
 
 def test_restyled_edited_and_partial_leaks_are_found_in_any_number_of_blocks(spark):
@@ -60,7 +86,8 @@ def test_restyled_edited_and_partial_leaks_are_found_in_any_number_of_blocks(spa
     texts = [f"😀 {restyled}.", short.replace(short[30:33], "XX"), long[150:255], long[:50], prose(300, "clean")]
     docs, benchmark = documents(spark, texts), benchmark_of(spark, [short, long, "a b c", "", None])
     leaks = find_leaks(docs, benchmark)
-    assert values(leaks, "item_id", "edits", "start", "end")[0] == (0, 0, 2, 2 + len(restyled))
+    assert set(values(leaks.where("doc_id = 1"), "edits")) == {0}
+    assert values(flag_leaks(docs, leaks), "leaks")[0] == [(0, 2, 2 + len(restyled), 0, False)]
     assert values(flag_leaks(docs, leaks), "leaks.item_id") == [[0], [0], [1], [], []]
     assert_same_rows(find_leaks(docs, benchmark, MatchSettings(block_chars=250)), leaks)
 
