@@ -1,4 +1,9 @@
-"""A hidden Markov model whose scaled recursions step through many sequences side by side."""
+"""A hidden Markov model whose scaled recursions step through many sequences side by side.
+
+A long sequence is stepped through as several windows at once. Each window is first reduced to a matrix from
+its first state to the state after its last symbol. These carry the forward and backward vectors across the
+cuts, so the size of the windows changes no result.
+"""
 
 from __future__ import annotations
 
@@ -10,29 +15,37 @@ import numpy as np
 from pricemend.llm.batches import bounds_of, ranges
 from pricemend.llm.words import sums
 
-# States that start out lasting pick up a text's language or topic within very few iterations.
+# States that start out lasting pick up a text's language or topic within very few iterations. Half of the
+# states instead start as pairs that mostly alternate, from which word order can be learned.
 _INITIAL_SWITCHING = 0.01
+_INITIAL_ALTERNATION = 0.8
 _INITIAL_SPREAD = 0.7
 # The share of each state's emissions that stays the overall distribution, so that none is ever zero.
 _BACKOFF = 0.02
 
+WINDOW = 512
+
 
 @dataclass(frozen=True)
 class Lockstep:
-    """Sequences laid out by time: step ``t`` is ``symbols[steps[t]:steps[t + 1]]``, longest sequence first."""
+    """Sequences laid out by time: step ``t`` is ``symbols[steps[t]:steps[t + 1]]``, longest sequence first.
+
+    ``origins`` is where each symbol came from, and ``order`` the number of each sequence of a step.
+    """
 
     symbols: np.ndarray
     steps: list[int]
     origins: np.ndarray
+    order: np.ndarray
 
     @classmethod
     def of(cls, symbols: np.ndarray, bounds: np.ndarray) -> Lockstep:
         """Rearrange the non-empty sequences ``symbols[bounds[i]:bounds[i + 1]]``."""
         lengths = np.diff(bounds)
-        starts = bounds[np.argsort(-lengths, kind="stable")]
+        order = np.argsort(-lengths, kind="stable")
         n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        origins = starts[ranges(0, n_running)] + np.repeat(np.arange(len(n_running)), n_running)
-        return cls(symbols[origins].astype(np.intp), bounds_of(n_running).tolist(), origins)
+        origins = bounds[order][ranges(0, n_running)] + np.repeat(np.arange(len(n_running)), n_running)
+        return cls(symbols[origins].astype(np.intp), bounds_of(n_running).tolist(), origins, order)
 
 
 @dataclass(frozen=True)
@@ -48,7 +61,9 @@ class HiddenMarkovModel:
         """A starting point whose states emit random variations of the ``overall`` symbol distribution."""
         noise = np.random.default_rng(seed).lognormal(0, _INITIAL_SPREAD, (len(overall), n_states))
         emissions = overall[:, None] * noise
-        transitions = (1 - _INITIAL_SWITCHING) * np.eye(n_states) + _INITIAL_SWITCHING / n_states
+        usual, paired = np.eye(n_states), np.arange(n_states // 4 * 2)
+        usual[paired, paired], usual[paired, paired ^ 1] = 1 - _INITIAL_ALTERNATION, _INITIAL_ALTERNATION
+        transitions = (1 - _INITIAL_SWITCHING) * usual + _INITIAL_SWITCHING / n_states
         return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
@@ -68,41 +83,87 @@ class HiddenMarkovModel:
         n_symbols, n_states = self.emissions.shape
         return 1 + n_states + n_symbols, n_states
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray, window: int = WINDOW) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
-        lockstep = Lockstep.of(symbols, bounds)
+        lockstep, _, entering, _ = self._in_windows(symbols, bounds, window)
         scales = np.empty(len(symbols))
-        scales[lockstep.origins] = self._forward(lockstep)
+        scales[lockstep.origins] = self._forward(lockstep, entering)
         return sums(np.log10(scales), bounds)
 
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, float]:
-        """The Baum-Welch counts of the sequences, and their log10 probability, in single precision."""
+    def expected_counts(
+        self, symbols: np.ndarray, bounds: np.ndarray, window: int = WINDOW
+    ) -> tuple[np.ndarray, float]:
+        """The Baum-Welch counts of the whole sequences, and their log10 probability, in single precision."""
         model = HiddenMarkovModel(*(each.astype(np.float32) for each in vars(self).values()))
-        lockstep, n_states = Lockstep.of(symbols, bounds), len(self.initial)
-        posteriors = np.empty((len(symbols), n_states), np.float32)
-        scales = model._forward(lockstep, posteriors)
-
-        moves, ahead = np.zeros((n_states, n_states)), np.zeros((0, n_states), np.float32)
-        by_state = np.empty((n_states, len(symbols)), np.float32)
+        lockstep, is_first, entering, leaving = model._in_windows(symbols, bounds, window)
+        posteriors = np.empty((len(symbols), len(self.initial)), np.float32)
+        scales = model._forward(lockstep, entering, posteriors)
+
+        # Only full windows have a successor, so they all end at the last step.
+        goes_on, backward = np.flatnonzero(leaving.any(axis=1)), np.ones_like(leaving)
+        at_cuts, beyond = posteriors[lockstep.steps[-2] + goes_on], leaving[goes_on]
+        beyond /= (at_cuts @ model.transitions * beyond).sum(axis=1, keepdims=True)
+        backward[goes_on] = beyond @ model.transitions.T
+        moves, ahead = (at_cuts.T @ beyond).astype(np.float64), beyond[:0]
+
+        by_state = np.empty(posteriors.shape[::-1], np.float32)
         for end, start in pairwise(reversed(lockstep.steps)):
             here, n_going_on = posteriors[start:end], len(ahead)
             moves += here[:n_going_on].T @ ahead
-            backward = ahead @ model.transitions.T
-            here[:n_going_on] *= backward
+            np.matmul(ahead, model.transitions.T, out=backward[:n_going_on])
+            here *= backward[: end - start]
             by_state[:, start:end] = here.T
             ahead = model.emissions.take(lockstep.symbols[start:end], axis=0)
             ahead /= scales[start:end, None]
-            ahead[:n_going_on] *= backward
+            ahead *= backward[: end - start]
 
-        starts = posteriors[: lockstep.steps[1]].sum(axis=0, dtype=np.float64)
+        starts = posteriors[: lockstep.steps[1]][is_first].sum(axis=0, dtype=np.float64)
         emitted = [np.bincount(lockstep.symbols, weights, len(self.emissions)) for weights in by_state]
         counts = np.vstack([starts, moves * self.transitions, np.transpose(emitted)])
         return counts, float(np.log10(scales).sum(dtype=np.float64))
 
-    def _forward(self, lockstep: Lockstep, filtered: np.ndarray | None = None) -> np.ndarray:
+    def _in_windows(
+        self, symbols: np.ndarray, bounds: np.ndarray, window: int
+    ) -> tuple[Lockstep, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows in lockstep, and for each in that order whether it is its sequence's first, and two vectors.
+
+        One has the probabilities of its first state, given all before. The other is in proportion to the
+        probability of all after it, given the next state, and is 0 where nothing follows.
+        """
+        counts = -(-np.diff(bounds) // window)
+        numbers, firsts = ranges(0, counts), bounds_of(counts)
+        edges = np.append(np.repeat(bounds[:-1], counts) + window * numbers, len(symbols))
+        is_cut, lengths = np.repeat(counts > 1, counts), np.diff(edges)
+        across = np.zeros((len(numbers), *self.transitions.shape), self.transitions.dtype)
+        if is_cut.any():
+            across[is_cut] = self._across(Lockstep.of(symbols[np.repeat(is_cut, lengths)], bounds_of(lengths[is_cut])))
+
+        entering = np.tile(self.initial, (len(numbers), 1))
+        leaving = np.ones_like(entering)
+        for number in range(1, counts.max()):
+            on, back = firsts[:-1][counts > number] + number, firsts[1:][counts > number] - 1 - number
+            entering[on] = _shares(np.einsum("ni,nij->nj", entering[on - 1], across[on - 1]))
+            leaving[back] = _shares(np.einsum("nij,nj->ni", across[back + 1], leaving[back + 1]))
+        leaving[firsts[1:] - 1] = 0
+        lockstep = Lockstep.of(symbols, edges)
+        return lockstep, numbers[lockstep.order] == 0, entering[lockstep.order], leaving[lockstep.order]
+
+    def _across(self, lockstep: Lockstep) -> np.ndarray:
+        """For each window, up to a factor, the probability of its symbols and next state given its first state."""
+        n_states, ones = len(self.initial), np.ones_like(self.initial)
+        paths = np.repeat(np.diag(ones)[:, None], len(lockstep.order), axis=1)
+        finished = np.empty_like(paths)
+        for start, end in pairwise([*lockstep.steps, lockstep.steps[-1]]):
+            finished[:, lockstep.order[end - start : paths.shape[1]]] = paths[:, end - start :]
+            paths = paths[:, : end - start]
+            emitted = self.emissions.take(lockstep.symbols[start:end], axis=0)
+            emitted /= (paths.sum(axis=0) @ ones)[:, None]
+            paths = np.dot((paths * emitted).reshape(-1, n_states), self.transitions).reshape(paths.shape)
+        return finished.transpose(1, 0, 2)
+
+    def _forward(self, lockstep: Lockstep, expected: np.ndarray, filtered: np.ndarray | None = None) -> np.ndarray:
         """Each symbol's probability given those before; ``filtered`` receives the state probabilities."""
         scales, ones = np.empty(len(lockstep.symbols), self.emissions.dtype), np.ones_like(self.initial)
-        expected = self.initial[None]
         for start, end in pairwise(lockstep.steps):
             states = self.emissions.take(lockstep.symbols[start:end], axis=0)
             states *= expected[: end - start]
@@ -111,3 +172,7 @@ class HiddenMarkovModel:
                 filtered[start:end] = states
             expected = np.dot(states, self.transitions)
         return scales
+
+
+def _shares(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)

@@ -5,14 +5,14 @@ symbols of their own. All others are pooled into classes by their ending, and wi
 weighs its training count plus one, with one unknown token per class. So the states' tables have a
 fixed size, while the counts cover the whole vocabulary and stay in a DataFrame.
 
-Every Baum-Welch iteration reads all training tokens: tasks sum the expected counts of their
+Every Baum-Welch iteration reads all training texts whole: tasks sum the expected counts of their
 partition, and Spark adds those up. Tokens are told apart by 64-bit keys.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,6 @@ from pricemend.llm.batches import (
     bounds_of,
     cuts,
     from_binary,
-    ranges,
     text_chunks,
     text_cuts,
     to_binary,
@@ -50,16 +49,16 @@ _BINS_PER_DOUBLING = 8
 class ModelSettings:
     """Up to ``max_symbols`` tokens seen ``min_symbol_count`` times or more have emissions of their own.
 
-    Training restarts from the initial states every ``window`` tokens; scoring never does. The counts of
-    up to ``max_local_tokens`` tokens travel to the tasks and the rest are joined, which changes only
-    the plan.
+    Training ends once the gain of an iteration, in log10 per token, is falling and below ``tolerance``, or after
+    ``max_iterations``. The counts of up to ``max_local_tokens`` tokens travel to the tasks and the rest are
+    joined, which changes only the plan.
     """
 
     n_states: int = 8
-    n_iterations: int = 5
+    max_iterations: int = 8
+    tolerance: float = 0.005
     max_symbols: int = 30_000
     min_symbol_count: int = 5
-    window: int = 512
     seed: int = 0
     max_local_tokens: int = 1_000_000
 
@@ -167,14 +166,19 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     overall = weights / weights.sum()
     states, curve = HiddenMarkovModel.random(overall, settings.n_states, settings.seed), []
     with scratch_scope(docs.sparkSession):
-        windows = stage(_training_windows(docs, own, settings.window))
-        for _ in range(settings.n_iterations):
-            counts, log_probability = _expected_counts(windows, states, own.symbol_type)
+        sequences = stage(_symbol_sequences(docs, own))
+        while len(curve) < settings.max_iterations and not has_converged(curve, settings.tolerance):
+            counts, log_probability = _expected_counts(sequences, states, own.symbol_type)
             states = HiddenMarkovModel.estimate(counts, overall)
             curve.append(log_probability / max(n_tokens, 1))
     return LanguageModel(states, weights, frequent, vocabulary, n_tokens, n_distinct, tuple(curve))
 
 
+def has_converged(curve: Sequence[float], tolerance: float) -> bool:
+    """Whether the last gain is small and falling. Gains are small at first too, while the states are still alike."""
+    return len(curve) > 2 and curve[-1] - curve[-2] <= min(tolerance, curve[-2] - curve[-3])
+
+
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the tokens of all texts, and the bounds of the texts."""
     keys, lengths = [], []
@@ -210,17 +214,15 @@ def _frequent_tokens(vocabulary: DataFrame, settings: ModelSettings) -> Frequent
     return FrequentTokens(keys, counts, int((counts >= of_symbol).sum()))
 
 
-def _training_windows(docs: DataFrame, own: FrequentTokens, window: int) -> DataFrame:
-    def windows(batches: Batches) -> Batches:
+def _symbol_sequences(docs: DataFrame, own: FrequentTokens) -> DataFrame:
+    def sequences(batches: Batches) -> Batches:
         for _, bounds, _, symbols, _ in own.encode(batches):
-            n_windows = -(-np.diff(bounds) // window)
-            starts = np.repeat(bounds[:-1], n_windows) + window * ranges(0, n_windows)
-            yield pa.record_batch({"symbols": to_binary(symbols, np.append(starts, len(symbols)))})
+            yield pa.record_batch({"symbols": to_binary(symbols, bounds)})
 
-    return docs.mapInArrow(windows, "symbols binary")
+    return docs.mapInArrow(sequences, "symbols binary")
 
 
-def _expected_counts(windows: DataFrame, states: HiddenMarkovModel, dtype: np.dtype) -> tuple[np.ndarray, float]:
+def _expected_counts(sequences: DataFrame, states: HiddenMarkovModel, dtype: np.dtype) -> tuple[np.ndarray, float]:
     def terms(batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
             symbols, bounds = from_binary(batch["symbols"], dtype)
@@ -228,5 +230,5 @@ def _expected_counts(windows: DataFrame, states: HiddenMarkovModel, dtype: np.dt
                 part = bounds[first : end + 1]
                 yield np.append(*states.expected_counts(symbols[part[0] : part[-1]], part - part[0]))
 
-    summed = sum_over_partitions(windows, terms, math.prod(states.counts_shape) + 1)
+    summed = sum_over_partitions(sequences, terms, math.prod(states.counts_shape) + 1)
     return summed[:-1].reshape(states.counts_shape), float(summed[-1])

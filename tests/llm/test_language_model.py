@@ -25,7 +25,8 @@ def unigram_row(text, counts):
     return len(seen), sum(map(bool, seen)), pytest.approx(sum(math.log10((n + 1) / total) for n in seen))
 
 
-def test_likelihoods_and_expected_counts_are_sums_over_all_paths():
+@pytest.mark.parametrize("window", [1, 2, 3, 512])
+def test_likelihoods_and_expected_counts_are_sums_over_all_paths_whatever_the_window(window):
     random = np.random.default_rng(0)
     model = HiddenMarkovModel(random.dirichlet([1] * 3), random.dirichlet([1] * 3, 3), random.dirichlet([1] * 4, 3).T)
     sequences = [[2, 0], [1, 1, 3, 0, 2], [3], [0, 2, 2, 1, 0]]
@@ -40,7 +41,7 @@ def test_likelihoods_and_expected_counts_are_sums_over_all_paths():
         likelihoods.append(math.log10(counts[0].sum()))
         expected += counts / counts[0].sum()
 
-    packed = np.concatenate(sequences), np.array([0, 2, 7, 8, 13])
+    packed = np.concatenate(sequences), np.array([0, 2, 7, 8, 13]), window
     np.testing.assert_allclose(model.log10_likelihoods(*packed), likelihoods, rtol=1e-12)
     counts, total = model.expected_counts(*packed)
     np.testing.assert_allclose(counts, expected, rtol=1e-5)
@@ -63,15 +64,21 @@ def test_the_query_counts_exactly_and_beats_the_unigram_model_on_unseen_texts(sp
 
 def test_training_learns_word_order_and_never_gets_worse(spark):
     docs = documents(spark, ["a " * 30 + "b " * 30] * 20)
-    model = fit_language_model(docs, ModelSettings(n_states=3, n_iterations=4))
+    model = fit_language_model(docs, ModelSettings(n_states=3, max_iterations=4))
     assert list(model.curve) == sorted(model.curve)
     in_runs, alternating = values(model.score(documents(spark, ["a " * 20 + "b " * 20, "a b " * 20])), "score")
     assert 0 > in_runs > alternating + 5
 
 
+def test_training_learns_that_words_alternate_and_stops_once_it_has(spark):
+    model = fit_language_model(documents(spark, ["a b " * 400] * 5), ModelSettings(max_iterations=30))
+    alternating, in_runs = values(model.score(documents(spark, ["a b " * 20, "a " * 20 + "b " * 20])), "score")
+    assert len(model.curve) < 30 and alternating > in_runs + 5
+
+
 @pytest.mark.parametrize("max_local_tokens", [0, 10**6])
 def test_one_state_is_the_unigram_model_wherever_the_counts_are_kept(spark, max_local_tokens):
-    settings = ModelSettings(n_states=1, n_iterations=1, min_symbol_count=2, max_local_tokens=max_local_tokens)
+    settings = ModelSettings(n_states=1, max_iterations=1, min_symbol_count=2, max_local_tokens=max_local_tokens)
     model = fit_language_model(documents(spark, odd_rows()), settings)
     counts = Counter(token for _, text, _ in odd_rows() for token in tokens_of(text))
     rows = [*odd_rows(), (8, prose(40, "unseen"), "web")]
@@ -82,7 +89,7 @@ def test_one_state_is_the_unigram_model_wherever_the_counts_are_kept(spark, max_
 
 
 def test_a_model_of_no_documents_still_scores(spark):
-    model = fit_language_model(documents(spark, []), ModelSettings(n_iterations=1))
+    model = fit_language_model(documents(spark, []), ModelSettings(max_iterations=1))
     (row,) = model.score(documents(spark, ["a b"])).collect()
     assert (model.n_tokens, row.n_tokens, row.n_known, row.base_score) == (0, 3, 0, 0) and -10 < row.score < 0
     assert model.score(documents(spark, [])).isEmpty()
