@@ -82,7 +82,10 @@ def plan_mix(
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
-    """One row for each time a document of ``plan_mix`` is taken, with ``epoch`` and ``time``, sorted."""
+    """One row for each time a document of ``plan_mix`` is taken, sorted by its ``time``.
+
+    That column and ``epoch`` replace any of the same name.
+    """
     return _copies(planned).orderBy(*_ORDER)
 
 

@@ -102,12 +102,12 @@ def in_stored_spans(rows: DataFrame, name: str, n_spans: int) -> DataFrame:
     """Cut a Parquet table into ``n_spans`` of equally many rows, and add each row's span as ``name``.
 
     The spans follow the order in which Spark wrote the table, which reading it does not keep by itself.
-    Rows that do not come from one such table have no stored order, and are all in span 0.
+    Rows that do not come from one such table are stored first, in the order that they have.
     """
     try:
         placed = rows.select(F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index")
     except AnalysisException:
-        return rows.withColumn(name, F.lit(0))
+        return in_stored_spans(stage(rows), name, n_spans)
     placed = placed.withColumn("file", F.xxhash64("file_path"))
     sizes = placed.groupBy("file").agg(F.min("file_path").alias("path"), (F.max("row_index") + 1).alias("n_rows"))
     # Part numbers outgrow their five digits, so a longer name is a later one.

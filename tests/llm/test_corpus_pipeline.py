@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from pricemend.llm.frames import stage
 from pricemend.sources.workspace import shared_folder
-from tests.llm.corpora import COLUMNS, documents, odd_rows, table_rows, words_of
+from tests.llm.corpora import COLUMNS, documents, odd_rows, prose, table_rows, words_of
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
@@ -46,3 +46,23 @@ def test_each_stage_takes_odd_and_empty_tables_with_extra_columns(spark, small_d
         kept = stage(step(spark, documents(spark, rows), small_dir))
         assert (kept.columns, kept.isEmpty()) == (COLUMNS, not rows)
     assert write(spark, documents(spark, rows), small_dir).isEmpty() == (not rows)
+
+
+def test_the_stages_keep_just_the_odd_rows_that_they_should(spark, small_dir):
+    def kept(step, rows):
+        return Counter(row.doc_id for row in step(spark, documents(spark, rows), small_dir).collect())
+
+    every = Counter(doc_id for doc_id, *_ in odd_rows())
+    leaking = [(8, f"{prose(30_000, 'other')} {table_rows(small_dir, 'benchmark')[0]['text']}", None)] * 2
+    assert kept(corpus_pipeline.drop_near_copies, odd_rows()) == every - Counter([2, 3, 7])
+    assert kept(corpus_pipeline.drop_benchmark_leaks, odd_rows() + leaking) == every
+    thrice = Counter([None, -(2**63), 6, 7, 7, 2**63 - 1] * 3)
+    assert kept(corpus_pipeline.mix_sources, [row for row in odd_rows() if row[0] != 4]) == thrice + Counter([5])
+    unlabelled = [(doc_id and -abs(doc_id), *rest) for doc_id, *rest in odd_rows()]
+    assert kept(corpus_pipeline.keep_good_quality, unlabelled).total() == every.total()
+
+
+def test_stages_that_are_chained_directly_keep_the_phases_of_the_curriculum(spark, small_dir):
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, [prose(5, n) for n in range(64)]), small_dir)
+    order, index = [row.doc_id for row in mixed.collect()], corpus_pipeline.write_token_shards(spark, mixed, small_dir)
+    assert [set(row.doc_ids) for row in sorted(index.collect())] == [set(order[n : n + 4]) for n in range(0, 64, 4)]

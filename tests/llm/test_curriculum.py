@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def test_each_source_keeps_to_its_cumulative_demand_whatever_the_row_order(spark
         seen = Counter(source for _, _, source, _ in stream[: round(sum(due.values()))])
         assert {source: seen[source] for source in due} == pytest.approx(due, abs=1)
     again = in_training_order(plan(spark, rows[::-1], weights)).collect()
-    assert [row.doc_id for row in again] == [doc_id for _, doc_id, _, _ in stream]
+    assert [(row.doc_id, row.time) for row in again] == [(doc_id, time) for _, doc_id, _, time in stream]
 
 
 def test_a_budget_beyond_all_epochs_takes_everything_that_often(spark):
@@ -59,6 +60,18 @@ def test_the_query_comes_within_half_a_document_of_each_target(spark, data_dir):
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
+def test_the_query_stops_a_small_source_at_three_epochs_and_orders_by_the_inverted_demand(spark, tmp_path):
+    documents(spark, one_word_each(a=171, b=22, c=7)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.curriculum_mix(spark, str(tmp_path)).collect()
+    targets, moments, due = {"a": 113, "b": 66, "c": 21}, np.linspace(0, 1, 10**6), []
+    for (source, target), weights in zip(targets.items(), queries.WEIGHT_SCHEDULES):
+        demand = np.cumsum(np.interp(moments, [0, 0.5, 1], weights))
+        due += [(moment, source) for moment in np.interp(np.arange(target) + 0.5, demand * target / demand[-1], moments)]
+    assert {row.source: row.target for row in rows} == pytest.approx(targets)
+    taken = sorted((position, row.source) for row in rows for position in row.positions)
+    assert taken == list(enumerate(source for _, source in sorted(due)))
+
+
 def test_sources_take_their_weights_in_code_point_order_with_null_last(spark):
     docs = documents(spark, [(n, "w", source) for n, source in enumerate([None, "é", "a", "Z", "a"])])
     found = dict(values(queries.rotating_schedule(docs), "source", "weights"))

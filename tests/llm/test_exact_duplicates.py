@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import defaultdict
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pricemend.llm import exact_duplicates, queries
 from pricemend.llm.exact_duplicates import group_copies, without_white_space
 from tests.helpers import assert_same_rows, values
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, table_rows
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
@@ -21,6 +22,18 @@ def test_the_query_matches_its_sql(spark, data_dir):
     assert_same_rows(queries.exact_copies(spark, data_dir), expected)
 
 
+def test_the_query_equals_grouping_in_a_dictionary(spark, small_dir):
+    groups = defaultdict(list)
+    for row in table_rows(small_dir, "documents"):
+        groups[b"".join(row["text"].encode().split())].append((-len(row["text"]), row["doc_id"]))
+    expected = [
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(content).hexdigest())
+        for content, group in groups.items()
+        for _, doc_id in group
+    ]
+    assert sorted(map(tuple, queries.exact_copies(spark, small_dir).collect())) == sorted(expected)
+
+
 def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
     docs = documents(spark, ["ab", "a b", "a\tb", "a b", "AB"])
     found = group_copies(docs, without_white_space(F.col("text")), F.length("text"))

@@ -48,6 +48,27 @@ def test_partitions_add_up_to_the_ridge_solution_and_a_ring_is_learned_with_its_
     assert [np.median(scores[is_inside]), np.median(scores[~is_inside])] == pytest.approx([0.9, 0.1], abs=0.05)
 
 
+def test_scores_equal_refitting_without_each_example_and_the_min_max_formula_of_isotonic_regression(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(80, len(STATISTICS))).astype(np.float32)
+    labels = (points[:, 0] + random.normal(size=80) > 0).astype(int)
+    examples = local_table(spark, zip(points.tolist(), labels.tolist()), EXAMPLES)
+    model = fit_quality_model(examples, KernelSettings(n_features=16))
+    design = model.features(points)
+
+    def ridge(rows):
+        return np.linalg.solve(design[rows].T @ design[rows] + 0.1 * np.eye(17), design[rows].T @ labels[rows])
+
+    def share_between(low, high):
+        return labels[(left_out >= low) & (left_out <= high)].mean()
+
+    left_out = np.round([design[n] @ ridge(np.arange(80) != n) for n in range(80)], 3)
+    knots = np.unique(left_out)
+    curve = [max(min(share_between(a, b) for b in knots[knots >= at]) for a in knots[knots <= at]) for at in knots]
+    scores = [score for (score,) in examples.select(model.score(F.col("statistics"))).collect()]
+    np.testing.assert_allclose(scores, np.interp(design @ ridge(slice(None)), knots, curve), atol=1e-4)
+
+
 def test_held_out_labels_are_predicted_without_being_read(spark, data_dir, tmp_path):
     scores = {row.doc_id: row for row in queries.quality_scores(spark, data_dir).collect()}
     unseen = [row for row in table_rows(data_dir, "labels") if scores[row["doc_id"]].held_out]

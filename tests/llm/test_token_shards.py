@@ -1,9 +1,12 @@
 """Token shards: the permutation, the encoder, and a round trip through the files."""
 
+import hashlib
+import struct
 import zlib
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pricemend.llm import token_shards
+from pricemend.llm import queries, token_shards
 from pricemend.llm.byte_pairs import BytePairEncoder
 from pricemend.llm.permutation import FeistelPermutation
 from pricemend.llm.queries import BYTE_PAIR_VOCABULARY
 from pricemend.llm.token_shards import ShardSettings, open_shards, read_index, write_shards
 from pricemend.llm.vocabularies import read_ranks, vocabulary_file
-from tests.llm.corpora import documents, odd_rows, prose
+from pricemend.llm.words import mix
+from tests.llm.corpora import documents, odd_rows, prose, table_rows
 
 SMALL = ShardSettings(sequence_length=64, sequences_per_shard=500, docs_per_pack=20, waves=2)
 ROWS = [*odd_rows(), *((n, prose(n, n), "web") for n in range(10, 70))]
@@ -83,6 +87,29 @@ def test_every_row_is_decoded_from_the_files_at_its_indexed_place(spark, root, e
     assert Counter(decoded) == Counter((doc_id, text or "") for doc_id, text, _ in ROWS)
 
 
+def plain_slot(number, size, key):
+    """The Feistel network with cycle-walking, one whole number at a time."""
+    base = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, base)
+        for subkey in struct.unpack("<8Q", hashlib.shake_256(key.encode()).digest(64)):
+            scrambled = int(mix(np.array([(right + subkey) % 2**64], np.uint64))[0])
+            left, right = right, left ^ scrambled % base
+        if (number := right * base + left) < size:
+            return number
+
+
+def test_the_query_writes_every_document_once_at_the_slots_of_a_plain_feistel_network(spark, small_dir, encoder):
+    index, stream = queries.training_shards(spark, small_dir).orderBy("sequence").collect(), []
+    assert [row.slot for row in index] == [plain_slot(n, len(index), ShardSettings().key) for n in range(len(index))]
+    for row in index:
+        path = f"{urlparse(row.folder).path}/shard-{row.shard:06d}.bin"
+        stream += np.fromfile(path, encoder.dtype, row.n_tokens, offset=row.byte_offset).tolist()
+    ends = [place for place, token in enumerate(stream) if token == encoder.end]
+    decoded = [encoder.encoding.decode(stream[last + 1 : end]) for last, end in pairwise([-1, *ends])]
+    assert sorted(decoded) == sorted(row["text"] for row in table_rows(small_dir, "documents"))
+
+
 def test_reading_resumes_at_any_slot(spark, root):
     shards = open_shards(spark, root)
     whole = [record.tobytes() for record in shards.read()]
