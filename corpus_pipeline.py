@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``, whatever
-they are. Null texts count as empty, and no documents give no rows.
+they are. Null texts count as empty, a text of any length is taken whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ CURRICULUM_PHASES = 16
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the labelled ones among ``docs`` rejects; without labels, nothing."""
+    """Drop what a classifier fitted on the labelled ones among ``docs`` rejects; without labels, nothing.
+
+    A repeated row counts each time in the fit, and its copies all stay or all go.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return quality.keep_good(docs, learn_quality(measured(filter_by_ids(docs, labels, keep=True)), labels))
 
@@ -30,14 +33,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the ids that hold a passage of the benchmark. Null ids stay."""
+    """Drop every row of the ids that hold a passage of the benchmark. Null ids and other repeated rows stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, up to three times, in the order of the curriculum.
 
-    A null source is a source of its own, and documents without words are not taken.
+    A null source is a source of its own, a repeated row is a further document, and one without words is not taken.
     """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
     planned = curriculum.plan_mix(wrapped, curriculum.word_count(F.col("document.text")), rotating_schedule(docs))
