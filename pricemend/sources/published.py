@@ -19,7 +19,8 @@ import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -35,6 +36,8 @@ _PREFIX = "version="
 
 # After this many appends, the rows of a ``FoldedTable`` are merged and stored as one.
 FOLD_EVERY = 50
+# However often it is appended to, a table or partition never has more folders than this.
+MAX_FOLDERS = 10
 
 Check = Callable[[DataFrame], object]
 
@@ -105,9 +108,10 @@ class Table:
     """A published Parquet table, optionally partitioned by one non-null date or integer column.
 
     The marker lists the folders that make up the table, so a write can keep the untouched
-    partitions of earlier versions. Each write takes an optional ``check``, which sees the rows as
-    written and may raise to keep them unpublished. Further keywords are notes, published
-    atomically with the rows, with which a job records how far it has come.
+    partitions of earlier versions; where they have become too many, it takes the newest in with its own
+    rows. Each write takes an optional ``check``, which sees the rows as written and may raise to keep
+    them unpublished. Further keywords are notes, published atomically with the rows, with which a job
+    records how far it has come.
     """
 
     spark: SparkSession
@@ -154,7 +158,7 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, check: Check | None = None, **notes: Any
     ) -> None:
-        """Withdraw the given partitions and add ``rows``; no other partition is read or written."""
+        """Withdraw the given partitions and add ``rows``; the rows of all other partitions stay."""
 
         def others(folders: list[str]) -> list[str]:
             withdrawn = set(_folders_of(folders, partitions))
@@ -174,6 +178,10 @@ class Table:
         kept = keep(inherited["folders"])
         if kept and StructType.fromJson(inherited["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the rows do not have the columns of {self.root}")
+        rewrites = defaultdict(int, zip(inherited["folders"], inherited.get("rewrites", [])))
+        taken_in, rewritten = _crowding(kept, rewrites)
+        kept = [folder for folder in kept if folder not in taken_in]
+        rows = rows.unionByName(self._scan(taken_in, rows.schema).hint("rebalance")) if taken_in else rows
         with new_version(self.spark, self.root) as draft:
             added = self._write(rows, draft.folder)
             if check:
@@ -181,6 +189,7 @@ class Table:
             if find_version(self.spark, self.root) != earlier:
                 raise RuntimeError(f"another job changed {self.root} during this write")
             draft.notes = inherited | notes | {"folders": kept + added, "schema": rows.schema.jsonValue()}
+            draft.notes["rewrites"] = [rewrites[each] for each in kept] + [rewritten[_partition(each)] for each in added]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write ``rows`` and return the folders that hold them, relative to the root."""
@@ -202,9 +211,31 @@ class Table:
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(schema.names)
 
 
+def _partition(folder: str) -> str:
+    """The partition value of a folder as text; empty in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _folders_of(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in folders if _partition(folder) in wanted]
+
+
+def _crowding(folders: list[str], rewrites: Mapping[str, int]) -> tuple[list[str], Mapping[str, int]]:
+    """The folders that a write should take in, and by partition, how often their rows will then have been rewritten.
+
+    In a full partition these are the newest folder and the least rewritten others. So older and larger folders
+    are touched ever more rarely: no row is rewritten over a dozen times in 100,000 appends.
+    """
+    by_partition, taken_in, rewritten = defaultdict(list), [], defaultdict(int)
+    for folder in folders:
+        by_partition[_partition(folder)].append(folder)
+    for partition, (*older, newest) in by_partition.items():
+        if len(older) + 1 >= MAX_FOLDERS:
+            least = min(rewrites[folder] for folder in older)
+            taken_in += [*(folder for folder in older if rewrites[folder] == least), newest]
+            rewritten[partition] = least + 1
+    return taken_in, rewritten
 
 
 @dataclass(frozen=True)
@@ -225,7 +256,8 @@ class FoldedTable:
 
     def update(self, changes: DataFrame, **notes: Any) -> None:
         """Take in ``changes``, atomically with the notes."""
-        if len(self.table.folders()) > self.fold_every:
-            self.table.replace(self.fold(self.table.read().unionByName(changes)), **notes)
+        n_updates = self.table.note("n_updates", 0)
+        if n_updates > self.fold_every:
+            self.table.replace(self.fold(self.table.read().unionByName(changes)), n_updates=1, **notes)
         else:
-            self.table.append(changes, **notes)
+            self.table.append(changes, n_updates=n_updates + 1, **notes)

@@ -55,6 +55,24 @@ def test_replacing_partitions_leaves_the_other_files_in_place(spark, tmp_path):
     assert on_disk < set(tmp_path.rglob("*"))
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_appending_keeps_every_row_in_a_bounded_number_of_folders(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(published, "MAX_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), partition_by)
+    for key in range(9):
+        table.append(pairs(spark, (key, key // 6)))
+        assert len(table.folders()) <= (6 if partition_by and key >= 6 else 3)
+    assert values(table.read(), "key", "part") == [(key, key // 6) for key in range(9)]
+
+
+def test_a_hundred_thousand_appends_rewrite_no_row_over_a_dozen_times():
+    rewrites = {}
+    for number in range(100_000):
+        taken_in, rewritten = published._crowding(list(rewrites), rewrites)
+        rewrites = {name: n for name, n in rewrites.items() if name not in taken_in} | {str(number): rewritten[""]}
+        assert len(rewrites) <= published.MAX_FOLDERS and rewritten[""] <= 12
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(pairs(spark, (1, 1)))
