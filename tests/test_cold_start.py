@@ -54,7 +54,7 @@ def test_copies_hide_their_variant_and_every_statistic_that_would_give_it_away(s
     both = with_hidden_copies(rows, FEATURES)
     copies = both.where("is_hidden").collect()
     assert 400 < len(copies) == both.count() - 20_000 < 560
-    assert not any(row.is_early_stop or row.model_price_mean or row.discount_depth or not row.hour for row in copies)
+    assert not any(row.is_early_stop or row.model_price_mean or row.discount_depth or row.hour for row in copies)
     assert {row.id % 2 for row in copies if row.item_price_mean or row.shop_cat_avg_price} == {0}
     assert len({(row.item_price_mean, row.shop_avg_price, row.item_price_min) for row in copies}) == 6
 

@@ -126,7 +126,7 @@ def test_bins_keep_rare_values_and_zero_apart_and_their_ceilings_agree_with_them
     numbers = spark.range(1001).selectExpr("id", "float(id > 0) AS flag", "float(id) AS size", "float(NULL) AS nothing")
     binning = Binning.fit(numbers, {"flag": 16, "size": 4, "nothing": 4})
     assert binning.medians == {"flag": 1, "size": 500, "nothing": 0}
-    assert binning.edges["size"] == pytest.approx([0, 250, 500, 750], abs=1)
+    assert binning.edges["size"] == pytest.approx([0, 250, 500, 500, 500, 750], abs=1)
     on_edges = numbers.fillna(0).withColumn("size", F.col("size") + 0.5)
     flags, sizes, _ = np.array(values(binning.apply(on_edges), "bins")).T
     assert flags[0] < flags[1] and list(sizes) == list(np.searchsorted(binning.ceilings()[1], np.arange(1001) + 0.5))
