@@ -130,7 +130,9 @@ def _burst(whole: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
 
     A head has its ``parent_conv_id``, ``n_convs`` and its own ``saved_tokens``.
     """
-    root = stage(whole.selectExpr("min(conv_id) AS conv_id", "0L AS depth", "count(*) AS n_convs", "0L AS saved_tokens"))
+    root = stage(
+        whole.selectExpr("min(conv_id) AS conv_id", "0L AS depth", "count(*) AS n_convs", "0L AS saved_tokens")
+    )
     heads, settled = [root.where(F.col("n_convs") > 0).withColumn("parent_conv_id", F.lit(None).cast("long"))], []
     waiting = whole.withColumns({"head_id": F.lit(root.first().conv_id).cast("long"), "depth": F.lit(0).cast("long")})
     depth, lookahead = 0, 1
@@ -197,7 +199,7 @@ def _sweep_containers(suffixes: DataFrame) -> DataFrame:
         for (head_id, depth, _), members in groupby(records, itemgetter(0, 1, 2)):
             yield from sweep(head_id, depth, map(itemgetter(3, 4), members))
 
-    rows = suffixes.withColumn("next_turn", F.substring("suffix", 1, TURN_BYTES)).select(*container, "suffix", "conv_id")
+    rows = suffixes.selectExpr("head_id", "depth", f"left(suffix, {TURN_BYTES}) AS next_turn", "suffix", "conv_id")
     shards = rows.repartitionByRange(*container).sortWithinPartitions(*container, "suffix")
     return map_records(shards, nodes, schema)
 

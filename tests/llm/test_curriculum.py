@@ -66,7 +66,7 @@ def test_the_query_stops_a_small_source_at_three_epochs_and_orders_by_the_invert
     targets, moments, due = {"a": 113, "b": 66, "c": 21}, np.linspace(0, 1, 10**6), []
     for (source, target), weights in zip(targets.items(), queries.WEIGHT_SCHEDULES):
         demand = np.cumsum(np.interp(moments, [0, 0.5, 1], weights))
-        due += [(moment, source) for moment in np.interp(np.arange(target) + 0.5, demand * target / demand[-1], moments)]
+        due += [(moment, source) for moment in np.interp(np.arange(0.5, target), demand * target / demand[-1], moments)]
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
     taken = sorted((position, row.source) for row in rows for position in row.positions)
     assert taken == list(enumerate(source for _, source in sorted(due)))

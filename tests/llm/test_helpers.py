@@ -50,7 +50,8 @@ def test_spans_follow_the_stored_order_across_files_of_any_size(spark):
     rows = spark.range(0, 100, 1, 7).selectExpr("id", "repeat(uuid(), int(id)) AS first", "'stale' AS span")
     spans = frames.in_stored_spans(frames.stage(rows).repartition(3), "span", 4)
     assert (spans.columns, values(spans, "id", "span")) == (rows.columns, [(n, n // 25) for n in range(100)])
-    assert values(frames.in_stored_spans(rows.orderBy(-rows.id), "span", 4), "span") == [3 - n // 25 for n in range(100)]
+    not_yet_stored = frames.in_stored_spans(rows.orderBy(-rows.id), "span", 4)
+    assert values(not_yet_stored, "span") == [3 - n // 25 for n in range(100)]
 
 
 def test_vectors_are_summed_over_all_partitions(spark):

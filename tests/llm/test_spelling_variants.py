@@ -30,17 +30,21 @@ def expected_groups(counts, near_words):
     def root(word):
         return word if forms[word] is None else root(forms[word])
 
-    return sorted((word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items())
+    return sorted(
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items()
+    )
 
 
 def grouped(spark, counts, **settings):
-    occurrences = local_table(spark, [(word, 0, 0) for word in Counter(counts).elements()], "word string, n int, rank int")
+    rows = [(word, 0, 0) for word in Counter(counts).elements()]
+    occurrences = local_table(spark, rows, "word string, n int, rank int")
     return sorted(map(tuple, group_spellings(occurrences, SpellingSettings(**settings)).collect()))
 
 
 def test_forms_ties_doubled_letters_and_chains_by_hand(spark):
-    counts = {"letter": 12, "better": 12, "leter": 6, "etter": 3, "later": 3, "lette": 7, "lett": 99, "setter": 2, None: 5}
-    assert grouped(spark, counts) == [
+    counts = {"letter": 12, "better": 12, "leter": 6, "etter": 3, "later": 3, "lette": 7}
+    left_out = {"lett": 99, "setter": 2, None: 5}
+    assert grouped(spark, counts | left_out) == [
         ("better", None, "better", 12, 2, None),
         ("etter", "better", "better", 3, 2, 12),
         ("later", "leter", "letter", 3, 1, 6),
