@@ -60,10 +60,10 @@ class TrainingRows:
         label: str = "log_price",
         finely_binned: Collection[str] = PRICE_FEATURES,
     ) -> TrainingRows:
-        """Prepare rows with ``row_id``, ``is_early_stop``, the features and a ``label`` that is not null."""
+        """Prepare rows with ``row_id``, ``is_early_stop``, the features and ``label``; unlabelled ones are left out."""
         numbers = [f"if(abs(double({name})) < {_LARGEST_FEATURE}, float({name}), NULL) AS {name}" for name in features]
-        labelled = matrix.where(F.isnotnull(label))
-        stored = materialize(labelled.selectExpr("xxhash64(row_id) AS key", "is_early_stop", f"{label} label", *numbers))
+        keyed = matrix.selectExpr("xxhash64(row_id) AS key", "is_early_stop", f"{label} AS label", *numbers)
+        stored = materialize(keyed.where(F.isnotnull("label")))
         summary = stored.selectExpr(
             "count_if(NOT is_early_stop)", "count_if(is_early_stop)", "round(avg(label), 6)", "bit_xor(xxhash64(*))"
         )
@@ -132,7 +132,7 @@ def boost(training: TrainingRows, settings: TierSettings, progress_dir: str) ->
                     saved.notes = _save_and_measure(trees, f"{saved.folder}/trees", rows, training, settings)
             blocks.append(Block(f"{saved.folder}/trees", n_done, n_due, **saved.notes))
             rows, n_done = _residuals(rows, trees), n_done + n_due
-            _log.info("%d rounds fitted, lowest early-stopping error %s", n_done, min(error_curve(blocks), default=None))
+            _log.info("%d rounds fitted, lowest error %s", n_done, min(error_curve(blocks), default=None))
     return blocks
 
 

@@ -69,7 +69,8 @@ class Tier:
         if notes.get("format") != FORMAT:
             raise ValueError(f"the tier at {saved.folder} was saved in another format; fit it again")
         medians, settings = dict(zip(notes["features"], notes["medians"])), TierSettings(**notes["settings"])
-        return cls(GBTRegressionModel.load(folder), folder, medians, notes["mean_label"], settings, tuple(notes["curve"]))
+        trees = GBTRegressionModel.load(folder)
+        return cls(trees, folder, medians, notes["mean_label"], settings, tuple(notes["curve"]))
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -78,7 +78,8 @@ def training_rows(history: DataFrame, days: DataFrame) -> DataFrame:
     A move is held near the span of last, usual and page price. So the return from a mistyped last price is
     learned in full, while typing errors and surprise sales cannot drag the ordinary estimates along.
     """
-    rows = history.where(F.col("price") > 0).select("row_id", *CAPTURE_KEY, "price", capture_date().alias("next_seen_on"))
+    own_day = capture_date().alias("next_seen_on")
+    rows = history.where(F.col("price") > 0).select("row_id", *CAPTURE_KEY, "price", own_day)
     expected, slack = (F.lit(0.0), F.col("to_usual"), F.col("to_page_range")), F.log(F.lit(_FORESEEABLE))
     move = F.log(F.col("price") / F.col("last_price"))
     held = F.least(F.greatest(move, F.least(*expected) - slack), F.greatest(*expected) + slack)

@@ -34,15 +34,19 @@ def reconstruct_shop_outages(history: DataFrame, output_dir: str, min_days: int
     longest = materialize(outages.groupBy("cutoff").agg(F.max("last_date").alias("last_date")))
     cutoffs = sorted(row.cutoff for row in longest.collect())
     when_priced = {name: F.when(F.isnotnull("price"), F.col(name)) for name in ("shop_id", "item_id")}
-    of_variants = past.latest_before(history.withColumns(when_priced), "model_id", ["price", "cat_id", *when_priced], cutoffs)
+    listed = history.withColumns(when_priced)
     variants, items, medians = run_together(
         spark,
-        lambda: materialize(of_variants),
+        lambda: materialize(past.latest_before(listed, "model_id", ["price", "cat_id", *when_priced], cutoffs)),
         lambda: materialize(past.latest_before(history, "item_id", ["price"], cutoffs)),
         lambda: materialize(past.median_before(history, cutoffs)),
     )
 
-    unpriced = {"raw_price": F.col("price").cast("double"), "price": F.lit(None).cast("bigint"), "is_anchor": F.lit(False)}
+    unpriced = {
+        "raw_price": F.col("price").cast("double"),
+        "price": F.lit(None).cast("bigint"),
+        "is_anchor": F.lit(False),
+    }
     gaps = materialize(_each_day(lookup(variants, outages, ["shop_id", "cutoff"], "inner")).withColumns(unpriced))
     anchors = (
         history.where(F.isnotnull("price"))

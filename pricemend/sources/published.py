@@ -188,8 +188,9 @@ class Table:
                 check(self._scan(added, rows.schema))
             if find_version(self.spark, self.root) != earlier:
                 raise RuntimeError(f"another job changed {self.root} during this write")
-            draft.notes = inherited | notes | {"folders": kept + added, "schema": rows.schema.jsonValue()}
-            draft.notes["rewrites"] = [rewrites[each] for each in kept] + [rewritten[_partition(each)] for each in added]
+            counts = [rewrites[folder] for folder in kept] + [rewritten[_partition(folder)] for folder in added]
+            layout = {"folders": kept + added, "rewrites": counts, "schema": rows.schema.jsonValue()}
+            draft.notes = inherited | notes | layout
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write ``rows`` and return the folders that hold them, relative to the root."""

@@ -48,9 +48,8 @@ def test_counts_are_zero_ratios_follow_the_level_and_the_rest_is_the_median(spar
 
 def test_copies_hide_their_variant_and_every_statistic_that_would_give_it_away(spark):
     own = {"model_price_count": "if(id % 2 = 0, 1, 20)", "item_price_count": "20", "shop_cat_count": "30"}
-    rows = spark.range(20_000).selectExpr(
-        "xxhash64(id) AS key", "id % 5 = 0 AS is_early_stop", "id", *(f"{own.get(name, 99)} AS {name}" for name in FEATURES)
-    )
+    features = [f"{own.get(name, 99)} AS {name}" for name in FEATURES]
+    rows = spark.range(20_000).selectExpr("xxhash64(id) AS key", "id % 5 = 0 AS is_early_stop", "id", *features)
     both = with_hidden_copies(rows, FEATURES)
     copies = both.where("is_hidden").collect()
     assert 400 < len(copies) == both.count() - 20_000 < 560

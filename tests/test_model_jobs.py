@@ -424,7 +424,7 @@ def test_the_price_history_carries_most_of_an_explanation(result, data_dir):
 
 @on_regular_tables
 def test_converged_tiers_stop_on_their_patience_and_beat_their_constant(spark, data_dir, tmp_path):
-    impatient = {name: replace(settings, tree_budget=200, max_depth=5, patience=8) for name, settings in STANDARD.items()}
+    impatient = {name: replace(STANDARD[name], tree_budget=200, max_depth=5, patience=8) for name in TIERS}
     history = tables.price_history(spark, data_dir)
     rounds = train_until_converged(history, f"{tmp_path}/models", str(tmp_path), impatient).groupBy("tier").max()
     curves, tiers = Table(spark, f"{tmp_path}/curves").read(), load_tiers(spark, f"{tmp_path}/models")
@@ -497,7 +497,8 @@ def test_the_contest_covers_the_newest_merged_day_and_follows_the_mean_errors(re
 def test_unseen_variants_of_known_items_are_priced_near_their_item(result, data_dir, query, column):
     statement = f"""
         SELECT median(abs(found.{column} / item_price_median - 1))
-        FROM found JOIN outage_rows due USING (row_id) JOIN ({ITEM_PRICE_STATS_SQL}) known ON known.item_id = due.item_id
+        FROM found JOIN outage_rows due USING (row_id)
+        JOIN ({ITEM_PRICE_STATS_SQL}) known ON known.item_id = due.item_id
         WHERE due.price IS NULL AND due.model_id NOT IN (SELECT model_id FROM price_history)"""
     assert sql_value(data_dir, statement, found=result[query]) < 0.3
 
@@ -561,4 +562,5 @@ def test_next_prices_are_calibrated_by_the_believable_anchors(result, data_dir):
     is_trusted = f"due.price > 0 AND row_id NOT IN (SELECT row_id FROM ({unusual_prices('outage_rows')}))"
     expected = f"""SELECT row_id, coalesce(due.price, {rounded("calibrated_price")}) AS price
                    FROM {calibrated_outage("raw_price", is_trusted)} due"""
-    assert_same_rows(found.select(["row_id", "price"]), sql(data_dir, expected, raw=found.select(["row_id", "raw_price"])))
+    raw = found.select(["row_id", "raw_price"])
+    assert_same_rows(found.select(["row_id", "price"]), sql(data_dir, expected, raw=raw))

@@ -50,7 +50,8 @@ def test_a_file_is_priced_as_if_it_were_alone(spark, service, folder, tmp_path):
     alone = reconstruction.reconstruct(outage, service.state, service.tiers, f"{tmp_path}/parts", f"{tmp_path}/plain")
     served = service.result().where(F.col("file_name") == "cheap one.csv").drop("file_id")
     assert_same_rows(served, alone.select("row_id.*", "*").select(served.columns))
-    assert (tmp_path / "plain" / "predictions_global.csv").read_text().split() == answer(folder, "cheap one.csv", "global")
+    delivered = tmp_path / "plain" / "predictions_global.csv"
+    assert delivered.read_text().split() == answer(folder, "cheap one.csv", "global")
     with (tmp_path / "plain" / "predictions_final.csv").open() as completed:
         assert [int(row["price"]) for row in csv.DictReader(completed)] == values(served, "price", order="line_no")
 
@@ -73,4 +74,5 @@ def test_every_file_is_counted_and_quarantined_once(service):
         ("empty.csv", 0, 0, 0, 0),
         ("unpriced.csv", 0, 1, 1, 0),
     ]
-    assert values(service.tables["quarantine"].read(), "file_name", "line_no", "reason") == [("dear.csv", 3, "bad_shape")]
+    rejected = service.tables["quarantine"].read()
+    assert values(rejected, "file_name", "line_no", "reason") == [("dear.csv", 3, "bad_shape")]
