@@ -19,7 +19,8 @@ from pricemend.models.binning import stand_in
 from pricemend.operators.features import BASE_FEATURES, ENTITY_FEATURES, TIME_FEATURES
 
 _VARIANT_LEVELS = ("model_price_mean", "model_price_median", "model_price_min", "model_price_max", "model_price_last")
-_ITEM_LEVELS = ("item_price_mean", "item_price_median", "item_price_last")
+# A shop has few items in a category, so trees take their average for a price of the item too.
+_ITEM_LEVELS = ("item_price_mean", "item_price_median", "item_price_last", "shop_cat_avg_price")
 _PAGE_RANGE = ("item_price_min", "item_price_max")
 _COUNTS = ("model_price_count", "item_price_count", "shop_product_count", "shop_cat_count")
 _RELATIVE_TO = {"price_vs_cat_ratio": "cat_avg_price", "price_vs_shop_ratio": "shop_avg_price"}

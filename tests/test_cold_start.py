@@ -41,8 +41,8 @@ def test_a_price_level_comes_from_the_nearest_believable_source(spark, known, le
 
 def test_counts_are_zero_ratios_follow_the_level_and_the_rest_is_the_median(spark):
     known = {**PEERS, "item_price_median": 100, "price_vs_shop_ratio": 1}
-    names = ["model_price_count", "item_price_max", "price_vs_shop_ratio", "shop_rating"]
-    assert filled(spark, known, names) == (0, 100, 0.25, MEDIAN)
+    names = ["model_price_count", "item_price_max", "shop_cat_avg_price", "price_vs_shop_ratio", "shop_rating"]
+    assert filled(spark, known, names) == (0, 100, 100, 0.25, MEDIAN)
     assert filled(spark, known, ["item_price_max"], BASE_FEATURES) == (0,)
 
 
