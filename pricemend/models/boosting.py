@@ -31,6 +31,9 @@ from pricemend.sources.workspace import checkpoint, materialize, scratch_scope
 PRICE_FEATURES = ("model_price_median", "model_price_last", "item_price_min", "item_price_max", "price_before_discount")
 FINE_BINS, COARSE_BINS = 255, 8
 
+# A curve is flat once this many rounds together lower the error by less than this share.
+FLAT_ROUNDS, FLAT_GAIN = 10, 0.01
+
 _LARGEST_FEATURE = 1e30
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -146,10 +149,26 @@ def best_round(curve: Sequence[float]) -> int:
     return curve.index(min(curve)) + 1
 
 
+def is_flat(curve: Sequence[float]) -> bool:
+    """Whether the last ``FLAT_ROUNDS`` gained next to nothing on the rounds before them."""
+    return min(curve) >= (1 - FLAT_GAIN) * min(curve[:-FLAT_ROUNDS], default=math.inf)
+
+
+def granted_budget(curve: Sequence[float], settings: TierSettings) -> int:
+    """The tree limit so far: the budget, and ``FLAT_ROUNDS`` more for each time it ran out on a falling curve.
+
+    More rows bear more trees, so no fixed budget suits every history.
+    """
+    budget = settings.tree_budget
+    while budget < settings.renew_up_to and budget <= len(curve) and not is_flat(curve[:budget]):
+        budget = min(budget + FLAT_ROUNDS, settings.renew_up_to)
+    return budget
+
+
 def rounds_due(curve: Sequence[float], n_done: int, settings: TierSettings) -> int:
     """The size of the next block: as many rounds as are certain to be needed, or 0 if the fit is over."""
     best = best_round(curve) if curve else n_done + 1
-    return min(settings.block_trees, settings.tree_budget - n_done, best + settings.patience - n_done)
+    return min(settings.block_trees, granted_budget(curve, settings) - n_done, best + settings.patience - n_done)
 
 
 def _fit_block(

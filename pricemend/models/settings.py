@@ -18,6 +18,7 @@ class TierSettings:
 
     A tier that ``learns_unseen`` is also fitted on copies of some rows with their history hidden. The fit
     ends ``patience`` rounds after the lowest ``stopping_loss``, which is ``absolute`` or ``squared``.
+    A ``tree_budget`` that runs out while that loss is still falling is renewed, up to ``renew_up_to`` trees.
     Progress is saved after at most ``block_trees`` rounds.
     """
 
@@ -32,6 +33,7 @@ class TierSettings:
     learns_unseen: bool = False
     stopping_loss: str = "absolute"
     block_trees: int = 100
+    renew_up_to: int = 0
 
 
 # The settings of each tier, by tier name.
@@ -47,14 +49,16 @@ FULL: Preset = {
     ),
 }
 
-# Longer steps and trees of half the size, so that the error has stopped falling within the budget.
+# Longer steps and trees of half the size, for as long as ten more rounds still lower the error by 1%.
 STANDARD: Preset = {
-    "global": replace(FULL["global"], tree_budget=40, max_depth=6, learning_rate=0.4),
-    "product": replace(FULL["product"], tree_budget=40, max_depth=7, learning_rate=0.3),
+    "global": replace(FULL["global"], tree_budget=40, renew_up_to=2000, max_depth=6, learning_rate=0.4),
+    "product": replace(FULL["product"], tree_budget=40, renew_up_to=3000, max_depth=7, learning_rate=0.3),
 }
 
 # A first look, and a trial of a new installation.
-QUICK: Preset = {name: replace(settings, tree_budget=10, learning_rate=0.5) for name, settings in STANDARD.items()}
+QUICK: Preset = {
+    name: replace(settings, tree_budget=10, renew_up_to=0, learning_rate=0.5) for name, settings in STANDARD.items()
+}
 
 PRESETS = {"full": FULL, "standard": STANDARD, "quick": QUICK}
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemend.models.boosting import TrainingRows, best_round, boost, error_curve
+from pricemend.models.boosting import TrainingRows, best_round, boost, error_curve, granted_budget
 from pricemend.models.cold_start import filled_features
 from pricemend.models.ensemble import write_ensemble
 from pricemend.models.settings import TierSettings
@@ -26,7 +26,7 @@ class Tier:
     """Saved trees with all that is needed to apply them; a score is ``mean_label`` plus the trees.
 
     ``medians`` has the features in order, each with its training median, and ``curve`` is the
-    early-stopping error after each round that was fitted.
+    early-stopping error after each round that was fitted. The budget in ``settings`` includes its renewals.
     """
 
     trees: GBTRegressionModel
@@ -53,7 +53,7 @@ class Tier:
                 "features": list(rows.binning.medians),
                 "medians": list(rows.binning.medians.values()),
                 "mean_label": rows.mean_label,
-                "settings": asdict(settings),
+                "settings": asdict(replace(settings, tree_budget=granted_budget(curve, settings))),
                 "curve": curve,
             }
         return cls._saved_as(draft)
@@ -82,8 +82,16 @@ class Tier:
 
         ``leaves`` names an optional further column with the leaf that each tree sent the row to.
         """
+        return self.score_inputs(rows, self.inputs(rows), output, leaves)
+
+    def inputs(self, rows: DataFrame) -> Column:
+        """The array of filled features that the trees see for each of ``rows``."""
         require_columns(rows, self.features, "the fitted tier")
-        trees, values = self.trees, ", ".join(filled_features(self.medians).values())
+        return F.expr(f"array({', '.join(filled_features(self.medians).values())})")
+
+    def score_inputs(self, rows: DataFrame, inputs: Column, output: str, leaves: str = "") -> DataFrame:
+        """As ``score``, from an array of ``inputs``."""
+        trees = self.trees
         names = {trees.featuresCol: "_features", trees.predictionCol: output, trees.leafCol: leaves}
-        scored = trees.transform(rows.withColumn("_features", array_to_vector(F.expr(f"array({values})"))), names)
+        scored = trees.transform(rows.withColumn("_features", array_to_vector(inputs)), names)
         return scored.withColumn(output, self.mean_label + F.col(output)).drop("_features")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricemend import __version__
 from pricemend.functions.prices import price_from_score
-from pricemend.models import inspection
+from pricemend.models import inspection, reliance
 from pricemend.models.settings import FULL, Preset, session_preset
 from pricemend.models.tier import Tier
 from pricemend.operators.fitted_state import FittedState
@@ -24,7 +24,7 @@ from pricemend.plans.promotion import ServingModel
 from pricemend.session import run_together
 from pricemend.sources import tables
 from pricemend.sources.published import find_version
-from pricemend.sources.workspace import new_folder, shared_folder
+from pricemend.sources.workspace import materialize, new_folder, shared_folder
 
 
 def model_folder(
@@ -133,6 +133,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.feature_importance(spark, _fit_both(spark, data_dir)).drop("gain_share")
 
 
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features of both saved tiers by the held-out error that shuffling each adds, beside its splits."""
+    history = tables.price_history(spark, data_dir)
+    tiers, held_out = run_together(
+        spark,
+        lambda: saved_tiers(spark, data_dir),
+        lambda: materialize(training.prepare(history).validation_features()),
+    )
+    splits = inspection.feature_importance(spark, tiers).select("tier", "feature", "importance", "importance_rank")
+    return reliance.permutation_importance(tiers, held_out).join(splits, ["tier", "feature"])
+
+
 def backtest_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the last day as if it were an outage, with 100 of its prices as anchors."""
     history = tables.price_history(spark, data_dir)

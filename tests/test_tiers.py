@@ -6,9 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from pricemend.models import boosting, inspection
+from pricemend.models import boosting, inspection, reliance
 from pricemend.models.binning import Binning
 from pricemend.models.boosting import TrainingRows, best_round
 from pricemend.models.settings import TierSettings
@@ -63,6 +64,26 @@ def test_only_rounds_within_the_patience_are_due(errors, n_due, best):
     assert not errors or best_round(errors) == best
 
 
+@pytest.mark.parametrize(
+    ("n_falling", "n_level", "budget"),
+    [(0, 0, 12), (11, 0, 12), (2, 10, 12), (3, 9, 22), (12, 10, 22), (13, 9, 32), (32, 0, 35), (35, 0, 35)],
+)
+def test_a_budget_is_renewed_only_when_it_runs_out_on_a_falling_curve(n_falling, n_level, budget):
+    curve = [0.98**n for n in range(n_falling)] + [0.995 * 0.98 ** (n_falling - 1)] * n_level
+    assert boosting.granted_budget(curve, replace(SETTINGS, renew_up_to=35)) == budget
+    assert boosting.granted_budget(curve, SETTINGS) == SETTINGS.tree_budget
+
+
+def test_a_renewed_fit_ends_on_a_flat_curve_and_reports_its_whole_budget(spark, tmp_path):
+    noisy = spark.range(400).selectExpr(
+        "id AS row_id", "id < 80 AS is_early_stop", "id % 2 AS x", "2D * x + if(id % 4 < 2, 0.2D, -0.2D) AS y"
+    )
+    settings = replace(SETTINGS, tree_budget=2, renew_up_to=500, max_depth=2, learning_rate=0.3, row_fraction=1.0)
+    fitted = Tier.fit(TrainingRows.assemble(noisy, ["x"], "y"), settings, str(tmp_path))
+    assert fitted.curve == pytest.approx([max(0.7**n, 0.2) for n in range(1, 23)], rel=1e-6)
+    assert set(values(inspection.learning_curves(spark, {"global": fitted}), "tree_budget")) == {22}
+
+
 def test_a_tier_learns_the_rule_nulls_included(tier, matrix):
     held_out = tier.score(matrix.where("is_early_stop"), "score")
     assert max(values(held_out, F.abs(F.col("score") - F.col("log_price")))) < 0.05
@@ -155,6 +176,32 @@ def test_importance_counts_every_split(spark, tier):
     assert splits["month"] == 0 < splits["has_promotion"]
 
 
+def test_shuffled_errors_equal_those_of_scoring_each_altered_row_by_itself(tier, matrix, monkeypatch):
+    monkeypatch.setattr(reliance, "RING_ROWS", 25)
+    rows = matrix.where("row_id < 70").withColumn("log_price", F.expr("if(row_id < 60, log_price, NULL)"))
+    draw = F.xxhash64(F.lit(7), "row_id")
+    drawn = sorted(rows.dropna(subset="log_price").select(draw, tier.inputs(rows), "log_price").collect())
+    rings = [[row for row in drawn if row[0] % 3 == ring] for ring in range(3)]
+    pairs = [pair for ring in rings for pair in zip(ring, ring[1:] + ring[:1])]
+
+    def error(slot):
+        altered = [np.where(np.arange(len(FEATURES)) == slot, other[1], own[1]) for own, other in pairs]
+        scores = [tier.mean_label + tier.trees.predict(Vectors.dense(inputs)) for inputs in altered]
+        return np.mean([abs(score - own.log_price) for score, (own, _) in zip(scores, pairs)])
+
+    found = reliance.permutation_importance({"global": tier}, rows.repartition(5), seed=7).collect()
+    expected = {name: error(slot) for slot, name in enumerate(FEATURES)}
+    assert {row.feature: row.shuffled_log_mae for row in found} == pytest.approx(expected)
+    assert [row.log_mae for row in found] == pytest.approx([error(-1)] * len(FEATURES))
+    ranked = {row.feature: row.error_increase for row in sorted(found, key=lambda row: row.reliance_rank)}
+    assert list(ranked)[:3] == ["model_price_median", "has_promotion", "shop_rating"] and ranked["month"] == 0
+
+
+def test_shuffling_one_row_changes_nothing_and_no_rows_give_no_result(tier, matrix):
+    assert values(reliance.permutation_importance({"global": tier}, matrix.limit(1)), "error_increase") == [0] * 5
+    assert reliance.permutation_importance({"global": tier}, matrix.limit(0)).isEmpty()
+
+
 def test_terms_add_up_to_the_score_and_credit_the_right_feature(tier, matrix, monkeypatch):
     monkeypatch.setattr(inspection, "_MAX_BROADCAST_CREDITS", 5 * 16 * len(FEATURES))
     baseline, effects = inspection.feature_effects(tier, matrix)
