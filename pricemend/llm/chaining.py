@@ -14,10 +14,16 @@ from typing import NamedTuple
 import numpy as np
 
 from pricemend.llm.batches import run_bounds
+from pricemend.llm.flanks import flanks_of
 from pricemend.llm.words import Words, shingles
 
 # After an edit, this many equal words in a row show that two texts run together again.
 _RESUME_WORDS = 3
+# Shorter k-mers first occur by chance in some unrelated text too often.
+_MIN_SEED_WORDS = 5
+_INTACT_SEEDS = 3
+# A k-mer that comes again within this many words goes on with the same seed.
+_MAX_PERIOD = 12
 
 
 @dataclass(frozen=True)
@@ -31,14 +37,23 @@ class PassageSettings:
 
     min_words: int = 50
     min_identity: float = 0.8
-    k: int = 8
-    window: int = 12
     gap_cost: float = 0.05
     max_gap: int = 16
 
     def __post_init__(self) -> None:
-        if self.min_words < self.k + self.window - 1:
-            raise ValueError("a passage must have k + window - 1 words or more, so that it holds a seed")
+        if self.k < _MIN_SEED_WORDS:
+            raise ValueError("so short or so heavily edited a passage too rarely holds a seed")
+
+    @property
+    def k(self) -> int:
+        """The most words of a seed at which the shortest passage, with the most edits, can expect three intact."""
+        intact = {k: (self.min_words - k + 1) * 2 / k * self.min_identity**k for k in range(1, self.min_words)}
+        return max((k for k, n_seeds in intact.items() if n_seeds >= _INTACT_SEEDS), default=0)
+
+    @property
+    def window(self) -> int:
+        """The k-mers that compete to be a seed, so that two in ``k`` become one."""
+        return self.k - 1
 
 
 class Match(NamedTuple):
@@ -60,18 +75,21 @@ class Match(NamedTuple):
 
 
 def find_seeds(words: Words, settings: PassageSettings) -> tuple[np.ndarray, ...]:
-    """Text, start, length and hash of every seed; a stretch that repeats one k-mer is one long seed."""
-    k, window = settings.k, settings.window
-    kmers, bounds = shingles(words.hashes(), words.bounds, k)
+    """Text, start, length, hash and flanks of every seed; a stretch that repeats one k-mer is one long seed."""
+    k, window, hashes = settings.k, settings.window, words.hashes()
+    kmers, bounds = shingles(hashes, words.bounds, k)
     least = _sliding(np.minimum, np.pad(kmers, (0, window - 1)), window)
     # A window that runs past the end of its text selects nothing.
     least[np.maximum(bounds[1:, None] - np.arange(1, window), 0)] = 0
     places = np.flatnonzero(kmers == _sliding(np.maximum, np.pad(least, (window - 1, 0)), window))
     places = places[kmers[places] != 0]
     texts = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(places, bounds)))
-    runs = run_bounds(texts, kmers[places])
+    by_kmer = np.argsort(kmers[places], kind="stable")
+    texts, places = texts[by_kmer], places[by_kmer]
+    runs = run_bounds(texts, kmers[places], np.cumsum(np.diff(places, prepend=0) > _MAX_PERIOD))
     texts, firsts, lasts = texts[runs[:-1]], places[runs[:-1]], places[runs[1:] - 1]
-    return texts, firsts - bounds[texts], lasts - firsts + k, kmers[firsts]
+    starts = firsts - bounds[texts]
+    return texts, starts, lasts - firsts + k, kmers[firsts], flanks_of(hashes, words.bounds, texts, starts, k)
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:

@@ -31,6 +31,14 @@ def ids_and_texts(docs: DataFrame, *further: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *further)
 
 
+def require_one_text_per_id(digests: DataFrame) -> None:
+    """Raise a ``ValueError`` if the rows of one ``doc_id`` differ in the ``digest`` of their text."""
+    by_id = digests.groupBy("doc_id").agg((F.min("digest") != F.max("digest")).alias("clashes"))
+    n_ids, first = by_id.where("clashes").agg(F.count("doc_id"), F.min("doc_id")).first()
+    if n_ids:
+        raise ValueError(f"different texts must have different ids; {n_ids} clash, the first being doc_id {first}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,9 @@
 """Finding passages that repeat an earlier one, word for word or with edits, and cutting them out.
 
-1. Each seed (a k-mer chosen by its hash) is joined with the first occurrence of that k-mer in the
-   corpus. A passage that a million documents share thus gives a million matches, not their square.
-2. The matches of a document with one source are chained collinearly, with gap costs.
+1. Each seed (a k-mer chosen by its hash) is joined with at most two early occurrences of that k-mer in
+   the corpus. So the matches of a passage grow with the documents that share it, not with their square.
+2. The matches of a document with one source are chained collinearly, with gap costs, unless they span few
+   words and the texts are seen to part on both sides of them (see ``flanks``).
 3. Each chain fetches the blocks of hashed words around it from both documents, never whole texts, and
    is aligned on them to find the passage's true ends and its number of edits.
 4. An exact check adds the word-for-word repeats whose seeds all first occur in shorter fragments.
@@ -23,15 +24,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricemend.llm.batches import Batches, from_binary, ranges, run_bounds, text_chunks, to_binary, whole_groups
-from pricemend.llm.chaining import Match, PassageSettings, collinear_chains, find_seeds, passages, split_at_gaps
-from pricemend.llm.frames import filter_by_ids, ids_and_texts, stage
-from pricemend.llm.seed_join import shared_seeds
+from pricemend.llm.chaining import Match, PassageSettings, collinear_chains, passages, split_at_gaps
+from pricemend.llm.flanks import FLANK_WORDS, go_on_alike, outer_flanks
+from pricemend.llm.frames import filter_by_ids, ids_and_texts, require_one_text_per_id, stage
+from pricemend.llm.seed_join import recurring_seeds, seed_matches
 from pricemend.llm.spans import SPANS_TYPE, broadcast_if_few, merged
 from pricemend.llm.verbatim_repeats import missed_repeats
 from pricemend.llm.words import Words
 from pricemend.sources.workspace import scratch_folder, scratch_scope
 
 _BLOCK_WORDS = 256
+_MATCH_COLUMNS = ("doc_id", "source_id", "start", "source_start", "length", "flanks", "source_flanks")
 _CHAIN_SCHEMA = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, matches binary"
 )
@@ -48,14 +51,16 @@ def find_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings())
     ``edits``. Words must be equal in case and punctuation. Passages with different sources may overlap.
     Any ``min_words`` consecutive words that also stand in a document with a smaller id are covered.
     Null, blank and short texts hold none, rows with a null id take no part, and a repeated row counts
-    once; different texts must have different ids. Other columns are ignored; a table may be empty.
+    once. Different texts under one id are refused with a ``ValueError``. Other columns are ignored, and
+    an empty table gives no rows.
     """
     spark = docs.sparkSession
     docs, result = ids_and_texts(docs).where(F.isnotnull("doc_id")), scratch_folder(spark)
     with scratch_scope(spark):
-        shared = stage(shared_seeds(_seeds(docs, settings)))
-        is_later = (F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start"))
-        chains = stage(_chain(shared.where(is_later), settings).withColumn("chain", F.monotonically_increasing_id()))
+        sizes = stage(docs.selectExpr("doc_id", "xxhash64(text) AS digest", "octet_length(text) AS n_bytes"))
+        require_one_text_per_id(sizes)
+        shared = recurring_seeds(docs, sizes.agg(F.sum("n_bytes")).first()[0] or 0, settings)
+        chains = stage(_chain(seed_matches(shared), settings).withColumn("chain", F.monotonically_increasing_id()))
         involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         blocks = _word_blocks(filter_by_ids(docs, involved, keep=True))
         aligned = stage(_align(_requests(chains, settings).join(blocks, ["owner", "block"]), settings))
@@ -89,24 +94,14 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(row)))
 
 
-def _seeds(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    def seeds(batches: Batches) -> Batches:
-        for batch in text_chunks(batches):
-            text, start, length, kmer = find_seeds(Words.of(batch["text"]), settings)
-            columns = [kmer.view(np.int64), batch["doc_id"].take(text), start.astype(np.int32), length.astype(np.int32)]
-            yield pa.record_batch(columns, ["kmer", "doc_id", "start", "length"])
-
-    return docs.mapInArrow(seeds, "kmer long, doc_id long, start int, length int")
-
-
 def _chain(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The chains of each document. It has at most one match per seed, so its group is no larger than itself."""
+    """The chains of each document with each source. Their matches are at most twice the seeds of the two."""
     schema = to_arrow_schema(StructType.fromDDL(_CHAIN_SCHEMA))
 
     def chains(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "doc_id"):
-            columns = np.array([each.to_numpy() for each in batch.columns])
-            table, rows = _diagonal_runs(_promising(columns, settings), settings), []
+        for batch in whole_groups(batches, "pair"):
+            columns = np.array([batch[name].to_numpy() for name in _MATCH_COLUMNS])
+            table, rows = _promising(_diagonal_runs(columns, settings), settings), []
             for first, end in pairwise(run_bounds(*table[:2])):
                 pair = [Match(*match) for match in table[2:, first:end].T.tolist()]
                 for whole in collinear_chains(pair, settings.gap_cost):
@@ -116,7 +111,8 @@ def _chain(matches: DataFrame, settings: PassageSettings) -> DataFrame:
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return matches.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(chains, _CHAIN_SCHEMA)
+    dealt = matches.repartition("doc_id", "source_id").withColumn("pair", F.xxhash64("doc_id", "source_id"))
+    return dealt.sortWithinPartitions("pair").mapInArrow(chains, _CHAIN_SCHEMA)
 
 
 def _margin(settings: PassageSettings) -> int:
@@ -124,25 +120,26 @@ def _margin(settings: PassageSettings) -> int:
     return settings.min_words + settings.max_gap
 
 
-def _promising(matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """The matches in stretches where seeds, of whatever source, span enough words to be a passage."""
-    doc, _, start, _, length = matches
-    is_apart = np.append(True, (np.diff(doc) != 0) | (np.diff(start) > length[:-1] + settings.min_words))
-    firsts = np.flatnonzero(is_apart)
-    spanned = np.maximum.reduceat(start + length, firsts) - start[firsts]
-    return matches[:, (spanned >= settings.min_words - 2 * (settings.window - 1))[np.cumsum(is_apart) - 1]]
-
-
 def _diagonal_runs(matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
     """The matches by document, source and start, with those that overlap on one diagonal joined."""
-    matches = matches[:, np.lexsort(matches[2::-1])]
-    doc, source, start, source_start, length = matches
+    matches = matches[:, np.lexsort(matches[3::-1])]
+    (doc, source, start, source_start, length), flanks = np.split(matches, [5])
     on_same_diagonal = (np.diff([doc, source, start - source_start]) == 0).all(axis=0)
     goes_on = on_same_diagonal & (np.diff(start) <= length[:-1] + settings.window)
-    firsts = np.flatnonzero(np.append(True, ~goes_on))[: len(doc)]
-    runs = matches[:, firsts]
-    runs[-1] = np.maximum.reduceat(start + length, firsts) - start[firsts]
-    return runs
+    firsts, lasts = np.flatnonzero(np.append(True, ~goes_on)), np.flatnonzero(np.append(~goes_on, True))
+    spanned = np.maximum.reduceat(start + length, firsts) - start[firsts]
+    return np.vstack([matches[:4, firsts], spanned, outer_flanks(flanks[:, firsts], flanks[:, lasts])])
+
+
+def _promising(runs: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """The runs, less their flanks, of stretches that span nearly a passage or beside which the texts go on alike."""
+    doc, source, start, _, length, *flanks = runs
+    is_far = np.diff(start) > length[:-1] + settings.min_words
+    is_apart = np.append(True, (np.diff([doc, source]) != 0).any(axis=0) | is_far)
+    firsts = np.flatnonzero(is_apart)
+    is_long = np.maximum.reduceat(start + length, firsts) - start[firsts] >= settings.min_words - 2 * FLANK_WORDS
+    goes_on = np.logical_or.reduceat(go_on_alike(*flanks, settings.min_identity), firsts)
+    return runs[:5, (is_long | goes_on)[np.cumsum(is_apart) - 1]]
 
 
 def _requests(chains: DataFrame, settings: PassageSettings) -> DataFrame:

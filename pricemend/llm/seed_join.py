@@ -2,10 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemend.llm.frames import stage
+from pricemend.llm.batches import CHUNK_BYTES, Batches, by_key, from_binary, run_bounds, text_chunks, to_binary
+from pricemend.llm.chaining import PassageSettings, find_seeds
+from pricemend.llm.frames import shuffle_partitions, stage
+from pricemend.llm.hot_keys import join_counted
+from pricemend.llm.words import Words, mix
+from pricemend.sources.workspace import scratch_folder, scratch_scope
+
+# A task holds the seeds of this much text at a time, which take about twice as much room.
+_TEXT_BYTES_AT_ONCE = 1 << 24
+
+_SEED_SCHEMA = "kmer long, flanks long, start int, length int, doc_id long"
+_SEED_FIELDS = {"kmer": "<i8", "flanks": "<i8", "start": "<i4", "length": "<i4", "doc_id": "<i8"}
+_PACKED_SEED = np.dtype([*_SEED_FIELDS.items(), ("recurs", "?")])
+
+
+def recurring_seeds(docs: DataFrame, n_bytes: int, settings: PassageSettings) -> DataFrame:
+    """The seeds of ``n_bytes`` of texts whose ``kmer`` occurs again, with their place, ``length`` and ``flanks``.
+
+    Those of a document that follow each other as closely as in a word-for-word copy have one ``unbroken`` number.
+    A seed is ``in_passage`` if, with gaps of at most ``max_gap``, such seeds around it span ``min_words``.
+    """
+    spark = docs.sparkSession
+    result = scratch_folder(spark)
+    in_order, end = Window.partitionBy("doc_id").orderBy("start"), F.col("start") + F.col("length")
+    gap = F.col("start") - F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    widest = {"unbroken": settings.window - settings.k, "stretch": settings.max_gap}
+    numbers = {name: F.count_if(F.col("gap") > limit).over(in_order) for name, limit in widest.items()}
+    stretch = Window.partitionBy("doc_id", "stretch")
+    in_passage = F.max(end).over(stretch) - F.min("start").over(stretch) >= settings.min_words
+    with scratch_scope(spark):
+        seeds = stage(_without_singles(docs, n_bytes, settings)).withColumn("gap", gap).withColumns(numbers)
+        return stage(seeds.withColumn("in_passage", in_passage).drop("gap", "stretch"), result)
+
+
+def seed_matches(seeds: DataFrame) -> DataFrame:
+    """Match each of the ``recurring_seeds`` with the first of its k-mer, and with the first that is ``in_passage``.
+
+    The second is for where the first is a mere fragment of what two later texts share. The earlier side of a
+    match is its source. Returns both sides' id, start and flanks, and the ``length`` of the later one.
+    """
+    place = F.struct("doc_id", "start", "length", "flanks")
+    first, second = F.min(place), F.min(F.when(F.col("in_passage"), place))
+    hubs = seeds.groupBy("kmer").agg(
+        first.alias("first"), F.when(second != first, second).alias("second"), F.count("*").alias("n")
+    )
+    partner = F.explode(F.array("first", "second")).alias("partner")
+    pairs = join_counted(seeds, stage(hubs), "kmer", "n").select(place.alias("own"), partner).where("own != partner")
+    return pairs.selectExpr("greatest(own, partner) AS later", "least(own, partner) AS source").selectExpr(
+        "later.*", "source.doc_id AS source_id", "source.start AS source_start", "source.flanks AS source_flanks"
+    )
 
 
 def shared_seeds(seeds: DataFrame) -> DataFrame:
@@ -26,3 +81,58 @@ def shared_seeds(seeds: DataFrame) -> DataFrame:
         )
     )
     return seeds.join(sources, "kmer").select("doc_id", "source_id", "start", "source_start", "length")
+
+
+def _without_singles(docs: DataFrame, n_bytes: int, settings: PassageSettings) -> DataFrame:
+    """The seeds whose k-mer occurs more than once. Most do not, so they travel packed and never become rows.
+
+    Of the equal seeds in one load of text, one goes to the bucket of their k-mer. The others are known to recur
+    and are spread over all buckets, so a hot k-mer fills none.
+    """
+    spark = docs.sparkSession
+    n_buckets = max(math.ceil(n_bytes / _TEXT_BYTES_AT_ONCE), spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_buckets, shuffle_partitions(spark))
+
+    def packed(batches: Batches) -> Batches:
+        for seeds in _loads(batches, settings):
+            seeds["recurs"], is_further = _repeats(seeds["kmer"])
+            salt = mix((seeds["doc_id"] + seeds["start"]).view(np.uint64)).view(np.int64)
+            buckets = ((seeds["kmer"] + salt * is_further) % n_buckets).astype(np.min_scalar_type(n_buckets))
+            order = np.argsort(buckets, kind="stable")
+            bounds = run_bounds(buckets[order])
+            numbers = buckets[order[bounds[:-1]]].astype(np.int32)
+            yield pa.record_batch({"bucket": numbers, "seeds": to_binary(seeds.take(order), bounds)})
+
+    def recurring(batches: Batches) -> Batches:
+        for _, parts in by_key(batches, "bucket"):
+            seeds = np.concatenate([from_binary(part["seeds"], np.uint8)[0] for part in parts]).view(_PACKED_SEED)
+            kept = seeds.compress(seeds["recurs"] | _repeats(seeds["kmer"])[0])
+            yield pa.record_batch({name: kept[name].copy() for name in _SEED_FIELDS})
+
+    # In a fixed order, a task that is run again sends every seed to the same bucket as before.
+    packs = docs.sortWithinPartitions("doc_id").mapInArrow(packed, "bucket int, seeds binary")
+    dealt = packs.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket")
+    return dealt.mapInArrow(recurring, _SEED_SCHEMA)
+
+
+def _loads(batches: Batches, settings: PassageSettings) -> Iterator[np.ndarray]:
+    """The packed seeds of about ``_TEXT_BYTES_AT_ONCE`` of whole texts at a time."""
+
+    def seeds_of(batch: pa.RecordBatch) -> np.ndarray:
+        text, start, length, kmer, flanks = find_seeds(Words.of(batch["text"]), settings)
+        seeds = np.zeros(len(text), _PACKED_SEED)
+        seeds["kmer"], seeds["flanks"], seeds["doc_id"] = kmer.view(np.int64), flanks, batch["doc_id"].to_numpy()[text]
+        seeds["start"], seeds["length"] = start, length
+        return seeds.view(np.uint8)
+
+    chunks = map(seeds_of, text_chunks(batches))
+    while load := list(islice(chunks, _TEXT_BYTES_AT_ONCE // CHUNK_BYTES)):
+        yield np.concatenate(load).view(_PACKED_SEED)
+
+
+def _repeats(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``kmers`` have an equal, and which are further ones beside one of each value."""
+    order = np.argsort(kmers)
+    has_next, has_previous = np.zeros((2, len(kmers)), bool)
+    has_next[order[:-1]] = has_previous[order[1:]] = np.diff(kmers[order]) == 0
+    return has_next | has_previous, has_previous

@@ -1,6 +1,6 @@
 """The exact check that follows chaining, so that no word-for-word repeat of another document is missed.
 
-A seed leads only to its first occurrence. Where that is a mere fragment of a passage, two later
+A seed leads to only two of its occurrences. Where both are mere fragments of a passage, two later
 documents that hold the whole passage never meet. But all the seeds of such a passage are shared, so
 it can hide only in a stretch of shared seeds without a gap. There, every window of ``min_words``
 that the alignments have not already shown to be a copy is hashed, and joined with its first occurrence.
@@ -23,7 +23,7 @@ from pricemend.llm.words import GOLDEN_RATIO, Words
 def missed_repeats(docs: DataFrame, shared: DataFrame, aligned: DataFrame, settings: PassageSettings) -> DataFrame:
     """Passages without edits that cover whatever repeats another document and is not within those ``aligned``.
 
-    ``shared`` comes from ``shared_seeds``, and ``aligned`` lists the ``verbatim`` spans of each passage.
+    ``shared`` comes from ``recurring_seeds``, and ``aligned`` lists the ``verbatim`` spans of each passage.
     """
     windows = shared_seeds(_open_windows(docs, _dense_stretches(shared, settings), aligned, settings.min_words))
     runs = _runs(windows.where(F.col("doc_id") != F.col("source_id")), settings.min_words)
@@ -35,13 +35,9 @@ def missed_repeats(docs: DataFrame, shared: DataFrame, aligned: DataFrame, setti
 
 def _dense_stretches(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     """The spans, long enough for a passage, in which each ``window`` consecutive k-mers hold a shared seed."""
-    in_order, end = Window.partitionBy("doc_id").orderBy("start"), F.col("start") + F.col("length")
-    follows_gap = F.col("start") > F.lag(end).over(in_order) - settings.k + settings.window
-    overhang = settings.window - 1
+    end, overhang = F.col("start") + F.col("length"), settings.window - 1
     return (
-        shared.withColumn("follows_gap", follows_gap)
-        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
-        .groupBy("doc_id", "stretch")
+        shared.groupBy("doc_id", "unbroken")
         .agg(F.greatest(F.min("start") - overhang, F.lit(0)).alias("start"), (F.max(end) + overhang).alias("end"))
         .where(F.col("end") - F.col("start") >= settings.min_words)
     )

@@ -1,6 +1,7 @@
 """Passage deduplication against quadratic chaining, all 50-word windows, and planted passages."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricemend.llm import queries, spans
+from pricemend.llm import queries, repeated_passages, spans
 from pricemend.llm.chaining import Match, PassageSettings, collinear_chains, edit_distance, find_seeds
 from pricemend.llm.repeated_passages import find_repeats, remove_repeats
+from pricemend.llm.seed_join import recurring_seeds
 from pricemend.llm.words import Words, shingles
 from tests.helpers import values
 from tests.llm.corpora import COLUMNS, documents, odd_rows, prose, reworded, table_rows, words_of
@@ -26,6 +28,24 @@ def repeated_words(texts):
     return due
 
 
+def with_edits(words, n_edits, kinds, draw):
+    """``words`` with ``n_edits`` of them replaced, deleted or followed by a new one."""
+    pieces = [[word] for word in words]
+    for place in draw.sample(range(len(words)), n_edits):
+        new = f"new{draw.getrandbits(32)}"
+        pieces[place] = {"replace": [new], "delete": [], "insert": [words[place], new]}[draw.choice(kinds)]
+    return sum(pieces, [])
+
+
+def plain_edit_distance(words, source):
+    row = list(range(len(source) + 1))
+    for word in words:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(source):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != other)))
+    return row[-1]
+
+
 def assert_true_passages(repeats, texts):
     for found in repeats:
         own = texts[found.doc_id][found.start : found.end]
@@ -51,16 +71,64 @@ def test_the_first_chain_scores_as_the_best_of_all_ordered_subsets(drawn):
 
 
 def test_seeds_are_the_least_kmer_of_every_window():
-    words = Words.of(pa.array([prose(90, 1), None, prose(18, 2), prose(19, 3), prose(60, 4)]))
-    kmers, bounds = shingles(words.hashes(), words.bounds, 8)
+    words = Words.of(pa.array([prose(90, 1), None, prose(9, 2), prose(10, 3), prose(60, 4)]))
+    kmers, bounds = shingles(words.hashes(), words.bounds, 6)
     expected = {
-        (text, start + int(own[start : start + 12].argmin()))
+        (text, start + int(own[start : start + 5].argmin()))
         for text, own in enumerate(np.split(kmers, bounds[1:-1]))
-        for start in range(len(own) - 11)
+        for start in range(len(own) - 4)
     }
     assert set(zip(*find_seeds(words, PassageSettings())[:2])) == expected
 
 
+@pytest.mark.parametrize(("min_words", "min_identity", "k"), [(50, 0.7, 5), (50, 0.8, 6), (50, 1, 20), (200, 0.8, 10)])
+def test_seeds_are_shorter_the_more_edits_a_passage_may_have(min_words, min_identity, k):
+    chosen = PassageSettings(min_words, min_identity)
+    assert chosen.k == k and chosen.k + chosen.window - 1 <= min_words
+
+
+def test_just_the_seeds_that_occur_once_are_dropped_within_tasks_and_across_them(spark):
+    texts = [f"{prose(20, n)} {prose(15, f'pair {n // 2}')} {prose(12 * (n % 3), 'hot')}" for n in range(60)]
+    text, start, _, kmer, _ = find_seeds(Words.of(pa.array(texts)), PassageSettings())
+    counts = Counter(kmer)
+    expected = sorted((number + 1, place) for number, place, each in zip(text, start, kmer) if counts[each] > 1)
+    found = recurring_seeds(documents(spark, texts).select("doc_id", "text").repartition(3), 10**9, PassageSettings())
+    assert sorted(values(found, "doc_id", "start")) == expected and 0 < len(expected) < len(kmer)
+
+
+def test_nine_in_ten_passages_are_found_at_the_least_identity_even_after_fragments(spark):
+    draw, texts, due = random.Random(0), {}, {}
+    layouts = ("source copy", "fragments source copy", "fragments copy fragments source")
+    cases = [(layout, kinds) for layout in layouts for kinds in (("replace",), ("replace", "insert", "delete"))]
+    for number, (layout, kinds) in enumerate(cases * 200):
+        source = words_of(prose(80, f"passage {number}"))
+        copy = with_edits(source, 16, kinds, draw)
+        parts = {"source": [source], "copy": [copy], "fragments": [source[:40], source[20:60], source[40:]]}
+        for words in (words for name in layout.split() for words in parts[name]):
+            own = words_of(prose(30, len(texts)))
+            texts[len(texts)] = [*own[:15], *words, *own[15:]]
+        if plain_edit_distance(copy, source) <= len(copy) / 5:
+            due.setdefault((layout, kinds), set()).add(len(texts) - 1)
+    repeats = find_repeats(documents(spark, [(n, " ".join(words)) for n, words in texts.items()])).collect()
+    recall = {case: len(due[case] & {row.doc_id for row in repeats}) / len(due[case]) for case in cases}
+    assert min(recall.values()) >= 0.9, recall
+    assert_true_passages(repeats, texts)
+
+
+def test_short_shared_lines_and_periodic_texts_leave_little_to_align(spark, monkeypatch):
+    requests, n_chains = repeated_passages._requests, []
+
+    def counting_requests(chains, chosen):
+        n_chains.append(chains.count())
+        return requests(chains, chosen)
+
+    monkeypatch.setattr(repeated_passages, "_requests", counting_requests)
+    texts = [f"{prose(15, f'head {n % 20}')} {prose(90, n)} {prose(15, f'foot {n % 21}')}" for n in range(400)]
+    assert find_repeats(documents(spark, [*texts, f"{prose(9, 'chant')} " * 500])).isEmpty()
+    n_repeated_lines = 2 * len(texts) - 20 - 21
+    assert n_chains[0] < n_repeated_lines / 4
+
+
 def test_planted_passages_are_cut_at_their_exact_ends(spark):
     source = words_of(prose(900, "source"))
     edited = words_of(reworded(" ".join(source[300:420]), range(25, 120, 25)))
@@ -137,6 +205,11 @@ def test_odd_rows_keep_their_columns_and_lose_only_repeats(spark):
     assert len(words_of(changed.pop(8))) <= 1 and changed == {9: "", 11: "", 2**63 - 1: ""}
 
 
+def test_different_texts_under_one_id_are_refused(spark):
+    with pytest.raises(ValueError, match="doc_id 2"):
+        find_repeats(documents(spark, [(1, prose(80, 1)), (2, prose(80, 1)), (2, prose(90, 2))]))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
