@@ -3,15 +3,16 @@
 1. One pass gives each document a fingerprint of its n-gram set and a hash per band. Documents with
    equal sets are folded into the one with the smallest id.
 2. Only ids and band hashes are shuffled. Of buckets with the same members, the first is kept.
-   In crowded buckets, sets that differ only in n-grams of their own are folded too (see ``twins``).
+   In large buckets, sets that differ only in n-grams of their own are folded too (see ``twins``), and
+   buckets that hold mostly the same sets are merged (see ``crowds``).
 3. The texts of the remaining members meet in tiles of a bounded size, where their full n-gram sets
    are compared. A large bucket is cut into blocks, and each two blocks form a tile. A pair counts
    only in the first band that it shares, so it is verified once, and never becomes a row.
 4. Tiles report counts per document and a spanning forest, whose components are the classes.
 
-No bucket is capped, so counting the links of ``n`` near copies that are not twins takes ``n * n / 2``
-comparisons. They are matrix products spread over the cluster. The classes alone need far fewer: texts
-that are already known to share a class are not compared, and the cost of a group grows with its size.
+No bucket is capped. The classes and the numbers of links of a close group cost in proportion to its size,
+because texts that are already known to be linked are not compared. Only the nearest partners of ``n`` near
+copies, or the links of a loose group, take ``n * n / 2`` comparisons, as matrix products spread over the cluster.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ from pricemend.llm.batches import (
     whole_groups,
 )
 from pricemend.llm.components import connected_components
-from pricemend.llm.frames import broadcast_ids, filter_by_ids, ids_and_texts, stage
+from pricemend.llm.crowds import CROWD_BAND, clique_links, with_crowds
+from pricemend.llm.frames import broadcast_ids, filter_by_ids, ids_and_texts, require_one_text_per_id, stage
+from pricemend.llm.hot_keys import join_counted
 from pricemend.llm.minhash import JoinSettings, NgramSets, Tile
 from pricemend.llm.twins import find_twins, fold_twins
 from pricemend.sources.workspace import scratch_folder, scratch_scope
@@ -49,13 +52,18 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     document with a different n-gram set, the smallest id on a tie, or null.
 
     A text of fewer than ``n`` words is a single n-gram, so it is linked only with its copies; null and
-    blank texts are copies of each other. Repeated rows are copies too; different texts must have
-    different ids. A row with a null id takes no part, and has a null class and no links. Other
-    columns are ignored, and an empty table gives no rows.
+    blank texts are copies of each other. Repeated rows are copies too, but different n-gram sets under
+    one id are refused with a ``ValueError``. A row with a null id takes no part, and has a null class
+    and no links. Other columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, settings, _all_links)
 
 
+def count_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """``similarity_classes`` without the nearest partner, which spares comparing a close group pair by pair."""
+    return _classify(docs, settings, _counted_links).select("doc_id", "class_id", "n_links")
+
+
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each class, that of its smallest id, with all its columns. Rows with a null id stay."""
     classes = _classify(docs, settings, _connecting_links)
@@ -75,13 +83,14 @@ def _classify(docs: DataFrame, settings: JoinSettings, find_links: Callable[...,
     with scratch_scope(spark):
         sketches = stage(_sketch(docs, settings))
         named = sketches.where(F.isnotnull("doc_id"))
+        require_one_text_per_id(named)
         sets = stage(_distinct_sets(named))
         heads, members = sets, _bucket_members(sets, settings)
         twins = find_twins(docs, sets, members, settings.n)
         if not twins.isEmpty():
             heads = fold_twins(sets, twins)
             members = _bucket_members(heads, settings)
-        links = find_links(docs, heads, members, settings)
+        links = find_links(docs, heads, _open_members(with_crowds(members), settings), settings)
         classes = stage(_classes(sets, twins, links, settings.threshold))
         classed = named.select("doc_id", "fingerprint").join(classes, "fingerprint").drop("fingerprint")
         unnamed = sketches.where(F.isnull("doc_id")).select("doc_id", F.lit(0).alias("n_links"))
@@ -90,7 +99,19 @@ def _classify(docs: DataFrame, settings: JoinSettings, find_links: Callable[...,
 
 def _all_links(docs: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare every block of a bucket with every other."""
-    return stage(_verify(_tiles(docs, sets, members, _block("n_blocks"), F.col("n_blocks")), settings))
+    return stage(_verify(_tiles(docs, sets, _meeting_all(members)), settings))
+
+
+def _counted_links(docs: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Count the links within the cliques of large crowds, and compare all other pairs."""
+    is_large = F.col("n_blocks") > 1
+    crowds = members.where(is_large & (F.col("band") == CROWD_BAND))
+    if crowds.isEmpty():
+        return _all_links(docs, sets, members, settings)
+    cliques = clique_links(_with_texts(crowds.withColumn("block", _block("n_blocks")), docs, sets), settings)
+    around = _meeting_outsiders(_with_roots(members.where(is_large), cliques), settings)
+    tiles = _tiles(docs, sets, around.unionByName(_meeting_all(members.where(~is_large))))
+    return stage(_verify(tiles, settings).unionByName(cliques, allowMissingColumns=True))
 
 
 def _connecting_links(docs: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -101,25 +122,42 @@ def _connecting_links(docs: DataFrame, sets: DataFrame, members: DataFrame, sett
     """
     block = _block("n_blocks")
     n_met = F.when(block == 0, F.col("n_blocks")).otherwise(1)
-    links = stage(_verify(_tiles(docs, sets, members, block, n_met), settings))
-    crowded = members.where(F.col("n_blocks") > 1)
-    if crowded.isEmpty():
+    links = stage(_verify(_tiles(docs, sets, _placed(members, block, n_met)), settings))
+    large = members.where(F.col("n_blocks") > 1)
+    if large.isEmpty():
         return links
 
     roots = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
+    links, around = _with_roots(links, roots), _meeting_outsiders(_with_roots(large, roots), settings)
+    if around.isEmpty():
+        return links
+    return links.unionByName(stage(_verify(_tiles(docs, sets, around), settings)))
 
-    def with_roots(rows: DataFrame) -> DataFrame:
-        return rows.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
-    links, crowded = with_roots(links), stage(with_roots(crowded))
-    divided = stage(_divided_buckets(crowded, settings))
-    if divided.isEmpty():
-        return links
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of their ``doc_id``, which is that id itself if ``roots`` has none."""
+    rooted = rows.drop("root").join(roots.select("doc_id", "root"), "doc_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _placed(members: DataFrame, block: Column, n_met: Column) -> DataFrame:
+    """The ``place`` of each member, whose ``block`` is to meet the first ``n_met`` blocks of its bucket."""
+    place = F.struct("band", block.alias("block"), n_met.alias("n_met"))
+    return members.select("doc_id", "crowd", place.alias("place"))
+
+
+def _meeting_all(members: DataFrame) -> DataFrame:
+    return _placed(members, _block("n_blocks"), F.col("n_blocks"))
+
+
+def _meeting_outsiders(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Places at which all pairs of a bucket meet, but for those that share its commonest ``root``."""
+    members = stage(members)
     is_outside, n_outer = F.col("root") != F.col("largest_root"), F.col("n_outer")
     block = F.when(is_outside, _block("n_outer")).otherwise(n_outer + _block("n_inner"))
     n_met = F.when(is_outside, n_outer + F.col("n_inner")).otherwise(n_outer)
-    tiles = _tiles(docs, sets, crowded.join(divided, "bucket"), block, n_met)
-    return links.unionByName(stage(_verify(tiles, settings)))
+    divided = join_counted(members.drop("n_texts"), stage(_divided_buckets(members, settings)), "bucket", "n_texts")
+    return _placed(divided, block, n_met)
 
 
 def _divided_buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -128,6 +166,7 @@ def _divided_buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
     largest = F.max(F.struct("n_texts", "n_ngrams", "root"))
     outside = F.sum("n_texts") - largest["n_texts"], F.sum("n_ngrams") - largest["n_ngrams"]
     buckets = classes.groupBy("bucket").agg(
+        F.sum("n_texts").alias("n_texts"),
         largest["root"].alias("largest_root"),
         _n_blocks(largest["n_texts"], largest["n_ngrams"], settings).alias("n_inner"),
         _n_blocks(*outside, settings).alias("n_outer"),
@@ -179,33 +218,40 @@ def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         F.min("doc_id").alias("first_id"),
         F.bit_xor(F.xxhash64("doc_id")).alias("id_digest"),
     )
-    shared = stage(
-        buckets.where(F.col("n_texts") > 1)
-        .groupBy("first_id", "id_digest", _n_blocks(F.col("n_texts"), F.col("n_ngrams"), settings).alias("n_blocks"))
-        .agg(F.min_by("bucket", "band").alias("bucket"))
+    n_blocks = _n_blocks(F.col("n_texts"), F.col("n_ngrams"), settings).alias("n_blocks")
+    alike = buckets.where(F.col("n_texts") > 1).groupBy("first_id", "id_digest", "n_texts", n_blocks)
+    shared = stage(alike.agg(F.min_by("bucket", "band").alias("bucket")).drop("first_id", "id_digest"))
+    return stage(join_counted(entries, shared, "bucket", "n_texts"))
+
+
+def _open_members(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """As ``_bucket_members``, for the crowds and for the buckets that do not lie within one."""
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n_texts"),
+        _n_blocks(F.count("*"), F.sum("n_ngrams"), settings).alias("n_blocks"),
+        ((F.min("band") == CROWD_BAND) | (F.min("crowd") != F.max("crowd"))).alias("is_open"),
     )
-    return stage(entries.join(shared.select("bucket", "n_blocks"), "bucket"))
+    shared = stage(buckets.where("is_open AND n_texts > 1").drop("is_open"))
+    return stage(join_counted(members, shared, "bucket", "n_texts"))
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, members: DataFrame, block: Column, n_met: Column) -> DataFrame:
-    """One row for each text in each tile, where a member's ``block`` meets the first ``n_met`` of its bucket.
+def _with_texts(rows: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Staged ``rows``, one for each ``doc_id``, with its ``text``, ``n_copies`` and ``bands``."""
+    texts = docs.join(broadcast_ids(rows.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return texts.join(rows, "doc_id").join(sets.select("doc_id", "n_copies", "bands"), "doc_id")
 
-    Its ``side`` is -1 or 1, or 0 where a block meets itself.
-    """
-    place = F.struct("band", block.alias("block"), n_met.alias("n_met"))
-    places = stage(members.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
-    candidates = docs.join(broadcast_ids(places.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    placed = (
-        candidates.join(places, "doc_id")
-        .join(sets.select("doc_id", "n_copies", "bands"), "doc_id")
-        .select("*", F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
-    )
-    bucket = F.col("bands")[F.col("band")]
-    return placed.select(
+
+def _tiles(docs: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """One row for each text in each tile. Its ``side`` is -1 or 1, or 0 where a block meets itself."""
+    places = stage(placed.groupBy("doc_id", "crowd").agg(F.collect_list("place").alias("places")))
+    texts = _with_texts(places, docs, sets).select("*", F.inline("places"))
+    band = F.col("band")
+    bucket = F.coalesce(F.get("bands", band), "crowd")
+    return texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1))).select(
         F.xxhash64(bucket, F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
-        F.slice("bands", 1, F.col("band")).alias("earlier_bands"),
+        F.when(band == CROWD_BAND, F.col("bands")).otherwise(F.array(bucket)).alias("own_bands"),
+        F.slice(F.concat(F.array("crowd"), "bands"), 1, band + 1).alias("earlier_bands"),
         "doc_id",
         "n_copies",
         "text",
@@ -219,12 +265,12 @@ def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
         for batch in whole_groups(text_chunks(batches), "tile"):
             sets = NgramSets.of(batch["text"], settings.n)
             ids, copies, sides = (batch[name].to_numpy() for name in ("doc_id", "n_copies", "side"))
-            earlier = batch["earlier_bands"].to_numpy(zero_copy_only=False)
+            bands = [batch[name].to_numpy(zero_copy_only=False) for name in ("own_bands", "earlier_bands")]
             found = []
             for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
                 rows = np.arange(start, end)
-                tile = Tile.verify(sets, rows, sides[rows], np.stack(earlier[rows]), settings.threshold)
-                found += tile.summaries(copies)
+                own, earlier = (np.stack(each[rows]) for each in bands)
+                found += Tile.verify(sets, rows, sides[rows], own, earlier, settings.threshold).summaries(copies)
             row, n_links, root, nearest, similarity = map(np.concatenate, zip(*found))
             yield pa.record_batch([ids[row], n_links, ids[root], ids[nearest], similarity], list(_LINK_COLUMNS))
 

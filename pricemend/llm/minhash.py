@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pricemend.llm.batches import ranges
-from pricemend.llm.words import Words, mix, shingles
+from pricemend.llm.words import Words, mix, shingles, sums
 
 _CELLS_AT_ONCE = 1 << 22
 
@@ -84,6 +84,19 @@ class NgramSets:
             hashes = mix(hashes + np.array(minima))
         return hashes.T
 
+    def closeness(self, votes: np.ndarray) -> np.ndarray:
+        """How near each set is to the core, the n-grams that most of those with ``votes`` hold.
+
+        Two sets share the core less what either lacks, and their union is at most the core with what either
+        adds. So their similarity is never below the lesser of their two values.
+        """
+        sizes = self.sizes()
+        ngrams, counts = np.unique(self.values[np.repeat(votes, sizes)], return_counts=True)
+        core = ngrams[2 * counts > votes.sum()]
+        shared = sums(np.isin(self.values, core), self.bounds)
+        lacking, added = len(core) - shared, sizes - shared
+        return (len(core) - 2 * lacking) / (len(core) + 2 * added)
+
     def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The exact Jaccard similarity of each of the sets ``left`` with each of the sets ``right``.
 
@@ -120,13 +133,20 @@ class Tile:
 
     @classmethod
     def verify(
-        cls, sets: NgramSets, members: np.ndarray, sides: np.ndarray, earlier_bands: np.ndarray, threshold: float
+        cls,
+        sets: NgramSets,
+        members: np.ndarray,
+        sides: np.ndarray,
+        own_bands: np.ndarray,
+        earlier_bands: np.ndarray,
+        threshold: float,
     ) -> Tile:
-        """Compare the ascending ``members`` across their sides, leaving out the pairs of earlier bands."""
+        """Compare the ascending ``members`` across their sides, if they agree in an own band and no earlier one."""
         left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-        is_due = np.ones((len(left), len(right)), bool) if sides[0] else left[:, None] < right
-        for band in earlier_bands.T:
-            is_due &= band[left, None] != band[right]
+        in_own, in_earlier = ((bands[left, None] == bands[right]).any(axis=2) for bands in (own_bands, earlier_bands))
+        is_due = in_own & ~in_earlier
+        if not sides[0]:
+            is_due &= left[:, None] < right
         has_left, has_right = is_due.any(axis=1), is_due.any(axis=0)
         left, right = members[left[has_left]], members[right[has_right]]
         similarity = sets.similarities(left, right) if len(left) else np.zeros((0, 0))

@@ -14,12 +14,12 @@ from pricemend.llm import curriculum, decontamination, quality, repeated_passage
 from pricemend.llm.common_lines import drop_common_lines
 from pricemend.llm.exact_duplicates import group_copies, without_white_space
 from pricemend.llm.frames import numbered, stage
-from pricemend.llm.jaccard_join import similarity_classes
+from pricemend.llm.jaccard_join import count_links
 from pricemend.llm.language_model import fit_language_model
 from pricemend.llm.perspectives import rotate_perspectives
 from pricemend.llm.token_counts import count_tokens
 from pricemend.llm.vocabularies import read_ranks, read_word_pieces, vocabulary_file
-from pricemend.sources.workspace import new_folder
+from pricemend.sources.workspace import new_folder, scratch_folder, scratch_scope
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -105,7 +105,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, its number of links, and whether it stays."""
-    classes = similarity_classes(read_table(spark, data_dir, "documents"))
+    classes = count_links(read_table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
@@ -145,23 +145,25 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes, and at which positions."""
-    size = curriculum.word_count(F.col("text")).alias("size")
-    docs = stage(read_table(spark, data_dir, "documents").select("doc_id", "source", size))
-    planned = curriculum.plan_mix(docs, F.col("size"), rotating_schedule(docs))
-    planned = stage(planned.withColumn("row", F.monotonically_increasing_id()))
-    stream = curriculum.training_positions(planned.select("row", "doc_id", "size", "times"))
-    taken = stream.groupBy("row").agg(
-        F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
-    )
-    return planned.join(taken, "row", "left").select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        F.coalesce("taken", F.lit(0)).alias("taken"),
-        "source",
-        F.coalesce("positions", F.array()).alias("positions"),
-    )
+    size, result = curriculum.word_count(F.col("text")).alias("size"), scratch_folder(spark)
+    with scratch_scope(spark):
+        docs = stage(read_table(spark, data_dir, "documents").select("doc_id", "source", size))
+        planned = curriculum.plan_mix(docs, F.col("size"), rotating_schedule(docs))
+        planned = stage(planned.withColumn("row", F.monotonically_increasing_id()))
+        stream = curriculum.training_positions(planned.select("row", "doc_id", "size", "times"))
+        taken = stream.groupBy("row").agg(
+            F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
+        )
+        mixed = planned.join(taken, "row", "left").select(
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            F.coalesce("taken", F.lit(0)).alias("taken"),
+            "source",
+            F.coalesce("positions", F.array()).alias("positions"),
+        )
+        return stage(mixed, result)
 
 
 def common_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 
 from pricemend.llm import jaccard_join, queries
-from pricemend.llm.jaccard_join import keep_one_per_class, similarity_classes
-from pricemend.llm.minhash import JoinSettings
+from pricemend.llm.jaccard_join import count_links, keep_one_per_class, similarity_classes
+from pricemend.llm.minhash import JoinSettings, NgramSets
 from tests.helpers import values
 from tests.llm.corpora import COLUMNS, documents, odd_rows, prose, reworded, table_rows, words_of
 
@@ -63,7 +68,9 @@ def test_a_recall_out_of_reach_is_refused():
 
 def test_the_query_finds_the_links_of_all_pairs(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
-    assert values(queries.near_copy_classes(spark, data_dir), *RESULT) == all_pairs(texts)
+    expected = all_pairs(texts)
+    assert values(queries.near_copy_classes(spark, data_dir), *RESULT[:3]) == [row[:3] for row in expected]
+    assert values(similarity_classes(queries.read_table(spark, data_dir, "documents")), *RESULT) == expected
 
 
 def test_a_hot_group_cut_into_tiles_loses_and_doubles_no_link(spark):
@@ -76,6 +83,30 @@ def test_a_hot_group_cut_into_tiles_loses_and_doubles_no_link(spark):
     assert values(found, *RESULT) == all_pairs(dict(enumerate(texts, 1)))
 
 
+@examples(deadline=None)
+@given(st.lists(st.tuples(st.text("abcdefgh"), st.booleans()), min_size=1))
+def test_no_two_sets_are_less_similar_than_the_farther_is_close_to_any_core(drawn):
+    sets, every = NgramSets.of(pa.array([" ".join(letters) for letters, _ in drawn]), 1), np.arange(len(drawn))
+    closeness = sets.closeness(np.array([votes for _, votes in drawn]))
+    assert (sets.similarities(every, every) >= np.minimum.outer(closeness, closeness)).all()
+
+
+def test_links_within_cliques_and_around_them_add_up_to_those_of_all_pairs(spark):
+    draw, one, other = random.Random(3), prose(200, "one"), f"{prose(170, 'one')} {prose(30, 'other')}"
+    edits = [draw.sample(range(200), draw.choice([1, 1, 2, 2, 3, 5])) for _ in range(200)]
+    texts = [reworded(draw.choice([one, one, other]), places) for places in edits]
+    texts += [*texts[:9], *(f"{one} page{n}" for n in range(20)), f"{prose(185, 'one')} {prose(15, 'other')}"]
+    draw.shuffle(texts)
+    found = count_links(documents(spark, texts), JoinSettings(block_texts=16, recall=0.999999, max_hashes=200))
+    assert values(found, *RESULT[:3]) == [row[:3] for row in all_pairs(dict(enumerate(texts, 1)))]
+
+
+def test_the_links_of_a_close_group_are_counted_without_comparing_its_pairs(spark, n_compared):
+    draw, template = random.Random(4), prose(300, "template")
+    found = count_links(documents(spark, [reworded(template, draw.sample(range(300), 2)) for _ in range(4000)]))
+    assert values(found, "class_id", "n_links") == [(1, 3999)] * 4000 and n_compared == [0]
+
+
 def test_twins_keep_their_links_with_each_other_and_with_outsiders(spark):
     draw, page, notice = random.Random(0), words_of(prose(150, "page")), prose(104, "notice")
     slots = [draw.choice([0, 40, 43, 149]) for _ in range(80)]
@@ -106,7 +137,7 @@ def test_keeping_one_of_a_hot_group_sends_each_text_to_a_few_tiles(spark, n_comp
     draw, base, settings = random.Random(2), prose(300, "crowd"), JoinSettings(block_texts=16)
     texts = [reworded(base, draw.sample(range(300), 3)) for _ in range(600)]
     assert values(keep_one_per_class(documents(spark, texts), settings), "doc_id") == [1]
-    assert sum(n_compared) < 2 * settings.banding()[0] * len(texts)
+    assert sum(n_compared) < 3 * len(texts)
 
 
 def test_odd_rows_each_get_a_class(spark):
@@ -121,6 +152,11 @@ def test_one_row_of_each_class_stays_also_of_a_repeated_one(spark):
     assert (kept.columns, values(kept, "doc_id")) == (COLUMNS, [None, -(2**63), 1, 4, 5, 6, 7, 2**63 - 1])
 
 
+def test_different_texts_under_one_id_are_refused(spark):
+    with pytest.raises(ValueError, match="1 clash, the first being doc_id 7"):
+        count_links(documents(spark, [(None, "a"), (None, "b"), (3, "c"), (3, "c"), (7, "d"), (7, None)]))
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     kept = keep_one_per_class(documents(spark, []))
     assert (kept.count(), kept.columns) == (0, COLUMNS)
