@@ -19,11 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemend.llm.frames import numbered, stage, total_before
+from pricemend.llm.frames import broadcast_ids, numbered, stage, total_before
 from pricemend.llm.words import WORD
+from pricemend.sources.workspace import scratch_folder, scratch_scope
 
 _LANE = ["source_key", "lane"]
 _ORDER = ["time", "doc_id", "epoch"]
+# In words or tokens, about 100 MB of text.
+_SIZE_PER_RANGE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ def plan_mix(
     row = F.col("row")
     for name in ("size", "source_size", "target"):
         row = row.withField(name, F.col(name))
-    return lined_up.select(F.inline(F.array(row.withField("times", times))))
+    return lined_up.select(row.withField("times", times).alias("row")).select("row.*")
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
@@ -94,6 +97,33 @@ def training_positions(planned: DataFrame) -> DataFrame:
     return numbered(_copies(planned), "position", *_ORDER)
 
 
+def mix_documents(
+    docs: DataFrame, size: Column, schedule: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it and in training order.
+
+    The mix is planned on ids, sources and sizes, and the documents join it only for the final range sort. Rows
+    with a null or repeated id could not be found again, so they go through the planning whole.
+    """
+    spark = docs.sparkSession
+    result = scratch_folder(spark)
+    rows = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("document"))
+    with scratch_scope(spark):
+        sizes = stage(rows.drop("document").where(F.isnotnull("doc_id")))
+        repeated = broadcast_ids(stage(sizes.groupBy("doc_id").count().where("count > 1")))
+        whole = rows.where(F.isnull("doc_id")).unionByName(rows.join(repeated, "doc_id", "left_semi"))
+        entries = stage(whole.unionByName(sizes.join(repeated, "doc_id", "left_anti"), allowMissingColumns=True))
+        stream = training_positions(stage(plan_mix(entries, F.col("size"), schedule, settings)))
+        stream = stage(stream.select("doc_id", "position", "size", "document"), result)
+
+    n_rows, total_size = stream.agg(F.count("*"), F.sum("size")).first()
+    n_ranges = max(math.ceil((total_size or 0) / _SIZE_PER_RANGE), spark.sparkContext.defaultParallelism)
+    found = rows.join(broadcast_ids(stream.where(F.isnull("document")).select("doc_id", "position")), "doc_id")
+    placed = found.select(stream.columns).union(stream.where(F.isnotnull("document"))).select("position", "document")
+    in_ranges = placed.repartitionById(n_ranges, F.expr(f"int(position div {n_rows // n_ranges + 1})"))
+    return in_ranges.sortWithinPartitions("position").select("document.*")
+
+
 def _copies(planned: DataFrame) -> DataFrame:
     return planned.drop("epoch", "time").select("*", F.posexplode("times").alias("epoch", "time")).drop("times")
 

@@ -1,14 +1,22 @@
 """The curriculum against targets worked out by hand and against its own schedules."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricemend.llm import queries
-from pricemend.llm.curriculum import MixSettings, in_training_order, plan_mix, training_positions, word_count
-from pricemend.sources.workspace import local_table
+from pricemend.llm.curriculum import (
+    MixSettings,
+    in_training_order,
+    mix_documents,
+    plan_mix,
+    training_positions,
+    word_count,
+)
+from pricemend.sources.workspace import local_table, shared_folder
 from tests.helpers import values
 from tests.llm.corpora import COLUMNS, documents, odd_rows, table_rows, words_of
 
@@ -86,6 +94,17 @@ def test_odd_rows_each_get_a_plan(spark):
     assert {(None, 80, 3), (1, 0, 0), (2, 0, 0), (5, 30_000, 0)} < set(found)
 
 
+def test_mixed_documents_follow_the_plan_of_whole_rows_and_leave_only_their_positions_behind(spark):
+    rows = [*odd_rows(), (None, "no id either", "books"), (8, "one text", "web"), (8, "and another text", "web")]
+    weights, scratch = {None: [1], "web": [3, 1], "books": [1, 9]}, Path(shared_folder(spark))
+    schedule = local_table(spark, weights.items(), "source string, weights array<double>")
+    before = set(scratch.glob("pricemend/*"))
+    mixed = mix_documents(documents(spark, rows), word_count(F.col("text")), schedule)
+    assert len(set(scratch.glob("pricemend/*")) - before) == 1
+    found, expected = mixed.collect(), in_training_order(plan(spark, rows, weights)).collect()
+    assert mixed.columns == COLUMNS and found == [(*row[:3], *COLUMNS[3:]) for row in expected]
+
+
 def test_empty_tables_and_texts_give_an_empty_stream(spark):
     for rows in ([], [None, ""]):
         assert training_positions(plan(spark, rows, {"web": [1]})).isEmpty()
