@@ -42,9 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, a repeated row is a further document, and one without words is not taken.
     """
-    wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    planned = curriculum.plan_mix(wrapped, curriculum.word_count(F.col("document.text")), rotating_schedule(docs))
-    return curriculum.in_training_order(planned).select("document.*")
+    return curriculum.mix_documents(docs, curriculum.word_count(F.col("text")), rotating_schedule(docs))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
