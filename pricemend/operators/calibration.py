@@ -68,11 +68,14 @@ def fit_factors(anchors: DataFrame, scope: Sequence[str] = PER_DAY) -> DataFrame
     return _median_ratios(by_level(anchor_ratios(anchors)), scope, {"factor": "ratio"})
 
 
-def fit_factors_for(rows: DataFrame, anchors: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Those of ``fit_factors`` that ``rows`` can use, for anchors that are costly and far outnumber the rows."""
-    group = [*scope, "factor_level", "entity_id"]
-    ratios = restrict(by_level(anchor_ratios(anchors)).select(*group, "ratio"), by_level(rows), group)
-    return _median_ratios(materialize(ratios), scope, {"factor": "ratio"})
+def fit_factors_for(
+    rows: DataFrame, anchors: DataFrame, scope: Sequence[str], levels: Sequence[str] = FACTOR_LEVELS
+) -> DataFrame:
+    """Those of ``fit_factors`` at ``levels`` that ``rows`` can use, for costly anchors that outnumber the rows."""
+    group, is_wanted = [*scope, "factor_level", "entity_id"], F.col("factor_level").isin(*levels)
+    ratios = by_level(anchor_ratios(anchors)).where(is_wanted).select(*group, "ratio")
+    usable = restrict(ratios, by_level(rows).where(is_wanted), group)
+    return _median_ratios(materialize(usable), scope, {"factor": "ratio"})
 
 
 def _median_ratios(levelled: DataFrame, scope: Sequence[str], medians: Mapping[str, str]) -> DataFrame:

@@ -29,6 +29,15 @@ def latest_before(history: DataFrame, key: str, columns: Sequence[str], cutoffs:
     return days.select(key, F.explode(answered).alias("cutoff"), *columns)
 
 
+def prices_by_cutoff(latest_prices: DataFrame, key: str, name: str) -> DataFrame:
+    """From ``latest_before``, each key's prices as the array ``name``, beginning with that of the last cutoff.
+
+    A key that has a price before one cutoff has one before all later ones, so only the end can be missing.
+    """
+    newest_first = F.sort_array(F.collect_list(F.struct("cutoff", "price")), asc=False)
+    return latest_prices.where(F.isnotnull("price")).groupBy(key).agg(newest_first["price"].alias(name))
+
+
 def median_before(history: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """For each ``cutoff`` with a price in its past, the exact ``median_price``.
 
@@ -39,11 +48,6 @@ def median_before(history: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     counts = materialize(priced.groupBy("capture_date", "value", coarse_bucket().alias("bucket")).count())
     size = F.sum("count").alias("count")
 
-    def in_the_middle(parts: DataFrame, siblings: Sequence[str], order: str) -> DataFrame:
-        """Of sorted ``parts``, those that hold a middle value; on entry ``start`` is that of their parent."""
-        end = F.col("start") + F.sum("count").over(Window.partitionBy(*siblings).orderBy(order))
-        return parts.withColumn("start", end - F.col("count")).where("n BETWEEN 2 * start AND 2 * (start + count)")
-
     daily = counts.groupBy("capture_date", "bucket").agg(size).withColumn("cutoff", F.explode(_later(cutoffs)))
     whole = {"n": F.sum("count").over(Window.partitionBy("cutoff")), "start": F.lit(0)}
     buckets = in_the_middle(daily.groupBy("cutoff", "bucket").agg(size).withColumns(whole), ["cutoff"], "bucket")
@@ -53,5 +57,11 @@ def median_before(history: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return middle.groupBy("cutoff").agg(F.avg("value").alias("median_price"))
 
 
+def in_the_middle(parts: DataFrame, siblings: Sequence[str], order: str) -> DataFrame:
+    """Of sorted ``parts``, those that hold a middle value; on entry ``start`` is that of their parent."""
+    end = F.col("start") + F.sum("count").over(Window.partitionBy(*siblings).orderBy(order))
+    return parts.withColumn("start", end - F.col("count")).where("n BETWEEN 2 * start AND 2 * (start + count)")
+
+
 def _later(cutoffs: Sequence[date]) -> Column:
     return F.filter(F.lit(list(cutoffs)).cast("array<date>"), lambda cutoff: cutoff > F.col("capture_date"))

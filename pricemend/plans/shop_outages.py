@@ -2,17 +2,21 @@
 
 Each silence is treated as an outage of its own. Its history is what was known before its first day, and its
 anchors are the captures of all other shops. Silences that begin on the same day share both, so the work grows
-with the number of days on which one begins, and not with the number of silent shops.
+with the number of days on which one begins, and not with the number of silent shops. A capture is an anchor of
+all silences that run on its day, but it is shuffled and stored as one row, with an array of its base prices.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemend.functions.times import capture_date
-from pricemend.operators import calibration, daily, fill, past
-from pricemend.operators.skew import lookup
+from pricemend.operators import broad_factors, calibration, daily, fill, past
+from pricemend.operators.reshape import union_all
+from pricemend.operators.skew import lookup, restrict
 from pricemend.schema import ENTITY_KEYS
 from pricemend.session import run_together
 from pricemend.sources.csv_output import publish_report
@@ -20,6 +24,7 @@ from pricemend.sources.published import Table
 from pricemend.sources.workspace import materialize
 
 _SCOPE = ("cutoff", "capture_date")
+_GOOD = ("model_id", "item_id")
 
 
 def reconstruct_shop_outages(history: DataFrame, output_dir: str, min_days: int = daily.MIN_OUTAGE_DAYS) -> DataFrame:
@@ -48,16 +53,10 @@ def reconstruct_shop_outages(history: DataFrame, output_dir: str, min_days: int
         "is_anchor": F.lit(False),
     }
     gaps = materialize(_each_day(lookup(variants, outages, ["shop_id", "cutoff"], "inner")).withColumns(unpriced))
-    anchors = (
-        history.where(F.isnotnull("price"))
-        .select(*ENTITY_KEYS.values(), "price", capture_date())
-        .transform(lookup, _each_day(longest), ["capture_date"], "inner")
-        .transform(lookup, variants.selectExpr("model_id", "cutoff", "price AS variant_price"), ["model_id", "cutoff"])
-        .transform(lookup, items.withColumnRenamed("price", "item_price"), ["item_id", "cutoff"])
-        .transform(lookup, medians, ["cutoff"])
-        .withColumn("raw_price", F.coalesce("variant_price", "item_price", "median_price"))
-    )
-    factors = materialize(calibration.fit_factors_for(gaps, anchors, _SCOPE))
+    anchors = history.where(F.isnotnull("price")).select(*ENTITY_KEYS.values(), "price", capture_date())
+    bases = materialize(_base_prices(anchors, variants, items, medians))
+    place = F.array_position(F.lit(cutoffs[::-1]).cast("array<date>"), F.col("cutoff")).cast("int") - 1
+    factors = _factors(gaps, anchors, bases, _each_day(longest.withColumn("place", place)))
     rebuilt = fill.fill_gaps(calibration.apply_factors(gaps, factors, _SCOPE)).selectExpr(
         "shop_id",
         "model_id",
@@ -75,5 +74,46 @@ def reconstruct_shop_outages(history: DataFrame, output_dir: str, min_days: int
     return table.read()
 
 
+def _base_prices(anchors: DataFrame, variants: DataFrame, items: DataFrame, medians: DataFrame) -> DataFrame:
+    """Per variant and item, the ``bases`` of all cutoffs from the last: its price, else its item's, else the median."""
+    overall = [row.median_price for row in medians.orderBy(F.desc("cutoff")).collect()]
+    bases = F.transform(
+        F.lit(overall).cast("array<double>"),
+        lambda median, place: F.coalesce(F.get("of_variant", place), F.get("of_item", place), median),
+    )
+    return (
+        anchors.select(*_GOOD)
+        .distinct()
+        .transform(lookup, past.prices_by_cutoff(items, "item_id", "of_item"), ["item_id"])
+        .transform(lookup, past.prices_by_cutoff(variants, "model_id", "of_variant"), ["model_id"])
+        .select(*_GOOD, bases.alias("bases"))
+    )
+
+
+def _factors(gaps: DataFrame, anchors: DataFrame, bases: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The factors that ``gaps`` can use. ``scopes`` has each cutoff's days, and its ``place`` among the ``bases``."""
+    running = F.sort_array(F.collect_list(F.struct("cutoff", "place"))).alias("running")
+    # One row per calendar day.
+    days = F.broadcast(materialize(scopes.groupBy("capture_date").agg(running)))
+    slots = days.select("capture_date", F.posexplode("running.cutoff").alias("slot", "cutoff"))
+
+    def predicted(some: DataFrame) -> DataFrame:
+        described = lookup(some, bases, _GOOD, "inner").join(days, "capture_date")
+        raw_prices = F.transform("running", lambda scope: F.get("bases", scope.place))
+        return described.select(*some.columns, raw_prices.alias("raw_prices"))
+
+    def narrow(level: str) -> DataFrame:
+        near = predicted(materialize(restrict(anchors, gaps, ["capture_date", ENTITY_KEYS[level]])))
+        each = broad_factors.each_prediction(near).drop("raw_prices").join(slots, broad_factors.SCOPE)
+        return calibration.fit_factors_for(gaps, each, _SCOPE, [level])
+
+    def broad() -> DataFrame:
+        fitted = broad_factors.fit_broad_factors(gaps.join(slots, list(_SCOPE)), predicted(anchors))
+        return fitted.join(slots, broad_factors.SCOPE).drop("slot")
+
+    others = [partial(narrow, level) for level in calibration.FACTOR_LEVELS if level not in broad_factors.LEVEL_KEYS]
+    return materialize(union_all(run_together(gaps.sparkSession, broad, *others)))
+
+
 def _each_day(spans: DataFrame) -> DataFrame:
     return spans.withColumn("capture_date", F.explode(F.sequence("cutoff", "last_date"))).drop("last_date")

@@ -2,10 +2,14 @@
 
 import random
 import statistics
+from pathlib import Path
 
-from pricemend.operators import past
+import pyarrow.parquet as pq
+
+from pricemend.operators import broad_factors, calibration, past
 from pricemend.plans.shop_outages import reconstruct_shop_outages
-from tests.helpers import at, captures, values
+from pricemend.sources.workspace import shared_folder
+from tests.helpers import assert_same_rows, at, captures, values
 
 
 def test_medians_of_every_past_are_exact(spark):
@@ -34,3 +38,31 @@ def test_a_silent_shop_follows_the_others_from_where_all_stood_before(spark, tmp
         (11, "variant", 100),
         (11, "none", 200),
     ]
+
+
+def test_broad_factors_equal_those_of_a_row_per_prediction(spark):
+    anchors = spark.range(900).selectExpr(
+        "date_add(DATE'2024-03-01', int(id % 2)) AS capture_date",
+        *(f"id AS {key}" for key in ("model_id", "item_id", "shop_id")),
+        "CASE WHEN id < 21 THEN 10 + id DIV 4 WHEN id % 7 > 0 THEN id % 5 END AS cat_id",
+        "1000 + pmod(hash(id), 200) AS price",
+        "array(1100D, price + pmod(hash(id, 1), 3) - 1, id % 4 - 1, if(id % 3 = 0, NULL, 1e9)) AS raw_prices",
+    )
+    each = broad_factors.each_prediction(anchors)
+    expected = calibration.fit_factors(each, broad_factors.SCOPE).where("factor_level IN ('category', 'global')")
+    assert_same_rows(broad_factors.fit_broad_factors(each, anchors), expected)
+
+
+def test_a_capture_is_stored_once_however_many_silences_it_anchors(spark, tmp_path):
+    def seen(shop, day, price):
+        ids = {"shop_id": shop, "item_id": shop, "model_id": shop, "cat_id": 1}
+        return {**ids, "captured_at": at(day), "price": price}
+
+    silent = [seen(shop, day, 100) for shop in range(10) for day in (shop, 12)]
+    history = silent + [seen(99, day, 50 + day) for day in range(13)] * 20
+    before = set(Path(shared_folder(spark)).glob("pricemend/scratch-*"))
+    rebuilt = reconstruct_shop_outages(captures(spark, *history), str(tmp_path))
+    expected = [round(100 * (50 + day) / (50 + shop)) for shop in range(10) for day in range(shop + 1, 12)]
+    assert values(rebuilt, "price", order=["shop_id", "capture_date"]) == expected
+    for table in set(Path(shared_folder(spark)).glob("pricemend/scratch-*")) - before:
+        assert sum(pq.read_metadata(file).num_rows for file in table.glob("*.parquet")) <= len(history)
