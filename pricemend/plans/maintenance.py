@@ -18,13 +18,13 @@ class StoredHistory:
     """The history as a table with one row per capture key, partitioned by day."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = Table(spark, root, "capture_date")
+        self.table = Table(spark, root, "capture_date", rebalances=False)
 
     def create(self, history: DataFrame) -> None:
         """Store ``history``, unless the table exists already."""
         if not self.table.exists():
             versions = incremental.capture_versions(incremental.from_history(history))
-            self.table.replace(incremental.winning_versions(versions))
+            self.table.replace(incremental.winning_versions_by_day(versions))
 
     def merge(self, feed: DataFrame) -> None:
         """Upsert new, late and corrected captures, rewriting only the days that have messages.
@@ -33,7 +33,7 @@ class StoredHistory:
         """
         incoming = incremental.capture_versions(incremental.from_feed(feed))
         days = self.table.partitions_of(incoming)
-        merged = incremental.winning_versions(self.table.read(days).unionByName(incoming))
+        merged = incremental.winning_versions_by_day(self.table.read(days).unionByName(incoming))
         self.table.replace_partitions(merged, days, lambda rows: expect_unique_key(rows, CAPTURE_KEY))
 
     def read(self) -> DataFrame:
