@@ -218,3 +218,18 @@ def test_a_dearer_history_moves_its_own_term_and_not_the_baseline(tier, matrix):
     (baseline, before), (same, after) = (inspection.feature_effects(tier, rows) for rows in (cheap, dear))
     moves = [new[0] - old[0] for old, new in zip(values(before, "effects"), values(after, "effects"))]
     assert same == pytest.approx(baseline) and min(moves) > 0.5
+
+
+def test_explaining_a_row_does_not_copy_it_for_every_tree(tier, matrix, monkeypatch, capsys):
+    materialize = inspection.materialize
+
+    def shown(rows):
+        if "row_id" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(inspection, "materialize", shown)
+    assert inspection.feature_effects(tier, matrix)[1].count() == N_ROWS
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Generate" not in plans
+    assert inspection.feature_effects(tier, matrix.limit(0))[1].isEmpty()
