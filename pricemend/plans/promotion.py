@@ -6,6 +6,8 @@ tier and state switch together, and a run that stops halfway changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from pricemend.models.settings import FULL, Preset
 from pricemend.operators.checks import content_digest
 from pricemend.operators.incremental import merged_history
 from pricemend.operators.metrics import absolute_error
-from pricemend.operators.sampling import last_holdout
+from pricemend.operators.sampling import Holdout, last_holdout
 from pricemend.plans.forecaster import Forecaster
 from pricemend.schema import CAPTURE_KEY
+from pricemend.session import run_together
 from pricemend.sources.published import Table, current_version, find_version, new_version
 from pricemend.sources.workspace import materialize, scratch_scope
 
@@ -43,28 +46,38 @@ class ServingModel:
         """The serving tier with its state."""
         return Forecaster.load(self.spark, self.location(), _TIER)
 
-    def challenge(self, history: DataFrame, feed: DataFrame, preset: Preset = FULL) -> DataFrame:
+    def challenge(
+        self, history: DataFrame, feed: DataFrame, preset: Preset = FULL, meanwhile: Callable[[], object] = lambda: None
+    ) -> DataFrame:
         """Fit a candidate on all but the newest day of history and feed, and let both predict that day.
 
         The candidate takes over if its mean absolute error is strictly lower. Returns each priced
         capture of the day with both predictions and ``promoted``; the table's notes hold both errors.
-        The same captures and settings are only ever judged once.
+        The same captures and settings are only ever judged once. ``meanwhile`` runs beside the candidate's fit
+        and ends before the contest, so it can fit the first forecaster and put it into service.
         """
         with scratch_scope(self.spark):
-            merged = materialize(merged_history(history, feed))
-            folder = f"{self.root}/candidates/{content_digest(merged, preset['product'])}"
+            _, (merged, holdout, folder) = run_together(
+                self.spark, meanwhile, lambda: self._candidate(history, feed, preset)
+            )
             contest = Table(self.spark, f"{folder}/contest")
             if not contest.exists():
-                self._hold_contest(contest, merged, f"{folder}/forecaster", preset)
+                self._hold_contest(contest, holdout.validation_rows(merged), f"{folder}/forecaster")
         if contest.note("promoted") and contest.note("serving") == self.location():
             self._switch_to(f"{folder}/forecaster")
         return contest.read()
 
-    def _hold_contest(self, contest: Table, merged: DataFrame, candidate_root: str, preset: Preset) -> None:
-        holdout, serving = last_holdout(merged), self.location()
-        if not find_version(self.spark, candidate_root):
-            Forecaster.fit(merged, candidate_root, preset, _TIER, holdout)
-        held_out = rows = holdout.validation_rows(merged).select("row_id", *CAPTURE_KEY, "price")
+    def _candidate(self, history: DataFrame, feed: DataFrame, preset: Preset) -> tuple[DataFrame, Holdout, str]:
+        """The merged captures, their newest day, and the folder of their candidate, fitted first if there is none."""
+        merged = materialize(merged_history(history, feed))
+        folder, holdout = f"{self.root}/candidates/{content_digest(merged, preset['product'])}", last_holdout(merged)
+        if not find_version(self.spark, f"{folder}/forecaster"):
+            Forecaster.fit(merged, f"{folder}/forecaster", preset, _TIER, holdout)
+        return merged, holdout, folder
+
+    def _hold_contest(self, contest: Table, newest_day: DataFrame, candidate_root: str) -> None:
+        serving = self.location()
+        held_out = rows = newest_day.select("row_id", *CAPTURE_KEY, "price")
         for name, root in {"serving": serving, "candidate": candidate_root}.items():
             scored = Forecaster.load(self.spark, root, _TIER).score(held_out)
             price = price_from_score(F.col("product_score")).alias(f"{name}_price")
