@@ -21,7 +21,7 @@ from pricemend.operators.reshape import stack, union_all
 from pricemend.operators.sampling import ANCHORS_PER_DAY, Holdout, last_holdout, latest_holdouts
 from pricemend.plans.forecaster import LEAK_FREE_FEATURES, Forecaster, prepare_without_leaks
 from pricemend.plans.next_price import NextPriceModel
-from pricemend.plans.training import train
+from pricemend.plans.training import train_on_feature_sets
 from pricemend.schema import TIERS
 from pricemend.session import run_for_each, run_together
 from pricemend.sources.published import Table
@@ -77,9 +77,10 @@ def feature_ablation(history: DataFrame, preset: Preset = FULL) -> DataFrame:
     spark = history.sparkSession
     setup = prepare_without_leaks(history, last_holdout(history))
     held_out = setup.holdout.validation_rows(history)
+    fitted = train_on_feature_sets(setup, scratch_folder(spark), preset["global"], FEATURE_SETS)
 
     def errors_with(name: str) -> DataFrame:
-        tiers = train(setup, scratch_folder(spark), preset, ["global"], FEATURE_SETS[name])
+        tiers = {"global": fitted[name]}
         scored = Forecaster(setup.state, tiers).score_for_calibration(held_out, F.lit(False))
         predictions = calibration.tier_predictions(scored, ["global"])
         return error_summary(predictions, ["tier"], "raw_price").select(
