@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricemend.operators import price_moves
+from pricemend.operators.attributes import latest_attributes
 from pricemend.operators.skew import by_group_size, lookup
 from pricemend.queries import calibration, evaluation, features, preparation, reconstruction, statistics
 from pricemend.queries import price_moves as price_queries
 from pricemend.sources import tables
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, at, captures, values
 
 
 @pytest.fixture
@@ -87,3 +88,16 @@ def test_only_oversized_groups_take_the_large_route(split_spark):
 def test_slicing_hot_variants_does_not_change_their_spells(spark, split_spark, data_dir):
     whole, sliced = (tables.price_history(session, data_dir) for session in (spark, split_spark))
     assert_same_rows(price_moves.price_spells(sliced), price_moves.price_spells(whole))
+
+
+def test_older_captures_are_dropped_before_their_attributes_are_shuffled(spark, plan_of):
+    rows = captures(
+        spark,
+        {"captured_at": at(0), "cat_id": 9, "brand": "z"},
+        {"captured_at": at(1), "cat_id": 8, "brand": "a"},
+        {"captured_at": at(2), "cat_id": 7},
+        {"captured_at": at(2), "cat_id": 5},
+    )
+    tied = rows.union(rows.withColumn("cat_id", F.col("cat_id") + 1))
+    assert values(latest_attributes(tied), "last_captured_at", "cat_id", "brand") == [(at(2), 6, "a")]
+    assert re.search(r"WindowGroupLimit .* 1, Partial", plan_of(latest_attributes(tied)))
