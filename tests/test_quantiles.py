@@ -94,3 +94,13 @@ def test_a_whole_position_gives_the_value_itself(spark):
 def test_a_quantile_outside_the_unit_range_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         table_quantiles(spark.range(3), "id", 99)
+
+
+def test_small_groups_get_the_median_of_spark_without_a_count_table_each(spark, capsys):
+    odd = [("edge", value) for value in (math.inf, math.inf, math.nan, 1.0)] + [("least", 5e-324)]
+    rows = grouped(spark).union(local_table(spark, odd, "name string, x double"))
+    found = aggregate_with_medians(rows, ["name"], {"middle": "x"})
+    assert values(found, "middle") == values(rows.groupBy("name").agg(F.median("x").alias("middle")), "middle")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "collect_list(" in plan and "percentile(" not in plan
