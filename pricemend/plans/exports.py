@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemend.models.settings import FULL, Preset
+from pricemend.models.tier import Tier
 from pricemend.operators.checks import expect_no_rows
 from pricemend.operators.fitted_state import FittedState
 from pricemend.operators.last_price import LastPrices
@@ -62,18 +63,23 @@ def run(
         return lines
 
     history = accepted_captures(load("history", history_exports))
-    if mode != "predict":
-        result = train_and_validate(history, model_dir, f"{output_dir}/validation", preset)
-    if mode != "train":
-        lines, state, tiers = run_together(
-            spark,
-            lambda: load("outage", outage_exports),
-            lambda: FittedState.fit(history),
-            lambda: load_tiers(spark, model_dir),
-        )
-        result = reconstruct(accepted_captures(lines), state, tiers, f"{output_dir}/predictions", deliver_to)
-        with new_version(spark, f"{output_dir}/files") as draft:
-            deliver_edited_files(_completed_lines(lines, result), outage_exports, draft.folder)
+
+    def train() -> DataFrame:
+        return train_and_validate(history, model_dir, f"{output_dir}/validation", preset)
+
+    def saved_tiers() -> dict[str, Tier]:
+        if mode == "all":
+            train()
+        return load_tiers(spark, model_dir)
+
+    if mode == "train":
+        return train()
+    tiers, lines, state = run_together(
+        spark, saved_tiers, lambda: load("outage", outage_exports), lambda: FittedState.fit(history)
+    )
+    result = reconstruct(accepted_captures(lines), state, tiers, f"{output_dir}/predictions", deliver_to)
+    with new_version(spark, f"{output_dir}/files") as draft:
+        deliver_edited_files(_completed_lines(lines, result), outage_exports, draft.folder)
     return result
 
 
