@@ -1,5 +1,6 @@
 """Sums over bundled features, against counting every row and feature by itself."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -48,3 +49,26 @@ def test_sums_and_residuals_are_those_of_walking_each_row_down_the_tree(n_rows,
     steps = {path: random.random() for path in paths}
     ((*_, left),) = renewed([chunk], SIZES, [(splits, steps)])
     assert np.array_equal(left, residuals - [steps[path] for path in reached])
+
+
+@pytest.mark.parametrize("residual", [0.0, -1023.5, 1023.5, -1024.0, 2.0**30])
+@pytest.mark.parametrize(("splits", "path"), [({}, ""), ({"": (0, 0)}, "L")])
+def test_no_sum_runs_over_when_all_rows_fall_into_one_bin(residual, splits, path):
+    n_rows, sizes = 2**16 - 1, [2, 2]
+    bundles = bundled(np.zeros((2, n_rows), np.uint16), sizes)
+    chunk = (bundles, np.zeros(n_rows, np.uint32), np.ones(n_rows, bool), np.full(n_rows, residual))
+    (found,), _ = sums([chunk], sizes, splits, [path], draw=1, fraction=1.0)
+    assert found.tolist() == [n_rows * (residual + 1j), 0] * 2
+
+
+def test_the_root_is_summed_with_few_bytes_for_each_row():
+    n_rows = 50_000
+    keys = np.random.default_rng(4).integers(2**32, size=n_rows, dtype=np.uint32)
+    chunk = (bundled(binned_rows(n_rows, 5000), SIZES), keys, np.ones(n_rows, bool), np.ones(n_rows))
+    tracemalloc.start()
+    try:
+        sums([chunk], SIZES, {}, [""], draw=77, fraction=0.8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * n_rows
