@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pricemend.models import boosting, growing, inspection
+from pricemend.models import boosting, growing, inspection, packing
 from pricemend.models.boosting import TrainingRows
 from pricemend.models.saved_trees import read_trees
 from pricemend.models.settings import TierSettings
@@ -85,6 +85,19 @@ def test_a_stopped_fit_goes_on_to_the_same_tier_on_other_partitions(spark, matri
     assert set(Path(shared_folder(spark)).glob("*/rdd-*")) == checkpoints
 
 
+def test_tiers_share_the_bundles_that_were_found_once(packed, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "bundled", None)
+    for learns_unseen in (False, True):
+        settings = replace(SETTINGS, tree_budget=1, learns_unseen=learns_unseen)
+        assert len(boosting.error_curve(boosting.boost(packed, settings, str(tmp_path)))) == 1
+
+
+def test_uneven_chunks_are_dealt_out_evenly():
+    costs = dict(zip("abcdefg", [1, 6, 1, 3, 2, 3, 2]))
+    tasks = growing._dealt(costs, 3)
+    assert [sum(costs[name] for name in costs if tasks[name] == task) for task in range(3)] == [6, 6, 6]
+
+
 def test_the_method_limit_is_only_lent_to_a_session_that_sets_none(spark):
     session, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.unset(limit)
