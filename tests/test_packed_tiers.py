@@ -1,5 +1,7 @@
 """Tiers grown from packed rows, as those of large histories are."""
 
+import pickle
+from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pricemend.models.saved_trees import read_trees
 from pricemend.models.settings import TierSettings
 from pricemend.models.tier import Tier
 from pricemend.session import compiled_wide_stages
-from pricemend.sources.workspace import shared_folder
+from pricemend.sources.workspace import scratch_scope, shared_folder
 from tests.helpers import assert_same_rows, crash, values
 
 FEATURES = ["model_price_median", "has_promotion", "hour", "month", "shop_rating"]
@@ -92,6 +94,26 @@ def test_tiers_share_the_bundles_that_were_found_once(packed, tmp_path, monkeypa
         assert len(boosting.error_curve(boosting.boost(packed, settings, str(tmp_path)))) == 1
 
 
+def test_only_residuals_are_cached_and_the_mapped_files_go_with_their_scope(spark, matrix, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    scratch = set(Path(shared_folder(spark)).glob("pricemend/scratch-*"))
+    with scratch_scope(spark):
+        rows = TrainingRows.assemble(matrix, FEATURES)
+        with closing(growing.Grower(rows.chunks, rows.n_fit, rows.binning, SETTINGS)) as grower:
+            grower.grow(1)
+            assert len(pickle.dumps(grower._cached[-1].collect())) < 9 * matrix.count()
+    assert set(Path(shared_folder(spark)).glob("pricemend/scratch-*")) == scratch
+
+
+def test_a_shared_folder_that_cannot_be_mapped_gives_the_same_trees(spark, matrix, packed, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(boosting, "mounted_path", lambda *_: None)
+    ways = {"mapped": packed, "cached": TrainingRows.assemble(matrix, FEATURES)}
+    blocks = [boosting.boost(ways[name], replace(SETTINGS, tree_budget=2), f"{tmp_path}/{name}") for name in ways]
+    expected, found = (read_trees(spark, block.folder) for (block,) in blocks)
+    assert found == expected
+
+
 def test_uneven_chunks_are_dealt_out_evenly():
     costs = dict(zip("abcdefg", [1, 6, 1, 3, 2, 3, 2]))
     tasks = growing._dealt(costs, 3)
