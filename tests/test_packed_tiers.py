@@ -1,5 +1,6 @@
 """Tiers grown from packed rows, as those of large histories are."""
 
+import gc
 import pickle
 from contextlib import closing
 from dataclasses import replace
@@ -7,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from pricemend.models import boosting, growing, inspection, packing
+from pricemend.models import boosting, growing, inspection, packing, parking
 from pricemend.models.boosting import TrainingRows
 from pricemend.models.saved_trees import read_trees
 from pricemend.models.settings import TierSettings
@@ -114,6 +115,14 @@ def test_a_shared_folder_that_cannot_be_mapped_gives_the_same_trees(spark, matri
     assert found == expected
 
 
+def test_a_worker_of_a_fit_does_not_search_its_modules_for_garbage(spark):
+    def n_searched(_):
+        list(parking.fetched_chunks([]))
+        return len(gc.get_objects())
+
+    assert max(spark.sparkContext.parallelize(range(2), 2).map(n_searched).collect()) <= 20_000
+
+
 def test_uneven_chunks_are_dealt_out_evenly():
     costs = dict(zip("abcdefg", [1, 6, 1, 3, 2, 3, 2]))
     tasks = growing._dealt(costs, 3)
