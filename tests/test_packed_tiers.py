@@ -123,6 +123,12 @@ def test_a_worker_of_a_fit_does_not_search_its_modules_for_garbage(spark):
     assert max(spark.sparkContext.parallelize(range(2), 2).map(n_searched).collect()) <= 20_000
 
 
+def test_plain_rows_are_not_stored_between_packing_and_bundling(spark, matrix, packed):
+    tables = [spark.read.parquet(file) for file in packed.rows.inputFiles()]
+    pieces = [piece for table in tables if "codes" in table.columns for piece in table.collect()]
+    assert 0 < sum(len(piece.labels) // 8 for piece in pieces) < matrix.count() / 10
+
+
 def test_uneven_chunks_are_dealt_out_evenly():
     costs = dict(zip("abcdefg", [1, 6, 1, 3, 2, 3, 2]))
     tasks = growing._dealt(costs, 3)
