@@ -16,6 +16,8 @@ Nothing is trimmed. Empty fields and absent columns are null, and unknown column
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +50,19 @@ _TYPED = {
 }
 
 
-def read_exports(spark: SparkSession, path: str, keep_text: bool = False) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, keep_text: bool = False, only: Sequence[str] = ()) -> DataFrame:
     """Every line of the export file or folder at ``path``, classified and typed."""
-    return parse_exports(scan_text(spark, path), path, keep_text)
+    return parse_exports(scan_text(spark, path), path, keep_text, only)
 
 
-def parse_exports(scanned: DataFrame, path: str, keep_text: bool = False) -> DataFrame:
+def parse_exports(scanned: DataFrame, path: str, keep_text: bool = False, only: Sequence[str] = ()) -> DataFrame:
     """Classify and type the text scanned from ``path``.
 
     The result has the line key, ``status``, ``reason``, ``price_index`` (where the price stands in the
     line, or -1), ``captured_text`` and the capture columns, which are meaningful for accepted lines only.
     ``line_text`` is that of the rejected lines, or with ``keep_text`` of all. The result is staged once,
-    since every caller sorts it into several outputs.
+    since every caller sorts it into several outputs. A caller that needs ``only`` some capture columns beside
+    the line key saves typing the others by naming them.
     """
     line, status = F.col("line_text"), F.col("status")
     fields = {f"{name}_text": F.expr(f"get(fields, {name}_index)") for name in CAPTURE_COLUMNS}
@@ -81,6 +84,8 @@ def parse_exports(scanned: DataFrame, path: str, keep_text: bool = False) -> Dat
             .withColumn("fault", _fault())
             .withColumn("status", verdict)
         )
+        if only:
+            return classified.select(*PLACE, *only)
         return classified.select(
             *PLACE,
             (line if keep_text else F.when(status == "rejected", line)).alias("line_text"),
@@ -92,6 +97,8 @@ def parse_exports(scanned: DataFrame, path: str, keep_text: bool = False) -> Dat
         )
 
     numbered = number_lines(scanned, path, parse)
+    if only:
+        return numbered
     return numbered.withColumn("status", F.when(F.col("line_no") == 1, "header").otherwise(status))
 
 

@@ -75,7 +75,7 @@ class OutageFileService(InboxJob):
     def result(self) -> DataFrame:
         """Every accepted line so far, with its three prices as read back from the delivered files."""
         stored = self.tables["prices"].read().select(*LINE_KEY, *CAPTURE_KEY, "was_filled", "factor_level")
-        delivered = read_exports(self.spark, self.outbox)
+        delivered = read_exports(self.spark, self.outbox, only=["price"])
 
         def read_back(name: str, column: str) -> DataFrame:
             path, ending = F.col("file_name"), f"/{DELIVERED_NAMES[name]}"

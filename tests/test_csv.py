@@ -160,3 +160,12 @@ def test_csv_output_round_trips(spark, tmp_path, brand):
     rows = captures(spark, {"captured_at": at(9, hours=2, microseconds=7), "brand": brand})
     csv_output.write_csv(rows, f"{tmp_path}/rows")
     assert_same_rows(csv_output.read_csv(spark, f"{tmp_path}/rows", rows.schema), rows)
+
+
+def test_a_reader_of_one_column_stages_no_other(spark, tmp_path):
+    # Exports made up for the test, one with a damaged price.
+    (tmp_path / "1.csv").write_text('brand,price\n"a,b",7\nc,"8.0"\nd,x\ne,\n')
+    (tmp_path / "2.csv").write_text("price,shopId\n9,1\n")
+    prices = read_exports(spark, str(tmp_path), only=["price"])
+    assert values(prices, "price", order=["file_id", "line_no"]) == [None, 7, 8, None, None, None, 9]
+    assert not any("brand" in spark.read.parquet(file).columns for file in prices.inputFiles())
